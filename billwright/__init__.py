@@ -39,6 +39,10 @@ from billwright.jobs.stages import (
     row_funnel,
     tracking_records,
 )
+from billwright.models.billing_group import predict_billing_group
+from billwright.models.forecast import forecast_group_billing
+from billwright.models.funding_risk import predict_funding_risk
+from billwright.models.services import cluster_service_descriptions
 from billwright.plans.month import BillingMonth
 from billwright.reports.campuses import (
     cluster_funds_check,
@@ -113,6 +117,7 @@ __all__ = [
     "change_sequence",
     "check_funds",
     "cluster_funds_check",
+    "cluster_service_descriptions",
     "colocated_pairs",
     "colocation_clusters",
     "combine_rows",
@@ -122,6 +127,7 @@ __all__ = [
     "exception_aging",
     "exception_report",
     "export_exception_workbooks",
+    "forecast_group_billing",
     "funding_shortfall",
     "group_counts",
     "heavy_billing_keys",
@@ -146,6 +152,8 @@ __all__ = [
     "po_utilization",
     "pooled_site_totals",
     "portal_differences",
+    "predict_billing_group",
+    "predict_funding_risk",
     "prepare_invoices",
     "preview_invoices",
     "recheck_funds",

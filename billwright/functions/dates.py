@@ -41,6 +41,11 @@ def month_of(moment: str) -> str:
     return f"trunc({day_of(moment)}, 'MM')"
 
 
+def months_apart(earlier: str, later: str) -> str:
+    """How many calendar months the later day's month comes after the earlier day's."""
+    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+
+
 def prior_month_bounds(day: str) -> tuple[str, str]:
     """The first and the last day of the month before the one holding ``day``."""
     return f"add_months({month_of(day)}, -1)", f"date_sub({month_of(day)}, 1)"

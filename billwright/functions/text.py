@@ -16,6 +16,7 @@ KEY_SEPARATOR = " - "
 VALUE_SEPARATOR = " + "
 
 _LEADING_TOKEN = r"^\p{IsWhite_Space}*+((?:[^- ]*[^-\p{IsWhite_Space}])?)"
+_WORD_STEM = r"(\p{L}{3,}?(?=(?:ing|ed|s)?(?!\p{L}))|\p{L}+)\p{L}*"
 
 
 def is_present(text: str) -> str:
@@ -83,6 +84,11 @@ def mentions(text: str, *phrases: str) -> str:
     return f"({text} IS NOT NULL AND {text} RLIKE {literal(pattern)})"
 
 
+def word_stems(text: str) -> str:
+    """The distinct lower-case words of a text in order, less common English endings."""
+    return f"array_distinct(regexp_extract_all(lower({text}), {literal(_WORD_STEM)}, 1))"
+
+
 def labels_that_apply(conditions: Iterable[tuple[str, str]]) -> str:
     """An array of the labels, from (label, condition) pairs, whose condition is true."""
     labels = ", ".join(f"if({test}, {literal(label)}, NULL)" for label, test in conditions)

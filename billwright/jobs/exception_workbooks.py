@@ -31,8 +31,8 @@ def export_exception_workbooks(
     The returned manifest is measured by reading the workbooks back.
     """
     refused = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).refused
-    with publishing(spark, output) as folder:
-        workbooks = f"{folder}/workbooks"
+    with publishing(spark, output) as version:
+        workbooks = f"{version.path}/workbooks"
         write_grouped_workbooks(refused, workbooks, schemas.PREPARED, "billing_group", rows_per_sheet)
     written = scan_workbooks(read_folder(spark, workbooks, "*.xlsx"), SheetSpec(_MEASURED)).rows
     # A sheet shows an empty group name and a null one alike; the file's name tells them apart.

@@ -25,17 +25,17 @@ def ingest_po_workbooks(
     """
     month = BillingMonth(spark, source, settings)
     lines = purchase_orders.parse_lines(month.download.rows, settings)
-    with publishing(spark, output) as folder, background(spark) as submit:
-        submit(write_parquet, month.load_manifest, f"{folder}/po_load_manifest.parquet")
-        return write_parquet(lines.drop("modified_at", "site_key"), f"{folder}/po_lines.parquet")
+    with publishing(spark, output) as version, background(spark) as submit:
+        submit(write_parquet, month.load_manifest, f"{version.path}/po_load_manifest.parquet")
+        return write_parquet(lines.drop("modified_at", "site_key"), f"{version.path}/po_lines.parquet")
 
 
 def po_load_manifest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Report for every PO workbook whether it loaded and how many lines it gave."""
     download = purchase_orders.scan_po_workbooks(Inputs(spark, source)["po_workbooks"])
     manifest = purchase_orders.load_manifest(download)
-    with publishing(spark, output) as folder:
-        return write_parquet(manifest, f"{folder}/po_load_manifest.parquet")
+    with publishing(spark, output) as version:
+        return write_parquet(manifest, f"{version.path}/po_load_manifest.parquet")
 
 
 def ingest_invoice_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -45,10 +45,10 @@ def ingest_invoice_files(spark: SparkSession, source: Source, output: str | None
     """
     exports = scan_csv_files(Inputs(spark, source)["invoice_files"], schemas.INVOICE)
     screened = checkpoint(deliveries.screen_records(exports))
-    with publishing(spark, output) as folder, background(spark) as submit:
-        submit(write_parquet, exports.files, f"{folder}/files.parquet")
-        submit(write_parquet, deliveries.refused_records(screened), f"{folder}/quarantine.parquet")
-        return write_parquet(deliveries.delivered_invoices(screened), f"{folder}/invoices.parquet")
+    with publishing(spark, output) as version, background(spark) as submit:
+        submit(write_parquet, exports.files, f"{version.path}/files.parquet")
+        submit(write_parquet, deliveries.refused_records(screened), f"{version.path}/quarantine.parquet")
+        return write_parquet(deliveries.delivered_invoices(screened), f"{version.path}/invoices.parquet")
 
 
 def ingest_site_workbooks(
@@ -60,6 +60,6 @@ def ingest_site_workbooks(
     """
     files = Inputs(spark, source)["site_workbooks"]
     reports = deliveries.scan_site_reports(files, settings).stored()
-    with publishing(spark, output) as folder, background(spark) as submit:
-        submit(write_parquet, reports.files, f"{folder}/files.parquet")
-        return write_parquet(deliveries.reported_sites(reports), f"{folder}/sites.parquet")
+    with publishing(spark, output) as version, background(spark) as submit:
+        submit(write_parquet, reports.files, f"{version.path}/files.parquet")
+        return write_parquet(deliveries.reported_sites(reports), f"{version.path}/sites.parquet")

@@ -172,5 +172,5 @@ def merge_tracking_ledger(
 
 
 def _report(rows: DataFrame, output: str) -> None:
-    with publishing(rows.sparkSession, output) as folder:
-        rows.write.parquet(f"{folder}/rows")
+    with publishing(rows.sparkSession, output) as version:
+        rows.write.parquet(f"{version.path}/rows")

@@ -25,16 +25,16 @@ def normalize_invoices(
     """Type the whole export, and quarantine rows with a malformed date or amount as they came."""
     month = BillingMonth(spark, source, settings)
     typed, quarantine = month.typed, month.quarantine
-    with publishing(spark, output) as folder, background(spark) as submit:
-        submit(outputs.QUARANTINE.export, quarantine, folder)
-        return write_parquet(typed, f"{folder}/typed_invoices.parquet")
+    with publishing(spark, output) as version, background(spark) as submit:
+        submit(outputs.QUARANTINE.export, quarantine, version.path)
+        return write_parquet(typed, f"{version.path}/typed_invoices.parquet")
 
 
 def invoice_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """List every malformed date or amount, so that it can be corrected in the accounting system."""
     cells = ParsedInvoices(BillingMonth(spark, source).invoices).malformed_cells
-    with publishing(spark, output) as folder:
-        return write_parquet(cells, f"{folder}/invoice_rejects.parquet")
+    with publishing(spark, output) as version:
+        return write_parquet(cells, f"{version.path}/invoice_rejects.parquet")
 
 
 def prepare_invoices(
@@ -80,8 +80,8 @@ def parse_po_lines(
 ) -> DataFrame:
     """Stage 2: find each purchase order line's PO, site and remaining balance in its sheet row."""
     lines = BillingMonth(spark, source, settings).lines
-    with publishing(spark, output) as folder:
-        return write_parquet(lines, f"{folder}/{outputs.PO_LINES.name}.parquet")
+    with publishing(spark, output) as version:
+        return write_parquet(lines, f"{version.path}/{outputs.PO_LINES.name}.parquet")
 
 
 def po_balances(
@@ -121,8 +121,8 @@ def row_funnel(
     """Count the rows kept and dropped at each step from the raw export to the funded invoices."""
     month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
     steps = month.preparation_report.unionByName(month.funding_report)
-    with publishing(spark, output) as folder:
-        return write_parquet(steps, f"{folder}/row_funnel.parquet")
+    with publishing(spark, output) as version:
+        return write_parquet(steps, f"{version.path}/row_funnel.parquet")
 
 
 def plan_consolidation(
@@ -186,5 +186,5 @@ def reconcile_upload(
 
 
 def _publish(month: BillingMonth, output: str | None, *wanted: Output) -> None:
-    with publishing(month.spark, output) as folder:
-        write_outputs(month, wanted, folder)
+    with publishing(month.spark, output) as version:
+        write_outputs(month, wanted, version.path)

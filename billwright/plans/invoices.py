@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from billwright.errors import MalformedInvoiceError
-from billwright.functions.dates import parse_timestamp
+from billwright.functions.dates import month_of, parse_timestamp
 from billwright.functions.money import AMOUNT, parse_money
 from billwright.functions.quoting import quote
 from billwright.functions.text import is_present, labels_that_apply, missing_to_null, parse_id
@@ -92,3 +92,9 @@ class ParsedInvoices:
 def _is_malformed(name: str) -> str:
     may_be_missing = name != "internal_id"
     return f"(_{name} IS NULL AND {is_present(name)})" if may_be_missing else f"_{name} IS NULL"
+
+
+def by_contract_month(typed: DataFrame, *required: str) -> DataFrame:
+    """The invoices that have a contract start and the required columns, with ``contract_month``."""
+    complete = typed.dropna(subset=["contract_start", *required])
+    return complete.selectExpr("*", f"{month_of('contract_start')} AS contract_month")

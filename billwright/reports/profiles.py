@@ -76,8 +76,8 @@ def approx_portal_screen(spark: SparkSession, source: Source, output: str | None
     """
     invoices, portal_echo = Inputs(spark, source).open("invoices", "portal_echo")
     holdings = BloomFilter.of(portal_echo, "invoice_number")
-    with publishing(spark, output, block_count=holdings.block_count) as folder:
-        blocks = write_parquet(holdings.blocks, f"{folder}/portal_summary.parquet")
+    with publishing(spark, output, block_count=holdings.block_count) as version:
+        blocks = write_parquet(holdings.blocks, f"{version.path}/portal_summary.parquet")
     numbers = invoices.filter(is_present("document_number")).select("document_number").distinct()
     return BloomFilter(blocks, holdings.block_count).screen(numbers, "document_number", "maybe_held")
 

@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.functions.dates import month_of
+from billwright.functions.dates import months_apart
 from billwright.functions.money import TOTAL, ratio, sum_or_null, sum_or_zero
 from billwright.functions.quoting import literal
 from billwright.operators.aggregates import aggregate, combine_groups
 from billwright.operators.ordering import top_rows
+from billwright.plans.invoices import by_contract_month
 from billwright.plans.month import BillingMonth
 from billwright.plans.preparation import GROUP
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Source
 
 
-def by_contract_month(typed: DataFrame, *required: str) -> DataFrame:
-    """The invoices that have a contract start and the required columns, with ``contract_month``."""
-    complete = typed.dropna(subset=["contract_start", *required])
-    return complete.selectExpr("*", f"{month_of('contract_start')} AS contract_month")
-
-
 def combine_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Roll up every month with equal amounts shown once, beside the true sum in ``full_total``.
 
@@ -76,7 +71,7 @@ def billing_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAU
         *GROUP,
         "gap_start",
         "add_months(resumed, -1) AS gap_end",
-        "12 * (year(resumed) - year(gap_start)) + month(resumed) - month(gap_start) AS months",
+        f"{months_apart('gap_start', 'resumed')} AS months",
         f"resumed = {current} AS still_open",
     )
 

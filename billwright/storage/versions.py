@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -74,11 +74,11 @@ def _name(number: int) -> str:
     return f"v{number:06d}"
 
 
-@contextmanager
-def publishing(spark: SparkSession, output: str | None, **record: Any) -> Iterator[str]:
-    """Give the folder in which a job writes the next version of its outputs."""
-    with VersionedFolder(spark, output_folder(spark, output)).publish(**record) as version:
-        yield version.path
+def publishing(
+    spark: SparkSession, output: str | None, **record: Any
+) -> AbstractContextManager[Version]:
+    """Give the version in which a job writes its outputs, and publish it if the block succeeds."""
+    return VersionedFolder(spark, output_folder(spark, output)).publish(**record)
 
 
 def latest(spark: SparkSession, output: str) -> Version:
