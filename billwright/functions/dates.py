@@ -11,18 +11,25 @@ from billwright.functions.text import contains_any
 DAY_FORMAT = "MM/dd/yyyy"
 SHORT_DAY_FORMAT = "MM/dd"
 
-_YEAR = r"((?!0000)\d{4})"
-_DATE_TEXT = rf"^ *(?:(\d\d?)/(\d\d?)/{_YEAR}|{_YEAR}-(\d\d)-(\d\d))( \d\d?:\d\d(?::\d\d)?)? *\z"
+_USUAL_DAY = r"\d\d?/\d\d?/(?!0000)\d{4}"
+_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"\d\d?:\d\d(?::\d\d)?"
 
 
 def parse_timestamp(text: str) -> str:
     """``M/d/yyyy`` or ``yyyy-MM-dd``, optionally with ``H:mm[:ss]``; null for anything else.
 
-    One pass rewrites both spellings to year-month-day and everything else to ``--``. The cast
-    then refuses that, along with impossible days and times.
+    The text is put into year-month-day order, in a cheaper way for the usual spelling, and the
+    cast then refuses impossible days and times.
     """
-    pattern = literal(f"{_DATE_TEXT}|(?s).+")
-    return f"try_cast(regexp_replace({text}, {pattern}, '$3$4-$1$5-$2$6$7') AS TIMESTAMP_NTZ)"
+    iso = rf"""CASE
+        WHEN {text} RLIKE r'^{_USUAL_DAY}\z' THEN concat(
+            substring_index({text}, '/', -1), '-', replace(substring_index({text}, '/', 2), '/', '-')
+        )
+        WHEN {text} RLIKE r'^ *(?:{_USUAL_DAY}|{_ISO_DAY})(?: {_TIME})? *\z'
+            THEN regexp_replace({text}, r'^ *(\d+)/(\d+)/(\d+)', '$3-$1-$2')
+    END"""
+    return f"try_cast({iso} AS TIMESTAMP_NTZ)"
 
 
 def may_spell_day(text: str, day: date) -> str:

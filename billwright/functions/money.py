@@ -9,12 +9,19 @@ from billwright.functions.quoting import literal
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
+# An amount is digits with an optional fraction. Dollar signs and commas may stand anywhere in it.
+# It is negative if it has a minus in front or else an opening parenthesis.
+_PLAIN = r"^ *[$,]*+-?[$,]*+\d[\d$,]*+(?:\.[$,]*+\d[\d$,]*+)? *\z"
+_IN_PARENTHESES = r"^(?=[^(]*+\() *[$,()]*+\d[\d$,()]*+(?:\.[$,()]*+\d[\d$,()]*+)? *\z"
+
 
 def parse_money(text: str) -> str:
-    """An amount such as ``$1,234.50``, ``-$5`` or ``($10)``; null if it is not one."""
-    bare = f"replace(replace(trim({text}), '$'), ',')"
-    signed = f"if(contains({text}, '('), '-' || replace(replace({bare}, '('), ')'), {bare})"
-    return rf"if({signed} RLIKE r'^-?[0-9]++(?:\.[0-9]++)?\z', try_cast({signed} AS {AMOUNT}), NULL)"
+    """An amount such as ``$1,234.50``, ``-$5`` or ``($10)``; null if it is none or too large."""
+    number = f"""CASE
+        WHEN {text} RLIKE {literal(_PLAIN)} THEN replace(replace({text}, '$'), ',')
+        WHEN {text} RLIKE {literal(_IN_PARENTHESES)} THEN '-' || translate({text}, '$,() ', '')
+    END"""
+    return f"try_cast({number} AS {AMOUNT})"
 
 
 def extract_amount(text: str, label: str) -> str:

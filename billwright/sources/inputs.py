@@ -49,6 +49,11 @@ _IMPLIED_BY_FILE = {
 }
 
 
+def locations_in(folder: str | os.PathLike) -> dict[str, str]:
+    """Where each input lies in a folder of Parquet tables."""
+    return {name: f"{os.fspath(folder)}/{name}.parquet" for name in LAYOUTS}
+
+
 class Inputs:
     """The named inputs of a job.
 
@@ -62,10 +67,7 @@ class Inputs:
         self.spark = spark
         self._settings = settings
         self._opened: dict[str, DataFrame] = {}
-        if isinstance(source, Mapping):
-            self._locations = dict(source)
-        else:
-            self._locations = {name: f"{os.fspath(source)}/{name}.parquet" for name in LAYOUTS}
+        self._locations = dict(source) if isinstance(source, Mapping) else locations_in(source)
         unknown = sorted(set(self._locations) - set(LAYOUTS))
         if unknown:
             raise InputError(f"Unknown input {unknown[0]!r}; the inputs are {', '.join(LAYOUTS)}")
