@@ -9,10 +9,12 @@ from pyspark import cloudpickle
 
 from billwright.jobs.backfill import backfill_billing_months
 from billwright.jobs.exception_workbooks import export_exception_workbooks
+from billwright.jobs.handover import verify_run_files
 from billwright.jobs.ingest import (
     ingest_invoice_files,
     ingest_po_workbooks,
     ingest_site_workbooks,
+    invoice_file_manifest,
     po_load_manifest,
 )
 from billwright.jobs.ledgers import (
@@ -53,9 +55,11 @@ from billwright.reports.export_audit import (
     change_sequence,
     duplicate_billing,
     group_counts,
+    invoice_corrections,
     keyword_scan,
     match_credits,
     repeated_invoice_ids,
+    stranded_invoices,
     tax_audit,
     unusual_invoice_amounts,
 )
@@ -66,17 +70,22 @@ from billwright.reports.funding import (
     recheck_funds,
     running_drawdown,
     shared_balance_overdraw,
+    suggest_po_matches,
 )
 from billwright.reports.month_end import (
     billing_summary,
     colocated_pairs,
     control_totals,
     invoice_disposition,
-    portal_differences,
     preview_invoices,
     roll_up_invoices,
     single_invoice_groups,
 )
+from billwright.reports.portal import (
+    consolidated_number_audit,
+    portal_differences,
+    portal_near_misses,
+)
 from billwright.reports.profiles import (
     approx_amount_quantiles,
     approx_monthly_distincts,
@@ -121,6 +130,7 @@ __all__ = [
     "colocated_pairs",
     "colocation_clusters",
     "combine_rows",
+    "consolidated_number_audit",
     "consolidation_totals",
     "control_totals",
     "duplicate_billing",
@@ -134,7 +144,9 @@ __all__ = [
     "ingest_invoice_files",
     "ingest_po_workbooks",
     "ingest_site_workbooks",
+    "invoice_corrections",
     "invoice_disposition",
+    "invoice_file_manifest",
     "invoice_rejects",
     "keyword_scan",
     "latest",
@@ -152,6 +164,7 @@ __all__ = [
     "po_utilization",
     "pooled_site_totals",
     "portal_differences",
+    "portal_near_misses",
     "predict_billing_group",
     "predict_funding_risk",
     "prepare_invoices",
@@ -167,12 +180,14 @@ __all__ = [
     "running_drawdown",
     "shared_balance_overdraw",
     "single_invoice_groups",
+    "stranded_invoices",
     "stream_dedup_invoices",
     "stream_funds_status",
     "stream_po_workbooks",
     "stream_portal_receipts",
     "stream_prepare_invoices",
     "stream_trailing_billing",
+    "suggest_po_matches",
     "suggest_site_matches",
     "tax_audit",
     "top_sites",
@@ -181,6 +196,7 @@ __all__ = [
     "unusual_invoice_amounts",
     "upsert_invoice_ledger",
     "upsert_site_master",
+    "verify_run_files",
 ]
 
 # The few helpers that run inside tasks travel with them, so executors need not have the package.

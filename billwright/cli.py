@@ -72,8 +72,13 @@ def _options(given: dict[str, Any], takes: Collection[str]) -> dict[str, Any]:
             raise ValueError(f"{given['job']} needs --output")
         options["output"] = given["output"]
     if "settings" in takes:
-        chosen = {field.name: given[field.name] for field in fields(Settings) if field.name in given}
-        chosen = {name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()}
+        chosen = {
+            field.name: given[field.name] for field in fields(Settings) if field.name in given
+        }
+        chosen = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in chosen.items()
+        }
         options["settings"] = Settings(**{"run_date": date.today(), **chosen})
     return options
 
@@ -91,7 +96,9 @@ def _named_path(text: str) -> tuple[str, str]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    listing = "\n".join(
+        f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()
+    )
     parser = argparse.ArgumentParser(
         prog="billwright",
         description="Bill a month's invoices against purchase orders.",

@@ -22,10 +22,10 @@ def parse_timestamp(text: str) -> str:
     The text is put into year-month-day order, in a cheaper way for the usual spelling, and the
     cast then refuses impossible days and times.
     """
+    year, month_and_day = f"substring_index({text}, '/', -1)", f"substring_index({text}, '/', 2)"
     iso = rf"""CASE
-        WHEN {text} RLIKE r'^{_USUAL_DAY}\z' THEN concat(
-            substring_index({text}, '/', -1), '-', replace(substring_index({text}, '/', 2), '/', '-')
-        )
+        WHEN {text} RLIKE r'^{_USUAL_DAY}\z'
+            THEN concat({year}, '-', replace({month_and_day}, '/', '-'))
         WHEN {text} RLIKE r'^ *(?:{_USUAL_DAY}|{_ISO_DAY})(?: {_TIME})? *\z'
             THEN regexp_replace({text}, r'^ *(\d+)/(\d+)/(\d+)', '$3-$1-$2')
     END"""
@@ -82,6 +82,6 @@ def format_period(start: str, end: str) -> str:
 
 
 def shared_day(moment: str) -> str:
-    """Aggregate: the calendar day that all rows of a group have; null if one differs or has none."""
+    """Aggregate: the calendar day that all rows have; null if one differs or has none."""
     day = day_of(moment)
     return f"if(min({day}) = max({day}) AND count({day}) = count(*), min({day}), NULL)"

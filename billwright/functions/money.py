@@ -59,15 +59,20 @@ def within_budget(total: str, available: str) -> str:
 def tax_percentage(tax: str, subtotal: str) -> str:
     """``100 * tax / subtotal`` rounded half to even to two places; null for a zero subtotal.
 
-    Decimal division rounds before ``bround`` would, which can turn a near tie into a tie. The
-    rounding is therefore read off the exact remainder above the next lower even hundredth.
+    Doubles settle nearly every row. They and decimal division can both mistake a near tie for a
+    tie, so there the rounding is read off the exact remainder above an even hundredth.
     """
+    estimate = f"(1e4 * double({tax}) / double({subtotal}))"
+    is_clear = f"abs({estimate}) < 1e8 AND abs({estimate} - rint({estimate})) < 0.499999D"
     scaled, step = f"(abs({tax}) * 10000)", f"abs({subtotal})"
     rest = f"({scaled} % (2 * {step}))"
     even = f"CAST(({scaled} - {rest}) / {step} AS DECIMAL(32, 0))"
     upward = f"CASE WHEN 2 * {rest} <= {step} THEN 0 WHEN 2 * {rest} < 3 * {step} THEN 1 ELSE 2 END"
-    unit = f"if(({tax} < 0) = ({subtotal} < 0), 0.01, -0.01)"
-    return f"if({subtotal} != 0, try_cast(({even} + {upward}) * {unit} AS {TOTAL}), NULL)"
+    return f"""CASE
+        WHEN {subtotal} = 0 THEN NULL
+        WHEN {is_clear} THEN CAST(int(rint({estimate})) * 0.01 AS {TOTAL})
+        ELSE try_cast(({even} + {upward}) * if({estimate} < 0, -0.01, 0.01) AS {TOTAL})
+    END"""
 
 
 def tax_flag(tax: str) -> str:

@@ -57,7 +57,8 @@ def leading_token(text: str) -> str:
 
 def file_stem(name: str) -> str:
     """A file name cut before its last dot, if it has one."""
-    return rf"regexp_replace({name}, r'\.[^.]*+\z', '')"
+    ending = f"if(contains({name}, '.'), length(substring_index({name}, '.', -1)) + 1, 0)"
+    return f"substring({name}, 1, length({name}) - {ending})"
 
 
 def ascii_lower(text: str) -> str:
@@ -70,6 +71,11 @@ def ascii_upper(text: str) -> str:
     return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
+def loosely(code: str) -> str:
+    """A code as it is compared when looking for typing slips: trimmed, in ASCII upper case."""
+    return ascii_upper(f"trim({code})")
+
+
 def contains_any(text: str, pieces: Iterable[str]) -> str:
     """Whether the text contains one of the pieces exactly. Parquet scans can evaluate this."""
     tests = [f"contains({text}, {literal(piece)})" for piece in dict.fromkeys(pieces)]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
-from billwright.functions.dates import day_of, month_of
+from billwright.functions.dates import month_of
 from billwright.functions.quoting import literal
 from billwright.layout import Layout
 from billwright.operators.filters import passing_all
@@ -79,14 +79,8 @@ def _write_totals(prepared: DataFrame, folder: str) -> None:
 
 
 def prepared_in_any_month(month: BillingMonth) -> DataFrame:
-    """What stage 1 would keep if it ran every month on the run date's day, or the month's last.
-
-    A contract's month decides the only run that could take an invoice, so one pass serves all.
-    """
-    month_end = f"last_day({day_of('contract_start')})"
-    on_the_day = f"date_add({month_end}, {month.settings.run_date.day})"
-    own_run_date = f"least({on_the_day}, last_day(date_add({month_end}, 1)))"
-    tests = preparation.eligibility_tests(month.settings, own_run_date)
+    """What stage 1 would keep if it ran every month, found in one pass over the export."""
+    tests = preparation.eligibility_tests(month.settings, preparation.own_run_date(month.settings))
     return preparation.attach_sites(passing_all(month.typed, tests), month.sites)
 
 

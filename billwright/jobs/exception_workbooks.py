@@ -10,7 +10,7 @@ from billwright.layout import Layout
 from billwright.operators.aggregates import aggregate
 from billwright.plans.month import TO_CHECK_FUNDS, BillingMonth
 from billwright.settings import DEFAULTS, Settings
-from billwright.sinks.workbooks import NULL_GROUP_STEM, ROWS_PER_SHEET, write_grouped_workbooks
+from billwright.sinks.workbooks import NULL_GROUP_STEM, write_grouped_workbooks
 from billwright.sources.folders import read_folder
 from billwright.sources.inputs import Source
 from billwright.sources.workbooks import SheetSpec, scan_workbooks
@@ -20,11 +20,7 @@ _MEASURED = Layout("funding exceptions", [schemas.BILLING_GROUP, schemas.INVOICE
 
 
 def export_exception_workbooks(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    settings: Settings = DEFAULTS,
-    rows_per_sheet: int = ROWS_PER_SHEET,
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the funding exceptions as workbooks by billing group, and report what those hold.
 
@@ -33,7 +29,9 @@ def export_exception_workbooks(
     refused = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).refused
     with publishing(spark, output) as version:
         workbooks = f"{version.path}/workbooks"
-        write_grouped_workbooks(refused, workbooks, schemas.PREPARED, "billing_group", rows_per_sheet)
+        write_grouped_workbooks(
+            refused, workbooks, schemas.PREPARED, "billing_group", settings.rows_per_workbook
+        )
     written = scan_workbooks(read_folder(spark, workbooks, "*.xlsx"), SheetSpec(_MEASURED)).rows
     # A sheet shows an empty group name and a null one alike; the file's name tells them apart.
     group = f"if(startswith(src_file, '{NULL_GROUP_STEM}'), NULL, coalesce(billing_group, ''))"

@@ -27,7 +27,9 @@ def ingest_po_workbooks(
     lines = purchase_orders.parse_lines(month.download.rows, settings)
     with publishing(spark, output) as version, background(spark) as submit:
         submit(write_parquet, month.load_manifest, f"{version.path}/po_load_manifest.parquet")
-        return write_parquet(lines.drop("modified_at", "site_key"), f"{version.path}/po_lines.parquet")
+        return write_parquet(
+            lines.drop("modified_at", "site_key"), f"{version.path}/po_lines.parquet"
+        )
 
 
 def po_load_manifest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -38,7 +40,9 @@ def po_load_manifest(spark: SparkSession, source: Source, output: str | None = N
         return write_parquet(manifest, f"{version.path}/po_load_manifest.parquet")
 
 
-def ingest_invoice_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def ingest_invoice_files(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Read a folder of invoice CSV exports, each by its own header, into one typed table.
 
     Also writes what became of each file, and each refused record with its reason.
@@ -47,8 +51,20 @@ def ingest_invoice_files(spark: SparkSession, source: Source, output: str | None
     screened = checkpoint(deliveries.screen_records(exports))
     with publishing(spark, output) as version, background(spark) as submit:
         submit(write_parquet, exports.files, f"{version.path}/files.parquet")
-        submit(write_parquet, deliveries.refused_records(screened), f"{version.path}/quarantine.parquet")
-        return write_parquet(deliveries.delivered_invoices(screened), f"{version.path}/invoices.parquet")
+        submit(
+            write_parquet,
+            deliveries.refused_records(screened),
+            f"{version.path}/quarantine.parquet",
+        )
+        return write_parquet(
+            deliveries.delivered_invoices(screened), f"{version.path}/invoices.parquet"
+        )
+
+
+def invoice_file_manifest(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell what loading a folder of invoice exports would give, file by file, without writing."""
+    exports = scan_csv_files(Inputs(spark, source)["invoice_files"], schemas.INVOICE)
+    return deliveries.file_manifest(exports, deliveries.screen_records(exports))
 
 
 def ingest_site_workbooks(

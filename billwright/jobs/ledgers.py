@@ -27,7 +27,9 @@ from billwright.storage.scratch import checkpoint, output_folder
 from billwright.storage.tables import KeyedTable
 from billwright.storage.versions import publishing
 
-STORED_PO_LINES = Layout("stored PO lines", [*schemas.PO_LINES, ("refreshed", "boolean", "Refreshed")])
+STORED_PO_LINES = Layout(
+    "stored PO lines", [*schemas.PO_LINES, ("refreshed", "boolean", "Refreshed")]
+)
 STORED_SITES = schemas.SITE_MASTER.without("row_id")
 TRACKING_LEDGER = Layout(
     "tracking ledger",
@@ -107,13 +109,15 @@ def merge_site_reports(sites: KeyedTable, reported: DataFrame) -> None:
 def upsert_site_master(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge later site reports into the site table, and tell how each site differs from the master."""
+    """Merge later site reports into the site master, and tell which sites are new or changed."""
     site_master, files = Inputs(spark, source, settings).open("site_master", "site_workbooks")
     master = first_listing(site_master)
     sites = KeyedTable(spark, f"{output_folder(spark, output)}/sites", STORED_SITES, ["site"])
     if not sites.exists():
         sites.replace(master)
-    merge_site_reports(sites, deliveries.reported_sites(deliveries.scan_site_reports(files, settings)))
+    merge_site_reports(
+        sites, deliveries.reported_sites(deliveries.scan_site_reports(files, settings))
+    )
     change = """CASE
         WHEN earlier IS NULL THEN 'inserted'
         WHEN earlier = struct(site_type, district) THEN 'unchanged'
@@ -166,7 +170,9 @@ def merge_tracking_ledger(
         submit(add_documents, ledger, month.typed)
         records = month.stored("tracking")
     with background(spark) as submit:
-        submit(_report, mark_sent(ledger, records, settings.run_date), f"{folder}/unmatched_records")
+        submit(
+            _report, mark_sent(ledger, records, settings.run_date), f"{folder}/unmatched_records"
+        )
         mark_sent(ledger, records, settings.run_date + timedelta(days=1))
     return ledger.read()
 

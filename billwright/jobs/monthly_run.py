@@ -191,12 +191,18 @@ class MonthlyRun:
             raise StageOrderError(f"Stage {stage_number} has not finished")
         return version
 
+    def written_month(self) -> BillingMonth:
+        """The month, with the tables of the finished stages read from where they were written."""
+        month = BillingMonth(self._spark, self._source, self._settings)
+        for stage in self._finished_stages():
+            self._adopt(stage, month, check=False)
+        return month
+
     def summary(self) -> DataFrame:
         """For each main output of the finished stages, its rows and amount as written."""
-        month = BillingMonth(self._spark, self._source, self._settings)
+        month = self.written_month()
         lines = []
         for stage in self._finished_stages():
-            self._adopt(stage, month, check=False)
             attempt = self.published(stage.number).record["attempt"]
             lines += (
                 _measure(getattr(month, output.table), output, stage, attempt)
@@ -227,7 +233,9 @@ class MonthlyRun:
             "after": {str(number): self.published(number).number for number in stage.after},
         }
 
-    def _input_fingerprints(self, stage: Stage, month: BillingMonth, attempt: int) -> dict[str, str]:
+    def _input_fingerprints(
+        self, stage: Stage, month: BillingMonth, attempt: int
+    ) -> dict[str, str]:
         fingerprints = {}
         for name in map(month.input_for, stage.inputs):
             location = month.inputs.location(name)

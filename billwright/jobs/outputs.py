@@ -13,6 +13,7 @@ from billwright import schemas
 from billwright.layout import Layout
 from billwright.plans.month import BillingMonth
 from billwright.session import background
+from billwright.settings import Settings
 from billwright.sinks.text import write_csv, write_verdict
 from billwright.sinks.workbooks import write_workbooks
 
@@ -39,16 +40,26 @@ class Output:
     stored: bool = True
     internal: tuple[str, ...] = ()
 
-    def export(self, rows: DataFrame, folder: str) -> None:
-        """Write the rows to ``<folder>/<name>.<format>``."""
-        path, layout = f"{folder}/{self.name}.{self.format}", self.layout.without(*self.internal)
+    @property
+    def exported_layout(self) -> Layout:
+        """The columns of the export."""
+        return self.layout.without(*self.internal)
+
+    def path(self, folder: str) -> str:
+        """Where the export lies among the outputs in ``folder``."""
+        return f"{folder}/{self.name}.{self.format}"
+
+    def export(self, rows: DataFrame, folder: str, settings: Settings) -> None:
+        """Write the rows in the format of this output."""
+        path, layout = self.path(folder), self.exported_layout
         match self.format:
             case "parquet":
                 layout.select(rows).write.parquet(path)
             case "csv":
                 write_csv(rows, path, layout)
             case "xlsx":
-                write_workbooks(rows, path, layout, [_sort_column(name) for name in self.order])
+                order = [_sort_column(name) for name in self.order]
+                write_workbooks(rows, path, layout, order, settings.rows_per_workbook)
             case "txt":
                 write_verdict(rows, path, flag=layout.names[-1])
 
@@ -61,13 +72,15 @@ _BY_PO = ("po_number", "site", "internal_id")
 
 PREPARED = Output("prepare_invoices", "prepared", schemas.PREPARED, "csv")
 QUARANTINE = Output("quarantine", "quarantine", schemas.QUARANTINE, "parquet", stored=False)
-POOLED_TOTALS = Output("pooled_site_totals", "pooled", schemas.POOLED_TOTALS, "csv")
+POOLED_TOTALS = Output(
+    "pooled_site_totals", "pooled", schemas.POOLED_TOTALS, "csv", internal=("invoice_count",)
+)
 PO_REQUESTS = Output("po_request_list", "requests", schemas.PO_REQUESTS, "xlsx", ("po_number",))
 PO_LINES = Output("parse_po_lines", "lines", schemas.PO_LINES)
 LOAD_MANIFEST = Output(
     "po_load_manifest", "load_manifest", schemas.LOAD_MANIFEST, "parquet", stored=False
 )
-BALANCES = Output("po_balances", "balances", schemas.BALANCES, "csv")
+BALANCES = Output("po_balances", "balances", schemas.BALANCES, "csv", internal=("invoice_count",))
 CHECKED = Output("check_funds", "checked", schemas.CHECKED)
 ACCEPTED = Output("accepted", "accepted", schemas.CHECKED, "csv", stored=False)
 REFUSED = Output(
@@ -125,4 +138,4 @@ def write_outputs(
                 store(output)
             rows = month.stored(output.table) if output.stored else getattr(month, output.table)
             if output.format:
-                submit(output.export, rows, folder)
+                submit(output.export, rows, folder, month.settings)

@@ -4,7 +4,8 @@ WITH pieces AS (
         '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$' AS outer_space,
         regexp_replace(string_split(line_description, '-')[1], outer_space, '', 'g') AS lead_in,
         regexp_replace(string_split(lead_in, ' ')[1], outer_space, '', 'g') AS site_name,
-        replace(regexp_extract(item_amount, 'Available: \$(\d[\d,]*(\.\d+)?)', 1), ',', '') AS digits
+        replace(regexp_extract(item_amount, 'Available: \$(\d[\d,]*(\.\d+)?)', 1), ',', '')
+            AS digits
     FROM po_lines
     WHERE src_row > 1
 )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright import schemas
 from billwright.jobs import outputs
 from billwright.jobs.outputs import Output, write_outputs
+from billwright.plans.consolidation import PLANNED_COLUMNS
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.month import TO_CHECK_FUNDS, TO_PREPARE, TO_RECONCILE, TO_UPLOAD, BillingMonth
 from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
 from billwright.sinks.parquet import write_parquet
 from billwright.sources.inputs import Source
+from billwright.storage.scratch import checkpoint
 from billwright.storage.versions import publishing
 
 
@@ -26,7 +28,7 @@ def normalize_invoices(
     month = BillingMonth(spark, source, settings)
     typed, quarantine = month.typed, month.quarantine
     with publishing(spark, output) as version, background(spark) as submit:
-        submit(outputs.QUARANTINE.export, quarantine, version.path)
+        submit(outputs.QUARANTINE.export, quarantine, version.path, settings)
         return write_parquet(typed, f"{version.path}/typed_invoices.parquet")
 
 
@@ -63,7 +65,7 @@ def pooled_site_totals(
     """Total the month by site and purchase order, and pool the totals of co-located sites."""
     month = BillingMonth(spark, source, settings, TO_PREPARE)
     _publish(month, output, outputs.POOLED_TOTALS)
-    return schemas.POOLED_TOTALS.select(month.pooled)
+    return month.pooled.drop("invoice_count")
 
 
 def po_request_list(
@@ -90,7 +92,7 @@ def po_balances(
     """Set each pooled total beside what is left for the site, or its partner, on the PO."""
     month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
     _publish(month, output, outputs.BALANCES)
-    return month.balances
+    return month.balances.drop("invoice_count")
 
 
 def check_funds(
@@ -119,8 +121,11 @@ def row_funnel(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the rows kept and dropped at each step from the raw export to the funded invoices."""
-    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
-    steps = month.preparation_report.unionByName(month.funding_report)
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to()
+    with background(spark) as submit:
+        first_steps = submit(checkpoint, month.preparation_report)
+        last_step = month.funding_report
+    steps = first_steps.result().unionByName(last_step)
     with publishing(spark, output) as version:
         return write_parquet(steps, f"{version.path}/row_funnel.parquet")
 
@@ -129,7 +134,7 @@ def plan_consolidation(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stage 4: list the accepted invoices that share a site and PO and need one invoice number."""
-    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to(*PLANNED_COLUMNS)
     _publish(month, output, outputs.PLAN, outputs.PLAN_TOTALS)
     return month.plan
 
@@ -138,7 +143,7 @@ def consolidation_totals(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Total each group of accepted invoices for which a consolidated number must be issued."""
-    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to(*PLANNED_COLUMNS)
     _publish(month, output, outputs.PLAN_TOTALS)
     return month.plan_totals
 

@@ -46,10 +46,14 @@ class BillingGroupModel:
         sizes = count_rows(labelled, ["billing_group"])
         by_size = sizes.orderBy(sizes.row_count.desc(), "billing_group").take(MAX_GROUPS + 1)
         if not 0 < len(by_size) <= MAX_GROUPS:
-            raise InputError(f"Learning takes labelled invoices of 1 to {MAX_GROUPS} billing groups")
+            raise InputError(
+                f"Learning takes labelled invoices of 1 to {MAX_GROUPS} billing groups"
+            )
         groups = [row.billing_group for row in by_size]
         label = f"array_position({_array_of(groups)}, billing_group) - 1 AS label"
-        learner = NaiveBayes(smoothing=0.01, weightCol="weight", probabilityCol="", rawPredictionCol="")
+        learner = NaiveBayes(
+            smoothing=0.01, weightCol="weight", probabilityCol="", rawPredictionCol=""
+        )
         return cls(learner.fit(_with_features(examples.selectExpr("*", label))), groups)
 
     @classmethod
@@ -72,8 +76,12 @@ def _array_of(groups: list[str]) -> str:
 
 def _with_features(invoices: DataFrame) -> DataFrame:
     words = word_stems("coalesce(description, '')")
-    terms = invoices.selectExpr("*", f"array_append({words}, concat_ws('=', 'type:', site_type)) AS terms")
-    return HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features").transform(terms)
+    terms = invoices.selectExpr(
+        "*", f"array_append({words}, concat_ws('=', 'type:', site_type)) AS terms"
+    )
+    return HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features").transform(
+        terms
+    )
 
 
 def predict_billing_group(
@@ -92,7 +100,9 @@ def predict_billing_group(
     END"""
     located = lookup_join(month.typed, first_listing(month.inputs["site_master"]), ["site"])
     invoices = checkpoint(
-        located.selectExpr("internal_id", "billing_group", f"{role} AS role", "description", "site_type")
+        located.selectExpr(
+            "internal_id", "billing_group", f"{role} AS role", "description", "site_type"
+        )
     )
     model = BillingGroupModel.fit(invoices.filter("role = 'train'"))
     with publishing(spark, output, groups=model.groups) as version, background(spark) as submit:
@@ -104,6 +114,8 @@ def predict_billing_group(
             "most_frequent": literal(model.groups[0]),
         }
         hits = (f"avg(int(billing_group <=> {guess})) AS {name}" for name, guess in guesses.items())
-        version.record["accuracy"] = scored.filter("role = 'test'").selectExpr(*hits).first().asDict()
+        version.record["accuracy"] = scored.filter("role = 'test'").selectExpr(
+            *hits
+        ).first().asDict()
     log.info("Accuracy on held-out invoices: %s", version.record["accuracy"])
     return scored.drop("site_type")

@@ -30,7 +30,9 @@ SIGNALS = ("last_total", "median_charges", "low_median_charges")
 
 # Weights come in steps of one part in this many.
 _PARTS = 5
-_BLENDS = [parts for parts in product(range(_PARTS + 1), repeat=len(SIGNALS)) if sum(parts) == _PARTS]
+_BLENDS = [
+    parts for parts in product(range(_PARTS + 1), repeat=len(SIGNALS)) if sum(parts) == _PARTS
+]
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class ForecastModel:
     def fit(cls, examples: DataFrame) -> ForecastModel:
         """Choose the blends with the least absolute error on rows of :func:`monthly_signals`.
 
-        All blends are tried in one pass. Errors are whole cents, so equally good blends tie exactly.
+        All blends are tried in one pass. Errors are whole cents, so equal blends tie exactly.
         """
         cents = examples.selectExpr(
             "history", *(f"double({name} * 100) AS {name}" for name in (*SIGNALS, "next_total"))

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 _WEIGHT_PLACES = 5
 _RISK_PLACES = 5
 
+_USUAL_TOTAL = "coalesce(usual_total, site_total)"
+
 
 def _log_amount(amount: str) -> str:
     return f"log1p(greatest({amount}, 0))"
@@ -38,7 +40,7 @@ FEATURES = {
     "months_open": "least(coalesce(months_open, 0), 24)",
     "is_new": "int(months_billed IS NULL)",
     "size": _log_amount("site_total"),
-    "growth": f"tanh({_log_amount('site_total')} - {_log_amount('coalesce(usual_total, site_total)')})",
+    "growth": f"tanh({_log_amount('site_total')} - {_log_amount(_USUAL_TOTAL)})",
     "pooled_in": f"tanh({_log_amount('pooled_total')} - {_log_amount('site_total')})",
     "po_mistyped": r"int(po_number NOT RLIKE r'^[A-Z0-9.-]+\z')",
 }
@@ -56,7 +58,9 @@ class FundingRiskModel:
         """Learn from rows of features and the label ``short``. Without rows every risk is 0.5."""
         if examples.isEmpty():
             return cls(0.0, {})
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+            examples
+        )
         learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
         fitted = learner.fit(vectors.selectExpr("features", "double(short) AS label"))
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients.toArray())
@@ -71,7 +75,9 @@ class FundingRiskModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk``, the chance of failing the funds check, to rows of :func:`risk_features`."""
-        terms = [f"{self.intercept}D", *(f"{weight}D * {name}" for name, weight in self.weights.items())]
+        terms = [
+            f"{self.intercept}D", *(f"{weight}D * {name}" for name, weight in self.weights.items())
+        ]
         chance = f"1 / (1 + exp(-({' + '.join(terms)})))"
         return features.selectExpr("*", f"round({chance}, {_RISK_PLACES}) AS risk")
 
@@ -79,7 +85,9 @@ class FundingRiskModel:
 def risk_features(month: BillingMonth) -> DataFrame:
     """:data:`FEATURES` for each site and PO of the month, from invoices and site lookups alone."""
     billed_month = literal(month.settings.month_start)
-    earlier = by_contract_month(month.typed, *GROUP, "total").filter(f"contract_month < {billed_month}")
+    earlier = by_contract_month(month.typed, *GROUP, "total").filter(
+        f"contract_month < {billed_month}"
+    )
     history = aggregate(
         aggregate(earlier, [*GROUP, "contract_month"], total="sum(total)"),
         GROUP,
@@ -114,7 +122,9 @@ def predict_funding_risk(
         month.stored("prepared"), GROUP, role="if(min(internal_id) % 5 = 0, 'test', 'train')"
     )
     month.stored("pooled")
-    labels = lookup_join(month.balances.selectExpr(*GROUP, "NOT within_budget AS short"), roles, GROUP)
+    labels = lookup_join(
+        month.balances.selectExpr(*GROUP, "NOT within_budget AS short"), roles, GROUP
+    )
     examples = checkpoint(lookup_join(labels, risk_features(month), GROUP))
     model = FundingRiskModel.fit(examples.filter("role = 'train'"))
     scored = model.score(examples)

@@ -66,7 +66,8 @@ def cluster_service_descriptions(
         service_invoice_count="sum(uses)",
         mostly_reviewed="2 * sum(reviewed) > sum(uses)",
     )
-    return lookup_join(descriptions, lookup_join(assigned, kinds, ["service"]), ["wording"]).selectExpr(
+    with_kind = lookup_join(assigned, kinds, ["service"])
+    return lookup_join(descriptions, with_kind, ["wording"]).selectExpr(
         "description",
         "invoice_count",
         "service",
@@ -98,10 +99,12 @@ def _similarities(wordings: DataFrame, leaders: DataFrame, at_least: float) -> D
 
 
 def _weighted_terms(wordings: DataFrame) -> DataFrame:
-    """Each wording as a unit vector. Early words weigh more: they name the work, later ones detail it."""
-    terms = wordings.filter("wording != ''").selectExpr("*", "split(wording, ' ') AS terms")
-    return terms.selectExpr(
-        "*", "aggregate(sequence(1, size(terms)), 0D, (mass, place) -> mass + 1 / place) AS mass"
-    ).selectExpr("*", "posexplode(terms) AS (place, term)").selectExpr(
-        "wording", "uses", "spelling", "term", "sqrt(1 / (place + 1) / mass) AS weight"
+    """Each wording as a unit vector. Early words name the work and so weigh more than details."""
+    mass = "aggregate(sequence(1, size(terms)), 0D, (so_far, place) -> so_far + 1 / place)"
+    return (
+        wordings.filter("wording != ''")
+        .selectExpr("wording", "uses", "spelling", "split(wording, ' ') AS terms")
+        .selectExpr("*", f"{mass} AS mass")
+        .selectExpr("* EXCEPT (terms)", "posexplode(terms) AS (place, term)")
+        .selectExpr("* EXCEPT (mass, place)", "sqrt(1 / (place + 1) / mass) AS weight")
     )

@@ -46,7 +46,10 @@ def fill_template(rows: DataFrame, layout: Layout, values: Mapping[str, str]) ->
     """Lay rows out on a fixed form: each column takes its expression in ``values`` or is blank."""
     layout.require(values, layout.names)
     return rows.selectExpr(
-        *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quote(name)}" for name, kind, _ in layout)
+        *(
+            f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quote(name)}"
+            for name, kind, _ in layout
+        )
     )
 
 
@@ -68,7 +71,9 @@ def evaluate_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     It does not push one below a generator, so the new columns pass through a one-row ``inline``.
     Filters on the other columns still reach the scan.
     """
-    computed = rows.selectExpr("*", *(f"{sql} AS {quote(name)}" for name, sql in expressions.items()))
+    computed = rows.selectExpr(
+        "*", *(f"{sql} AS {quote(name)}" for name, sql in expressions.items())
+    )
     added = quote_all(expressions)
     return computed.selectExpr(f"* EXCEPT ({added})", f"inline(array(struct({added})))")
 

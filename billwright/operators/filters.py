@@ -25,7 +25,9 @@ def first_failed(tests: Mapping[str, str]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def funnel(rows: DataFrame, tests: Mapping[str, str], weight: str = "1", start: int = 1) -> DataFrame:
+def funnel(
+    rows: DataFrame, tests: Mapping[str, str], weight: str = "1", start: int = 1
+) -> DataFrame:
     """Count in one pass what each test keeps of what the tests before it kept.
 
     Each row stands for ``weight`` rows, and the steps are numbered from ``start``.

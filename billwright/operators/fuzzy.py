@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from billwright.operators.aggregates import aggregate
@@ -15,29 +17,29 @@ _WITHOUT_CHARACTER = "overlay(code PLACING '' FROM i FOR 1)"
 _EQUAL, _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER = 0, -1, -2
 
 
-def nearest_codes(asked: DataFrame, known: DataFrame) -> DataFrame:
+def nearest_codes(asked: DataFrame, known: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """For each ``code`` asked about, find the ``known`` codes that are equal or one edit away.
 
-    ``known`` has a ``code`` and a ``label`` on each row. The result has one row per distinct code
-    with a match: the smallest ``distance``, the ``candidate_count`` of known rows at that distance
-    and their lowest ``label``.
+    ``known`` has a ``code`` and a ``label`` on each row, and only rows equal in the ``within``
+    columns are compared. The result has one row per distinct code with a match: the smallest
+    ``distance``, the ``candidate_count`` of known rows at that distance and their lowest ``label``.
 
     Two different codes one edit apart share exactly one signature. Known codes are counted per
     signature before the join, so each signature meets one row however many codes share it.
     """
+    signature = [*within, "edit", "rest"]
     index = aggregate(
         _signatures(known, as_is=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER),
-        ["edit", "rest"],
+        signature,
         matches="count(*)",
         label="min(label)",
     )
-    probes = _signatures(
-        asked.select("code").distinct(), as_is=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER
-    )
+    codes = asked.select(*within, "code").distinct()
+    probes = _signatures(codes, as_is=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
     equal = f"edit = {_EQUAL}"
     return aggregate(
-        lookup_join(probes, index, ["edit", "rest"], "inner"),
-        ["code"],
+        lookup_join(probes, index, signature, "inner"),
+        codes.columns,
         distance=f"min(if({equal}, 0, 1))",
         candidate_count=f"coalesce(sum(if({equal}, matches, NULL)), sum(matches))",
         label=f"coalesce(min(if({equal}, label, NULL)), min(label))",

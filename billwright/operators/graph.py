@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from billwright.operators.aggregates import aggregate
 from billwright.operators.joins import lookup_join
-from billwright.storage.scratch import checkpoint
+from billwright.storage.scratch import checkpoint, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -115,5 +115,5 @@ def _walk(steps: DataFrame) -> DataFrame:
             "if(lowest = onward.lowest, lowest, onward.loop) AS loop",
         )
         settled = walks.filter(f"NOT ({is_open})")
-        walks = checkpoint(extended.unionByName(settled).hint("rebalance"))
+        walks = scratch_table(extended.unionByName(settled).hint("rebalance"))
     return walks

@@ -45,7 +45,9 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "row_count
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the rows whose key is not among them. Here null is a key like any other."""
     key = f"struct({quote_all(keys)}) AS _key"
-    unchanged = lookup_join(rows.selectExpr("*", key), changes.selectExpr(key), ["_key"], "left_anti")
+    unchanged = lookup_join(
+        rows.selectExpr("*", key), changes.selectExpr(key), ["_key"], "left_anti"
+    )
     return unchanged.drop("_key").unionByName(changes)
 
 

@@ -28,7 +28,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
     ordered = _sliced(rows, order).sortWithinPartitions(*order)
     # These ids count up by one within a partition.
     local = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _id"))
-    sizes = aggregate(local, ["_slice"], _rows="count(*)", _first="min(_id)")
+    sizes = aggregate(local, ["_slice"], _rows="count(*)", _first="min(_id)").coalesce(1)
     offsets = sizes.selectExpr("_slice", f"{_sum_before('_rows')} - _first + 1 AS _offset")
     return local.join(F.broadcast(offsets), "_slice").selectExpr(
         "* EXCEPT (_slice, _id, _offset)", f"_id + _offset AS {quote(name)}"
@@ -61,7 +61,8 @@ def sequence_changes(rows: DataFrame, column: str, then_by: Order = ()) -> DataF
         _changes="max(_changes)",
         _first=f"min({value})",
         _last=f"max({value})",
-    ).selectExpr("*", "lag(_last) OVER (ORDER BY _slice) AS _entered_with")
+    ).coalesce(1)
+    slices = slices.selectExpr("*", "lag(_last) OVER (ORDER BY _slice) AS _entered_with")
     changes_at_borders = "count_if(_first IS DISTINCT FROM _entered_with) OVER (ORDER BY _slice)"
     offsets = slices.selectExpr(
         "_slice",
@@ -77,7 +78,9 @@ def sequence_changes(rows: DataFrame, column: str, then_by: Order = ()) -> DataF
     )
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """Add ``running_sum`` of a non-null column, and ``running_peak``, its highest value so far.
 
     Keys must not be null. Rows tied in ``order`` share both values and one slice, so reduce large

@@ -39,8 +39,9 @@ def estimate_quantiles(
         row_count="count(*)",
         _sketch=f"kll_sketch_agg_bigint(CAST({quote(amount)} * 100 AS BIGINT), {SKETCH_SIZE})",
     )
-    estimates = (
-        f"CAST(kll_sketch_get_quantile_bigint(_sketch, {rank:f}D) * 0.01 AS {AMOUNT}) AS {quote(name)}"
-        for name, rank in quantiles.items()
-    )
+
+    def estimate(rank: float) -> str:
+        return f"CAST(kll_sketch_get_quantile_bigint(_sketch, {rank:f}D) * 0.01 AS {AMOUNT})"
+
+    estimates = (f"{estimate(rank)} AS {quote(name)}" for name, rank in quantiles.items())
     return sketches.selectExpr("* EXCEPT (_sketch)", *estimates)

@@ -1,4 +1,4 @@
-"""Comparing the keys of two tables as sets."""
+"""Comparing two tables, by their keys as sets or row by row."""
 
 from __future__ import annotations
 
@@ -14,16 +14,7 @@ def key_presence(left: DataFrame, right: DataFrame, key: str, **measures: str) -
     ``measures`` are further aggregates over the columns of either table. This is one grouping
     of both tables together, so repeated keys are counted before the shuffle and never joined.
     """
-    both = left.selectExpr("*", "true AS _left").unionByName(
-        right.selectExpr("*", "false AS _left"), allowMissingColumns=True
-    )
-    return aggregate(
-        both.filter(f"{quote(key)} IS NOT NULL"),
-        [key],
-        left_rows="count_if(_left)",
-        right_rows="count_if(NOT _left)",
-        **measures,
-    )
+    return _count_sides(left, right, [key], **measures).filter(f"{quote(key)} IS NOT NULL")
 
 
 def compare_sets(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -38,3 +29,30 @@ def compare_sets(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         "count_if(left_rows = 0) AS right_only",
         "count_if(left_rows = 0 OR right_rows = 0) = 0 AS sets_match",
     )
+
+
+def compare_rows(left: DataFrame, right: DataFrame, **also_counted: str) -> DataFrame:
+    """One row: how many rows each table has, and how many of them the other lacks. Copies count.
+
+    Each of ``also_counted`` is a condition, and gives the number of right rows that meet it.
+    """
+    copies = _count_sides(left, right, left.columns)
+    counts = {
+        "left_count": "left_rows",
+        "right_count": "right_rows",
+        "left_only": "greatest(left_rows - right_rows, 0)",
+        "right_only": "greatest(right_rows - left_rows, 0)",
+        **{name: f"if({test}, right_rows, 0)" for name, test in also_counted.items()},
+    }
+    return copies.selectExpr(
+        *(f"coalesce(sum({sql}), 0) AS {name}" for name, sql in counts.items())
+    )
+
+
+def _count_sides(left: DataFrame, right: DataFrame, keys: list[str], **measures: str) -> DataFrame:
+    both = left.selectExpr("*", "true AS _left").unionByName(
+        right.selectExpr("*", "false AS _left"), allowMissingColumns=True
+    )
+    return aggregate(
+        both, keys, left_rows="count_if(_left)", right_rows="count_if(NOT _left)", **measures
+    )

@@ -13,13 +13,15 @@ from billwright.operators.joins import lookup_join, without_keys_in
 from billwright.plans.preparation import GROUP
 from billwright.settings import Settings
 
-NEEDS_CONSOLIDATION = "row_count > 1"
+NEEDS_CONSOLIDATION = "invoice_count > 1"
+PLANNED_COLUMNS = ("internal_id", "document_number", "subtotal")
 DAYS_AGREE = "(invoice_day IS NOT NULL AND start_day IS NOT NULL AND end_day IS NOT NULL)"
 
 
-def consolidation_plan(sized: DataFrame) -> DataFrame:
-    """The distinct accepted invoices, given with their group's ``row_count``, that are not alone."""
-    return schemas.CONSOLIDATION_PLAN.select(sized.filter(NEEDS_CONSOLIDATION)).distinct()
+def consolidation_plan(accepted: DataFrame) -> DataFrame:
+    """The distinct accepted invoices that are not alone on their site and purchase order."""
+    sharing = accepted.filter(NEEDS_CONSOLIDATION).withColumnRenamed("invoice_count", "row_count")
+    return schemas.CONSOLIDATION_PLAN.select(sharing).distinct()
 
 
 def plan_totals(plan: DataFrame) -> DataFrame:
@@ -85,6 +87,9 @@ def gather_exceptions(refused: DataFrame, groups: DataFrame, settings: Settings)
         f"CAST(total AS {TOTAL}) AS total",
     )
     flagged = groups.selectExpr(
-        "'group' AS grain", f"explode({labels_that_apply(reasons.items())}) AS reason", *shared, "total"
+        "'group' AS grain",
+        f"explode({labels_that_apply(reasons.items())}) AS reason",
+        *shared,
+        "total",
     )
     return unfunded.unionByName(flagged, allowMissingColumns=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billwright import schemas
+from billwright.operators.aggregates import aggregate
+from billwright.operators.joins import lookup_join
 from billwright.plans.invoices import ParsedInvoices
 from billwright.settings import Settings
 from billwright.sources.csv import CsvScan
@@ -37,6 +39,17 @@ def refused_records(screened: DataFrame) -> DataFrame:
     return screened.filter("reason IS NOT NULL").select("src_file", "src_row", "reason", "record")
 
 
+def file_manifest(exports: CsvScan, screened: DataFrame) -> DataFrame:
+    """For every export file whether it loaded, and how many invoices it gave and had refused."""
+    counts = aggregate(
+        screened.withColumnRenamed("src_file", "file_path"),
+        ["file_path"],
+        invoice_count="count_if(reason IS NULL)",
+        refused_count="count(reason)",
+    )
+    return lookup_join(exports.files, counts, ["file_path"]).fillna(0)
+
+
 def scan_site_reports(files: DataFrame, settings: Settings) -> WorkbookScan:
     """Read site reports, whose header stands below a banner and must name the site column."""
     required = [schemas.SITE_CODE.header]

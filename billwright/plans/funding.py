@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from billwright import schemas
 from billwright.functions.money import within_budget
 from billwright.functions.text import composite_key
 from billwright.operators.aggregates import aggregate
@@ -35,14 +34,17 @@ def find_balances(pooled: DataFrame, line_summary: DataFrame, settings: Settings
 def group_verdicts(balances: DataFrame, settings: Settings) -> DataFrame:
     """Add ``site_key`` and ``accepted``: sites that share a key on a PO pass or fail together."""
     keyed = with_site_key(balances, "site", settings)
-    return lookup_join(keyed, aggregate(keyed, LINE_KEY, accepted="bool_and(within_budget)"), LINE_KEY)
+    return lookup_join(
+        keyed, aggregate(keyed, LINE_KEY, accepted="bool_and(within_budget)"), LINE_KEY
+    )
 
 
 def check_invoices(prepared: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give every prepared invoice its group's totals, balance and verdict. No PO means refused."""
-    figures = ["site_total", "pooled_total", "available"]
-    return lookup_join(prepared, verdicts.selectExpr(*GROUP, *figures, "accepted"), GROUP).selectExpr(
-        *schemas.PREPARED.names,
+    figures = ["invoice_count", "site_total", "pooled_total", "available"]
+    of_group = verdicts.selectExpr(*GROUP, *figures, "accepted")
+    return lookup_join(prepared, of_group, GROUP).selectExpr(
+        *prepared.columns,
         *figures,
         "accepted IS TRUE AS accepted",
         f"if(accepted, {composite_key(*GROUP)}, NULL) AS group_key",

@@ -62,8 +62,12 @@ class ParsedInvoices:
     def malformed_cells(self) -> DataFrame:
         """One row per malformed cell, with its ``column_name`` and ``raw_value``."""
         cells = " ".join(f"WHEN '{name}' THEN {name}" for name in self._parsed)
-        return self.quarantine.selectExpr("*", "explode(malformed_columns) AS column_name").selectExpr(
-            "internal_id", "exported_at", "column_name", f"CASE column_name {cells} END AS raw_value"
+        named = self.quarantine.selectExpr("*", "explode(malformed_columns) AS column_name")
+        return named.selectExpr(
+            "internal_id",
+            "exported_at",
+            "column_name",
+            f"CASE column_name {cells} END AS raw_value",
         )
 
     def require_well_formed(self) -> None:
@@ -71,7 +75,7 @@ class ParsedInvoices:
         cell = self.malformed_cells.first()
         if cell:
             raise MalformedInvoiceError(
-                f"Invoice {cell.internal_id} has the malformed {cell.column_name} {cell.raw_value!r}"
+                f"Invoice {cell.internal_id} has a malformed {cell.column_name} {cell.raw_value!r}"
             )
 
     def _typed(self, name: str) -> str:

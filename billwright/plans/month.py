@@ -8,14 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
-from billwright.operators.aggregates import count_rows
 from billwright.operators.filters import funnel, passing_all, split
-from billwright.operators.joins import with_group_size
 from billwright.plans import consolidation, funding, preparation, purchase_orders
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.preparation import GROUP
 from billwright.plans.upload import reconcile, track_members, upload_rows, upload_tests
 from billwright.settings import DEFAULTS, Settings
+from billwright.sources.folders import spread
 from billwright.sources.inputs import Inputs, Source
 from billwright.sources.workbooks import WorkbookScan
 from billwright.storage.scratch import checkpoint
@@ -64,6 +63,14 @@ class BillingMonth:
         setattr(self, name, written)
         self._stored.add(name)
 
+    def narrowed_to(self, *columns: str) -> BillingMonth:
+        """Keep of the prepared invoices only what the funds check needs, and these columns.
+
+        Spark prunes columns within a plan, but cannot know which ones a stored table will need.
+        """
+        self.prepared = self.prepared.selectExpr(*GROUP, "billing_site", "total", *columns)
+        return self
+
     # Stage 1: prepare.
 
     @cached_property
@@ -77,7 +84,7 @@ class BillingMonth:
     @cached_property
     def typed(self) -> DataFrame:
         """The well-formed invoices of all months."""
-        return ParsedInvoices(self.invoices).typed
+        return ParsedInvoices(spread(self.invoices)).typed
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -92,7 +99,7 @@ class BillingMonth:
     @cached_property
     def eligible(self) -> DataFrame:
         """The month's typed invoices for the parent accounts in scope, at any site."""
-        return preparation.eligible_invoices(self.invoices, self.settings)
+        return preparation.eligible_invoices(spread(self.invoices), self.settings)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -188,16 +195,10 @@ class BillingMonth:
 
     # Stage 4: plan the consolidation.
 
-    @cached_property
-    def accepted_with_size(self) -> DataFrame:
-        """The accepted invoices with the ``row_count`` of their site and purchase order."""
-        self.stored("checked")
-        return with_group_size(self.accepted, GROUP)
-
     @cached_property
     def plan(self) -> DataFrame:
         """The invoices to consolidate."""
-        return consolidation.consolidation_plan(self.accepted_with_size)
+        return consolidation.consolidation_plan(self.accepted)
 
     @cached_property
     def plan_totals(self) -> DataFrame:
@@ -208,7 +209,7 @@ class BillingMonth:
     def plan_report(self) -> DataFrame:
         """The accepted invoices that stage 4 does and does not consolidate."""
         tests = {"shares_group": consolidation.NEEDS_CONSOLIDATION}
-        return funnel(count_rows(self.accepted, GROUP), tests, weight="row_count")
+        return funnel(self.accepted, tests)
 
     # Stage 5: build the upload.
 
@@ -267,7 +268,6 @@ class BillingMonth:
     @cached_property
     def portal_report(self) -> DataFrame:
         """The uploaded invoice numbers that stage 6 does and does not find in the portal."""
-        numbers = self.reconciliation.selectExpr(
-            "stack(2, true, uploaded_count - missing_count, false, missing_count) AS (held, numbers)"
-        )
+        counts = "stack(2, true, uploaded_count - missing_count, false, missing_count)"
+        numbers = self.reconciliation.selectExpr(f"{counts} AS (held, numbers)")
         return funnel(numbers, {"in_portal": "held"}, weight="numbers")

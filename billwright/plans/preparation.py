@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billwright import schemas
-from billwright.functions.dates import in_trailing_days, may_spell_day, spans_prior_month
+from billwright.functions.dates import day_of, in_trailing_days, may_spell_day, spans_prior_month
 from billwright.functions.money import TOTAL, sum_or_zero
 from billwright.functions.quoting import literal
 from billwright.functions.text import contains_any
@@ -30,6 +30,16 @@ def eligibility_tests(settings: Settings, run_date: str | None = None) -> dict[s
     }
 
 
+def own_run_date(settings: Settings) -> str:
+    """An expression for the only monthly run that could bill an invoice.
+
+    It falls in the month after the contract starts, on the run date's day or that month's last.
+    """
+    month_end = f"last_day({day_of('contract_start')})"
+    on_the_day = f"date_add({month_end}, {settings.run_date.day})"
+    return f"least({on_the_day}, last_day(date_add({month_end}, 1)))"
+
+
 def month_candidates(raw: DataFrame, settings: Settings) -> DataFrame:
     """The raw rows that could belong to the month billed, judged at the scan from text alone."""
     return raw.filter(may_spell_day("contract_end", settings.month_end))
@@ -67,7 +77,7 @@ def site_directory(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame
 
 
 def attach_sites(eligible: DataFrame, sites: DataFrame) -> DataFrame:
-    """The prepared invoices: those at listed sites, a missing billing group taking the site type."""
+    """The invoices at listed sites, where the site type stands in for a missing billing group."""
     return lookup_join(eligible, sites, ["site"], "inner").selectExpr(
         *(
             f"coalesce({name}, site_type) AS {name}" if name == "billing_group" else name

@@ -48,7 +48,7 @@ def require_loaded_workbook(download: WorkbookScan) -> None:
 
 
 def parse_lines(sheet_rows: DataFrame, settings: Settings) -> DataFrame:
-    """The lines among the sheet rows, with ``po_number``, ``site_name``, ``site_key``, ``available``."""
+    """The lines among the sheet rows, each with its PO, site name, site key and balance."""
     lines = sheet_rows.filter(IS_LINE).selectExpr(
         "*",
         f"{file_stem('src_file')} AS po_number",
@@ -83,7 +83,9 @@ def match_lines(groups: DataFrame, summary: DataFrame, facts: str, settings: Set
     """
     for name, site in (("own", "site"), ("partner", "billing_site")):
         lookup = summary.selectExpr(*LINE_KEY, f"{facts} AS {name}")
-        groups = lookup_join(with_site_key(groups, site, settings), lookup, LINE_KEY).drop("site_key")
+        groups = lookup_join(with_site_key(groups, site, settings), lookup, LINE_KEY).drop(
+            "site_key"
+        )
     return groups
 
 

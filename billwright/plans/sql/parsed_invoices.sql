@@ -8,7 +8,8 @@ WITH cells AS (
 converted AS (
     SELECT *,
         list_transform(texts[1:3], lambda cell: CASE
-            WHEN regexp_full_match(cell, '(\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d)( \d\d?:\d\d(:\d\d)?)?')
+            WHEN regexp_full_match(cell,
+                    '(\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d)( \d\d?:\d\d(:\d\d)?)?')
                 AND NOT contains(cell, '0000')
             THEN try_strptime(cell, ['%m/%d/%Y', '%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S',
                                      '%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S'])
@@ -25,7 +26,8 @@ converted AS (
     FROM cells
 )
 SELECT *,
-    list_filter(['invoice_date', 'contract_start', 'contract_end', 'subtotal', 'tax_amount', 'total'],
+    list_filter(
+        ['invoice_date', 'contract_start', 'contract_end', 'subtotal', 'tax_amount', 'total'],
         lambda name, place: texts[place] IS NOT NULL
             AND if(place <= 3, dates[place] IS NULL, amounts[place - 3] IS NULL)) AS malformed
 FROM converted

@@ -45,6 +45,7 @@ def upload_tests(settings: Settings) -> dict[str, str]:
 
 def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Settings) -> DataFrame:
     """The portal's form, filled in with one line for each group that is submitted."""
+    period = format_period("start_day", "end_day")
     with_lines = match_lines(submitted, line_summary, "first_line", settings).selectExpr(
         *GROUP,
         "invoice_number",
@@ -55,8 +56,8 @@ def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Setting
         "tax_amount",
         "total",
         "coalesce(own, partner) AS po_line",
-        composite_key("site", "description", format_period("start_day", "end_day"), separator=" ")
-        + " AS label",
+        f"{composite_key('site', 'description', period, separator=' ')} AS label",
+        f"{tax_percentage('tax_amount', 'subtotal')} AS tax_percentage",
     )
     values = {
         "sequence_number": "sequence_number",
@@ -73,7 +74,7 @@ def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Setting
         "po_line_number": "po_line",
         "unit_price": "subtotal",
         "line_net_amount": "subtotal",
-        "line_tax_percentage": tax_percentage("tax_amount", "subtotal"),
+        "line_tax_percentage": "tax_percentage",
         "line_tax_amount": "tax_amount",
         "is_tax_applicable": tax_flag("tax_amount"),
         "site": "site",
@@ -87,7 +88,9 @@ def track_members(members: DataFrame, upload: DataFrame, settings: Settings) ->
     """Each source invoice of the upload, with the number under which it reached the portal."""
     documents = members.selectExpr(*GROUP, "document_number")
     sent = lookup_join(documents, upload.selectExpr(*GROUP, "invoice_number"), GROUP, "inner")
-    pairs = sent.selectExpr("coalesce(document_number, invoice_number) AS source_number", "invoice_number")
+    pairs = sent.selectExpr(
+        "coalesce(document_number, invoice_number) AS source_number", "invoice_number"
+    )
     return pairs.distinct().selectExpr(
         "source_number",
         f"{literal(SENT_STATUS)} AS invoice_sent",

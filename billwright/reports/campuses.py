@@ -23,7 +23,9 @@ _CAMPUS_KEY = ["cluster_site", "site_key"]
 def campuses(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame:
     """Every site of the lookups with its ``cluster_site``: the lowest site linked to it at all."""
     linked = connected_components(site_aliases.select("site", "partner_site"))
-    named = site_master.select("site").union(site_aliases.selectExpr("stack(2, site, partner_site)"))
+    named = site_master.select("site").union(
+        site_aliases.selectExpr("stack(2, site, partner_site)")
+    )
     candidates = linked.toDF("site", "candidate").union(named.dropna().select("site", "site"))
     return checkpoint(aggregate(candidates, ["site"], cluster_site="min(candidate)"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from billwright import schemas
 from billwright.functions.dates import day_of
 from billwright.functions.money import TOTAL, ratio, tax_percentage
+from billwright.functions.quoting import quote_all
 from billwright.functions.text import (
     ascii_lower,
     is_present,
@@ -17,13 +18,14 @@ from billwright.functions.text import (
     mentions,
     missing_to_null,
 )
-from billwright.operators.aggregates import aggregate, count_rows, first_per_key
-from billwright.operators.joins import as_of_join, lookup_join
+from billwright.operators.aggregates import aggregate, count_rows, first_per_key, last_per_key
+from billwright.operators.filters import first_failed
+from billwright.operators.joins import as_of_join, lookup_join, with_keys_in
 from billwright.operators.ordering import number_rows, sequence_changes
 from billwright.operators.quantiles import lower_median
 from billwright.plans.consolidation import phrase_tests
 from billwright.plans.month import BillingMonth
-from billwright.plans.preparation import GROUP
+from billwright.plans.preparation import GROUP, eligibility_tests, own_run_date
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Inputs, Source
 from billwright.storage.scratch import checkpoint
@@ -37,7 +39,7 @@ def group_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def change_sequence(spark: SparkSession, source: Source) -> DataFrame:
-    """Put the whole export in upload order, numbering its rows and its changes of invoice number."""
+    """Put the export in upload order, numbering its rows and its changes of invoice number."""
     numbered = Inputs(spark, source)["invoices"].filter(is_present("document_number"))
     # The place in the scan tells copies apart, so that many copies of a row can span slices.
     rows = numbered.selectExpr(
@@ -71,10 +73,7 @@ def keyword_scan(spark: SparkSession, source: Source, settings: Settings = DEFAU
 
 def repeated_invoice_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Find the ids exported more than once, and tell plain copies from changed versions."""
-    invoices = Inputs(spark, source)["invoices"]
-    # Ids are counted first, so that only the few repeated rows are compared cell by cell.
-    repeated = count_rows(invoices, ["internal_id"]).filter("row_count > 1")
-    deliveries = lookup_join(invoices, repeated, ["internal_id"], "inner").distinct()
+    deliveries = _with_repeated_id(Inputs(spark, source)["invoices"]).distinct()
     versions = aggregate(
         deliveries,
         [*schemas.INVOICE.names, "row_count"],
@@ -92,6 +91,66 @@ def repeated_invoice_ids(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def invoice_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """Show, cell by cell, how the latest export of each invoice differs from its first.
+
+    Cells compare as raw text, which also orders versions exported at the same time.
+    """
+    cells = schemas.INVOICE.without("internal_id").names
+    version = f"struct(exported_at, {quote_all(cells)})"
+    ends = aggregate(
+        _with_repeated_id(Inputs(spark, source)["invoices"]),
+        ["internal_id"],
+        first=f"min({version})",
+        latest=f"max({version})",
+    )
+    changes = ", ".join(f"'{name}', first.{name}, latest.{name}" for name in cells)
+    return ends.selectExpr(
+        "internal_id",
+        f"stack({len(cells)}, {changes}) AS (column_name, first_text, latest_text)",
+        "first.exported_at AS first_exported_at",
+        "latest.exported_at AS last_exported_at",
+    ).filter("first_text IS DISTINCT FROM latest_text")
+
+
+def _with_repeated_id(invoices: DataFrame) -> DataFrame:
+    # Ids are counted first, so that only the few repeated rows are compared cell by cell.
+    repeated = count_rows(invoices, ["internal_id"]).filter("row_count > 1")
+    return lookup_join(invoices, repeated, ["internal_id"], "inner")
+
+
+def stranded_invoices(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the invoices in scope that no monthly run takes, and that must be billed by hand.
+
+    The ``reason`` is a service period that is not a whole month, an invoice date outside the
+    window of the one run that could take it, or an export after that run's day. An id is
+    stranded only if all its versions are, and shows its latest one.
+    """
+    month = BillingMonth(spark, source, settings, ["invoices", "site_master"])
+    shown = ["internal_id", "document_number", *GROUP, "total", "run_date"]
+    tests = eligibility_tests(settings, "run_date")
+    reason = first_failed(
+        {
+            "not_a_whole_month": tests["contract_month"],
+            "dated_outside_window": tests["date_window"],
+            "exported_after_run": f"{day_of('exported_at')} <= run_date",
+        }
+    )
+    versions = (
+        month.typed.filter(tests["parent_account"])
+        .selectExpr("*", f"{own_run_date(settings)} AS run_date")
+        .selectExpr(*shown, f"{reason} AS reason", "exported_at")
+    )
+    at_listed_sites = with_keys_in(versions, month.inputs["site_master"], ["site"])
+    # A version that a run takes outranks all others, and so clears its id.
+    decisive = last_per_key(
+        at_listed_sites, ["internal_id"], ["reason IS NULL", "exported_at", *shown, "reason"]
+    )
+    return decisive.filter("reason IS NOT NULL").selectExpr(*shown, "reason")
+
+
 def duplicate_billing(spark: SparkSession, source: Source) -> DataFrame:
     """Find the same work billed for the same amount under more than one invoice id."""
     work = BillingMonth(spark, source).typed.filter("total > 0").selectExpr(
@@ -114,7 +173,9 @@ def duplicate_billing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def tax_audit(spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.10")) -> DataFrame:
+def tax_audit(
+    spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.10")
+) -> DataFrame:
     """Find invoices whose amounts do not add up or whose tax rate is not their site's usual one.
 
     ``tolerance`` is how many percentage points a rate may be off.
@@ -147,7 +208,9 @@ def unusual_invoice_amounts(
     """Flag charges of over ``factor`` times the median that the site pays for the same service."""
     peers = ["site", "description"]
     typed = BillingMonth(spark, source).typed
-    charges = checkpoint(typed.selectExpr("internal_id", *peers, "total").dropna().filter("total > 0"))
+    charges = checkpoint(
+        typed.selectExpr("internal_id", *peers, "total").dropna().filter("total > 0")
+    )
     spreads = aggregate(charges, peers, peer_count="count(*)", low="min(total)", high="max(total)")
     # A median is at least the lowest charge, so only these groups can hold an unusual one.
     suspect = spreads.filter(f"peer_count >= {min_peers:d} AND high > {factor:d} * low")
@@ -166,7 +229,7 @@ def unusual_invoice_amounts(
 
 
 def match_credits(spark: SparkSession, source: Source) -> DataFrame:
-    """Match each credit to the latest earlier charge of its site and PO that it reverses in full."""
+    """Match each credit to the latest charge of its site and PO that it reverses in full."""
     typed = BillingMonth(spark, source).typed
     entries = checkpoint(
         typed.selectExpr("internal_id", *GROUP, "invoice_date", "total", "abs(total) AS size")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from billwright.functions.dates import day_of
 from billwright.functions.money import TOTAL, ratio, sum_or_null, sum_or_zero, within_budget
 from billwright.functions.quoting import literal
+from billwright.functions.text import loosely
 from billwright.operators.aggregates import aggregate
 from billwright.operators.filters import first_failed
-from billwright.operators.joins import lookup_join
+from billwright.operators.fuzzy import nearest_codes
+from billwright.operators.joins import lookup_join, without_keys_in
 from billwright.operators.ordering import number_rows, running_sum
 from billwright.operators.sets import key_presence
 from billwright.plans import purchase_orders
@@ -19,9 +21,12 @@ from billwright.plans.month import TO_CHECK_FUNDS, BillingMonth
 from billwright.plans.preparation import GROUP
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Source
+from billwright.storage.scratch import checkpoint
 
 
-def funding_shortfall(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def funding_shortfall(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank the purchase orders by the extra funding to ask the customer for."""
     balances = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).balances
     shortfalls = aggregate(
@@ -36,7 +41,7 @@ def funding_shortfall(spark: SparkSession, source: Source, settings: Settings =
 
 
 def po_utilization(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each PO's balance with the month's billing, showing POs never fetched or lying idle."""
+    """Compare each PO's balance with the month's billing, showing unfetched and idle POs."""
     month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
     orders = key_presence(
         month.lines.select("po_number", "available"),
@@ -57,14 +62,16 @@ def po_utilization(spark: SparkSession, source: Source, settings: Settings = DEF
     )
 
 
-def running_drawdown(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def running_drawdown(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Draw each site's balance down invoice by invoice, to see how much of it could be paid.
 
     An invoice is payable until the balance has once been overdrawn; a later credit does not
     reopen the group.
     """
-    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
     order = ["invoice_date", "internal_id"]
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to(*order)
     invoices = month.stored("prepared").filter("po_number IS NOT NULL")
     steps = aggregate(invoices, [*GROUP, *order], drawn=sum_or_zero("total"))
     balances = month.balances.selectExpr(*GROUP, "available")
@@ -104,9 +111,12 @@ def shared_balance_overdraw(
     )
 
 
-def exception_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def exception_aging(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Age the funding exceptions by the days left before they drop out of the date window."""
-    refused = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).refused
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
+    refused = month.narrowed_to("billing_group", "invoice_date").refused
     own_fault = first_failed(
         {
             "no_po": "po_number IS NOT NULL",
@@ -129,6 +139,30 @@ def exception_aging(spark: SparkSession, source: Source, settings: Settings = DE
     )
 
 
+def suggest_po_matches(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Suggest, for billing on a PO without lines, the fetched PO that was probably meant.
+
+    A candidate is at most one typing slip away and has a line for the site.
+    """
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
+    code = f"{loosely('po_number')} AS code"
+    fetched = month.stored("line_summary")
+    unfetched = without_keys_in(month.totals, fetched, ["po_number"]).selectExpr("*", code)
+    unfetched = checkpoint(purchase_orders.with_site_key(unfetched, "site", settings))
+    known = fetched.selectExpr("site_key", code, "po_number AS label")
+    matches = nearest_codes(unfetched, known, within=["site_key"])
+    return lookup_join(unfetched, matches, ["site_key", "code"]).selectExpr(
+        *GROUP,
+        "invoice_count",
+        "site_total",
+        "label AS suggested_po",
+        "distance",
+        "coalesce(candidate_count, 0) AS candidate_count",
+    )
+
+
 def recheck_funds(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which totals change their funding verdict once a later PO download is applied."""
     month = BillingMonth(spark, source, settings, [*TO_CHECK_FUNDS, "po_workbooks"])

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.errors import UnbalancedTotalsError
-from billwright.functions.money import TOTAL, sum_or_null, sum_or_zero
+from billwright.functions.money import TOTAL, sum_or_zero
 from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.filters import first_failed, passing_all, split
 from billwright.operators.joins import lookup_join, without_keys_in
 from billwright.operators.ordering import top_rows
-from billwright.operators.sets import key_presence
-from billwright.plans.consolidation import NEEDS_CONSOLIDATION
+from billwright.plans.consolidation import NEEDS_CONSOLIDATION, PLANNED_COLUMNS
 from billwright.plans.invoices import ParsedInvoices
-from billwright.plans.month import TO_CHECK_FUNDS, TO_PREPARE, TO_RECONCILE, TO_UPLOAD, BillingMonth
+from billwright.plans.month import TO_CHECK_FUNDS, TO_PREPARE, TO_UPLOAD, BillingMonth
 from billwright.plans.preparation import GROUP, eligibility_tests, month_candidates
 from billwright.plans.upload import upload_tests
 from billwright.settings import DEFAULTS, Settings
@@ -38,7 +35,9 @@ def preview_invoices(
     return first.selectExpr("position", *shown)
 
 
-def colocated_pairs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def colocated_pairs(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pair each site's total with those of the sites billing through it, to explain the pooling."""
     totals = BillingMonth(spark, source, settings, TO_PREPARE).stored("totals")
     partners = totals.selectExpr(
@@ -62,34 +61,16 @@ def single_invoice_groups(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the accepted invoices that are alone on their site and PO and need no consolidation."""
-    sized = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).accepted_with_size
-    _, alone = split(sized, NEEDS_CONSOLIDATION)
-    return alone.selectExpr(*GROUP, "internal_id", "document_number", "subtotal", "total")
-
-
-def roll_up_invoices(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Roll the funded invoices up to one per site and PO, with its consolidated number."""
-    return schemas.GROUPS.select(BillingMonth(spark, source, settings, TO_UPLOAD).groups)
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to(*PLANNED_COLUMNS)
+    _, alone = split(month.accepted, NEEDS_CONSOLIDATION)
+    return alone.selectExpr(*GROUP, *PLANNED_COLUMNS, "total")
 
 
-def portal_differences(
+def roll_up_invoices(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the invoice numbers that were uploaded but are not in the portal, and the reverse."""
-    month = BillingMonth(spark, source, settings, TO_RECONCILE)
-    numbers = key_presence(
-        month.submitted.select("invoice_number", "total"),
-        month.inputs["portal_echo"].select("invoice_number"),
-        "invoice_number",
-        # The upload shows an amount of zero as blank.
-        amount=sum_or_null("if(total = 0, NULL, total)"),
-    )
-    return numbers.filter("left_rows = 0 OR right_rows = 0").selectExpr(
-        "invoice_number",
-        "if(left_rows > 0, 'upload_only', 'portal_only') AS side",
-        "left_rows + right_rows AS row_count",
-        "amount",
-    )
+    """Roll the funded invoices up to one per site and PO, with its consolidated number."""
+    return schemas.GROUPS.select(BillingMonth(spark, source, settings, TO_UPLOAD).groups)
 
 
 def invoice_disposition(
@@ -166,9 +147,11 @@ def _mark_refused_ids(rows: DataFrame, month: BillingMonth) -> DataFrame:
     return marked.selectExpr("* EXCEPT (refusals)", "refusals IS NOT NULL AS id_refused")
 
 
-def billing_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def billing_summary(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sum accepted and refused billing by district, site type and billing group, with subtotals."""
-    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS)
+    month = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).narrowed_to("billing_group")
     per_site = aggregate(
         month.checked,
         ["site", "billing_group"],
@@ -178,15 +161,16 @@ def billing_summary(spark: SparkSession, source: Source, settings: Settings = DE
     )
     located = checkpoint(lookup_join(per_site, month.sites, ["site"]))
     levels = ["district", "site_type", "billing_group"]
-    by_depth = (
-        aggregate(
-            located,
-            levels[:depth],
-            invoice_count="coalesce(sum(invoice_count), 0)",
-            site_count="count(DISTINCT site)",
-            accepted_total=sum_or_zero("accepted_total"),
-            refused_total=sum_or_zero("refused_total"),
-        ).selectExpr(f"{depth} AS depth", "*")
-        for depth in range(len(levels), -1, -1)
+    measures = [
+        "coalesce(sum(invoice_count), 0) AS invoice_count",
+        "count(DISTINCT site) AS site_count",
+        *(f"{sum_or_zero(name)} AS {name}" for name in ("accepted_total", "refused_total")),
+    ]
+    subtotals = located.groupingSets([levels[:depth] for depth in (3, 2, 1)], *levels).agg(
+        F.expr("3 - bit_count(grouping_id()) AS depth"), *map(F.expr, measures)
+    )
+    # As a grouping set, the grand total would have no row in an empty month.
+    grand_total = located.selectExpr("0 AS depth", *measures)
+    return subtotals.unionByName(grand_total, allowMissingColumns=True).selectExpr(
+        "depth", "* EXCEPT (depth)"
     )
-    return reduce(lambda finer, coarser: finer.unionByName(coarser, True), by_depth)

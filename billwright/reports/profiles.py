@@ -49,7 +49,7 @@ def approx_monthly_distincts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median and upper percentiles of totals by billing group, to set review limits."""
+    """Estimate the median and upper percentiles of each billing group, to set review limits."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     typed = BillingMonth(spark, source).typed
     estimates = estimate_quantiles(typed, ["billing_group"], "total", quantiles)
@@ -68,7 +68,9 @@ def heavy_billing_keys(spark: SparkSession, source: Source, one_in: int = 200) -
     return counts.filter(F.col("row_estimate") * one_in >= all_rows)
 
 
-def approx_portal_screen(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def approx_portal_screen(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Screen every document number against the portal's holdings, so that none is sent twice.
 
     No held number is missed and a few others are flagged too. The summary of the holdings is
@@ -79,7 +81,9 @@ def approx_portal_screen(spark: SparkSession, source: Source, output: str | None
     with publishing(spark, output, block_count=holdings.block_count) as version:
         blocks = write_parquet(holdings.blocks, f"{version.path}/portal_summary.parquet")
     numbers = invoices.filter(is_present("document_number")).select("document_number").distinct()
-    return BloomFilter(blocks, holdings.block_count).screen(numbers, "document_number", "maybe_held")
+    return BloomFilter(blocks, holdings.block_count).screen(
+        numbers, "document_number", "maybe_held"
+    )
 
 
 def load_portal_summary(spark: SparkSession, output: str) -> BloomFilter:

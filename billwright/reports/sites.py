@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.functions.money import sum_or_zero
-from billwright.functions.text import ascii_upper, is_present, prefix_key
+from billwright.functions.text import is_present, loosely, prefix_key
 from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.columns import drop_columns, prefix_columns
 from billwright.operators.fuzzy import nearest_codes
@@ -27,7 +27,9 @@ def attach_site_columns(
 ) -> DataFrame:
     """Show beside every exported row what the two site lookups say, matched or not."""
     invoices, site_master, site_aliases = Inputs(spark, source, settings).open(*TO_PREPARE)
-    lookups = _prefixed(site_master, "master_").join(_prefixed(site_aliases, "alias_"), "site", "full")
+    lookups = _prefixed(site_master, "master_").join(
+        _prefixed(site_aliases, "alias_"), "site", "full"
+    )
     billing_site = f"coalesce(alias_partner_site, site, '{NO_SITE}')"
     return lookup_join(invoices, lookups, ["site"]).selectExpr(
         "internal_id",
@@ -46,7 +48,9 @@ def _prefixed(lookup: DataFrame, prefix: str) -> DataFrame:
     return listing.selectExpr("*", f"{prefix}site AS site")
 
 
-def lookup_conflicts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def lookup_conflicts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report the keys that a lookup lists more than once, and which of their rows the jobs use."""
     master, aliases, numbers = Inputs(spark, source, settings).open(
         "site_master", "site_aliases", "consolidation_map"
@@ -54,7 +58,9 @@ def lookup_conflicts(spark: SparkSession, source: Source, settings: Settings = D
     entries = [
         master.selectExpr("'site_master'", "site", "site_type", "row_id"),
         aliases.selectExpr("'site_aliases'", "site", "partner_site", "row_id"),
-        numbers.dropna().selectExpr("'consolidation_map'", "group_key", "consolidated_number", "row_id"),
+        numbers.dropna().selectExpr(
+            "'consolidation_map'", "group_key", "consolidated_number", "row_id"
+        ),
     ]
     key = ["lookup", "lookup_key"]
     listed = reduce(DataFrame.union, entries).toDF(*key, "value", "row_id").dropna(subset=key)
@@ -87,7 +93,7 @@ def suggest_site_matches(
 ) -> DataFrame:
     """Suggest for each unlisted site code the listed site that is at most one typing slip away."""
     invoices, site_master = Inputs(spark, source, settings).open("invoices", "site_master")
-    code = f"{ascii_upper('trim(site)')} AS code"
+    code = f"{loosely('site')} AS code"
     listed = site_master.select("site").dropna().distinct()
     billed = count_rows(invoices.filter(is_present("site")), ["site"], "invoice_count")
     unlisted = checkpoint(lookup_join(billed, listed, ["site"], "left_anti").selectExpr("*", code))

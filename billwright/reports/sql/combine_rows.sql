@@ -3,7 +3,8 @@
 SELECT site, po_number, date_trunc('month', contract_start)::DATE AS contract_month,
     count(*) AS row_count,
     if(count(DISTINCT subtotal) = 1, max(subtotal), sum(subtotal))::DECIMAL(28, 2) AS subtotal,
-    if(count(DISTINCT tax_amount) = 1, max(tax_amount), sum(tax_amount))::DECIMAL(28, 2) AS tax_amount,
+    if(count(DISTINCT tax_amount) = 1, max(tax_amount), sum(tax_amount))::DECIMAL(28, 2)
+        AS tax_amount,
     if(count(DISTINCT total) = 1, max(total), sum(total))::DECIMAL(28, 2) AS total,
     sum(i.total)::DECIMAL(28, 2) AS full_total,
     string_agg(DISTINCT description, ' + ' ORDER BY description) AS description,

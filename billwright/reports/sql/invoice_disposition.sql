@@ -5,8 +5,10 @@ judged AS (
     SELECT i.internal_id, i.exported_at,
         coalesce(g.consolidated_number, g.document_number) AS invoice_number,
         CASE
-            WHEN tests_passed < 4 THEN
-                ['date_window', 'contract_month', 'parent_account', 'unknown_site'][tests_passed + 1]
+            WHEN tests_passed = 0 THEN 'date_window'
+            WHEN tests_passed = 1 THEN 'contract_month'
+            WHEN tests_passed = 2 THEN 'parent_account'
+            WHEN tests_passed = 3 THEN 'unknown_site'
             WHEN i.po_number IS NULL THEN 'no_po'
             WHEN EXISTS (FROM refused r WHERE r.site = i.site AND r.po_number = i.po_number)
                 THEN 'unfunded'

@@ -6,8 +6,9 @@ WITH balances AS (
 ),
 draws AS (
     SELECT DISTINCT site, po_number, site_total,
-        CASE WHEN EXISTS (FROM balances b WHERE b.po_number = i.po_number AND b.site_key = i.site[1:4])
-            THEN site[1:4] ELSE billing_site[1:4] END AS site_key
+        CASE WHEN EXISTS (
+            FROM balances b WHERE b.po_number = i.po_number AND b.site_key = i.site[1:4]
+        ) THEN site[1:4] ELSE billing_site[1:4] END AS site_key
     FROM checked_invoices i
     WHERE accepted
 )

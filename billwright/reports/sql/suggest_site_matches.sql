@@ -2,7 +2,8 @@
 -- pairs; an edit of one character is then looked for at each position.
 WITH spelled AS (
     SELECT site,
-        translate(trim(site, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+        translate(trim(site, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS code,
         count(*) FILTER (NOT listed) AS invoice_count, bool_or(listed) AS listed
     FROM (
         SELECT site, false AS listed FROM invoices WHERE site NOT IN ('', 'nan', 'NaN')

@@ -55,7 +55,7 @@ def monthly_site_variance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def billing_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the runs of months, up to the month billed, in which a billed site and PO got no charge."""
+    """Find the runs of past months in which a site and PO that had been billed got no charge."""
     current = literal(settings.run_date.replace(day=1))
     invoices = by_contract_month(BillingMonth(spark, source, settings).typed, *GROUP)
     charges = invoices.filter(f"total > 0 AND contract_month < {current}")

@@ -28,6 +28,7 @@ SITE_TOTAL = Field("site_total", TOTAL, "Site Total")
 POOLED_TOTAL = Field("pooled_total", TOTAL, "Pooled Total")
 AVAILABLE = Field("available", AMOUNT, "Available Amount")
 WITHIN_BUDGET = Field("within_budget", "boolean", "Within Budget")
+ACCEPTED = Field("accepted", "boolean", "Accepted")
 EXPORTED_AT = Field("exported_at", "timestamp_ntz", "Exported At")
 MODIFIED_AT = Field("modified_at", "timestamp_ntz", "Modified At")
 FILE_PATH = Field("file_path", "string", "File")
@@ -111,6 +112,7 @@ POOLED_TOTALS = Layout(
         SITE,
         PO_NUMBER,
         BILLING_SITE,
+        INVOICE_COUNT,
         SITE_TOTAL,
         ("partner_site", "string", "Partner Site"),
         ("partner_total", TOTAL, "Partner Total"),
@@ -131,11 +133,21 @@ LOAD_MANIFEST = Layout(
     ],
 )
 BALANCES = Layout(
-    "balances", [SITE, PO_NUMBER, BILLING_SITE, SITE_TOTAL, POOLED_TOTAL, AVAILABLE, WITHIN_BUDGET]
+    "balances",
+    [
+        SITE,
+        PO_NUMBER,
+        BILLING_SITE,
+        INVOICE_COUNT,
+        SITE_TOTAL,
+        POOLED_TOTAL,
+        AVAILABLE,
+        WITHIN_BUDGET,
+    ],
 )
 CHECKED = Layout(
     "checked invoices",
-    [*PREPARED, SITE_TOTAL, POOLED_TOTAL, AVAILABLE, ("accepted", "boolean", "Accepted"), GROUP_KEY],
+    [*PREPARED, INVOICE_COUNT, SITE_TOTAL, POOLED_TOTAL, AVAILABLE, ACCEPTED, GROUP_KEY],
 )
 CONSOLIDATION_PLAN = Layout(
     "consolidation plan",

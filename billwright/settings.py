@@ -19,6 +19,8 @@ class Settings:
         bill_to_entity: The customer's name as the portal knows it.
         payee_entity: The biller's name as the portal knows it.
         site_header_row: The sheet row on which site reports have their header.
+        rows_per_workbook: After how many rows an output continues in a further workbook. One
+            task writes each workbook. A sheet cannot hold more than 1,048,575.
         strict: Fail on a malformed date or amount instead of quarantining its row.
         hold_flagged: Keep groups that match a review phrase out of the upload.
         collapse_equal: Roll equal amounts up to their common value instead of their sum. This
@@ -33,6 +35,7 @@ class Settings:
     bill_to_entity: str = "Example Customer"
     payee_entity: str = "Example Services"
     site_header_row: int = 7
+    rows_per_workbook: int = 100_000
     strict: bool = False
     hold_flagged: bool = False
     collapse_equal: bool = False
@@ -44,9 +47,11 @@ class Settings:
             values = getattr(self, name)
             if isinstance(values, str) or not all(values):
                 raise ValueError(f"{name} must be a sequence of non-empty strings")
-        for name, lowest in (("window_days", 0), ("site_key_length", 1), ("site_header_row", 1)):
-            if getattr(self, name) < lowest:
-                raise ValueError(f"{name} must be at least {lowest}")
+        if self.window_days < 0:
+            raise ValueError("window_days must not be negative")
+        for name in ("site_key_length", "site_header_row", "rows_per_workbook"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
 
     @property
     def month_end(self) -> date:

@@ -96,7 +96,9 @@ class _Writer:
     def write(self, rows: DataFrame, stem: str, group: str) -> list[Workbook]:
         cells = ", ".join(_render_cell(index, field) for index, field in enumerate(self.layout))
         rendered = rows.selectExpr(
-            f"{stem} AS stem", f"CAST({group} AS STRING) AS group", f"concat_ws('', {cells}) AS cells"
+            f"{stem} AS stem",
+            f"CAST({group} AS STRING) AS group",
+            f"concat_ws('', {cells}) AS cells",
         )
         receipts = "staged string, file_name string, group string, row_count bigint"
         self.system.create_dir(self.staging)

@@ -51,8 +51,10 @@ _FIXED_PARTS = {
 }
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-_NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
-_LOOKS_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4})")
+
+# XML cannot hold these characters. The format spells them _xHHHH_, and so also the underscore of
+# any text that looks like such a spelling.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def write_workbook(target: BinaryIO, rendered_rows: Iterable[str]) -> int:
@@ -61,14 +63,17 @@ def write_workbook(target: BinaryIO, rendered_rows: Iterable[str]) -> int:
     with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, content in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + content)
-        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as sheet:
+        entry = archive.open("xl/worksheets/sheet1.xml", "w")
+        with io.TextIOWrapper(entry, "utf-8", newline="") as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
-            for number, rendered in enumerate(rendered_rows, 1):
-                cells = _NOT_IN_XML.sub(_escape, _LOOKS_ESCAPED.sub(_escape, rendered))
-                sheet.write(f'<row r="{number}">{cells.replace(ROW_NUMBER, str(number))}</row>')
+            for number, cells in enumerate(rendered_rows, 1):
+                addressed = _escaped(cells).replace(ROW_NUMBER, str(number))
+                sheet.write(f'<row r="{number}">{addressed}</row>')
             sheet.write("</sheetData></worksheet>")
     return number
 
 
-def _escape(match: re.Match[str]) -> str:
-    return f"_x{ord(match[0]):04X}_"
+def _escaped(text: str) -> str:
+    if text.isprintable() and "_x" not in text:
+        return text
+    return _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text)

@@ -87,16 +87,14 @@ def scan_csv_files(files: DataFrame, layout: Layout) -> CsvScan:
         .filter("src_row > 0")
         .hint("rebalance", "src_file", "src_row")
     )
-    cells = (
-        f"{_unquoted(f'get(fields, places[{index}])')} AS {quote(name)}"
-        for index, name in enumerate(layout.names)
-    )
-    return CsvScan(
-        report,
-        records.selectExpr("*", f"{_raw_fields('record')} AS fields").selectExpr(
-            "src_file", "modified_at", "src_row", "record", "size(fields) = width AS fits_header", *cells
-        ),
+    picked = f"transform(places, place -> {_unquoted('get(fields, place)')})"
+    split = records.selectExpr("*", f"{_raw_fields('record')} AS fields").selectExpr(
+        "* EXCEPT (places, width, fields)",
+        "size(fields) = width AS fits_header",
+        f"{picked} AS cells",
     )
+    cells = (f"cells[{index}] AS {quote(name)}" for index, name in enumerate(layout.names))
+    return CsvScan(report, split.selectExpr("* EXCEPT (cells)", *cells))
 
 
 def _raw_fields(record: str) -> str:

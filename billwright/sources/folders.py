@@ -21,7 +21,9 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     empty = [
         (entry.path, entry.mtime, 0, b"")
         for entry in list_files(spark, folder)
-        if entry.size == 0 and entry.base_name[0] not in "_." and fnmatchcase(entry.base_name, pattern)
+        if entry.size == 0 and entry.base_name[0] not in "_." and fnmatchcase(
+            entry.base_name, pattern
+        )
     ]
     if empty:
         files = files.unionByName(spark.createDataFrame(empty, BINARY_FILE_DDL))
@@ -37,9 +39,7 @@ def as_file_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal out files that come packed in too few Parquet files to keep every core decoding."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) >= cores:
-        return files
-    return files.repartition(cores, "file_path")
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to keep the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

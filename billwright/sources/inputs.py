@@ -16,7 +16,7 @@ from billwright.operators.ordering import number_rows
 from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.csv import read_csv
-from billwright.sources.folders import read_folder
+from billwright.sources.folders import read_folder, spread
 from billwright.sources.workbooks import SheetSpec, scan_workbooks
 
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
@@ -122,12 +122,13 @@ class Inputs:
     def _read_csv(self, path: str, layout: Layout) -> DataFrame:
         if layout.name == schemas.PO_SHEET_ROWS.name:
             raise InputError("PO lines come as Parquet sheet rows or as workbooks, not as CSV")
-        return read_csv(self.spark, path, layout).selectExpr(
+        rows = read_csv(self.spark, path, layout).selectExpr(
             "*",
             "_metadata.file_path AS src_file",
             "_metadata.file_modification_time AS modified_at",
             "monotonically_increasing_id() AS src_row",
         )
+        return spread(rows)
 
     def _read_workbook(self, path: str, layout: Layout) -> DataFrame:
         is_site_report = layout.name == schemas.SITE_MASTER.name
@@ -136,5 +137,7 @@ class Inputs:
         scan = scan_workbooks(read_folder(self.spark, path), spec).stored()
         refused = scan.files.filter("NOT loaded").first()
         if refused:
-            raise SchemaError(f"Cannot read {layout.name} from {refused.file_path}: {refused.error}")
+            raise SchemaError(
+                f"Cannot read {layout.name} from {refused.file_path}: {refused.error}"
+            )
         return scan.rows

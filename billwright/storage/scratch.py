@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.errors import BillingError
+from billwright.sinks.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +47,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that later plans know the rows' true size.
+
+    A checkpoint keeps the size that was estimated for it, which a loop of self-joins squares in
+    every pass.
+    """
+    return write_parquet(rows, f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, output: str | os.PathLike | None) -> str:
     """The folder a job was told to write to, or else a new one in scratch space."""
     return os.fspath(output) if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

@@ -44,7 +44,8 @@ class Feeds:
         if location.endswith((".csv", ".xlsx")):
             raise InputError(f"To stream {name}, give a folder or a Parquet table, not {location}")
         if location.endswith(".parquet"):
-            in_pieces = len(self._inputs[name].inputFiles()) >= BACKLOG_BATCHES
+            self._inputs.open(name)
+            in_pieces = self._backlog(location) >= BACKLOG_BATCHES
             return self._watch(location if in_pieces else self._delivered(name), layout)
         if name in FILE_PATTERNS:
             reader = self._reader(location, BINARY_FILE_DDL).format("binaryFile")
@@ -93,7 +94,9 @@ class Feeds:
         files = ceil(self._backlog(folder) / BACKLOG_BATCHES)
         limit = MAX_FILES_PER_BATCH if self._every else min(max(files, 1), MAX_FILES_PER_BATCH)
         # Spark would otherwise pass over a late file that keeps a date more than a week back.
-        return self._spark.readStream.schema(ddl).options(maxFilesPerTrigger=limit, maxFileAge="36500d")
+        return self._spark.readStream.schema(ddl).options(
+            maxFilesPerTrigger=limit, maxFileAge="36500d"
+        )
 
     def _backlog(self, folder: str) -> int:
         files = list_files(self._spark, folder, recursive=True)

@@ -20,19 +20,6 @@ from billwright.storage.tables import KeyedTable
 from billwright.streaming.feeds import Feeds
 from billwright.streaming.invoices import prepare_arrivals
 
-FUNDS_STATUS = Layout(
-    "funds status",
-    [
-        schemas.SITE,
-        schemas.PO_NUMBER,
-        schemas.BILLING_SITE,
-        schemas.INVOICE_COUNT,
-        schemas.SITE_TOTAL,
-        schemas.POOLED_TOTAL,
-        schemas.AVAILABLE,
-        schemas.WITHIN_BUDGET,
-    ],
-)
 LINE_BALANCES = Layout(
     "line balances",
     [
@@ -60,13 +47,15 @@ def stream_funds_status(
     """
     month = BillingMonth(spark, source, settings, ["site_master", "site_aliases", "po_lines"])
     feeds = Feeds(month.inputs, output, every)
-    status = KeyedTable(spark, f"{feeds.folder}/status", FUNDS_STATUS, GROUP)
+    status = KeyedTable(spark, f"{feeds.folder}/status", schemas.BALANCES, GROUP)
     totals = site_totals(prepare_arrivals(feeds.open("invoices"), month))
     line_summary = month.stored("line_summary")
 
     def recheck(changed_totals: DataFrame) -> None:
         changed = checkpoint(changed_totals)
-        neighbours = with_keys_in(status.read().selectExpr(*changed.columns), changed, ["po_number"])
+        neighbours = with_keys_in(
+            status.read().selectExpr(*changed.columns), changed, ["po_number"]
+        )
         pooled = pool_totals(overlay(neighbours, changed, GROUP))
         status.upsert(find_balances(pooled, line_summary, settings))
 
@@ -86,7 +75,9 @@ def stream_po_workbooks(
     A second table, ``manifest``, tells what became of each file.
     """
     feeds = Feeds(Inputs(spark, source), output, every)
-    balances = KeyedTable(spark, f"{feeds.folder}/balances", LINE_BALANCES, purchase_orders.LINE_KEY)
+    balances = KeyedTable(
+        spark, f"{feeds.folder}/balances", LINE_BALANCES, purchase_orders.LINE_KEY
+    )
     manifest = KeyedTable(spark, f"{feeds.folder}/manifest", schemas.LOAD_MANIFEST, ["file_path"])
 
     def load(files: DataFrame) -> None:

@@ -79,10 +79,13 @@ def stream_trailing_billing(
     The state is totals by day. Those few rows, not the invoices, are spread over their windows.
     """
     feeds = Feeds(Inputs(spark, source), output, every)
-    table = KeyedTable(spark, f"{feeds.folder}/totals", TRAILING_TOTALS, ["run_date", "billing_group"])
+    table = KeyedTable(
+        spark, f"{feeds.folder}/totals", TRAILING_TOTALS, ["run_date", "billing_group"]
+    )
+    typed = ParsedInvoices(feeds.open("invoices")).typed
     day = day_of("invoice_date")
     # A run takes invoices up to its own midnight, so a later time of day waits for the next one.
-    dated = ParsedInvoices(feeds.open("invoices")).typed.filter("invoice_date IS NOT NULL").selectExpr(
+    dated = typed.filter("invoice_date IS NOT NULL").selectExpr(
         f"date_add({day}, int(invoice_date > CAST({day} AS TIMESTAMP_NTZ))) AS first_run",
         f"date_add({day}, {settings.window_days}) AS last_run",
         "billing_group",
@@ -96,7 +99,9 @@ def stream_trailing_billing(
     )
 
     def spread_over_windows(days: DataFrame) -> None:
-        offsets = days.selectExpr("*", "explode(sequence(0, datediff(last_run, first_run))) AS days")
+        offsets = days.selectExpr(
+            "*", "explode(sequence(0, datediff(last_run, first_run))) AS days"
+        )
         windows = aggregate(
             offsets.selectExpr("*", "date_add(first_run, days) AS run_date"),
             table.keys,

@@ -38,13 +38,17 @@ def stream_portal_receipts(
     A ``receipt_count`` of 0 means unconfirmed. The two streams are united and grouped, not
     joined: either side may come first, and the state holds counts instead of rows to pair.
     """
-    month = BillingMonth(spark, source, settings, ["site_master", "site_aliases", "consolidation_map"])
+    month = BillingMonth(
+        spark, source, settings, ["site_master", "site_aliases", "consolidation_map"]
+    )
     feeds = Feeds(month.inputs, output, every)
     table = KeyedTable(spark, f"{feeds.folder}/receipts", RECEIPTS, ["expected_number"])
     prepared = prepare_arrivals(feeds.open("invoices"), month).filter("po_number IS NOT NULL")
     expected = (
         with_consolidated_number(prepared, month.stored("issued_numbers"))
-        .selectExpr("coalesce(consolidated_number, document_number) AS expected_number", "internal_id")
+        .selectExpr(
+            "coalesce(consolidated_number, document_number) AS expected_number", "internal_id"
+        )
         .distinct()
     )
     received = feeds.open("portal_echo").withColumnRenamed("invoice_number", "expected_number")

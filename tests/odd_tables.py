@@ -12,7 +12,7 @@ MISSING = [None, "", "nan", "NaN"]
 SITES = [
     *(f"{key}{wing}" for key in ("ABC1", "DEF2", "GHI3") for wing in ("", "X1", "X2")),
     *(f"S{number:03}" for number in range(12)),
-    *("AB", "abc1", "ABC1 ", "ÉTÉ1", "ＡBC1", "\U0001f3edBC1", "A - B", "A"),
+    *("AB", "abc1", "ABC1 ", "\u00c9T\u00c91", "\uff21BC1", "\U0001f3edBC1", "A - B", "A"),
 ]
 POS = [*(f"PO{number}" for number in range(9)), "po1", "PO1.5", "B - PO1", "NOBOOK"]
 ODD_DATES = [
@@ -22,12 +22,24 @@ ODD_DATES = [
 ]
 ODD_AMOUNTS = [
     *("0", "$0.00", "-$5", "($100.00)", "(50", "1,2,3", "0.005", "-0.004", " $7.129 ", "$ 5"),
-    *("(-5)", "5)", "#REF!", "$", ".5", "5.", "1e3", "+5", "５", "$99,999,999,999,999,999.00"),
+    *("(-5)", "5)", "#REF!", "$", ".5", "5.", "1e3", "+5", "\uff15", "$99,999,999,999,999,999.00"),
     *("$800.00", "$1.00", "$3.00", "$9,000.00", "($50.00)"),
 ]
 DESCRIPTIONS = [
-    *("Cleaning", " cleaning ", "CafÉ", "café", 'Liners 40" x 46", boxed', "Two\r\nlines"),
-    *("Overflow PARKING LOTS", "Parking-lot", "parKing lot", "Quarterly Sweeping, parking lot"),
+    *(
+        "Cleaning",
+        " cleaning ",
+        "Caf\u00c9",
+        "caf\u00e9",
+        'Liners 40" x 46", boxed',
+        "Two\r\nlines",
+    ),
+    *(
+        "Overflow PARKING LOTS",
+        "Parking-lot",
+        "par\u212aing lot",
+        "Quarterly Sweeping, parking lot",
+    ),
 ]
 MONTHS = [("9/1/2023", "9/30/2023"), ("11/1/2023", "11/30/2023"), ("12/1/2023", "12/31/2023")]
 
@@ -74,7 +86,7 @@ def odd_rows(seed=7, size=700):
             "src_row": place,
             "po_line": usually(chance.randrange(4), [None], 0.2),
             "line_description": usually(
-                f"{site} - Work", [None, "- Work", f"\t{site}  night", f"{site}-Work"], 0.2
+                f"{site} - Work", [None, "- Work", f"\t{site}\u00a0 night", f"{site}-Work"], 0.2
             ),
             "item_amount": usually(f"$9.00 Available: ${balance}", odd_balances, 0.15),
         }
@@ -108,6 +120,7 @@ def odd_rows(seed=7, size=700):
             for place, number in enumerate(
                 chance.choices([*numbers, None, "con1", "CON1 "], k=40)
                 + [row["document_number"] for row in chance.sample(invoices, size // 4)]
+                + [slip for number in numbers[::2] for slip in (number.lower(), f"{number} ")]
             )
         ],
     }

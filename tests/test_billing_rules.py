@@ -145,7 +145,13 @@ def test_keyword_exceptions_are_uploaded_and_date_exceptions_are_not(on_po):
 
 
 def test_upload_line(on_po):
-    shown = ["invoice_number", "invoice_description", "invoice_date", "service_end", "invoice_amount"]
+    shown = [
+        "invoice_number",
+        "invoice_description",
+        "invoice_date",
+        "service_end",
+        "invoice_amount",
+    ]
     assert on_po("upload", "EXACT", *shown) == [
         ("INV10 + INV11", "ABC1 Cleaning 02/01-02/29", "03/01/2024", "02/29/2024", Decimal("0.30"))
     ]

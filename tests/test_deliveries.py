@@ -126,7 +126,9 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     headers = schemas.INVOICE.headers
     cells = [invoice(3)[name] for name in schemas.INVOICE.names]
     files = {
-        "plain.csv": invoice_csv([invoice(1, description=awkward), invoice("x"), invoice(9, "abc")]),
+        "plain.csv": invoice_csv(
+            [invoice(1, description=awkward), invoice("x"), invoice(9, "abc")]
+        ),
         "marked.csv": "\N{BYTE ORDER MARK}\r\n" + invoice_csv([invoice(2, description="")], "\r\n"),
         "reordered.csv": csv_text(
             [["Memo", *headers[::-1]], ["", *cells[::-1]], [], cells, ["", *cells[::-1], ""]]
@@ -136,8 +138,8 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
         "empty.csv": "",
     }
 
-    output = tmp_path / "out"
-    typed = billwright.ingest_invoice_files(spark, source_of("invoice_files", files), str(output))
+    source, output = source_of("invoice_files", files), tmp_path / "out"
+    typed = billwright.ingest_invoice_files(spark, source, str(output))
 
     assert bag(typed.select("src_file", "internal_id", "total", "description")) == bag(
         [
@@ -150,7 +152,9 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     errors = dict(refused.select("file_path", "error").collect())
     assert errors.keys() == {"narrow.csv", "empty.csv"}
     assert errors["narrow.csv"] == "The header lacks Internal ID"
-    reasons = published(spark, output, "quarantine").selectExpr("src_file", "src_row", "left(reason, 21)")
+    reasons = published(spark, output, "quarantine").selectExpr(
+        "src_file", "src_row", "left(reason, 21)"
+    )
     assert bag(reasons) == bag(
         [
             ("plain.csv", 2, "Malformed internal_id"),
@@ -159,6 +163,16 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
             ("reordered.csv", 3, "The record and the he"),
         ]
     )
+    assert bag(billwright.invoice_file_manifest(spark, source).drop("error")) == bag(
+        [
+            ("plain.csv", True, 1, 2),
+            ("marked.csv", True, 1, 0),
+            ("reordered.csv", True, 1, 2),
+            ("narrow.csv", False, 0, 0),
+            ("header.csv", True, 0, 0),
+            ("empty.csv", False, 0, 0),
+        ]
+    )
 
 
 def raw_rows_of_files(tables):
@@ -170,7 +184,10 @@ def raw_rows_of_files(tables):
             if len(record) == len(header) and set(schemas.INVOICE.headers) <= set(header):
                 row = {name: record[header.index(title)] for name, _, title in schemas.INVOICE}
                 if row["internal_id"].isascii() and row["internal_id"].isdigit():
-                    yield row | {"internal_id": int(row["internal_id"]), "exported_at": file["modified_at"]}
+                    yield row | {
+                        "internal_id": int(row["internal_id"]),
+                        "exported_at": file["modified_at"],
+                    }
 
 
 def test_invoice_files_agree_with_pythons_csv_reader(spark, medium_tables, tmp_path):
@@ -183,9 +200,13 @@ def test_exception_workbooks_hold_every_refused_row_once(spark, odd_tables, tmp_
     names = [*schemas.PREPARED.names, "site_total", "pooled_total", "available", "accepted"]
     checked = [dict(zip(names, row)) for row in by_sql(odd_tables, "checked_invoices").elements()]
     refused = [row for row in checked if not row["accepted"]]
-    billwright.export_exception_workbooks(spark, odd_tables, str(tmp_path), rows_per_sheet=5)
+    billwright.export_exception_workbooks(
+        spark, odd_tables, str(tmp_path), Settings(rows_per_workbook=5)
+    )
 
-    manifest = billwright.export_exception_workbooks(spark, odd_tables, str(tmp_path), rows_per_sheet=40)
+    manifest = billwright.export_exception_workbooks(
+        spark, odd_tables, str(tmp_path), Settings(rows_per_workbook=40)
+    )
 
     expected = []
     for group in {row["billing_group"] for row in refused}:

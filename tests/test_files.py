@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -37,9 +38,16 @@ LAYOUT = Layout(
 
 # Texts made up to trouble a writer.
 TEXTS = [
-    *("  padded\t", 'say "hi", twice', "two\nlines", "dos\r\nlines", "lone\rreturn", "back\\slash\\"),
+    *(
+        "  padded\t",
+        'say "hi", twice',
+        "two\nlines",
+        "dos\r\nlines",
+        "lone\rreturn",
+        "back\\slash\\",
+    ),
     *("<a & b>", "&row; &amp;", "_x0041_", "_x0041\x07", "bell\x07", "=1+1", "#REF!", "007"),
-    "é床\U0001f9f9",
+    "\u00e9\u5e8a\U0001f9f9",
     "long " * 20_000,
 ]
 
@@ -92,7 +100,9 @@ def test_workbook_reads_back_unchanged(spark, samples, tmp_path):
     assert bag(LAYOUT.select(read_back(spark, tmp_path))) == bag(samples)
     assert [entry.name for entry in tmp_path.iterdir()] == [written.file_name]
     with ZipFile(tmp_path / written.file_name) as archive:
-        parts = {f"/{name}": ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+        parts = {
+            f"/{name}": ElementTree.fromstring(archive.read(name)) for name in archive.namelist()
+        }
     declared = {entry.get("PartName") for entry in parts["/[Content_Types].xml"]} - {None}
     assert declared == {name for name in parts if name.startswith("/xl") and name.endswith(".xml")}
 
@@ -115,7 +125,7 @@ def test_empty_table_gives_a_workbook_with_its_header(spark, tmp_path):
 
 
 def test_groups_get_safe_and_distinct_files(spark, tmp_path):
-    groups = ["a/b", "a-b", "A-B", "../up", "é", "è", "", "no-group", "x" * 400, None]
+    groups = ["a/b", "a-b", "A-B", "../up", "\u00e9", "\u00e8", "", "no-group", "x" * 400, None]
     layout = Layout("groups", [("g", "string", "Group"), ("n", "bigint", "N")])
     rows = frame(spark, layout.ddl, [(group, n) for n, group in enumerate(groups)] * 3).coalesce(1)
 
@@ -136,6 +146,25 @@ def test_failed_export_leaves_no_file(spark, tmp_path):
     assert list(tmp_path.glob("*.xlsx")) == []
 
 
+def test_retried_tasks_leave_no_partial_or_second_file(spark, tmp_path):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost for the test")
+            yield batch
+
+    layout = Layout("groups", [("g", "string", "Group"), ("id", "bigint", "N")])
+    rows = spark.range(0, 100_000, 1, 2).mapInArrow(lose_first_attempt, "id bigint")
+
+    files = write_grouped_workbooks(
+        rows.selectExpr("*", "'a' AS g"), str(tmp_path), layout, "g", 7000
+    )
+
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == [file.file_name for file in files]
+    counts = read_back(spark, tmp_path, layout).selectExpr("count(*)", "count(DISTINCT id)")
+    assert counts.first() == (100_000, 100_000)
+
+
 def test_export_refuses_a_folder_that_holds_something(samples, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
     with pytest.raises(FileExistsError):

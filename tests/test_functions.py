@@ -33,7 +33,7 @@ def test_amounts_in_accounting_notation(spark):
         "0" * 50 + "7": Decimal("7.00"),
         "9999999999999999.99": Decimal("9999999999999999.99"),
         "9999999999999999.995": None,
-        **dict.fromkeys(["(-5)", "$ 5", "1e3", "NaN", "5\n", "\t5", "٥", "", None]),
+        **dict.fromkeys(["(-5)", "$ 5", "1e3", "NaN", "5\n", "\t5", "\u0665", "", None]),
     }
     assert_maps(spark, money.parse_money("x"), expected)
 
@@ -60,7 +60,9 @@ def test_dates_in_both_spellings(spark):
         "10/10/1582": datetime(1582, 10, 10),
         **dict.fromkeys(["2/29/2023", "2/30/2024", "13/1/2024", "0/1/2024", "1/1/0000", "1/1/24"]),
         **dict.fromkeys(["2024-2-9", "2024-02", "2024-02-09T10:00", "2024-02-09 + 2024-02-10"]),
-        **dict.fromkeys(["1/1/2024 24:00", "1/1/2024 1:60", "1/1/2024  1:00", "1/1/2024\n", "", None]),
+        **dict.fromkeys(
+            ["1/1/2024 24:00", "1/1/2024 1:60", "1/1/2024  1:00", "1/1/2024\n", "", None]
+        ),
     }
     assert_maps(spark, dates.parse_timestamp("x"), expected)
 
@@ -95,7 +97,7 @@ def test_leading_token(spark):
         "ABC1 - Cleaning": "ABC1",
         "ABC1 night shift - May": "ABC1",
         "abc1X1-Supplies": "abc1X1",
-        "\n  ABC1 \t - x": "ABC1",
+        "\n\u2003 ABC1\u00a0\t - x": "ABC1",
         "ABC1\tnight shift": "ABC1\tnight",
         " - Cleaning": "",
         None: None,
@@ -120,10 +122,10 @@ def test_ids_and_whole_numbers(spark):
 
 
 def test_phrases_ignore_ascii_case_only(spark):
-    expected = {"PARKING LOTS": True, "Parking-lot": False, "parKing lot": False, None: False}
+    expected = {"PARKING LOTS": True, "Parking-lot": False, "par\u212aing lot": False, None: False}
     assert_maps(spark, text.mentions("x", "parking lot"), expected)
     assert_maps(spark, text.mentions("x", "a.c (1)"), {"A.C (1)": True, "abc 1": False})
-    assert_maps(spark, text.ascii_lower("x"), {"CAFÉ": "cafÉ"})
+    assert_maps(spark, text.ascii_lower("x"), {"CAF\u00c9": "caf\u00c9"})
 
 
 def test_word_stems(spark):
@@ -147,6 +149,6 @@ def test_tax_percentage_rounds_the_exact_quotient_half_to_even(spark):
 
 
 def test_any_text_survives_as_a_literal_and_as_a_name(spark):
-    awkward = "O'Neil \\n \"Sons\" ${spark.master} 100\\% `x`\né"
+    awkward = "O'Neil \\n \"Sons\" ${spark.master} 100\\% `x`\n\u00e9"
     assert spark.range(1).selectExpr(literal(awkward)).first()[0] == awkward
     assert spark.range(1).toDF("a.b `c`").selectExpr(quote("a.b `c`")).columns == ["a.b `c`"]

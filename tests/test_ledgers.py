@@ -43,7 +43,9 @@ def test_upserts_add_up_through_a_fold(spark, tmp_path):
 def test_merge_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
     table.replace(frame(spark, PAIRS.ddl, [("0", 0)]))
-    failing = spark.range(0, 8, 1, 8).selectExpr("string(id) AS k", "if(id = 7, raise_error('lost'), 1L) AS v")
+    failing = spark.range(0, 8, 1, 8).selectExpr(
+        "string(id) AS k", "if(id = 7, raise_error('lost'), 1L) AS v"
+    )
 
     for change in (table.upsert, table.replace):
         with pytest.raises(PySparkException):
@@ -62,7 +64,9 @@ def test_ledger_keeps_the_latest_whole_version_of_each_invoice(spark, tmp_path):
         invoice_files=[
             delivered("later.csv", invoice_csv(later)),
             delivered("earlier.csv", invoice_csv([invoice(3, "$999")]), EXPORTED - timedelta(1)),
-            delivered("tied.csv", invoice_csv([invoice(4, ""), invoice(5, po_number="PO2")]), EXPORTED),
+            delivered(
+                "tied.csv", invoice_csv([invoice(4, ""), invoice(5, po_number="PO2")]), EXPORTED
+            ),
         ],
     )
     expected = [(1, None, 5), (5, "PO2", 100), (6, "PO1", 6), *((n, "PO1", 100) for n in (2, 3, 4))]
@@ -112,7 +116,9 @@ def test_download_replaces_whole_purchase_orders(spark, tmp_path):
 def test_recheck_is_the_difference_between_two_whole_checks(spark, medium_tables):
     loaded = billwright.po_load_manifest(spark, medium_tables).filter("loaded")
     before = BillingMonth(spark, medium_tables)
-    kept = before.sheet_rows.join(loaded.selectExpr("file_path AS src_file"), "src_file", "left_anti")
+    kept = before.sheet_rows.join(
+        loaded.selectExpr("file_path AS src_file"), "src_file", "left_anti"
+    )
     fresh = schemas.PO_SHEET_ROWS.select(billwright.ingest_po_workbooks(spark, medium_tables))
     after = BillingMonth(spark, locations_in(medium_tables) | {"po_lines": kept.unionByName(fresh)})
     old = {row[:2]: row for row in before.balances.collect()}
@@ -146,12 +152,16 @@ def test_site_reports_update_the_master(spark, tmp_path):
         ("a", "Lab", None, "inserted"),
     ]
     for _ in range(2):
-        assert bag(billwright.upsert_site_master(spark, tables, str(tmp_path / "out"))) == bag(expected)
+        assert bag(billwright.upsert_site_master(spark, tables, str(tmp_path / "out"))) == bag(
+            expected
+        )
 
 
 def test_documents_are_marked_sent_once_and_strangers_are_reported(spark, tmp_path):
     def records(*pairs):
-        return frame(spark, schemas.TRACKING.ddl, [(source, "Sent", "", to) for source, to in pairs])
+        return frame(
+            spark, schemas.TRACKING.ddl, [(source, "Sent", "", to) for source, to in pairs]
+        )
 
     documents = frame(spark, "document_number string", [("A",), ("A",), ("B",), ("C",), (None,)])
     first, second = date(2024, 3, 15), date(2024, 3, 16)

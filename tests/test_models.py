@@ -17,11 +17,15 @@ from tests.support import bag, by_sql, frame
 
 def with_invoices_changed(spark, tables, column, expression):
     """The tables with one invoice column rewritten and the rows partitioned differently."""
-    invoices = spark.read.parquet(f"{tables}/invoices.parquet").withColumn(column, F.expr(expression))
+    invoices = spark.read.parquet(f"{tables}/invoices.parquet").withColumn(
+        column, F.expr(expression)
+    )
     return locations_in(tables) | {"invoices": invoices.repartition(5)}
 
 
-def test_billing_group_beats_both_baselines_without_seeing_test_labels(spark, medium_tables, tmp_path):
+def test_billing_group_beats_both_baselines_without_seeing_test_labels(
+    spark, medium_tables, tmp_path
+):
     predicted = billwright.predict_billing_group(spark, medium_tables, str(tmp_path))
 
     held_out = predicted.filter("role = 'test'").collect()
@@ -35,13 +39,17 @@ def test_billing_group_beats_both_baselines_without_seeing_test_labels(spark, me
     columns = ["internal_id", "predicted_group"]
     assert bag(billwright.predict_billing_group(spark, blind)[columns]) == bag(predicted[columns])
 
-    later = frame(spark, "description string, site_type string", [("Paper towels", None), (None, None)])
+    later = frame(
+        spark, "description string, site_type string", [("Paper towels", None), (None, None)]
+    )
     scored = BillingGroupModel.load(spark, str(tmp_path)).score(later).collect()
     assert scored[0].predicted_group == "Supplies"
     assert scored[1].predicted_group in {row.billing_group for row in held_out}
 
 
-def test_funding_risk_ranks_held_out_pairs_and_scores_without_po_lines(spark, medium_tables, tmp_path):
+def test_funding_risk_ranks_held_out_pairs_and_scores_without_po_lines(
+    spark, medium_tables, tmp_path
+):
     risks = billwright.predict_funding_risk(spark, medium_tables, str(tmp_path))
 
     held_out = risks.filter("role = 'test'").collect()
@@ -60,10 +68,14 @@ def test_funding_risk_ranks_held_out_pairs_and_scores_without_po_lines(spark, me
     del before_fetching["po_lines"], before_fetching["po_workbooks"]
     features = risk_features(BillingMonth(spark, before_fetching))
     columns = ["site", "po_number", "risk"]
-    assert bag(FundingRiskModel.load(spark, str(tmp_path)).score(features)[columns]) == bag(risks[columns])
+    assert bag(FundingRiskModel.load(spark, str(tmp_path)).score(features)[columns]) == bag(
+        risks[columns]
+    )
 
 
-def test_forecast_beats_repeating_last_month_without_seeing_the_month(spark, medium_tables, tmp_path):
+def test_forecast_beats_repeating_last_month_without_seeing_the_month(
+    spark, medium_tables, tmp_path
+):
     forecasts = billwright.forecast_group_billing(spark, medium_tables, str(tmp_path))
 
     rows = forecasts.collect()
@@ -75,7 +87,9 @@ def test_forecast_beats_repeating_last_month_without_seeing_the_month(spark, med
     assert latest(spark, str(tmp_path)).record["absolute_error"] == pytest.approx(error)
 
     from_february = r"contract_start RLIKE r'^(0?[23]/\d+/2024|2024-0[23])'"
-    blind = with_invoices_changed(spark, medium_tables, "total", f"if({from_february}, '$1', total)")
+    blind = with_invoices_changed(
+        spark, medium_tables, "total", f"if({from_february}, '$1', total)"
+    )
     columns = ["site", "po_number", "forecast_total"]
     assert bag(billwright.forecast_group_billing(spark, blind)[columns]) == bag(forecasts[columns])
 
@@ -85,9 +99,14 @@ def test_forecast_beats_repeating_last_month_without_seeing_the_month(spark, med
 
 
 def test_forecast_without_history_repeats_last_month(spark, tmp_path):
-    january = [invoice(1, "$30", contract_start="1/9/2024"), invoice(2, "($5)", contract_start="1/1/2024")]
+    january = [
+        invoice(1, "$30", contract_start="1/9/2024"),
+        invoice(2, "($5)", contract_start="1/1/2024"),
+    ]
     tables = write_tables(tmp_path, invoices=[*january, invoice(3, po_number="PO2")])
-    assert billwright.forecast_group_billing(spark, tables).collect() == [("ABC1", "PO1", 25, 0, 25.0)]
+    assert billwright.forecast_group_billing(spark, tables).collect() == [
+        ("ABC1", "PO1", 25, 0, 25.0)
+    ]
 
 
 def test_models_answer_for_every_odd_row(spark, odd_tables):
@@ -115,12 +134,16 @@ def test_descriptions_fall_into_their_kinds_of_service(spark, tmp_path):
         "Paper towels": [" paper towels ", "Paper towels: " + "box roll " * 2000],
         "12345": ["?!"],
     }
-    uses = Counter(dict.fromkeys(kinds, 9)) + Counter(text for texts in kinds.values() for text in texts)
+    uses = Counter(dict.fromkeys(kinds, 9)) + Counter(
+        text for texts in kinds.values() for text in texts
+    )
     texts = [*uses.elements(), None, "nan"]
     tables = write_tables(tmp_path, invoices=[invoice(1, description=text) for text in texts])
 
     rows = billwright.cluster_service_descriptions(spark, tables).collect()
 
-    expected = [(text, uses[text], kind) for kind, texts in kinds.items() for text in [kind, *texts]]
+    expected = [
+        (text, uses[text], kind) for kind, texts in kinds.items() for text in [kind, *texts]
+    ]
     assert bag([row[:3] for row in rows]) == bag(expected)
     assert [row.description for row in rows if row.missed_by_review] == ["Parking-lot cleaning"]

@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from billwright import MonthlyRun, Settings, monthly_billing_run, schemas
+from billwright import MonthlyRun, Settings, monthly_billing_run, schemas, verify_run_files
 from billwright.errors import SchemaError, StageOrderError
+from billwright.jobs import outputs
 from billwright.sources.csv import read_csv
 from tests.builders import (
     csv_text,
@@ -45,14 +46,14 @@ def verdict(run):
 
 
 def test_csv_outputs_read_back_unchanged(spark, finished, odd_tables):
-    for stage, name, layout in [
-        (1, "prepare_invoices", schemas.PREPARED),
-        (1, "pooled_site_totals", schemas.POOLED_TOTALS),
-        (3, "po_balances", schemas.BALANCES),
-        (6, "tracking_records", schemas.TRACKING),
+    for stage, output in [
+        (1, outputs.PREPARED),
+        (1, outputs.POOLED_TOTALS),
+        (3, outputs.BALANCES),
+        (6, outputs.TRACKING),
     ]:
-        written = read_csv(spark, f"{finished.published(stage).path}/{name}.csv", layout)
-        assert bag(written) == by_sql(odd_tables, name)
+        path = output.path(finished.published(stage).path)
+        assert bag(read_csv(spark, path, output.exported_layout)) == by_sql(odd_tables, output.name)
 
 
 def test_every_prepared_row_is_accepted_or_an_exception(spark, finished, odd_tables):
@@ -60,7 +61,9 @@ def test_every_prepared_row_is_accepted_or_an_exception(spark, finished, odd_tab
     accepted = read_csv(spark, f"{folder}/accepted.csv", schemas.CHECKED).collect()
     _, refused = sheet_texts(f"{folder}/funding_exceptions.xlsx")
     ids = [row.internal_id for row in accepted] + [int(row["Internal ID"]) for row in refused]
-    assert sorted(ids) == sorted(row[0] for row in by_sql(odd_tables, "prepare_invoices").elements())
+    assert sorted(ids) == sorted(
+        row[0] for row in by_sql(odd_tables, "prepare_invoices").elements()
+    )
 
 
 def test_upload_workbook_is_the_portals_form_in_order(finished, odd_tables):
@@ -89,6 +92,18 @@ def test_every_stage_reports_its_rows(finished, odd_tables):
     assert bag(report.filter("stage IN (1, 3)").drop("stage")) == by_sql(odd_tables, "row_funnel")
 
 
+def test_verification_finds_the_one_export_that_was_tampered_with(spark, odd_tables, copy_of_run):
+    (requests,) = Path(copy_of_run).glob("1-*/*/po_request_list.xlsx/*.xlsx")
+    requests.write_bytes(workbook([schemas.PO_REQUESTS.headers, ["x" * 40_000]]))
+
+    checks = verify_run_files(spark, odd_tables, copy_of_run).collect()
+
+    assert len(checks) == 11
+    assert all(check.row_count > 0 for check in checks)
+    faults = {check.output_name: check[-3:] for check in checks if any(check[-3:])}
+    assert faults == {"po_request_list": (by_sql(odd_tables, "po_request_list").total(), 1, 1)}
+
+
 def test_second_start_touches_nothing(spark, odd_tables, copy_of_run):
     before = files_under(copy_of_run)
     summary = monthly_billing_run(spark, odd_tables, copy_of_run)
@@ -97,7 +112,9 @@ def test_second_start_touches_nothing(spark, odd_tables, copy_of_run):
     assert bag(summary) == by_sql(odd_tables, "monthly_billing_run")
 
 
-def test_changed_setting_redoes_its_stage_and_a_stop_exposes_nothing(spark, odd_tables, copy_of_run):
+def test_changed_setting_redoes_its_stage_and_a_stop_exposes_nothing(
+    spark, odd_tables, copy_of_run
+):
     def stop_after_upload(output):
         if output.name == "build_upload":
             raise ConnectionError("stopped for the test")

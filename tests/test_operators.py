@@ -69,14 +69,23 @@ def test_split_and_funnel_count_a_null_verdict_as_failed(spark):
 
 
 def test_first_and_last_row_keep_their_nulls(spark):
-    rows = frame(spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 5, "y")])
+    rows = frame(
+        spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 5, "y")]
+    )
     assert bag(first_per_key(rows, ["k"], ["n"])) == bag([("a", 1, None), (None, 5, "y")])
     assert bag(last_per_key(rows, ["k"], ["v"])) == bag([("a", 2, "x"), (None, 5, "y")])
 
 
 @pytest.mark.parametrize(("collapse_equal", "equal_sum"), [(False, 200), (True, 100)])
 def test_combining_groups(spark, collapse_equal, equal_sum):
-    rows = [(1, 100, "b"), (1, 100, "a"), (2, 100, "a"), (2, 100, None), (2, 50, "a"), (3, None, None)]
+    rows = [
+        (1, 100, "b"),
+        (1, 100, "a"),
+        (2, 100, "a"),
+        (2, 100, None),
+        (2, 50, "a"),
+        (3, None, None),
+    ]
     table = frame(spark, "k int, amount int, text string", rows)
     combined = combine_groups(table, ["k"], ["amount"], ["text"], collapse_equal)
     assert bag(combined) == bag([(1, equal_sum, "a + b"), (2, 250, "a"), (3, None, None)])
@@ -98,7 +107,9 @@ def test_comparing_sets(spark, left, right, expected):
 def test_overlay_replaces_rows_with_a_null_key_too(spark):
     rows = frame(spark, "k string, v int", [("a", 1), ("b", 1), (None, 1)])
     changes = frame(spark, "k string, v int", [("b", 2), ("c", 2), (None, 2)])
-    assert bag(joins.overlay(rows, changes, ["k"])) == bag([("a", 1), ("b", 2), ("c", 2), (None, 2)])
+    assert bag(joins.overlay(rows, changes, ["k"])) == bag(
+        [("a", 1), ("b", 2), ("c", 2), (None, 2)]
+    )
 
 
 def test_rows_are_numbered_across_slices(spark, skewed):
@@ -128,7 +139,9 @@ def test_running_sum_and_peak_carry_across_slices(spark, skewed):
         sums = list(accumulate(steps[moment] for moment in sorted(steps)))
         return sums[-1], max(sums)
 
-    running = ordering.running_sum(frame(spark, "k string, t int, v int", skewed), ["k"], ["t"], "v")
+    running = ordering.running_sum(
+        frame(spark, "k string, t int, v int", skewed), ["k"], ["t"], "v"
+    )
     assert bag(running) == bag([(*row, *expected(*row[:2])) for row in skewed])
 
 

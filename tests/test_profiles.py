@@ -16,7 +16,8 @@ def tables(request):
 
 def test_distinct_counts(spark, tables):
     exact = database(tables).sql("""
-        SELECT coalesce(strftime(exported_at, '%Y-%m'), 'all'), count(*), count(DISTINCT internal_id),
+        SELECT coalesce(strftime(exported_at, '%Y-%m'), 'all'), count(*),
+            count(DISTINCT internal_id),
             count(DISTINCT site) FILTER (site NOT IN ('', 'nan', 'NaN')),
             count(DISTINCT po_number) FILTER (po_number NOT IN ('', 'nan', 'NaN'))
         FROM invoices GROUP BY ROLLUP (strftime(exported_at, '%Y-%m'))
@@ -44,7 +45,9 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, tables):
 
 def test_quantiles_keep_every_cent_of_the_largest_amount(spark, tmp_path):
     tables = write_tables(tmp_path, invoices=[invoice(1, "9999999999999999.99")])
-    assert str(billwright.approx_amount_quantiles(spark, tables).first().p99) == "9999999999999999.99"
+    assert str(
+        billwright.approx_amount_quantiles(spark, tables).first().p99
+    ) == "9999999999999999.99"
 
 
 def test_portal_screen_misses_nothing_and_can_be_reused(spark, tables, tmp_path):
