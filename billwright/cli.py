@@ -125,6 +125,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("--bill-to-entity", metavar="NAME", help="the customer's name in the portal")
     add("--payee-entity", metavar="NAME", help="the biller's name in the portal")
     add("--site-header-row", type=int, metavar="N", help="the header's row in site reports")
+    add("--rows-per-workbook", type=int, metavar="N", help="where to start a further workbook")
     add("--strict", action="store_true", help="fail on a malformed date or amount")
     add("--hold-flagged", action="store_true", help="do not upload work that needs review")
     add("--collapse-equal", action="store_true", help="roll equal amounts up to one of them")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from billwright.functions.quoting import literal
@@ -95,9 +95,9 @@ def word_stems(text: str) -> str:
     return f"array_distinct(regexp_extract_all(lower({text}), {literal(_WORD_STEM)}, 1))"
 
 
-def labels_that_apply(conditions: Iterable[tuple[str, str]]) -> str:
-    """An array of the labels, from (label, condition) pairs, whose condition is true."""
-    labels = ", ".join(f"if({test}, {literal(label)}, NULL)" for label, test in conditions)
+def labels_that_apply(conditions: Mapping[str, str]) -> str:
+    """An array of the labels whose condition is true."""
+    labels = ", ".join(f"if({test}, {literal(label)}, NULL)" for label, test in conditions.items())
     return f"array_compact(CAST(array({labels}) AS ARRAY<STRING>))"
 
 

@@ -27,9 +27,8 @@ def ingest_po_workbooks(
     lines = purchase_orders.parse_lines(month.download.rows, settings)
     with publishing(spark, output) as version, background(spark) as submit:
         submit(write_parquet, month.load_manifest, f"{version.path}/po_load_manifest.parquet")
-        return write_parquet(
-            lines.drop("modified_at", "site_key"), f"{version.path}/po_lines.parquet"
-        )
+        written = write_parquet(lines, f"{version.path}/po_lines.parquet")
+    return written.drop("modified_at", "site_key")
 
 
 def po_load_manifest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -43,13 +43,7 @@ STAGES = (
     Stage(
         1,
         "prepare",
-        (
-            outputs.QUARANTINE,
-            row_report("preparation_report"),
-            outputs.PREPARED,
-            outputs.PO_REQUESTS,
-            outputs.POOLED_TOTALS,
-        ),
+        outputs.OF_PREPARATION,
         inputs=TO_PREPARE,
         settings=("run_date", "window_days", "parent_codes", "site_header_row", "strict"),
     ),
@@ -228,8 +222,10 @@ class MonthlyRun:
         return finished
 
     def _basis(self, stage: Stage) -> dict[str, Any]:
+        writes_workbooks = any(output.format == "xlsx" for output in stage.outputs)
+        used = [*stage.settings, "rows_per_workbook"] if writes_workbooks else stage.settings
         return {
-            "settings": {name: str(getattr(self._settings, name)) for name in stage.settings},
+            "settings": {name: str(getattr(self._settings, name)) for name in used},
             "after": {str(number): self.published(number).number for number in stage.after},
         }
 

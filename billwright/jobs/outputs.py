@@ -83,14 +83,7 @@ LOAD_MANIFEST = Output(
 BALANCES = Output("po_balances", "balances", schemas.BALANCES, "csv", internal=("invoice_count",))
 CHECKED = Output("check_funds", "checked", schemas.CHECKED)
 ACCEPTED = Output("accepted", "accepted", schemas.CHECKED, "csv", stored=False)
-REFUSED = Output(
-    "funding_exceptions",
-    "refused",
-    schemas.CHECKED.without("group_key"),
-    "xlsx",
-    _BY_PO,
-    stored=False,
-)
+REFUSED = Output("funding_exceptions", "refused", schemas.REFUSED, "xlsx", _BY_PO, stored=False)
 PLAN = Output("plan_consolidation", "plan", schemas.CONSOLIDATION_PLAN, "xlsx", _BY_PO)
 PLAN_TOTALS = Output(
     "consolidation_totals",
@@ -121,6 +114,11 @@ def row_report(table: str) -> Output:
     return Output("row_report", table, schemas.ROW_REPORT, "parquet", stored=False)
 
 
+OF_PREPARATION = (
+    PREPARED, QUARANTINE, row_report("preparation_report"), PO_REQUESTS, POOLED_TOTALS
+)
+
+
 def write_outputs(
     month: BillingMonth,
     outputs: Iterable[Output],

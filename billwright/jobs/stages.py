@@ -1,6 +1,7 @@
-"""Each step of the monthly run as a job of its own, worked out straight from the raw inputs.
+"""Each step of the monthly run as a job of its own.
 
-To run a stage from the stored outputs of earlier ones, use :mod:`billwright.jobs.monthly_run`.
+A job reads those outputs of earlier stages that its source names, by their declared schemas (see
+:data:`billwright.sources.inputs.EARLIER_OUTPUTS`), and works out the rest from the raw inputs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from billwright.plans.month import TO_CHECK_FUNDS, TO_PREPARE, TO_RECONCILE, TO_
 from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
 from billwright.sinks.parquet import write_parquet
+from billwright.sources.folders import spread
 from billwright.sources.inputs import Source
 from billwright.storage.scratch import checkpoint
 from billwright.storage.versions import publishing
@@ -25,16 +27,21 @@ def normalize_invoices(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Type the whole export, and quarantine rows with a malformed date or amount as they came."""
-    month = BillingMonth(spark, source, settings)
-    typed, quarantine = month.typed, month.quarantine
-    with publishing(spark, output) as version, background(spark) as submit:
-        submit(outputs.QUARANTINE.export, quarantine, version.path, settings)
-        return write_parquet(typed, f"{version.path}/typed_invoices.parquet")
+    screened = ParsedInvoices(spread(BillingMonth(spark, source, settings).invoices)).screened
+    # Both kinds of row are written in one pass, to a partition each.
+    sorted_out = screened.selectExpr(
+        "* EXCEPT (well_formed)", "if(well_formed, 'typed', 'quarantined') AS state"
+    )
+    with publishing(spark, output) as version:
+        written = write_parquet(
+            sorted_out, f"{version.path}/invoices.parquet", partition_by="state"
+        )
+    return written.filter("state = 'typed'").drop("state", "raw")
 
 
 def invoice_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """List every malformed date or amount, so that it can be corrected in the accounting system."""
-    cells = ParsedInvoices(BillingMonth(spark, source).invoices).malformed_cells
+    cells = ParsedInvoices(spread(BillingMonth(spark, source).invoices)).malformed_cells
     with publishing(spark, output) as version:
         return write_parquet(cells, f"{version.path}/invoice_rejects.parquet")
 
@@ -47,15 +54,7 @@ def prepare_invoices(
     Also writes the quarantine, the pooled totals, the PO request list and the row report.
     """
     month = BillingMonth(spark, source, settings, TO_PREPARE)
-    _publish(
-        month,
-        output,
-        outputs.QUARANTINE,
-        outputs.row_report("preparation_report"),
-        outputs.PREPARED,
-        outputs.PO_REQUESTS,
-        outputs.POOLED_TOTALS,
-    )
+    _publish(month, output, *outputs.OF_PREPARATION)
     return month.prepared
 
 

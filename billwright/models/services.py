@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billwright.functions.text import is_present, mentions, word_stems
 from billwright.operators.aggregates import aggregate, count_rows, first_per_key
 from billwright.operators.joins import lookup_join, without_keys_in
+from billwright.operators.ordering import top_rows
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Inputs, Source
 from billwright.storage.scratch import checkpoint
@@ -19,10 +20,7 @@ NEAR = 0.4
 
 
 def cluster_service_descriptions(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    seeds: int = 500,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, seeds: int = 500
 ) -> DataFrame:
     """Group the descriptions into kinds of service, to find wording that the review phrases miss.
 
@@ -34,10 +32,13 @@ def cluster_service_descriptions(
     review phrase, and ``missed_by_review`` that it does not although most of its kind does.
     """
     invoices = Inputs(spark, source)["invoices"].filter(is_present("description"))
+    # A wording is a sequence of word stems. Its digest stands for it, however long it is.
     descriptions = checkpoint(
-        count_rows(invoices, ["description"], "invoice_count").selectExpr(
-            "*",
-            f"array_join({word_stems('description')}, ' ') AS wording",
+        count_rows(invoices, ["description"], "invoice_count")
+        .selectExpr("*", f"{word_stems('description')} AS terms")
+        .selectExpr(
+            "* EXCEPT (terms)",
+            "unhex(sha2(array_join(terms, ' '), 256)) AS wording",
             f"{mentions('description', *settings.review_phrases)} AS needs_review",
         )
     )
@@ -48,18 +49,7 @@ def cluster_service_descriptions(
         reviewed="sum(if(needs_review, invoice_count, 0))",
         spelling="min_by(description, struct(-invoice_count, description))",
     )
-    leaders = _leaders(wordings, seeds)
-    near = _similarities(wordings, leaders, NEAR)
-    nearest = first_per_key(near, ["wording"], ["-similarity", "-leader_uses", "leader"])
-    assigned = checkpoint(
-        lookup_join(wordings, nearest.drop("uses", "spelling"), ["wording"]).selectExpr(
-            "wording",
-            "uses",
-            "reviewed",
-            "coalesce(leader, spelling) AS service",
-            "coalesce(similarity, 1D) AS similarity",
-        )
-    )
+    assigned = checkpoint(_assign_services(checkpoint(wordings), seeds))
     kinds = aggregate(
         assigned,
         ["service"],
@@ -78,33 +68,38 @@ def cluster_service_descriptions(
     )
 
 
-def _leaders(wordings: DataFrame, seeds: int) -> DataFrame:
-    frequent = checkpoint(wordings.orderBy(F.desc("uses"), "spelling").limit(seeds))
-    followers = _similarities(frequent, frequent, SAME_KIND).filter(
-        "leader_uses > uses OR (leader_uses = uses AND leader < spelling)"
+def _assign_services(wordings: DataFrame, seeds: int) -> DataFrame:
+    frequent = checkpoint(top_rows(wordings, [F.desc("uses"), "spelling"], seeds))
+    alike = _similarities(frequent, "position", frequent, SAME_KIND)
+    leaders = without_keys_in(frequent, alike.filter("leader < position"), ["position"])
+    near = _similarities(wordings, "wording", leaders, NEAR)
+    nearest = first_per_key(near, ["wording"], ["-similarity", "leader"])
+    names = frequent.selectExpr("position AS leader", "spelling AS name")
+    return lookup_join(wordings, lookup_join(nearest, names, ["leader"]), ["wording"]).selectExpr(
+        "wording",
+        "uses",
+        "reviewed",
+        "coalesce(name, spelling) AS service",
+        "coalesce(similarity, 1D) AS similarity",
     )
-    return without_keys_in(frequent, followers, ["wording"])
 
 
-def _similarities(wordings: DataFrame, leaders: DataFrame, at_least: float) -> DataFrame:
+def _similarities(wordings: DataFrame, key: str, leaders: DataFrame, at_least: float) -> DataFrame:
     """The cosine similarity of each wording to those of the few leaders that are near it."""
-    leader_terms = _weighted_terms(leaders).selectExpr(
-        "term", "spelling AS leader", "uses AS leader_uses", "weight AS leader_weight"
-    )
+    leader_terms = _weighted_terms(leaders, "position").toDF("leader", "term", "leader_weight")
     return aggregate(
-        _weighted_terms(wordings).join(leader_terms, "term"),
-        ["wording", "uses", "spelling", "leader", "leader_uses"],
+        _weighted_terms(wordings, key).join(leader_terms, "term"),
+        [key, "leader"],
         similarity="round(sum(weight * leader_weight), 6)",
     ).filter(f"similarity >= {at_least:f}")
 
 
-def _weighted_terms(wordings: DataFrame) -> DataFrame:
+def _weighted_terms(wordings: DataFrame, key: str) -> DataFrame:
     """Each wording as a unit vector. Early words name the work and so weigh more than details."""
-    mass = "aggregate(sequence(1, size(terms)), 0D, (so_far, place) -> so_far + 1 / place)"
+    mass = "aggregate(transform(terms, (term, place) -> 1 / (place + 1)), 0D, (a, b) -> a + b)"
     return (
-        wordings.filter("wording != ''")
-        .selectExpr("wording", "uses", "spelling", "split(wording, ' ') AS terms")
+        wordings.selectExpr(key, f"{word_stems('spelling')} AS terms")
         .selectExpr("*", f"{mass} AS mass")
-        .selectExpr("* EXCEPT (terms)", "posexplode(terms) AS (place, term)")
-        .selectExpr("* EXCEPT (mass, place)", "sqrt(1 / (place + 1) / mass) AS weight")
+        .selectExpr(key, "mass", "posexplode(terms) AS (place, term)")
+        .selectExpr(key, "term", "sqrt(1 / (place + 1) / mass) AS weight")
     )

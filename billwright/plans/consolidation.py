@@ -88,7 +88,7 @@ def gather_exceptions(refused: DataFrame, groups: DataFrame, settings: Settings)
     )
     flagged = groups.selectExpr(
         "'group' AS grain",
-        f"explode({labels_that_apply(reasons.items())}) AS reason",
+        f"explode({labels_that_apply(reasons)}) AS reason",
         *shared,
         "total",
     )

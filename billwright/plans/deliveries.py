@@ -17,7 +17,7 @@ def screen_records(exports: CsvScan) -> DataFrame:
     """Every record typed as an invoice; a refused one has its ``reason`` and raw ``record``."""
     reason = """CASE
         WHEN NOT fits_header THEN 'The record and the header differ in their number of fields'
-        WHEN NOT well_formed THEN 'Malformed ' || array_join(malformed_columns, ', ')
+        WHEN NOT well_formed THEN 'Malformed ' || array_join(raw.malformed_columns, ', ')
     END"""
     return ParsedInvoices(exports.records).screened.selectExpr(
         "src_file",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from billwright.errors import MalformedInvoiceError
 from billwright.functions.dates import month_of, parse_timestamp
 from billwright.functions.money import AMOUNT, parse_money
-from billwright.functions.quoting import quote
+from billwright.functions.quoting import quote, quote_all
 from billwright.functions.text import is_present, labels_that_apply, missing_to_null, parse_id
 from billwright.operators.columns import evaluate_once
 from billwright.schemas import INVOICE
@@ -26,42 +26,43 @@ class ParsedInvoices:
 
     A missing date or amount is valid and becomes null. One that is present but unreadable is
     malformed, and so is its row. Columns that are not the invoice's own pass through.
+
+    Attributes:
+        screened: All rows, typed, with whether each is ``well_formed``. One that is not also has
+            its ``raw`` cells and the list of its ``malformed_columns`` in a struct.
     """
 
     def __init__(self, raw: DataFrame):
-        self._raw_types = dict(raw.dtypes)
-        self._parsed = {
-            name: kind for name, kind, _ in INVOICE if self._raw_types[name] != kind
-        }
-        self._rows = evaluate_once(
-            raw, {f"_{name}": _PARSERS[kind](name) for name, kind in self._parsed.items()}
-        )
-
-    @property
-    def screened(self) -> DataFrame:
-        """All rows, typed, with ``well_formed`` and the list of their ``malformed_columns``."""
-        return self._rows.selectExpr(
-            *(f"{self._typed(name)} AS {quote(name)}" for name in self._raw_types),
-            f"NOT ({self._any_malformed}) AS well_formed",
-            f"{self._malformed_columns} AS malformed_columns",
+        raw_types = dict(raw.dtypes)
+        parsers = {name: _PARSERS[kind] for name, kind, _ in INVOICE if raw_types[name] != kind}
+        typed = {name: missing_to_null(name) for name, kind, _ in INVOICE if kind == "string"}
+        typed |= {name: f"_{name}" for name in parsers}
+        faults = {name: _is_malformed(name) for name in parsers}
+        any_fault = " OR ".join(faults.values())
+        as_it_came = f"{quote_all(raw_types)}, {labels_that_apply(faults)} AS malformed_columns"
+
+        parsed = evaluate_once(raw, {typed[name]: parse(name) for name, parse in parsers.items()})
+        self._parsed_columns = list(parsers)
+        self.screened = parsed.selectExpr(
+            *(f"{typed.get(name, quote(name))} AS {quote(name)}" for name in raw_types),
+            f"NOT ({any_fault}) AS well_formed",
+            f"if({any_fault}, struct({as_it_came}), NULL) AS raw",
         )
 
     @property
     def typed(self) -> DataFrame:
         """The well-formed rows, typed."""
-        return self.screened.filter("well_formed").drop("well_formed", "malformed_columns")
+        return self.screened.filter("well_formed").drop("well_formed", "raw")
 
     @property
     def quarantine(self) -> DataFrame:
         """The malformed rows as they came, with the list of their ``malformed_columns``."""
-        return self._rows.filter(self._any_malformed).selectExpr(
-            *map(quote, self._raw_types), f"{self._malformed_columns} AS malformed_columns"
-        )
+        return self.screened.filter("NOT well_formed").select("raw.*")
 
     @property
     def malformed_cells(self) -> DataFrame:
         """One row per malformed cell, with its ``column_name`` and ``raw_value``."""
-        cells = " ".join(f"WHEN '{name}' THEN {name}" for name in self._parsed)
+        cells = " ".join(f"WHEN '{name}' THEN {name}" for name in self._parsed_columns)
         named = self.quarantine.selectExpr("*", "explode(malformed_columns) AS column_name")
         return named.selectExpr(
             "internal_id",
@@ -78,20 +79,6 @@ class ParsedInvoices:
                 f"Invoice {cell.internal_id} has a malformed {cell.column_name} {cell.raw_value!r}"
             )
 
-    def _typed(self, name: str) -> str:
-        if name in self._parsed:
-            return f"_{name}"
-        is_text = name in INVOICE.names and self._raw_types[name] == "string"
-        return missing_to_null(name) if is_text else quote(name)
-
-    @property
-    def _any_malformed(self) -> str:
-        return " OR ".join(map(_is_malformed, self._parsed))
-
-    @property
-    def _malformed_columns(self) -> str:
-        return labels_that_apply((name, _is_malformed(name)) for name in self._parsed)
-
 
 def _is_malformed(name: str) -> str:
     may_be_missing = name != "internal_id"

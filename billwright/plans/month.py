@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
 from billwright.operators.filters import funnel, passing_all, split
+from billwright.operators.joins import with_keys_in
 from billwright.plans import consolidation, funding, preparation, purchase_orders
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.preparation import GROUP
 from billwright.plans.upload import reconcile, track_members, upload_rows, upload_tests
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.folders import spread
-from billwright.sources.inputs import Inputs, Source
+from billwright.sources.inputs import EARLIER_OUTPUTS, Inputs, Source
 from billwright.sources.workbooks import WorkbookScan
 from billwright.storage.scratch import checkpoint
 
@@ -45,7 +46,13 @@ class BillingMonth:
         self.settings = settings
         self.inputs = Inputs(spark, source, settings)
         self._stored: set[str] = set()
-        self.inputs.open(*map(self.input_for, needs))
+        self._prepared_columns = schemas.PREPARED.names
+        handed_in = [name for name in EARLIER_OUTPUTS if name in self.inputs]
+        # Earlier outputs may stand in for raw inputs that are left out.
+        needed = [n for n in map(self.input_for, needs) if n in self.inputs or not handed_in]
+        self.inputs.open(*needed, *handed_in)
+        for name in handed_in:
+            self.adopt(name, self.inputs[name])
 
     def input_for(self, name: str) -> str:
         """The input that supplies ``name``: the PO workbooks stand in for absent sheet rows."""
@@ -68,7 +75,7 @@ class BillingMonth:
 
         Spark prunes columns within a plan, but cannot know which ones a stored table will need.
         """
-        self.prepared = self.prepared.selectExpr(*GROUP, "billing_site", "total", *columns)
+        self._prepared_columns = [*GROUP, "billing_site", "total", *columns]
         return self
 
     # Stage 1: prepare.
@@ -86,10 +93,15 @@ class BillingMonth:
         """The well-formed invoices of all months."""
         return ParsedInvoices(spread(self.invoices)).typed
 
+    @cached_property
+    def screening(self) -> DataFrame:
+        """How the rows of the whole export fare in the tests of stage 1."""
+        return preparation.screen_export(spread(self.invoices), self.settings)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """The raw rows with a malformed cell."""
-        return ParsedInvoices(self.invoices).quarantine
+        return self.stored("screening").filter("raw IS NOT NULL").select("raw.*")
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -104,7 +116,8 @@ class BillingMonth:
     @cached_property
     def prepared(self) -> DataFrame:
         """The eligible invoices at listed sites."""
-        return preparation.attach_sites(self.eligible, self.sites)
+        prepared = preparation.attach_sites(self.eligible, self.sites)
+        return prepared.selectExpr(*self._prepared_columns)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -124,7 +137,7 @@ class BillingMonth:
     @cached_property
     def preparation_report(self) -> DataFrame:
         """The invoice rows that stage 1 keeps and drops."""
-        return preparation.preparation_report(self.invoices, self.sites, self.settings)
+        return preparation.preparation_report(self.screening, self.sites, self.settings)
 
     # Stage 2: read the purchase orders.
 
@@ -178,12 +191,12 @@ class BillingMonth:
         """The prepared invoices with their verdicts."""
         return funding.check_invoices(self.stored("prepared"), self.verdicts)
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
         """The invoices that their purchase order can pay."""
         return split(self.checked, "accepted")[0]
 
-    @property
+    @cached_property
     def refused(self) -> DataFrame:
         """The funding exceptions."""
         return split(self.checked, "accepted")[1]
@@ -250,20 +263,20 @@ class BillingMonth:
 
     # Stage 6: track and reconcile.
 
-    @property
-    def _uploaded_numbers(self) -> DataFrame:
-        # Short of a written upload, the groups give the same numbers without filling in the form.
-        return self.upload if "upload" in self._stored else self.submitted
-
     @cached_property
     def tracking(self) -> DataFrame:
         """The source invoices to mark as sent."""
-        return track_members(self.stored("members"), self._uploaded_numbers, self.settings)
+        members, uploaded = self.stored("members"), self.submitted
+        if "upload" in self._stored:
+            uploaded = with_keys_in(uploaded, self.upload, ["invoice_number", "po_number"])
+        return track_members(members, uploaded, self.settings)
 
     @cached_property
     def reconciliation(self) -> DataFrame:
         """The uploaded invoice numbers compared with those that the portal holds."""
-        return reconcile(self._uploaded_numbers, self.inputs["portal_echo"])
+        # Short of a written upload, the groups give the same numbers without filling in the form.
+        uploaded = self.upload if "upload" in self._stored else self.submitted
+        return reconcile(uploaded, self.inputs["portal_echo"])
 
     @cached_property
     def portal_report(self) -> DataFrame:

@@ -86,19 +86,33 @@ def attach_sites(eligible: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def preparation_report(raw: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
-    """The rows kept and dropped by each step from the raw export to the prepared invoices."""
-    tests = {"typed": "well_formed", **eligibility_tests(settings)}
-    outcomes = ParsedInvoices(raw).screened.selectExpr(f"{first_failed(tests)} AS failed", "site")
-    # Only rows that got this far need their site looked up.
-    counts = count_rows(
-        outcomes.selectExpr("failed", "if(failed IS NULL, site, NULL) AS site"), ["failed", "site"]
+def screen_export(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Boil the whole export down, in one pass, to what the quarantine and the row report need.
+
+    Rows are counted by the first test they ``failed``, or else by ``site``. Each malformed row
+    stays a row of its own, with its ``raw`` cells.
+    """
+    failed = first_failed(_screening_tests(settings))
+    outcomes = ParsedInvoices(raw).screened.selectExpr(
+        f"{failed} AS failed",
+        f"if({failed} IS NULL, site, NULL) AS site",
+        "raw",
+        "if(well_formed, NULL, monotonically_increasing_id()) AS place",
     )
-    located = lookup_join(counts, sites.selectExpr("site", "true AS listed"), ["site"])
-    steps = {name: f"failed IS DISTINCT FROM '{name}'" for name in tests}
+    return count_rows(outcomes, outcomes.columns)
+
+
+def preparation_report(screening: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
+    """The rows kept and dropped by each step from the raw export to the prepared invoices."""
+    located = lookup_join(screening, sites.selectExpr("site", "true AS listed"), ["site"])
+    steps = {name: f"failed IS DISTINCT FROM '{name}'" for name in _screening_tests(settings)}
     return funnel(located, {**steps, "known_site": "listed"}, weight="row_count")
 
 
+def _screening_tests(settings: Settings) -> dict[str, str]:
+    return {"typed": "well_formed", **eligibility_tests(settings)}
+
+
 def site_totals(prepared: DataFrame, *more_keys: str) -> DataFrame:
     """The number and the sum of the invoices of each site and purchase order."""
     return aggregate(

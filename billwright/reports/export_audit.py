@@ -64,7 +64,7 @@ def keyword_scan(spark: SparkSession, source: Source, settings: Settings = DEFAU
     invoices = Inputs(spark, source)["invoices"]
     return invoices.filter(mentions("description", *settings.review_phrases)).selectExpr(
         "internal_id",
-        f"explode({labels_that_apply(phrase_tests(settings).items())}) AS phrase",
+        f"explode({labels_that_apply(phrase_tests(settings))}) AS phrase",
         "document_number",
         "site",
         "description",

@@ -149,6 +149,7 @@ CHECKED = Layout(
     "checked invoices",
     [*PREPARED, INVOICE_COUNT, SITE_TOTAL, POOLED_TOTAL, AVAILABLE, ACCEPTED, GROUP_KEY],
 )
+REFUSED = Layout("funding exceptions", CHECKED.without("group_key"))
 CONSOLIDATION_PLAN = Layout(
     "consolidation plan",
     [
@@ -290,5 +291,5 @@ UPLOAD = Layout(
     ],
 )
 
-# The stored upload also names each row's site, which leads back to the invoices rolled into it.
+# The stored upload also names each row's site, which settles ties in the order of its rows.
 STORED_UPLOAD = Layout("upload", [*UPLOAD, SITE])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows and return them as read from the files."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

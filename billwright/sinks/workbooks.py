@@ -56,7 +56,9 @@ def write_workbooks(
     stored table. A table without rows gives one workbook with just the header.
     """
     sheets = max(1, -(-rows.count() // rows_per_sheet))
-    ordered = rows.repartitionByRange(sheets, *order).sortWithinPartitions(*order)
+    # The place in the scan tells tied rows apart, so that many of them can span tasks.
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+    ordered = placed.repartitionByRange(sheets, *order, "_place").sortWithinPartitions(*order)
     writer = _Writer.into(rows, folder, layout, rows_per_sheet)
     return writer.write(ordered, stem="'part'", group="NULL") or [writer.write_header_only()]
 

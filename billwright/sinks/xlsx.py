@@ -43,7 +43,8 @@ _FIXED_PARTS = {
         f'<Relationship Id="rId2" Type="{_LINK}/styles" Target="styles.xml"/></Relationships>'
     ),
     "xl/styles.xml": (
-        f'<styleSheet xmlns="{_MAIN}"><fonts><font/></fonts><fills><fill/></fills>'
+        f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/></font></fonts>'
+        '<fills><fill><patternFill patternType="none"/></fill></fills>'
         "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf/>"
         '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/>'
         "</cellXfs></styleSheet>"

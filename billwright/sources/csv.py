@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.functions.quoting import literal, quote
 from billwright.layout import Layout
+from billwright.operators.columns import fill_template
 from billwright.sources.folders import spread
 
 # A text that no cell holds. Naming it as the null value keeps "" apart from a cell left out.
@@ -18,18 +20,24 @@ _RECORD = literal(rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++')
 _FIELD_AFTER_COMMA = literal(rf",({_QUOTED}(?![^,])|[^,]*+)")
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    multiline: bool = True,
+    optional: Collection[str] = (),
+) -> DataFrame:
     """Read CSV files that share one header, finding the layout's columns by their headers.
 
     Pass ``multiline=False`` when no cell holds a line break: Spark can then split large files.
+    The files may lack the ``optional`` headers, whose columns are then null.
     """
     cells = spark.read.csv(
         path, header=True, enforceSchema=False, escape='"', multiLine=multiline, nullValue=_NO_CELL
     )
-    layout.require(layout.headers, cells.columns)
-    return cells.selectExpr(
-        *(f"CAST({quote(header)} AS {kind}) AS {quote(name)}" for name, kind, header in layout)
-    )
+    layout.require(layout.headers, [*cells.columns, *optional])
+    found = {name: quote(header) for name, _, header in layout if header in cells.columns}
+    return fill_template(cells, layout, found)
 
 
 @dataclass(frozen=True)

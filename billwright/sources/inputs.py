@@ -36,18 +36,29 @@ LAYOUTS = {
     )
 }
 
+# Outputs of earlier stages that a job takes as they are, instead of working them out again.
+EARLIER_OUTPUTS = {
+    "prepared": schemas.PREPARED,
+    "lines": schemas.PO_LINES,
+    "accepted": schemas.CHECKED,
+    "refused": schemas.REFUSED,
+    "upload": schemas.UPLOAD,
+}
+_ALL_LAYOUTS = LAYOUTS | EARLIER_OUTPUTS
+
 # The inputs that are folders of files, and the names that count in each.
 FILE_PATTERNS = {"invoice_files": "*.csv", "po_workbooks": "*.xlsx", "site_workbooks": "*.xlsx"}
 
 # Columns that a CSV file or workbook does not spell out, and what stands in for them.
 _IMPLIED_BY_FILE = {
     "row_id": "position",
-    "src_file": "src_file",
-    "src_row": "src_row",
     "exported_at": "modified_at",
     "received_at": "modified_at",
 }
 
+# Only reports use this column, so a file may lack it.
+_OPTIONAL_HEADERS = {schemas.DISTRICT.header}
+
 
 def locations_in(folder: str | os.PathLike) -> dict[str, str]:
     """Where each input lies in a folder of Parquet tables."""
@@ -68,9 +79,9 @@ class Inputs:
         self._settings = settings
         self._opened: dict[str, DataFrame] = {}
         self._locations = dict(source) if isinstance(source, Mapping) else locations_in(source)
-        unknown = sorted(set(self._locations) - set(LAYOUTS))
+        unknown = sorted(set(self._locations) - set(_ALL_LAYOUTS))
         if unknown:
-            raise InputError(f"Unknown input {unknown[0]!r}; the inputs are {', '.join(LAYOUTS)}")
+            raise InputError(f"The input {unknown[0]!r} is not one of {', '.join(_ALL_LAYOUTS)}")
 
     def __contains__(self, name: str) -> bool:
         return name in self._locations
@@ -97,7 +108,7 @@ class Inputs:
         return location if isinstance(location, DataFrame) else os.fspath(location).rstrip("/")
 
     def _read(self, name: str) -> DataFrame:
-        layout, location = LAYOUTS[name], self.location(name)
+        layout, location = _ALL_LAYOUTS[name], self.location(name)
         if isinstance(location, DataFrame):
             return layout.conform(location)
         if name in FILE_PATTERNS and not location.endswith(".parquet"):
@@ -108,6 +119,8 @@ class Inputs:
         return layout.conform(self.spark.read.parquet(location))
 
     def _read_by_headers(self, path: str, layout: Layout) -> DataFrame:
+        if "src_row" in layout.names:
+            raise InputError(f"{path} must be Parquet; give workbooks as po_workbooks instead")
         if layout is schemas.RAW_INVOICES:
             # The id stays text, so that a bad one is quarantined like a bad date or amount.
             layout = Layout(layout.name, [*schemas.INVOICE.as_text(), schemas.EXPORTED_AT])
@@ -120,9 +133,7 @@ class Inputs:
         return fill_template(rows, layout, values)
 
     def _read_csv(self, path: str, layout: Layout) -> DataFrame:
-        if layout.name == schemas.PO_SHEET_ROWS.name:
-            raise InputError("PO lines come as Parquet sheet rows or as workbooks, not as CSV")
-        rows = read_csv(self.spark, path, layout).selectExpr(
+        rows = read_csv(self.spark, path, layout, optional=_OPTIONAL_HEADERS).selectExpr(
             "*",
             "_metadata.file_path AS src_file",
             "_metadata.file_modification_time AS modified_at",
@@ -133,7 +144,8 @@ class Inputs:
     def _read_workbook(self, path: str, layout: Layout) -> DataFrame:
         is_site_report = layout.name == schemas.SITE_MASTER.name
         header_row = self._settings.site_header_row if is_site_report else 1
-        spec = SheetSpec(layout, header_row, required=layout.headers, numbers_in_text=True)
+        required = [header for header in layout.headers if header not in _OPTIONAL_HEADERS]
+        spec = SheetSpec(layout, header_row, required=required, numbers_in_text=True)
         scan = scan_workbooks(read_folder(self.spark, path), spec).stored()
         refused = scan.files.filter("NOT loaded").first()
         if refused:

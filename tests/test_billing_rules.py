@@ -217,8 +217,8 @@ def test_malformed_rows_are_quarantined_or_fail_a_strict_run(spark, tables, tmp_
 
     assert billwright.normalize_invoices(spark, tables, str(tmp_path)).count() == len(INVOICES) - 1
     published = billwright.latest(spark, str(tmp_path)).path
-    (row,) = spark.read.parquet(f"{published}/quarantine.parquet").collect()
-    assert (row.total, row.malformed_columns) == ("(-5)", ["subtotal", "total"])
+    (row,) = spark.read.parquet(f"{published}/invoices.parquet/state=quarantined").collect()
+    assert (row.raw.total, row.raw.malformed_columns) == ("(-5)", ["subtotal", "total"])
 
 
 @pytest.mark.parametrize(
