@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from billwright.storage.versions import VersionedFolder
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Feeds:
     """The streams of one job, which keeps its tables and checkpoints in ``folder``."""
@@ -75,8 +78,9 @@ class Feeds:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         queries = []
         try:
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
+            with self._state_sized_to_cores():
+                for writer in writers:
+                    queries.append(writer.trigger(**trigger).start())
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -84,6 +88,22 @@ class Feeds:
             for query in queries:
                 query.stop()
 
+    @contextmanager
+    def _state_sized_to_cores(self) -> Iterator[None]:
+        """Have new queries keep one state partition per core, unless the session sets a number.
+
+        A stream cannot adapt its partitions as a batch job does, and pays for each in every batch.
+        """
+        conf = self._spark.conf
+        if conf.get(_PARTITIONS, None) is not None:
+            yield
+            return
+        conf.set(_PARTITIONS, self._spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            conf.unset(_PARTITIONS)
+
     def _checkpointed(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
@@ -107,6 +127,8 @@ class Feeds:
         replay = VersionedFolder(self._spark, f"{self.folder}/replay/{name}")
         if replay.current() is None:
             pieces = BACKLOG_BATCHES * self._spark.sparkContext.defaultParallelism
+            table = self._inputs[name]
+            writer = table.write.option("maxRecordsPerFile", ceil(table.count() / pieces))
             with replay.publish() as version:
-                self._inputs[name].repartition(pieces).write.parquet(f"{version.path}/rows")
+                writer.parquet(f"{version.path}/rows")
         return f"{replay.current().path}/rows"
