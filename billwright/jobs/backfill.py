@@ -81,7 +81,7 @@ def _write_totals(prepared: DataFrame, folder: str) -> None:
 def prepared_in_any_month(month: BillingMonth) -> DataFrame:
     """What stage 1 would keep if it ran every month, found in one pass over the export."""
     tests = preparation.eligibility_tests(month.settings, preparation.own_run_date(month.settings))
-    return preparation.attach_sites(passing_all(month.typed, tests), month.sites)
+    return preparation.attach_sites(passing_all(month.typed, tests), month.sites, month.invoices)
 
 
 def backfill_billing_months(

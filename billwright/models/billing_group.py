@@ -98,7 +98,8 @@ def predict_billing_group(
         WHEN internal_id % 5 = 0 THEN 'test'
         ELSE 'train'
     END"""
-    located = lookup_join(month.typed, first_listing(month.inputs["site_master"]), ["site"])
+    sites = first_listing(month.inputs["site_master"])
+    located = lookup_join(month.typed, sites, ["site"], hot_keys_in=month.invoices)
     invoices = checkpoint(
         located.selectExpr(
             "internal_id", "billing_group", f"{role} AS role", "description", "site_type"

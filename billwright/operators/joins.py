@@ -5,31 +5,87 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.quoting import quote, quote_all
 from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.ordering import running_max
+from billwright.storage.scratch import checkpoint
+
+# The share of rows that is looked at to tell which keys are hot. It has no bearing on results.
+_HOT_KEY_SAMPLE = 0.02
+
+# A hot key is cut into this many pieces for each shuffle partition that it would fill.
+_PIECES_PER_PARTITION = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that holds each key once. A null key matches nothing.
 
-    Spark broadcasts the lookup only if it finds it small, and otherwise splits the partitions of
-    hot keys. It can split them only when both sides come straight from a shuffle and no later
+    Spark broadcasts the lookup only if it finds it small, and otherwise splits oversized
+    partitions. It can split them only when both sides come straight from a shuffle and no later
     step relies on the join's partitioning, and that is not so when the lookup was just grouped
     by ``keys`` or the result is about to be. Joining on a hash of the keys as well gives the join
     a partitioning of its own, which makes the split possible in both cases.
+
+    Spark goes by compressed bytes, though, and so overlooks a mass of copies of one row. Where
+    rows may be copies, give as ``hot_keys_in`` a table that is cheap to read and has the same mix
+    of keys. Its hot keys are then salted, unless the lookup is small enough to broadcast.
     """
     route = f"xxhash64({quote_all(keys)}) AS _route"
-    joined = rows.selectExpr("*", route).join(lookup.selectExpr("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    left, right = rows.selectExpr("*", route), lookup.selectExpr("*", route)
+    if hot_keys_in is not None and not _fits_broadcast(lookup):
+        left, right = _salted(left, right, _hot_routes(hot_keys_in.selectExpr(route)))
+    return left.join(right, ["_route", *keys], how).drop("_route")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_routes(routes: DataFrame) -> DataFrame:
+    """The routes that would fill over half a shuffle partition: at most two per partition."""
+    partitions = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = count_rows(routes.sample(_HOT_KEY_SAMPLE, seed=0), ["_route"])
+    filled = F.col("row_count") * partitions / counts.selectExpr("sum(row_count)").scalar()
+    pieces = F.ceil(filled * _PIECES_PER_PARTITION).alias("_pieces")
+    return checkpoint(counts.filter(filled > 0.5).select("_route", pieces))
 
 
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Send each hot key's rows along several routes, and its lookup row along all of them.
+
+    A row's route follows from the partition it is in, so a retried task sends it the same way.
+    """
+    if hot.isEmpty():
+        return rows, lookup
+
+    def rerouted(side: DataFrame, salt: str) -> DataFrame:
+        cut = side.join(F.broadcast(hot), "_route", "left").fillna({"_pieces": 1})
+        return cut.selectExpr("*", f"{salt} AS _salt").selectExpr(
+            "* EXCEPT (_route, _pieces, _salt)", "_route ^ _salt AS _route"
+        )
+
+    return (
+        rerouted(rows, "spark_partition_id() % _pieces"),
+        rerouted(lookup, "explode(sequence(0, _pieces - 1))"),
+    )
+
+
+def with_keys_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], hot_keys_in: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``others``, however often."""
-    return lookup_join(rows, others.selectExpr(*map(quote, keys)).distinct(), keys, "left_semi")
+    wanted = others.selectExpr(*map(quote, keys)).distinct()
+    return lookup_join(rows, wanted, keys, "left_semi", hot_keys_in)
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,12 +114,14 @@ def as_of_join(
 
     The match is a struct of the history's time and its other columns, in which the greatest
     values win a tie. It is null when there is none; a null key or time matches nothing. Both
-    sides are laid on one timeline, so no row is ever paired with all of its candidates.
+    sides are laid on one timeline, so no row is ever paired with all of its candidates. They
+    are read more than once, so pass stored tables.
     """
     moment = [*keys, time]
     values = [time, *(column for column in history.columns if column not in moment)]
     asked = rows.selectExpr(*map(quote, moment), "true AS _asked").dropna()
-    offered = with_keys_in(history.dropna(subset=[time]), asked, keys).selectExpr(
+    relevant = with_keys_in(history.dropna(subset=[time]), asked, keys, hot_keys_in=history)
+    offered = relevant.selectExpr(
         *map(quote, moment), f"struct({quote_all(values)}) AS _offer"
     )
     timeline = aggregate(
@@ -73,4 +131,4 @@ def as_of_join(
         _asked="bool_or(_asked)",
     )
     answers = running_max(timeline, keys, [time], "_offer", name).filter("_asked")
-    return lookup_join(rows, answers.drop("_offer", "_asked"), moment)
+    return lookup_join(rows, answers.drop("_offer", "_asked"), moment, hot_keys_in=rows)

@@ -43,7 +43,7 @@ def check_invoices(prepared: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give every prepared invoice its group's totals, balance and verdict. No PO means refused."""
     figures = ["invoice_count", "site_total", "pooled_total", "available"]
     of_group = verdicts.selectExpr(*GROUP, *figures, "accepted")
-    return lookup_join(prepared, of_group, GROUP).selectExpr(
+    return lookup_join(prepared, of_group, GROUP, hot_keys_in=prepared).selectExpr(
         *prepared.columns,
         *figures,
         "accepted IS TRUE AS accepted",

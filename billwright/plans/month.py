@@ -116,7 +116,8 @@ class BillingMonth:
     @cached_property
     def prepared(self) -> DataFrame:
         """The eligible invoices at listed sites."""
-        prepared = preparation.attach_sites(self.eligible, self.sites)
+        candidates = preparation.month_candidates(self.invoices, self.settings)
+        prepared = preparation.attach_sites(self.eligible, self.sites, candidates)
         return prepared.selectExpr(*self._prepared_columns)
 
     @cached_property

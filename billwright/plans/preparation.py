@@ -76,9 +76,12 @@ def site_directory(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame
     return sites.filter("listed").drop("listed")
 
 
-def attach_sites(eligible: DataFrame, sites: DataFrame) -> DataFrame:
-    """The invoices at listed sites, where the site type stands in for a missing billing group."""
-    return lookup_join(eligible, sites, ["site"], "inner").selectExpr(
+def attach_sites(eligible: DataFrame, sites: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """The invoices at listed sites, where the site type stands in for a missing billing group.
+
+    Hot sites are looked for in ``raw``, the rows before parsing, if those are given.
+    """
+    return lookup_join(eligible, sites, ["site"], "inner", hot_keys_in=raw).selectExpr(
         *(
             f"coalesce({name}, site_type) AS {name}" if name == "billing_group" else name
             for name in schemas.PREPARED.names

@@ -87,7 +87,8 @@ def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Setting
 def track_members(members: DataFrame, upload: DataFrame, settings: Settings) -> DataFrame:
     """Each source invoice of the upload, with the number under which it reached the portal."""
     documents = members.selectExpr(*GROUP, "document_number")
-    sent = lookup_join(documents, upload.selectExpr(*GROUP, "invoice_number"), GROUP, "inner")
+    numbers = upload.selectExpr(*GROUP, "invoice_number")
+    sent = lookup_join(documents, numbers, GROUP, "inner", hot_keys_in=members)
     pairs = sent.selectExpr(
         "coalesce(document_number, invoice_number) AS source_number", "invoice_number"
     )

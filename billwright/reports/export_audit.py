@@ -116,7 +116,7 @@ def invoice_corrections(spark: SparkSession, source: Source) -> DataFrame:
 def _with_repeated_id(invoices: DataFrame) -> DataFrame:
     # Ids are counted first, so that only the few repeated rows are compared cell by cell.
     repeated = count_rows(invoices, ["internal_id"]).filter("row_count > 1")
-    return lookup_join(invoices, repeated, ["internal_id"], "inner")
+    return lookup_join(invoices, repeated, ["internal_id"], "inner", hot_keys_in=invoices)
 
 
 def stranded_invoices(
@@ -143,7 +143,7 @@ def stranded_invoices(
         .selectExpr("*", f"{own_run_date(settings)} AS run_date")
         .selectExpr(*shown, f"{reason} AS reason", "exported_at")
     )
-    at_listed_sites = with_keys_in(versions, month.inputs["site_master"], ["site"])
+    at_listed_sites = with_keys_in(versions, month.inputs["site_master"], ["site"], month.invoices)
     # A version that a run takes outranks all others, and so clears its id.
     decisive = last_per_key(
         at_listed_sites, ["internal_id"], ["reason IS NULL", "exported_at", *shown, "reason"]
@@ -196,7 +196,7 @@ def tax_audit(
         "site", "tax_percentage AS usual_percentage"
     )
     return (
-        lookup_join(rated, usual, ["site"])
+        lookup_join(rated, usual, ["site"], hot_keys_in=rated)
         .filter(f"sum_gap != 0 OR abs(tax_percentage - usual_percentage) > {tolerance:f}")
         .selectExpr(*rated.columns, "usual_percentage")
     )
@@ -214,10 +214,11 @@ def unusual_invoice_amounts(
     spreads = aggregate(charges, peers, peer_count="count(*)", low="min(total)", high="max(total)")
     # A median is at least the lowest charge, so only these groups can hold an unusual one.
     suspect = spreads.filter(f"peer_count >= {min_peers:d} AND high > {factor:d} * low")
-    candidates = checkpoint(lookup_join(charges, suspect, peers, "inner"))
+    candidates = checkpoint(lookup_join(charges, suspect, peers, "inner", hot_keys_in=charges))
     medians = lower_median(candidates, peers, "total", "peer_count").drop("peer_count")
+    high = candidates.filter(f"total > {factor:d} * low")
     return (
-        lookup_join(candidates.filter(f"total > {factor:d} * low"), medians, peers, "inner")
+        lookup_join(high, medians, peers, "inner", hot_keys_in=high)
         .filter(f"total > {factor:d} * median")
         .selectExpr(
             *charges.columns,

@@ -76,7 +76,7 @@ def running_drawdown(
     steps = aggregate(invoices, [*GROUP, *order], drawn=sum_or_zero("total"))
     balances = month.balances.selectExpr(*GROUP, "available")
     drawn = lookup_join(running_sum(steps, GROUP, order, "drawn"), balances, GROUP)
-    return lookup_join(invoices, drawn, [*GROUP, *order]).selectExpr(
+    return lookup_join(invoices, drawn, [*GROUP, *order], hot_keys_in=invoices).selectExpr(
         "internal_id",
         *GROUP,
         "invoice_date",

@@ -88,18 +88,23 @@ def invoice_disposition(
         .filter("outcome IS NOT NULL")
     )
 
-    rows = month.stored("eligible").selectExpr(*identity, *GROUP)
+    eligible = month.stored("eligible").selectExpr(*identity, *GROUP)
     groups = month.groups.selectExpr(
         *GROUP, "invoice_number", f"{first_failed(upload_tests(settings))} AS withheld"
     )
     verdicts = lookup_join(month.verdicts.selectExpr(*GROUP, "accepted"), groups, GROUP)
-    rows = lookup_join(rows, month.sites.selectExpr("site", "true AS listed"), ["site"])
-    rows = _mark_refused_ids(lookup_join(rows, verdicts, GROUP), month)
+    rows = eligible
+    for lookup, keys in (
+        (month.sites.selectExpr("site", "true AS listed"), ["site"]),
+        (verdicts, GROUP),
+        (_refusals(month), ["internal_id"]),
+    ):
+        rows = lookup_join(rows, lookup, keys, hot_keys_in=eligible)
     late_tests = {
         "unknown_site": "listed",
         "no_po": "po_number IS NOT NULL",
         "unfunded": "accepted",
-        "id_refused": "NOT id_refused",
+        "id_refused": "refusals IS NULL",
     }
     outcome = f"coalesce({first_failed(late_tests)}, withheld, 'uploaded')"
     return rows.selectExpr(
@@ -117,11 +122,11 @@ def control_totals(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     month = BillingMonth(spark, source, settings, TO_UPLOAD)
     versions = count_rows(month.stored("prepared"), schemas.PREPARED.names, "copies")
-    by_invoice = _mark_refused_ids(versions, month).selectExpr(
+    by_invoice = lookup_join(versions, _refusals(month), ["internal_id"]).selectExpr(
         "po_number",
         "total * copies AS prepared_total",
         "total * (copies - 1) AS repeated_total",
-        "if(id_refused, total, NULL) AS refused_total",
+        "if(refusals > 0, total, NULL) AS refused_total",
     )
     uploaded = f"{first_failed(upload_tests(settings))} IS NULL"
     by_group = month.groups.selectExpr(
@@ -141,10 +146,8 @@ def control_totals(spark: SparkSession, source: Source, settings: Settings = DEF
     return totals
 
 
-def _mark_refused_ids(rows: DataFrame, month: BillingMonth) -> DataFrame:
-    refused_ids = count_rows(month.refused, ["internal_id"], "refusals")
-    marked = lookup_join(rows, refused_ids, ["internal_id"])
-    return marked.selectExpr("* EXCEPT (refusals)", "refusals IS NOT NULL AS id_refused")
+def _refusals(month: BillingMonth) -> DataFrame:
+    return count_rows(month.refused, ["internal_id"], "refusals")
 
 
 def billing_summary(

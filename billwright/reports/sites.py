@@ -31,7 +31,7 @@ def attach_site_columns(
         _prefixed(site_aliases, "alias_"), "site", "full"
     )
     billing_site = f"coalesce(alias_partner_site, site, '{NO_SITE}')"
-    return lookup_join(invoices, lookups, ["site"]).selectExpr(
+    return lookup_join(invoices, lookups, ["site"], hot_keys_in=invoices).selectExpr(
         "internal_id",
         "site",
         "master_site",

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.joins import lookup_join
 from billwright.operators.ordering import running_sum, sequence_changes
 from billwright.storage.scratch import shared_folder
-from tests.support import configured
+from tests.support import bag, configured
 
 ROWS = 90_000
 
@@ -25,6 +26,12 @@ def plan_of(rows, mode="formatted"):
     return text.getvalue()
 
 
+def largest_task(rows):
+    return max(
+        Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()).values()
+    )
+
+
 @pytest.fixture
 def one_hot_key(spark):
     """Rows of which two thirds have the key 0."""
@@ -46,16 +53,17 @@ def test_each_cell_is_parsed_once_however_many_filters_read_it(spark, small_tabl
     assert plan_of(BillingMonth(spark, small_tables).eligible).count("try_cast(") == 6
 
 
-def test_upload_needs_no_python_no_product_and_no_forced_broadcast(
+def test_upload_needs_no_python_no_product_and_no_broadcast_of_a_lookup(
     spark, small_tables, monkeypatch
 ):
     monkeypatch.setattr("billwright.plans.month.checkpoint", lambda rows: rows)
     month = BillingMonth(spark, small_tables)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = plan_of(month.tracking, "simple") + plan_of(month.plan_totals, "simple")
-    assert not re.search(
-        "Python|InArrow|InPandas|Cartesian|Broadcast|Window|SinglePartition", plans
-    )
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|Window|SinglePart", plans)
+    # Only the short list of hot routes is joined by route alone; every lookup also has its keys.
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", plans)
+    assert all(re.fullmatch(r"_route#\d+L", keys) for keys in broadcast_keys)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -76,14 +84,26 @@ def test_hot_key_of_a_lookup_is_split_between_groupings_by_that_key(spark, one_h
         assert "skew=true" in plan_of(regrouped, "simple")
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_one_row_are_salted_without_changing_the_join(spark, one_hot_key, how):
+    copies = one_hot_key.selectExpr("if(n % 3 = 0, NULL, key) AS key")
+    lookup = spark.range(0, ROWS, 2).selectExpr("id AS key", "-id AS value")
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(copies, lookup, ["key"], how, hot_keys_in=copies)
+
+        assert bag(joined) == bag(copies.join(lookup, "key", how))
+        assert largest_task(joined) < ROWS / 4
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_ordered_operators_spread_a_hot_key_over_tasks(one_hot_key):
     for result in (
         running_sum(one_hot_key, ["key"], ["n"], "n"),
         sequence_changes(one_hot_key, "key", ["n"]),
     ):
-        tasks = count_rows(result.selectExpr("spark_partition_id() AS task"), ["task"])
-        assert max(task.row_count for task in tasks.collect()) < ROWS / 2
+        assert largest_task(result) < ROWS / 2
 
 
 def test_top_sites_are_cut_before_the_shuffle(spark, small_tables):
