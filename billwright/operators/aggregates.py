@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,21 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function:
     return picked.selectExpr(*map(quote, keys), "_row.*")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle. Some copies remain.
+
+    Unlike a batch job, a stream does not do this by itself before it deduplicates, and so would
+    send every copy of a row to one task.
+    """
+    return rows.mapInArrow(_distinct_within_batches, rows.schema.toNullable())
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def combine_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -36,10 +36,13 @@ def issued_numbers(consolidation_map: DataFrame) -> DataFrame:
     return first_per_key(consolidation_map.dropna(), ["group_key"], ["row_id"]).drop("row_id")
 
 
-def with_consolidated_number(invoices: DataFrame, issued: DataFrame) -> DataFrame:
+def with_consolidated_number(
+    invoices: DataFrame, issued: DataFrame, hot_keys_in: DataFrame | None = None
+) -> DataFrame:
     """Add each invoice's ``group_key`` and the ``consolidated_number`` issued for it, if any."""
-    keyed = invoices.selectExpr("*", f"{composite_key(*GROUP)} AS group_key")
-    return lookup_join(keyed, issued, ["group_key"])
+    key = f"{composite_key(*GROUP)} AS group_key"
+    typical = None if hot_keys_in is None else hot_keys_in.selectExpr(key)
+    return lookup_join(invoices.selectExpr("*", key), issued, ["group_key"], hot_keys_in=typical)
 
 
 def billable_invoices(prepared: DataFrame, refused: DataFrame) -> DataFrame:

@@ -21,9 +21,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     empty = [
         (entry.path, entry.mtime, 0, b"")
         for entry in list_files(spark, folder)
-        if entry.size == 0 and entry.base_name[0] not in "_." and fnmatchcase(
-            entry.base_name, pattern
-        )
+        if entry.size == 0 and fnmatchcase(entry.base_name, pattern)
     ]
     if empty:
         files = files.unionByName(spark.createDataFrame(empty, BINARY_FILE_DDL))

@@ -30,11 +30,11 @@ def list_folder(system: fs.FileSystem, folder: str, recursive: bool = False) ->
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[fs.FileInfo]:
-    """The file at ``path``, or the files of the folder there."""
+    """The file at ``path``, or those files of the folder there that Spark does not hide."""
     system, inner = locate(spark, path)
     entry = system.get_file_info(inner)
     entries = [entry] if entry.is_file else list_folder(system, inner, recursive)
-    return [entry for entry in entries if entry.is_file]
+    return [entry for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -17,10 +18,13 @@ from billwright.storage.files import list_files
 from billwright.storage.scratch import output_folder
 from billwright.storage.versions import VersionedFolder
 
-# A backlog is worked off in at least this many batches, of at most this many files each.
+# A first backlog is worked off in about this many batches, and no batch has more files than this.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# How many of an input's newest files tell which keys will be hot in its stream.
+_RECENT_FILES = 64
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -40,22 +44,32 @@ class Feeds:
         is a folder of those, else for Parquet files. A finished table, which is a path ending in
         ``.parquet`` or a plain DataFrame, is replayed from its start.
         """
-        layout, location = LAYOUTS[name], self._inputs.location(name)
+        location = self._inputs.location(name)
         if isinstance(location, DataFrame):
-            table = self._inputs[name]
-            return table if table.isStreaming else self._watch(self._delivered(name), layout)
+            return self._inputs[name] if location.isStreaming else self._replay(name)
         if location.endswith((".csv", ".xlsx")):
             raise InputError(f"To stream {name}, give a folder or a Parquet table, not {location}")
-        if location.endswith(".parquet"):
-            self._inputs.open(name)
-            in_pieces = self._backlog(location) >= BACKLOG_BATCHES
-            return self._watch(location if in_pieces else self._delivered(name), layout)
-        if name in FILE_PATTERNS:
+        is_table = location.endswith(".parquet")
+        if name in FILE_PATTERNS and not is_table:
             reader = self._reader(location, BINARY_FILE_DDL).format("binaryFile")
             return as_file_rows(reader.load(location, pathGlobFilter=FILE_PATTERNS[name]))
-        if self._backlog(location):
+        arrived = self._files(location)
+        if arrived or is_table:
             self._inputs.open(name)
-        return self._watch(location, layout)
+        if is_table and len(arrived) < BACKLOG_BATCHES:
+            return self._replay(name)
+        return self._watch(name, location)
+
+    def recent(self, name: str) -> DataFrame | None:
+        """The rows that an input delivered last, if any, as a hint of what is to come."""
+        location = self._inputs.location(name)
+        if isinstance(location, DataFrame):
+            return None if location.isStreaming else self._inputs[name]
+        times = sorted(file.mtime_ns // 10**9 for file in self._files(location))[-_RECENT_FILES:]
+        if not times:
+            return None
+        since = f"_metadata.file_modification_time >= timestamp_seconds({times[0]})"
+        return self._inputs[name].filter(since)
 
     def append(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A query that adds each batch to a Parquet table exactly once."""
@@ -107,23 +121,8 @@ class Feeds:
     def _checkpointed(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
-    def _watch(self, folder: str, layout: Layout) -> DataFrame:
-        return self._reader(folder, layout.ddl).parquet(folder)
-
-    def _reader(self, folder: str, ddl: str) -> DataStreamReader:
-        files = ceil(self._backlog(folder) / BACKLOG_BATCHES)
-        limit = MAX_FILES_PER_BATCH if self._every else min(max(files, 1), MAX_FILES_PER_BATCH)
-        # Spark would otherwise pass over a late file that keeps a date more than a week back.
-        return self._spark.readStream.schema(ddl).options(
-            maxFilesPerTrigger=limit, maxFileAge="36500d"
-        )
-
-    def _backlog(self, folder: str) -> int:
-        files = list_files(self._spark, folder, recursive=True)
-        return sum(not entry.base_name.startswith(("_", ".")) for entry in files)
-
-    def _delivered(self, name: str) -> str:
-        """A folder with the table cut into enough files for several batches; cut only once."""
+    def _replay(self, name: str) -> DataFrame:
+        """Stream a table that is first cut, only once, into enough files for several batches."""
         replay = VersionedFolder(self._spark, f"{self.folder}/replay/{name}")
         if replay.current() is None:
             pieces = BACKLOG_BATCHES * self._spark.sparkContext.defaultParallelism
@@ -131,4 +130,17 @@ class Feeds:
             writer = table.write.option("maxRecordsPerFile", ceil(table.count() / pieces))
             with replay.publish() as version:
                 writer.parquet(f"{version.path}/rows")
-        return f"{replay.current().path}/rows"
+        return self._watch(name, f"{replay.current().path}/rows")
+
+    def _watch(self, name: str, folder: str) -> DataFrame:
+        return self._reader(folder, LAYOUTS[name].ddl).parquet(folder)
+
+    def _reader(self, folder: str, ddl: str) -> DataStreamReader:
+        share = max(1, ceil(len(self._files(folder)) / BACKLOG_BATCHES))
+        limit = MAX_FILES_PER_BATCH if self._every else min(share, MAX_FILES_PER_BATCH)
+        reader = self._spark.readStream.schema(ddl).option("maxFilesPerTrigger", limit)
+        # Spark would otherwise pass over a late file that keeps a date more than a week back.
+        return reader.option("maxFileAge", "36500d")
+
+    def _files(self, folder: str) -> list[FileInfo]:
+        return list_files(self._spark, folder, recursive=True)

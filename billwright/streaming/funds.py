@@ -48,7 +48,7 @@ def stream_funds_status(
     month = BillingMonth(spark, source, settings, ["site_master", "site_aliases", "po_lines"])
     feeds = Feeds(month.inputs, output, every)
     status = KeyedTable(spark, f"{feeds.folder}/status", schemas.BALANCES, GROUP)
-    totals = site_totals(prepare_arrivals(feeds.open("invoices"), month))
+    totals = site_totals(prepare_arrivals(feeds, month))
     line_summary = month.stored("line_summary")
 
     def recheck(changed_totals: DataFrame) -> None:

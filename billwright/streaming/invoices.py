@@ -9,7 +9,7 @@ from billwright.functions.dates import day_of
 from billwright.functions.money import TOTAL, sum_or_zero
 from billwright.functions.quoting import quote_all
 from billwright.layout import Layout
-from billwright.operators.aggregates import aggregate
+from billwright.operators.aggregates import aggregate, thin_out_copies
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.month import BillingMonth
 from billwright.plans.preparation import attach_sites, eligible_invoices
@@ -29,9 +29,10 @@ TRAILING_TOTALS = Layout(
 )
 
 
-def prepare_arrivals(arrivals: DataFrame, month: BillingMonth) -> DataFrame:
-    """Stage 1 over a stream of raw rows, against the site lookups as they are at the start."""
-    return attach_sites(eligible_invoices(arrivals, month.settings), month.stored("sites"))
+def prepare_arrivals(feeds: Feeds, month: BillingMonth) -> DataFrame:
+    """Stage 1 over the stream of invoices, against the site lookups as they are at the start."""
+    eligible = eligible_invoices(feeds.open("invoices"), month.settings)
+    return attach_sites(eligible, month.stored("sites"), feeds.recent("invoices"))
 
 
 def stream_prepare_invoices(
@@ -44,10 +45,9 @@ def stream_prepare_invoices(
     """Prepare invoices as they arrive, appending them to a table and malformed rows to another."""
     month = BillingMonth(spark, source, settings)
     feeds = Feeds(month.inputs, output, every)
-    arrivals = feeds.open("invoices")
     feeds.run(
-        feeds.append(prepare_arrivals(arrivals, month), "prepared"),
-        feeds.append(ParsedInvoices(arrivals).quarantine, "quarantine"),
+        feeds.append(prepare_arrivals(feeds, month), "prepared"),
+        feeds.append(ParsedInvoices(feeds.open("invoices")).quarantine, "quarantine"),
     )
     return feeds.read_appended("prepared", schemas.PREPARED)
 
@@ -62,7 +62,8 @@ def stream_dedup_invoices(
     feeds = Feeds(Inputs(spark, source), output, every)
     typed = schemas.INVOICE.select(ParsedInvoices(feeds.open("invoices")).typed)
     digest = f"unhex(sha2(to_json(struct({quote_all(typed.columns)})), 256)) AS version"
-    first_deliveries = typed.selectExpr("*", digest).dropDuplicates(["internal_id", "version"])
+    deliveries = thin_out_copies(typed).selectExpr("*", digest)
+    first_deliveries = deliveries.dropDuplicates(["internal_id", "version"])
     feeds.run(feeds.append(first_deliveries.drop("version"), "versions"))
     return feeds.read_appended("versions", schemas.INVOICE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
 from billwright.layout import Layout
-from billwright.operators.aggregates import aggregate
+from billwright.operators.aggregates import aggregate, thin_out_copies
 from billwright.plans.consolidation import with_consolidated_number
 from billwright.plans.month import BillingMonth
 from billwright.settings import DEFAULTS, Settings
@@ -43,14 +43,12 @@ def stream_portal_receipts(
     )
     feeds = Feeds(month.inputs, output, every)
     table = KeyedTable(spark, f"{feeds.folder}/receipts", RECEIPTS, ["expected_number"])
-    prepared = prepare_arrivals(feeds.open("invoices"), month).filter("po_number IS NOT NULL")
-    expected = (
-        with_consolidated_number(prepared, month.stored("issued_numbers"))
-        .selectExpr(
-            "coalesce(consolidated_number, document_number) AS expected_number", "internal_id"
-        )
-        .distinct()
+    prepared = prepare_arrivals(feeds, month).filter("po_number IS NOT NULL")
+    numbered = with_consolidated_number(
+        prepared, month.stored("issued_numbers"), hot_keys_in=feeds.recent("invoices")
     )
+    number = "coalesce(consolidated_number, document_number) AS expected_number"
+    expected = thin_out_copies(numbered.selectExpr(number, "internal_id")).distinct()
     received = feeds.open("portal_echo").withColumnRenamed("invoice_number", "expected_number")
     counts = aggregate(
         expected.unionByName(received, allowMissingColumns=True).dropna(subset=table.keys),

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

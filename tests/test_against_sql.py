@@ -14,13 +14,19 @@ JOBS = {name: job for name, job in available_jobs().items() if name in stated_in
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected jobs, run a few at a time: on small tables each mostly waits for planning."""
-
-    def run(name, folder):
-        rows = JOBS[name](spark, folder)
+    # The odd tables take the paths of large data: salted shuffle joins and several slices.
+    as_at_scale = spark.newSession()
+    as_at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    sessions = {"small_tables": spark, "odd_tables": as_at_scale}
+    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
+
+    def run(name, tables):
+        rows = JOBS[name](sessions[tables], folders[tables])
         return rows.columns, bag(rows)
 
     selected = [
-        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if item.module is request.module
     ]
@@ -32,11 +38,10 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(request, results, name, tables):
-    folder = request.getfixturevalue(tables)
-    connection = database(folder)
+    connection = database(request.getfixturevalue(tables))
     expected = connection.sql(plain_sql(name))
 
-    columns, rows = results[name, folder].result()
+    columns, rows = results[name, tables].result()
 
     assert columns == expected.columns
     assert rows == bag(expected.fetchall())

@@ -1,6 +1,8 @@
 """The streaming jobs over folders that fill up between starts, with a batch lost in a crash."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,9 @@ import billwright
 from billwright import schemas
 from billwright.sources.inputs import locations_in
 from billwright.storage.tables import KeyedTable
-from tests.builders import po_line, po_workbook, write_table
+from tests.builders import invoice, po_line, po_workbook, write_table
 from tests.odd_tables import odd_rows
-from tests.support import bag, by_sql
+from tests.support import bag, by_sql, configured
 
 
 def forget_last_commit(output):
@@ -62,6 +64,38 @@ def test_table_is_streamed_in_several_batches_with_a_quarantine(spark, odd_table
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == malformed
 
 
+def test_streams_give_the_same_rows_when_no_lookup_can_be_broadcast(spark, odd_tables):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        receipts = billwright.stream_portal_receipts(spark, odd_tables)
+        assert bag(receipts) == by_sql(odd_tables, "stream_portal_receipts")
+
+
+def test_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            billwright.stream_dedup_invoices, spark, {"invoices": landing}, str(output), "1 second"
+        )
+        try:
+            for batch, ids in enumerate([(1, 2), (2, 3)]):
+                write_table(tmp_path / "next", "invoices", [invoice(number) for number in ids])
+                (tmp_path / "next").rename(landing / f"{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while not (output / f"checkpoints/versions/commits/{batch}").exists():
+                    assert time.monotonic() < deadline
+                    assert not job.done()
+                    time.sleep(0.1)
+        finally:
+            while not job.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+
+    assert sorted(row.internal_id for row in job.result().collect()) == [1, 2, 3]
+
+
 def test_workbooks_are_loaded_once_as_they_land(spark, tmp_path):
     folder, output = tmp_path / "download", str(tmp_path / "out")
     (folder / "archive").mkdir(parents=True)
