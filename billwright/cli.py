@@ -17,7 +17,6 @@ import billwright
 from billwright.errors import BillingError
 from billwright.session import build_session
 from billwright.settings import Settings
-from billwright.sinks.parquet import write_parquet
 from billwright.sources.inputs import Source, locations_in
 from billwright.storage.versions import publishing
 
@@ -55,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = job(spark, _source(given), **options)
         if "output" in given and "output" not in takes:
             with publishing(spark, given["output"]) as version:
-                result = write_parquet(result, f"{version.path}/{given['job']}.parquet")
+                result = version.save(given["job"], result)
         result.show(_SHOWN_ROWS, truncate=40)
     except BillingError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)

@@ -9,7 +9,6 @@ from billwright.plans import deliveries, purchase_orders
 from billwright.plans.month import BillingMonth
 from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
-from billwright.sinks.parquet import write_parquet
 from billwright.sources.csv import scan_csv_files
 from billwright.sources.inputs import Inputs, Source
 from billwright.storage.scratch import checkpoint
@@ -26,8 +25,8 @@ def ingest_po_workbooks(
     month = BillingMonth(spark, source, settings)
     lines = purchase_orders.parse_lines(month.download.rows, settings)
     with publishing(spark, output) as version, background(spark) as submit:
-        submit(write_parquet, month.load_manifest, f"{version.path}/po_load_manifest.parquet")
-        written = write_parquet(lines, f"{version.path}/po_lines.parquet")
+        submit(version.save, "po_load_manifest", month.load_manifest)
+        written = version.save("po_lines", lines)
     return written.drop("modified_at", "site_key")
 
 
@@ -36,7 +35,7 @@ def po_load_manifest(spark: SparkSession, source: Source, output: str | None = N
     download = purchase_orders.scan_po_workbooks(Inputs(spark, source)["po_workbooks"])
     manifest = purchase_orders.load_manifest(download)
     with publishing(spark, output) as version:
-        return write_parquet(manifest, f"{version.path}/po_load_manifest.parquet")
+        return version.save("po_load_manifest", manifest)
 
 
 def ingest_invoice_files(
@@ -49,15 +48,9 @@ def ingest_invoice_files(
     exports = scan_csv_files(Inputs(spark, source)["invoice_files"], schemas.INVOICE)
     screened = checkpoint(deliveries.screen_records(exports))
     with publishing(spark, output) as version, background(spark) as submit:
-        submit(write_parquet, exports.files, f"{version.path}/files.parquet")
-        submit(
-            write_parquet,
-            deliveries.refused_records(screened),
-            f"{version.path}/quarantine.parquet",
-        )
-        return write_parquet(
-            deliveries.delivered_invoices(screened), f"{version.path}/invoices.parquet"
-        )
+        submit(version.save, "files", exports.files)
+        submit(version.save, "quarantine", deliveries.refused_records(screened))
+        return version.save("invoices", deliveries.delivered_invoices(screened))
 
 
 def invoice_file_manifest(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,5 +69,5 @@ def ingest_site_workbooks(
     files = Inputs(spark, source)["site_workbooks"]
     reports = deliveries.scan_site_reports(files, settings).stored()
     with publishing(spark, output) as version, background(spark) as submit:
-        submit(write_parquet, reports.files, f"{version.path}/files.parquet")
-        return write_parquet(deliveries.reported_sites(reports), f"{version.path}/sites.parquet")
+        submit(version.save, "files", reports.files)
+        return version.save("sites", deliveries.reported_sites(reports))

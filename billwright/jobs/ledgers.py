@@ -115,9 +115,8 @@ def upsert_site_master(
     sites = KeyedTable(spark, f"{output_folder(spark, output)}/sites", STORED_SITES, ["site"])
     if not sites.exists():
         sites.replace(master)
-    merge_site_reports(
-        sites, deliveries.reported_sites(deliveries.scan_site_reports(files, settings))
-    )
+    reports = deliveries.scan_site_reports(files, settings)
+    merge_site_reports(sites, deliveries.reported_sites(reports))
     change = """CASE
         WHEN earlier IS NULL THEN 'inserted'
         WHEN earlier = struct(site_type, district) THEN 'unchanged'
@@ -179,4 +178,4 @@ def merge_tracking_ledger(
 
 def _report(rows: DataFrame, output: str) -> None:
     with publishing(rows.sparkSession, output) as version:
-        rows.write.parquet(f"{version.path}/rows")
+        version.save("rows", rows)

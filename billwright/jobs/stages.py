@@ -16,7 +16,6 @@ from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.month import TO_CHECK_FUNDS, TO_PREPARE, TO_RECONCILE, TO_UPLOAD, BillingMonth
 from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
-from billwright.sinks.parquet import write_parquet
 from billwright.sources.folders import spread
 from billwright.sources.inputs import Source
 from billwright.storage.scratch import checkpoint
@@ -33,9 +32,7 @@ def normalize_invoices(
         "* EXCEPT (well_formed)", "if(well_formed, 'typed', 'quarantined') AS state"
     )
     with publishing(spark, output) as version:
-        written = write_parquet(
-            sorted_out, f"{version.path}/invoices.parquet", partition_by="state"
-        )
+        written = version.save("invoices", sorted_out, partition_by="state")
     return written.filter("state = 'typed'").drop("state", "raw")
 
 
@@ -43,7 +40,7 @@ def invoice_rejects(spark: SparkSession, source: Source, output: str | None = No
     """List every malformed date or amount, so that it can be corrected in the accounting system."""
     cells = ParsedInvoices(spread(BillingMonth(spark, source).invoices)).malformed_cells
     with publishing(spark, output) as version:
-        return write_parquet(cells, f"{version.path}/invoice_rejects.parquet")
+        return version.save("invoice_rejects", cells)
 
 
 def prepare_invoices(
@@ -82,7 +79,7 @@ def parse_po_lines(
     """Stage 2: find each purchase order line's PO, site and remaining balance in its sheet row."""
     lines = BillingMonth(spark, source, settings).lines
     with publishing(spark, output) as version:
-        return write_parquet(lines, f"{version.path}/{outputs.PO_LINES.name}.parquet")
+        return version.save(outputs.PO_LINES.name, lines)
 
 
 def po_balances(
@@ -126,7 +123,7 @@ def row_funnel(
         last_step = month.funding_report
     steps = first_steps.result().unionByName(last_step)
     with publishing(spark, output) as version:
-        return write_parquet(steps, f"{version.path}/row_funnel.parquet")
+        return version.save("row_funnel", steps)
 
 
 def plan_consolidation(

@@ -11,7 +11,6 @@ from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.bloom import BloomFilter
 from billwright.operators.quantiles import estimate_quantiles
 from billwright.plans.month import BillingMonth
-from billwright.sinks.parquet import write_parquet
 from billwright.sources.inputs import Inputs, Source
 from billwright.storage.versions import latest, publishing
 
@@ -79,7 +78,7 @@ def approx_portal_screen(
     invoices, portal_echo = Inputs(spark, source).open("invoices", "portal_echo")
     holdings = BloomFilter.of(portal_echo, "invoice_number")
     with publishing(spark, output, block_count=holdings.block_count) as version:
-        blocks = write_parquet(holdings.blocks, f"{version.path}/portal_summary.parquet")
+        blocks = version.save("portal_summary", holdings.blocks)
     numbers = invoices.filter(is_present("document_number")).select("document_number").distinct()
     return BloomFilter(blocks, holdings.block_count).screen(
         numbers, "document_number", "maybe_held"

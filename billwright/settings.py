@@ -21,7 +21,8 @@ class Settings:
         site_header_row: The sheet row on which site reports have their header.
         rows_per_workbook: After how many rows an output continues in a further workbook. One
             task writes each workbook. A sheet cannot hold more than 1,048,575.
-        strict: Fail on a malformed date or amount instead of quarantining its row.
+        strict: Fail on a malformed date or amount instead of quarantining its row. Streams do
+            not, as they could never get past the row.
         hold_flagged: Keep groups that match a review phrase out of the upload.
         collapse_equal: Roll equal amounts up to their common value instead of their sum. This
             understates a group of equal invoices; use it only to reproduce older uploads.

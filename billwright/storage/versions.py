@@ -9,9 +9,10 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billwright.errors import InputError
+from billwright.sinks.parquet import write_parquet
 from billwright.storage.files import list_folder, locate
 from billwright.storage.scratch import output_folder
 
@@ -26,6 +27,10 @@ class Version:
     path: str
     record: dict[str, Any]
 
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write rows as ``<name>.parquet`` in this version, and return them as read from there."""
+        return write_parquet(rows, f"{self.path}/{name}.parquet", partition_by)
+
 
 class VersionedFolder:
     """A folder whose content is overwritten by publishing a new version of it.

@@ -1,10 +1,13 @@
 """Loading folders of later deliveries. The damaged files here are made up for the tests."""
 
 import csv
+import html
 import io
-from datetime import date
+import re
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from zipfile import ZipFile, is_zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -196,6 +199,55 @@ def test_invoice_files_agree_with_pythons_csv_reader(spark, medium_tables, tmp_p
     assert bag(typed) == by_sql(as_table, "normalize_invoices")
 
 
+def cells_by_pattern(content, header_row):
+    """A sample workbook's rows below its header, found with regular expressions alone."""
+    if not is_zipfile(io.BytesIO(content)):
+        return
+    with ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    first = re.search('r:id="(.*?)"', parts["xl/workbook.xml"])[1]
+    target = re.search(f'Id="{first}".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+    rows = {}
+    cell = r'(?s)<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>'
+    for column, number, attributes, body in re.findall(cell, parts[f"xl/{target}"]):
+        body = shared[int(body[3:-4])] if 't="s"' in attributes else body
+        text = html.unescape(re.sub("<.*?>", "", body))
+        rows.setdefault(int(number), {})[column] = text if " t=" in attributes else int(text)
+    header = rows.get(header_row, {})
+    for number, row in rows.items():
+        if number > header_row:
+            yield number - header_row, {header.get(column): row[column] for column in row}
+
+
+def test_sample_workbooks_agree_with_a_separate_reader(spark, medium_tables, tmp_path):
+    sheet_rows = [
+        {"src_file": file["file_path"], "src_row": place}
+        | {name: row.get(header) for name, _, header in schemas.PO_SHEET}
+        for file in pq.read_table(f"{medium_tables}/po_workbooks.parquet").to_pylist()
+        if re.fullmatch(r"[^/]*\.xlsx", file["file_path"])
+        for place, row in cells_by_pattern(file["file_bytes"], 1)
+    ]
+    lines = billwright.ingest_po_workbooks(spark, medium_tables)
+    expected = [row.values() for row in sheet_rows if row["src_row"] > 1]
+    assert bag(schemas.PO_SHEET_ROWS.select(lines)) == bag(expected)
+    refreshed = billwright.refresh_po_lines(spark, medium_tables).filter("refreshed")
+    as_table = write_tables(tmp_path, po_lines=sheet_rows)
+    assert bag(refreshed.drop("refreshed")) == by_sql(as_table, "parse_po_lines")
+
+    def day(cell):
+        return date(1899, 12, 30) + timedelta(cell) if isinstance(cell, int) else None
+
+    sites = [
+        (file["file_path"], place, file["modified_at"], row["Site Code"], row.get("Site Type"))
+        + (row.get("District"), day(row.get("Opened")), row.get("Floor Area"))
+        for file in pq.read_table(f"{medium_tables}/site_workbooks.parquet").to_pylist()
+        for place, row in cells_by_pattern(file["file_bytes"], 7)
+        if "Site Code" in row
+    ]
+    assert bag(billwright.ingest_site_workbooks(spark, medium_tables)) == bag(sites)
+
+
 def test_exception_workbooks_hold_every_refused_row_once(spark, odd_tables, tmp_path):
     names = [*schemas.PREPARED.names, "site_total", "pooled_total", "available", "accepted"]
     checked = [dict(zip(names, row)) for row in by_sql(odd_tables, "checked_invoices").elements()]

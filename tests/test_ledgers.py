@@ -110,7 +110,9 @@ def test_download_replaces_whole_purchase_orders(spark, tmp_path):
         lines = billwright.refresh_po_lines(spark, tables, str(tmp_path / "out"))
         assert bag(lines.select("po_number", "available", "refreshed")) == bag(expected)
     report = latest(spark, f"{tmp_path}/out/unreadable_files").path
-    assert [row.file_path for row in spark.read.parquet(f"{report}/rows").collect()] == ["CUT.xlsx"]
+    assert [row.file_path for row in spark.read.parquet(f"{report}/rows.parquet").collect()] == [
+        "CUT.xlsx"
+    ]
 
 
 def test_recheck_is_the_difference_between_two_whole_checks(spark, medium_tables):
