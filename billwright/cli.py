@@ -64,8 +64,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _options(given: dict[str, Any], takes: Collection[str]) -> dict[str, Any]:
     options = {name: given[name] for name in ("stages", "fresh", "every") if name in given}
-    for name in options.keys() - takes:
-        raise ValueError(f"{given['job']} does not take --{name}")
+    unfit = sorted(options.keys() - takes)
+    if unfit:
+        raise ValueError(f"{given['job']} does not take --{unfit[0]}")
     if "output" in takes:
         if "output" not in given:
             raise ValueError(f"{given['job']} needs --output")

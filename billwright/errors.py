@@ -22,4 +22,4 @@ class UnbalancedTotalsError(BillingError):
 
 
 class StageOrderError(BillingError):
-    """A stage was asked to run before the stages it reads from were up to date."""
+    """A stage that was asked for does not exist, has not finished or is out of date."""

@@ -159,30 +159,31 @@ class MonthlyRun:
         """
         chosen = set(self._stage_folders if stages is None else stages)
         if not chosen <= set(self._stage_folders):
-            raise ValueError(f"The stages are numbered from 1 to {len(STAGES)}")
+            raise StageOrderError(f"The stages are numbered from 1 to {len(STAGES)}")
         needs = [name for stage in STAGES if stage.number in chosen for name in stage.inputs]
         month = BillingMonth(self._spark, self._source, self._settings, needs)
         with VersionedFolder(self._spark, f"{self.folder}/starts").publish() as attempt:
             attempt.record["stages"] = sorted(chosen)
 
         for stage in _with_prerequisites(chosen):
-            published = self._stage_folders[stage.number].current()
             basis = self._basis(stage)
             if stage.number in chosen:
                 basis["inputs"] = self._input_fingerprints(stage, month, attempt.number)
-                if fresh or not _rests_on(published, basis):
+                if fresh or not _rests_on(self._standing(stage.number), basis):
                     self._run_stage(stage, month, basis | {"attempt": attempt.number}, on_stored)
                     continue
-            elif not _rests_on(published, basis):
-                raise StageOrderError(f"Stage {stage.number} is unfinished or out of date")
+            published = self.published(stage.number)
+            differing = dict(published.record["settings"].items() - basis["settings"].items())
+            if differing:
+                raise StageOrderError(f"Stage {stage.number} ran with other settings: {differing}")
             log.info("Stage %d (%s) is reused from %s", stage.number, stage.name, published.path)
             self._adopt(stage, month, check=True)
 
     def published(self, stage_number: int) -> Version:
-        """The finished outputs of a stage."""
-        version = self._stage_folders[stage_number].current()
+        """The finished outputs of a stage, unless a stage that it read was redone since."""
+        version = self._standing(stage_number)
         if version is None:
-            raise StageOrderError(f"Stage {stage_number} has not finished")
+            raise StageOrderError(f"Stage {stage_number} is unfinished or out of date")
         return version
 
     def written_month(self) -> BillingMonth:
@@ -215,8 +216,16 @@ class MonthlyRun:
         )
         return reduce(DataFrame.unionByName, reports)
 
+    def _standing(self, stage_number: int) -> Version | None:
+        version = self._stage_folders[stage_number].current()
+        for earlier, number in version.record["after"].items() if version else ():
+            standing = self._standing(int(earlier))
+            if standing is None or standing.number != number:
+                return None
+        return version
+
     def _finished_stages(self) -> list[Stage]:
-        finished = [stage for stage in STAGES if self._stage_folders[stage.number].current()]
+        finished = [stage for stage in STAGES if self._standing(stage.number)]
         if not finished:
             raise StageOrderError(f"No stage has finished in {self.folder}")
         return finished

@@ -136,6 +136,14 @@ def test_changed_setting_redoes_its_stage_and_a_stop_exposes_nothing(
     assert bag(run.summary().drop("attempt")) == by_sql(odd_tables, "monthly_billing_run")
 
 
+def test_redoing_a_stage_withdraws_the_outputs_that_came_from_it(spark, odd_tables, copy_of_run):
+    run = MonthlyRun(spark, odd_tables, copy_of_run)
+    run.start(stages=[2], fresh=True)
+    assert {row.stage for row in run.summary().collect()} == {1, 2}
+    with pytest.raises(StageOrderError, match="Stage 6"):
+        run.published(6)
+
+
 def test_stage_cannot_run_before_those_it_reads(spark, odd_tables, tmp_path):
     with pytest.raises(StageOrderError, match="Stage 1"):
         MonthlyRun(spark, odd_tables, str(tmp_path)).start(stages=[3])
