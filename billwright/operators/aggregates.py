@@ -26,18 +26,24 @@ def count_rows(rows: DataFrame, keys: Sequence[str], name: str = "row_count") ->
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is lowest in the ``order`` expressions. Null is lowest."""
-    return _pick(rows, keys, order, "min_by")
+    return _pick(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in the ``order`` expressions. Null is lowest."""
-    return _pick(rows, keys, order, "max_by")
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
-    values = quote_all(name for name in rows.columns if name not in keys)
-    picked = aggregate(rows, keys, _row=f"{function}(struct({values}), struct({', '.join(order)}))")
-    return picked.selectExpr(*map(quote, keys), "_row.*")
+    return _pick(rows, keys, order, "max")
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    rank = f"struct({', '.join(order)})"
+    if sorted(order) == sorted(values):
+        # The rank is the whole row, so it need not be shuffled twice over.
+        row = f"{extreme}({rank})"
+    else:
+        row = f"{extreme}_by(struct({quote_all(values)}), {rank})"
+    picked = (f"_row.{quote(name)}" for name in values)
+    return aggregate(rows, keys, _row=row).selectExpr(*map(quote, keys), *picked)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright.functions.money import sum_or_zero
 from billwright.functions.text import is_present, loosely, prefix_key
 from billwright.operators.aggregates import aggregate, count_rows
-from billwright.operators.columns import drop_columns, prefix_columns
+from billwright.operators.columns import (
+    drop_columns,
+    prefix_columns,
+    rename_columns,
+    strip_column_suffixes,
+)
 from billwright.operators.fuzzy import nearest_codes
 from billwright.operators.joins import lookup_join, without_keys_in
 from billwright.plans.month import TO_PREPARE, BillingMonth
@@ -23,15 +29,24 @@ NO_SITE = "AAAA"
 
 
 def attach_site_columns(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    drop: Collection[str] = (),
+    rename: Mapping[str, str] | None = None,
+    cut_suffixes: bool = False,
 ) -> DataFrame:
-    """Show beside every exported row what the two site lookups say, matched or not."""
+    """Show beside every exported row what the two site lookups say, matched or not.
+
+    The lookups' columns are prefixed with ``master_`` and ``alias_``. To fit another system,
+    columns can then be dropped, renamed and cut at their last underscore, in that order; a change
+    that gives two columns one name is refused.
+    """
     invoices, site_master, site_aliases = Inputs(spark, source, settings).open(*TO_PREPARE)
-    lookups = _prefixed(site_master, "master_").join(
-        _prefixed(site_aliases, "alias_"), "site", "full"
-    )
+    master, aliases = _prefixed(site_master, "master_"), _prefixed(site_aliases, "alias_")
+    lookups = master.join(aliases, "site", "full")
     billing_site = f"coalesce(alias_partner_site, site, '{NO_SITE}')"
-    return lookup_join(invoices, lookups, ["site"], hot_keys_in=invoices).selectExpr(
+    attached = lookup_join(invoices, lookups, ["site"], hot_keys_in=invoices).selectExpr(
         "internal_id",
         "site",
         "master_site",
@@ -41,6 +56,8 @@ def attach_site_columns(
         f"{billing_site} AS billing_site",
         f"{prefix_key(billing_site, settings.site_key_length)} AS billing_key",
     )
+    reshaped = rename_columns(drop_columns(attached, drop), rename or {})
+    return strip_column_suffixes(reshaped) if cut_suffixes else reshaped
 
 
 def _prefixed(lookup: DataFrame, prefix: str) -> DataFrame:

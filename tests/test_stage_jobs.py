@@ -49,6 +49,18 @@ def test_second_run_overwrites_the_first_and_quarantines_every_copy(spark, tmp_p
     assert [row.total for row in quarantine.collect()] == ["abc", "abc"]
 
 
+def test_attached_site_columns_can_be_reshaped_but_not_into_one_name(spark, tmp_path):
+    tables = write_tables(tmp_path, invoices=[invoice(1)])
+    with pytest.raises(SchemaError, match="'billing', 'master'"):
+        billwright.attach_site_columns(spark, tables, cut_suffixes=True)
+
+    reshaped = billwright.attach_site_columns(
+        spark, tables, drop=["billing_key"], rename={"master_district": "area"}, cut_suffixes=True
+    )
+    expected = ["internal", "site", "master", "master_site", "area", "alias_partner", "billing"]
+    assert reshaped.columns == expected
+
+
 def test_site_master_file_may_lack_the_district_but_not_the_type(spark, tmp_path):
     files = {
         "a.csv": csv_text([["Site Type", "Site Code"], ["Depot", "007"]]).encode(),
