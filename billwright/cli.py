@@ -23,6 +23,7 @@ from billwright.storage.versions import publishing
 Job = Callable[..., DataFrame]
 
 _SHOWN_ROWS = 20
+_SETTING_NAMES = {field.name for field in fields(Settings)}
 
 
 def available_jobs() -> dict[str, Job]:
@@ -63,23 +64,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _options(given: dict[str, Any], takes: Collection[str]) -> dict[str, Any]:
+    """The job's keyword arguments. An option that the job would ignore is refused."""
     options = {name: given[name] for name in ("stages", "fresh", "every") if name in given}
-    unfit = sorted(options.keys() - takes)
+    settings = {
+        name: tuple(value) if isinstance(value, list) else value
+        for name, value in given.items()
+        if name in _SETTING_NAMES
+    }
+    unfit = [*(options.keys() - takes), *(() if "settings" in takes else settings)]
     if unfit:
-        raise ValueError(f"{given['job']} does not take --{unfit[0]}")
+        raise ValueError(f"{given['job']} does not take --{min(unfit).replace('_', '-')}")
     if "output" in takes:
         if "output" not in given:
             raise ValueError(f"{given['job']} needs --output")
         options["output"] = given["output"]
     if "settings" in takes:
-        chosen = {
-            field.name: given[field.name] for field in fields(Settings) if field.name in given
-        }
-        chosen = {
-            name: tuple(value) if isinstance(value, list) else value
-            for name, value in chosen.items()
-        }
-        options["settings"] = Settings(**{"run_date": date.today(), **chosen})
+        options["settings"] = Settings(**{"run_date": date.today(), **settings})
     return options
 
 

@@ -76,12 +76,9 @@ def _array_of(groups: list[str]) -> str:
 
 def _with_features(invoices: DataFrame) -> DataFrame:
     words = word_stems("coalesce(description, '')")
-    terms = invoices.selectExpr(
-        "*", f"array_append({words}, concat_ws('=', 'type:', site_type)) AS terms"
-    )
-    return HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features").transform(
-        terms
-    )
+    terms = f"array_append({words}, concat_ws('=', 'type:', site_type)) AS terms"
+    hashing = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features")
+    return hashing.transform(invoices.selectExpr("*", terms))
 
 
 def predict_billing_group(
@@ -115,8 +112,7 @@ def predict_billing_group(
             "most_frequent": literal(model.groups[0]),
         }
         hits = (f"avg(int(billing_group <=> {guess})) AS {name}" for name, guess in guesses.items())
-        version.record["accuracy"] = scored.filter("role = 'test'").selectExpr(
-            *hits
-        ).first().asDict()
+        held_out = scored.filter("role = 'test'")
+        version.record["accuracy"] = held_out.selectExpr(*hits).first().asDict()
     log.info("Accuracy on held-out invoices: %s", version.record["accuracy"])
     return scored.drop("site_type")

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain, count, groupby
+from math import ceil
 from typing import Any, NamedTuple
 from xml.sax.saxutils import escape
 
@@ -55,7 +57,7 @@ def write_workbooks(
     The file names sort in the order of their rows. ``rows`` is read more than once, so pass a
     stored table. A table without rows gives one workbook with just the header.
     """
-    sheets = max(1, -(-rows.count() // rows_per_sheet))
+    sheets = max(1, ceil(rows.count() / rows_per_sheet))
     # The place in the scan tells tied rows apart, so that many of them can span tasks.
     placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
     ordered = placed.repartitionByRange(sheets, *order, "_place").sortWithinPartitions(*order)
@@ -80,6 +82,8 @@ def write_grouped_workbooks(
 
 @dataclass(frozen=True)
 class _Writer:
+    """One export. ``staging`` is a folder of its own making, for files that are not yet final."""
+
     system: fs.FileSystem
     folder: str
     staging: str
@@ -96,6 +100,7 @@ class _Writer:
         return cls(system, inner, f"{inner}/_staging-{uuid.uuid4().hex}", layout, rows_per_sheet)
 
     def write(self, rows: DataFrame, stem: str, group: str) -> list[Workbook]:
+        """Write rows sorted by the ``group`` expression; only a receipt per file comes back."""
         cells = ", ".join(_render_cell(index, field) for index, field in enumerate(self.layout))
         rendered = rows.selectExpr(
             f"{stem} AS stem",
@@ -109,7 +114,9 @@ class _Writer:
             for file in files:
                 self.system.move(file.staged, f"{self.folder}/{file.file_name}")
         finally:
-            self.system.delete_dir(self.staging)
+            # An attempt that Spark gave up on may still be writing here.
+            with suppress(OSError):
+                self.system.delete_dir(self.staging)
         return sorted(Workbook(file.file_name, file.group, file.row_count) for file in files)
 
     def write_header_only(self) -> Workbook:

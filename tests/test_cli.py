@@ -42,7 +42,11 @@ def test_absent_input_is_one_line_and_a_failing_status(tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["check_funds"], "needs --output"), (["top_sites", "--fresh"], "does not take --fresh")],
+    [
+        (["check_funds"], "needs --output"),
+        (["top_sites", "--fresh"], "does not take --fresh"),
+        (["top_sites", "--window-days", "7"], "does not take --window-days"),
+    ],
 )
 def test_options_must_fit_the_job(arguments, complaint, capsys):
     with pytest.raises(SystemExit):

@@ -45,9 +45,8 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, tables):
 
 def test_quantiles_keep_every_cent_of_the_largest_amount(spark, tmp_path):
     tables = write_tables(tmp_path, invoices=[invoice(1, "9999999999999999.99")])
-    assert str(
-        billwright.approx_amount_quantiles(spark, tables).first().p99
-    ) == "9999999999999999.99"
+    estimates = billwright.approx_amount_quantiles(spark, tables).first()
+    assert str(estimates.p99) == "9999999999999999.99"
 
 
 def test_portal_screen_misses_nothing_and_can_be_reused(spark, tables, tmp_path):
