@@ -36,28 +36,38 @@ def lookup_join(
 
     Spark goes by compressed bytes, though, and so overlooks a mass of copies of one row. Where
     rows may be copies, give as ``hot_keys_in`` a table that is cheap to read and has the same mix
-    of keys. Its hot keys are then salted, unless the lookup is small enough to broadcast.
+    of keys. Its hot keys are then salted, unless a side is small enough to broadcast.
     """
-    route = f"xxhash64({quote_all(keys)}) AS _route"
-    left, right = rows.selectExpr("*", route), lookup.selectExpr("*", route)
-    if hot_keys_in is not None and not _fits_broadcast(lookup):
-        left, right = _salted(left, right, _hot_routes(hot_keys_in.selectExpr(route)))
+    left, right = _routed(rows, keys), _routed(lookup, keys)
+    hot = None if hot_keys_in is None else _hot_routes(hot_keys_in, lookup, keys)
+    if hot is not None:
+        left, right = _salted(left, right, hot)
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
+def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({quote_all(keys)}) AS _route")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size is within the session's broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_routes(routes: DataFrame) -> DataFrame:
-    """The routes that would fill over half a shuffle partition: at most two per partition."""
-    partitions = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = count_rows(routes.sample(_HOT_KEY_SAMPLE, seed=0), ["_route"])
+def _hot_routes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The routes that would fill over half a shuffle partition, so at most two per partition.
+
+    None if there are none, or if a side is too small for them to matter.
+    """
+    if _fits_broadcast(lookup) or _fits_broadcast(rows.selectExpr(*map(quote, keys))):
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = count_rows(_routed(rows.sample(_HOT_KEY_SAMPLE, seed=0), keys), ["_route"])
     filled = F.col("row_count") * partitions / counts.selectExpr("sum(row_count)").scalar()
     pieces = F.ceil(filled * _PIECES_PER_PARTITION).alias("_pieces")
-    return checkpoint(counts.filter(filled > 0.5).select("_route", pieces))
+    hot = checkpoint(counts.filter(filled > 0.5).select("_route", pieces))
+    return None if hot.isEmpty() else hot
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +75,6 @@ def _salted(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> tuple[DataFra
 
     A row's route follows from the partition it is in, so a retried task sends it the same way.
     """
-    if hot.isEmpty():
-        return rows, lookup
 
     def rerouted(side: DataFrame, salt: str) -> DataFrame:
         cut = side.join(F.broadcast(hot), "_route", "left").fillna({"_pieces": 1})
@@ -93,6 +101,15 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, others.selectExpr(*map(quote, keys)).distinct(), keys, "left_anti")
 
 
+def distinct_without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a stored table whose key does not occur in ``others``."""
+    unwanted = others.selectExpr(*map(quote, keys)).distinct()
+    if _hot_routes(rows, unwanted, keys) is None:
+        # Copies share their key, so one shuffle serves both the join and the distinct.
+        return rows.join(unwanted, list(keys), "left_anti").distinct()
+    return lookup_join(rows, unwanted, keys, "left_anti", hot_keys_in=rows).distinct()
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Put the size of its group on every row, without gathering the group as a window would."""
     return lookup_join(rows, count_rows(rows, keys, name), keys)

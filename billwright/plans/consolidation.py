@@ -9,7 +9,7 @@ from billwright.functions.dates import shared_day
 from billwright.functions.money import TOTAL, sum_or_zero
 from billwright.functions.text import composite_key, joined_values, labels_that_apply, mentions
 from billwright.operators.aggregates import aggregate, combine_groups, first_per_key
-from billwright.operators.joins import lookup_join
+from billwright.operators.joins import distinct_without_keys_in, lookup_join
 from billwright.plans.preparation import GROUP
 from billwright.settings import Settings
 
@@ -47,9 +47,7 @@ def with_consolidated_number(
 
 def billable_invoices(prepared: DataFrame, refused: DataFrame) -> DataFrame:
     """Each prepared invoice once, unless it or another version of its id was refused."""
-    refused_ids = refused.select("internal_id").distinct()
-    kept = lookup_join(prepared, refused_ids, ["internal_id"], "left_anti", hot_keys_in=prepared)
-    return kept.distinct()
+    return distinct_without_keys_in(prepared, refused, ["internal_id"])
 
 
 def roll_up(members: DataFrame, issued: DataFrame, settings: Settings) -> DataFrame:

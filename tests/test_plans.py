@@ -12,7 +12,7 @@ import billwright
 from billwright import BillingMonth
 from billwright.errors import BillingError
 from billwright.operators.aggregates import aggregate, count_rows
-from billwright.operators.joins import lookup_join
+from billwright.operators.joins import distinct_without_keys_in, lookup_join
 from billwright.operators.ordering import running_sum, sequence_changes
 from billwright.storage.scratch import shared_folder
 from tests.support import bag, configured
@@ -97,6 +97,19 @@ def test_copies_of_one_row_are_salted_without_changing_the_join(spark, one_hot_k
         assert largest_task(joined) < ROWS / 4
 
 
+@pytest.mark.parametrize(("key", "shuffles"), [("n", 2), ("key", 4)])
+def test_exclusion_and_distinct_share_a_shuffle_unless_a_key_is_hot(
+    spark, one_hot_key, key, shuffles
+):
+    rows = one_hot_key.selectExpr("key", "n % 9999 AS n")
+    others = rows.filter("key % 2 = 1 AND n < 0")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = distinct_without_keys_in(rows, others, [key])
+
+        assert plan_of(kept, "simple").count("Exchange hashpartitioning") == shuffles
+        assert bag(kept) == bag(set(rows.join(others, key, "left_anti").collect()))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_ordered_operators_spread_a_hot_key_over_tasks(one_hot_key):
     for result in (
