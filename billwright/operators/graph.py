@@ -11,18 +11,21 @@ from billwright.operators.aggregates import aggregate
 from billwright.operators.joins import lookup_join
 from billwright.storage.scratch import checkpoint, scratch_table
 
+Node = str | int
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` on a link the lowest node connected to it, as its ``component``.
 
-    ``links`` has two text columns; links with a null end and self-links are ignored. This is the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    A node's neighbours are only ever reduced to their minimum, so hubs need no special care.
+    ``links`` has two columns of texts or integers; links with a null end and self-links are
+    ignored. This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014). A node's neighbours are only ever reduced to their minimum, so hubs need no
+    special care.
     """
-    ends = links.toDF("a", "b").filter("a != b")
-    edges = checkpoint(ends.mapInArrow(_contract_batches, "high string, low string").distinct())
+    ends = links.toDF("high", "low").filter("high != low")
+    edges = scratch_table(ends.mapInArrow(_contract_batches, ends.schema.toNullable()).distinct())
     while not _all_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = scratch_table(_small_star(scratch_table(_large_star(edges))))
     roots = edges.selectExpr("low AS node", "low AS component").distinct()
     return roots.unionByName(edges.selectExpr("high AS node", "low AS component"))
 
@@ -30,17 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shorten paths before the first shuffle: link each node to the lowest it meets in a batch."""
     for batch in batches:
-        parent: dict[str, str] = {}
+        parent: dict[Node, Node] = {}
         for ends in zip(*batch.to_pydict().values()):
             low, high = sorted(_root(parent, node) for node in ends)
             if low != high:
                 parent[high] = low
         nodes = list(parent)
         roots = [_root(parent, node) for node in nodes]
-        yield pa.record_batch({"high": pa.array(nodes, "string"), "low": pa.array(roots, "string")})
+        kind = batch.column(0).type
+        yield pa.record_batch({"high": pa.array(nodes, kind), "low": pa.array(roots, kind)})
 
 
-def _root(parent: dict[str, str], node: str) -> str:
+def _root(parent: dict[Node, Node], node: Node) -> Node:
     while node in parent:
         parent[node] = parent.get(parent[node], parent[node])
         node = parent[node]
