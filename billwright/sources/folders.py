@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.storage.files import list_files
+from billwright.storage.files import is_overlooked, list_files, locate
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files directly in a folder whose name fits ``pattern``; or the one file at that path.
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """All files directly in a folder whose name fits ``pattern``; or the one file at that path."""
+    seen = as_file_rows(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern))
+    others = overlooked_files(spark, folder, pattern)
+    return seen if others is None else seen.unionByName(read_by_path(others, folder))
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    # Spark passes over empty files, but a load report has to name them.
-    empty = [
-        (entry.path, entry.mtime, 0, b"")
+
+def overlooked_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
+    """The files that Spark passes over, if any: empty ones, and names starting with _ or a dot."""
+    entries = [
+        (entry.base_name, entry.mtime, entry.path)
         for entry in list_files(spark, folder)
-        if entry.size == 0 and fnmatchcase(entry.base_name, pattern)
+        if is_overlooked(entry) and fnmatchcase(entry.base_name, pattern)
     ]
-    if empty:
-        files = files.unionByName(spark.createDataFrame(empty, BINARY_FILE_DDL))
-    return as_file_rows(files)
+    if not entries:
+        return None
+    listed = spark.createDataFrame(entries, "file_path string, modified_at timestamp, path string")
+    return listed.withColumn("modified_at", listed["modified_at"].cast("timestamp_ntz"))
+
+
+def read_by_path(files: DataFrame, folder: str) -> DataFrame:
+    """Replace the ``path`` of some :func:`overlooked_files` by their ``file_bytes``, in tasks."""
+    system, _ = locate(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with system.open_input_stream(path, compression=None) as stream:
+                    content = pa.array([stream.read()], pa.binary())
+                yield batch.slice(row, 1).drop_columns("path").append_column("file_bytes", content)
+
+    return files.mapInArrow(read, "file_path string, modified_at timestamp_ntz, file_bytes binary")
 
 
 def as_file_rows(files: DataFrame) -> DataFrame:

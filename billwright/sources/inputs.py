@@ -107,11 +107,17 @@ class Inputs:
         location = self._locations[name]
         return location if isinstance(location, DataFrame) else os.fspath(location).rstrip("/")
 
+    def is_folder_of_files(self, name: str) -> bool:
+        """Whether an input is given as real files, and not as a table with a row for each."""
+        location = self.location(name)
+        is_table = isinstance(location, DataFrame) or location.endswith(".parquet")
+        return name in FILE_PATTERNS and not is_table
+
     def _read(self, name: str) -> DataFrame:
         layout, location = _ALL_LAYOUTS[name], self.location(name)
         if isinstance(location, DataFrame):
             return layout.conform(location)
-        if name in FILE_PATTERNS and not location.endswith(".parquet"):
+        if self.is_folder_of_files(name):
             files = read_folder(self.spark, location, FILE_PATTERNS[name])
             return layout.select(files.selectExpr("*", "CAST(file_bytes AS STRING) AS file_text"))
         if location.endswith((".csv", ".xlsx")):

@@ -30,11 +30,22 @@ def list_folder(system: fs.FileSystem, folder: str, recursive: bool = False) ->
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[fs.FileInfo]:
-    """The file at ``path``, or those files of the folder there that Spark does not hide."""
+    """The file at ``path``, or the files of the folder there."""
     system, inner = locate(spark, path)
     entry = system.get_file_info(inner)
     entries = [entry] if entry.is_file else list_folder(system, inner, recursive)
-    return [entry for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
+    return [entry for entry in entries if entry.is_file]
+
+
+def is_overlooked(file: fs.FileInfo) -> bool:
+    """Whether Spark's readers pass over the file without a word."""
+    return file.size == 0 or file.base_name[0] in "_."
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, inner = locate(spark, path)
+    return system.get_file_info(inner).type == fs.FileType.Directory
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.functions.quoting import quote
 from billwright.layout import Layout
 from billwright.operators.aggregates import last_per_key
 from billwright.operators.joins import overlay
+from billwright.storage.files import list_folder, locate
 from billwright.storage.versions import VersionedFolder
 
 
@@ -83,3 +85,55 @@ class KeyedTable:
         with self._versions.publish(**notes) as version:
             self._layout.select(rows).write.parquet(f"{version.path}/rows")
             version.record["made_of"] = [*earlier, version.number]
+
+
+class BucketedTable:
+    """A table cut by the hash of one column into buckets, which are read and replaced singly.
+
+    A change costs as much as the buckets that it touches. Each version records which version
+    holds each bucket. The number of buckets is fixed when the table is first written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout, by: str, buckets: int):
+        self._spark = spark
+        self._versions = VersionedFolder(spark, folder)
+        self._layout = layout
+        self.bucket_count = self._record().get("bucket_count", buckets)
+        self._bucket = f"int(pmod(xxhash64({quote(by)}), {self.bucket_count:d})) AS bucket"
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which some rows belong."""
+        return sorted(row.bucket for row in rows.selectExpr(self._bucket).distinct().collect())
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all, as of now."""
+        paths = [
+            f"{self._versions.path(number)}/rows/bucket={bucket}"
+            for bucket, number in self._holders().items()
+            if buckets is None or bucket in buckets
+        ]
+        if not paths:
+            return self._layout.empty(self._spark)
+        return self._spark.read.schema(self._layout.ddl).parquet(*paths)
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole content of some buckets, or of the table."""
+        kept = {
+            bucket: number
+            for bucket, number in self._holders().items()
+            if buckets is not None and bucket not in buckets
+        }
+        placed = self._layout.select(rows).selectExpr("*", self._bucket)
+        with self._versions.publish(bucket_count=self.bucket_count) as version:
+            folder = f"{version.path}/rows"
+            placed.hint("rebalance", "bucket").write.parquet(folder, partitionBy="bucket")
+            names = (entry.base_name for entry in list_folder(*locate(self._spark, folder)))
+            written = (int(name.partition("=")[2]) for name in names if name.startswith("bucket="))
+            version.record["holders"] = kept | dict.fromkeys(written, version.number)
+
+    def _record(self) -> dict[str, Any]:
+        current = self._versions.current()
+        return current.record if current else {}
+
+    def _holders(self) -> dict[int, int]:
+        return {int(bucket): number for bucket, number in self._record().get("holders", {}).items()}

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from billwright.errors import InputError
 from billwright.layout import Layout
-from billwright.sources.folders import BINARY_FILE_DDL, as_file_rows
+from billwright.sources.folders import BINARY_FILE_DDL, as_file_rows, overlooked_files
 from billwright.sources.inputs import FILE_PATTERNS, LAYOUTS, Inputs
-from billwright.storage.files import list_files
+from billwright.storage.files import fingerprint, is_folder, is_overlooked, list_files
 from billwright.storage.scratch import output_folder
 from billwright.storage.versions import VersionedFolder
 
@@ -40,26 +40,30 @@ class Feeds:
     def open(self, name: str) -> DataFrame:
         """An input as a stream under its declared schema.
 
-        A streaming DataFrame is taken as it is. A folder is watched: for workbooks if the input
-        is a folder of those, else for Parquet files. A finished table, which is a path ending in
-        ``.parquet`` or a plain DataFrame, is replayed from its start.
+        A streaming DataFrame is taken as it is. A folder is watched, however few files it holds:
+        for workbooks if the input is a folder of those, else for Parquet files. A single Parquet
+        file or a plain DataFrame is a finished table, and is replayed from its start.
         """
         location = self._inputs.location(name)
         if isinstance(location, DataFrame):
-            return self._inputs[name] if location.isStreaming else self._replay(name)
+            return self._inputs[name] if location.isStreaming else self._replay(name, None)
         if location.endswith((".csv", ".xlsx")):
             raise InputError(f"To stream {name}, give a folder or a Parquet table, not {location}")
-        is_table = location.endswith(".parquet")
-        if name in FILE_PATTERNS and not is_table:
+        if self._inputs.is_folder_of_files(name):
             reader = self._reader(location, BINARY_FILE_DDL).format("binaryFile")
             return as_file_rows(reader.load(location, pathGlobFilter=FILE_PATTERNS[name]))
-        arrived = self._files(location)
-        if arrived or is_table:
+        if not is_folder(self._spark, location):
+            return self._replay(name, fingerprint(self._spark, location))
+        if self._files(location):
             self._inputs.open(name)
-        if is_table and len(arrived) < BACKLOG_BATCHES:
-            return self._replay(name)
         return self._watch(name, location)
 
+    def overlooked(self, name: str) -> DataFrame | None:
+        """The files of a watched folder that its stream will never deliver, if there are any."""
+        if not self._inputs.is_folder_of_files(name):
+            return None
+        return overlooked_files(self._spark, self._inputs.location(name), FILE_PATTERNS[name])
+
     def recent(self, name: str) -> DataFrame | None:
         """The rows that an input delivered last, if any, as a hint of what is to come."""
         location = self._inputs.location(name)
@@ -87,6 +91,13 @@ class Feeds:
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
         return self._checkpointed(writer, name)
 
+    def at_every_trigger(self, action: Callable[[], None]) -> list[DataStreamWriter]:
+        """The query that repeats an action while the job keeps running; none if it does not."""
+        if not self._every:
+            return []
+        ticks = self._spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        return [self.for_each_batch(ticks, "ticks", lambda _: action(), mode="append")]
+
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the queries together until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
@@ -121,15 +132,17 @@ class Feeds:
     def _checkpointed(self, writer: DataStreamWriter, name: str) -> DataStreamWriter:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
-    def _replay(self, name: str) -> DataFrame:
+    def _replay(self, name: str, origin: str | None) -> DataFrame:
         """Stream a table that is first cut, only once, into enough files for several batches."""
         replay = VersionedFolder(self._spark, f"{self.folder}/replay/{name}")
         if replay.current() is None:
             pieces = BACKLOG_BATCHES * self._spark.sparkContext.defaultParallelism
             table = self._inputs[name]
             writer = table.write.option("maxRecordsPerFile", ceil(table.count() / pieces))
-            with replay.publish() as version:
+            with replay.publish(origin=origin) as version:
                 writer.parquet(f"{version.path}/rows")
+        if replay.current().record["origin"] != origin:
+            raise InputError(f"{name} changed since it was replayed; deliver new rows to a folder")
         return self._watch(name, f"{replay.current().path}/rows")
 
     def _watch(self, name: str, folder: str) -> DataFrame:
@@ -143,4 +156,5 @@ class Feeds:
         return reader.option("maxFileAge", "36500d")
 
     def _files(self, folder: str) -> list[FileInfo]:
-        return list_files(self._spark, folder, recursive=True)
+        files = list_files(self._spark, folder, recursive=True)
+        return [file for file in files if not is_overlooked(file)]

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
 from billwright.functions.money import AMOUNT
 from billwright.layout import Layout
-from billwright.operators.joins import overlay, with_keys_in
+from billwright.operators.joins import overlay, without_keys_in
 from billwright.plans import purchase_orders
 from billwright.plans.funding import find_balances
 from billwright.plans.month import BillingMonth
 from billwright.plans.preparation import GROUP, pool_totals, site_totals
-from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
+from billwright.sources.folders import read_by_path
 from billwright.sources.inputs import Inputs, Source
-from billwright.storage.scratch import checkpoint
-from billwright.storage.tables import KeyedTable
+from billwright.storage.scratch import checkpoint, output_folder
+from billwright.storage.tables import BucketedTable, KeyedTable
 from billwright.streaming.feeds import Feeds
 from billwright.streaming.invoices import prepare_arrivals
 
@@ -39,25 +41,29 @@ def stream_funds_status(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     every: str | None = None,
+    buckets: int = 32,
 ) -> DataFrame:
     """Keep each site's running total and funding verdict up to date as invoices arrive.
 
-    An arrival can change the pooled total of another site on its purchase order, so after each
-    batch the POs that it touched, and only those, are checked again.
+    An arrival can change the pooled total of another site, but only on its own purchase order.
+    The status and the balances are therefore kept in ``buckets`` by PO, and a batch reads and
+    rewrites only the buckets that it touches. Choose more of them for a larger table.
     """
     month = BillingMonth(spark, source, settings, ["site_master", "site_aliases", "po_lines"])
     feeds = Feeds(month.inputs, output, every)
-    status = KeyedTable(spark, f"{feeds.folder}/status", schemas.BALANCES, GROUP)
+    status = BucketedTable(spark, f"{feeds.folder}/status", schemas.BALANCES, "po_number", buckets)
+    lines = BucketedTable(
+        spark, output_folder(spark, None), LINE_BALANCES, "po_number", status.bucket_count
+    )
+    lines.replace(month.line_summary)
     totals = site_totals(prepare_arrivals(feeds, month))
-    line_summary = month.stored("line_summary")
 
     def recheck(changed_totals: DataFrame) -> None:
         changed = checkpoint(changed_totals)
-        neighbours = with_keys_in(
-            status.read().selectExpr(*changed.columns), changed, ["po_number"]
-        )
-        pooled = pool_totals(overlay(neighbours, changed, GROUP))
-        status.upsert(find_balances(pooled, line_summary, settings))
+        if touched := set(status.buckets_of(changed)):
+            known = status.read(touched).selectExpr(*changed.columns)
+            pooled = pool_totals(overlay(known, changed, GROUP))
+            status.replace(find_balances(pooled, lines.read(touched), settings), touched)
 
     feeds.run(feeds.for_each_batch(totals, "status", recheck))
     return status.read().drop("billing_site")
@@ -72,21 +78,32 @@ def stream_po_workbooks(
 ) -> DataFrame:
     """Load PO workbooks as they land, keeping the lowest balance of each PO and site key.
 
-    A second table, ``manifest``, tells what became of each file.
+    A second table, ``manifest``, tells what became of each file. That includes the files which
+    Spark's own listing passes over, such as empty ones.
     """
-    feeds = Feeds(Inputs(spark, source), output, every)
+    inputs = Inputs(spark, source)
+    feeds = Feeds(inputs, output, every)
     balances = KeyedTable(
         spark, f"{feeds.folder}/balances", LINE_BALANCES, purchase_orders.LINE_KEY
     )
     manifest = KeyedTable(spark, f"{feeds.folder}/manifest", schemas.LOAD_MANIFEST, ["file_path"])
+    writing = Lock()
 
     def load(files: DataFrame) -> None:
         # A PO is one file, so its lines come in one batch and no state is needed to gather them.
         download = purchase_orders.scan_po_workbooks(files).stored()
         lines = purchase_orders.parse_lines(download.rows, settings).filter("site_key != ''")
-        with background(spark) as submit:
-            submit(manifest.upsert, purchase_orders.load_manifest(download))
+        with writing:
             balances.upsert(purchase_orders.summarise_lines(lines))
+            manifest.upsert(purchase_orders.load_manifest(download))
+
+    def load_overlooked() -> None:
+        if (files := feeds.overlooked("po_workbooks")) is not None:
+            new = checkpoint(without_keys_in(files, manifest.read(), manifest.keys))
+            if not new.isEmpty():
+                load(read_by_path(new, inputs.location("po_workbooks")))
 
-    feeds.run(feeds.for_each_batch(feeds.open("po_workbooks"), "balances", load, mode="append"))
+    arrivals = feeds.for_each_batch(feeds.open("po_workbooks"), "balances", load, mode="append")
+    load_overlooked()
+    feeds.run(arrivals, *feeds.at_every_trigger(load_overlooked))
     return balances.read()

@@ -32,6 +32,8 @@ PO_FILES = {
     "PO1.5.xlsx": po_workbook(po_line(), {}, po_line(" DEF2X", "12", number=2.5)),
     "PO2.xlsx": workbook([["Memo", "Item Amount"], [], ["only a memo"], [None, "Available: $7"]]),
     "PO3.xlsx": po_workbook(),
+    "_PO7.xlsx": po_workbook(po_line(available="8")),
+    "._PO7.xlsx": b"\x00\x05",
     "cut.xlsx": po_workbook(po_line())[:300],
     "empty.xlsx": b"",
     "~$PO2.xlsx": b"<html>",
@@ -71,13 +73,15 @@ def test_po_workbooks_give_lines_and_a_manifest(spark, source_of, tmp_path):
             ("PO1.5", 4, None, "DEF2X", 12),
             ("PO2", 2, None, None, None),
             ("PO2", 3, None, None, 7),
+            ("_PO7", 2, 1, "ABC1", 8),
         ]
     )
     manifest = billwright.po_load_manifest(spark, source)
     assert bag(manifest) == bag(published(spark, tmp_path / "out", "po_load_manifest"))
     assert bag(manifest.selectExpr("po_number", "loaded", "line_count", "error != ''")) == bag(
         [("PO1.5", True, 2, None), ("PO2", True, 2, None), ("PO3", True, 0, None)]
-        + [(po_number, False, None, True) for po_number in ("cut", "empty", "~$PO2")]
+        + [("_PO7", True, 1, None)]
+        + [(po_number, False, None, True) for po_number in ("cut", "empty", "~$PO2", "._PO7")]
     )
 
 
@@ -132,7 +136,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
         "plain.csv": invoice_csv(
             [invoice(1, description=awkward), invoice("x"), invoice(9, "abc")]
         ),
-        "marked.csv": "\N{BYTE ORDER MARK}\r\n" + invoice_csv([invoice(2, description="")], "\r\n"),
+        "_marked.csv": "\N{BYTE ORDER MARK}\r\n" + invoice_csv([invoice(2, description="")], "\r\n"),
         "reordered.csv": csv_text(
             [["Memo", *headers[::-1]], ["", *cells[::-1]], [], cells, ["", *cells[::-1], ""]]
         ).rstrip("\n"),
@@ -147,7 +151,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     assert bag(typed.select("src_file", "internal_id", "total", "description")) == bag(
         [
             ("plain.csv", 1, 100, awkward),
-            ("marked.csv", 2, 100, None),
+            ("_marked.csv", 2, 100, None),
             ("reordered.csv", 3, 100, "Cleaning"),
         ]
     )
@@ -169,7 +173,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     assert bag(billwright.invoice_file_manifest(spark, source).drop("error")) == bag(
         [
             ("plain.csv", True, 1, 2),
-            ("marked.csv", True, 1, 0),
+            ("_marked.csv", True, 1, 0),
             ("reordered.csv", True, 1, 2),
             ("narrow.csv", False, 0, 0),
             ("header.csv", True, 0, 0),

@@ -3,15 +3,18 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 import billwright
 from billwright import schemas
+from billwright.errors import InputError
 from billwright.sources.inputs import locations_in
-from billwright.storage.tables import KeyedTable
-from tests.builders import invoice, po_line, po_workbook, write_table
+from billwright.storage.tables import BucketedTable, KeyedTable
+from tests.builders import delivered, invoice, po_line, po_workbook, write_table, write_tables
 from tests.odd_tables import odd_rows
 from tests.support import bag, by_sql, configured
 
@@ -36,22 +39,61 @@ def forget_last_commit(output):
 )
 def test_restart_neither_loses_nor_doubles_rows(spark, odd_tables, tmp_path, name):
     rows = odd_rows()
-    streamed = {table: tmp_path / table for table in ("invoices", "portal_echo")}
+    streamed = {table: tmp_path / f"{table}.parquet" for table in ("invoices", "portal_echo")}
     source, output = locations_in(odd_tables) | streamed, str(tmp_path / "out")
     job = getattr(billwright, name)
 
-    def deliver(half):
-        for table, folder in streamed.items():
-            write_table(folder / f"{half}.parquet", table, rows[table][half::2])
+    def deliver(*quarters):
+        for quarter, (table, folder) in product(quarters, streamed.items()):
+            write_table(folder / f"{quarter}.parquet", table, rows[table][quarter::4])
 
-    deliver(1)
-    halfway = bag(job(spark, source, output))
+    deliver(3)
+    first = bag(job(spark, source, output))
+    deliver(2)
+    second = bag(job(spark, source, output))
     forget_last_commit(output)
-    deliver(0)
+    deliver(1, 0)
     # A late file keeps the old date that it was made on.
     os.utime(streamed["invoices"] / "0.parquet", (10**9, 10**9))
 
-    assert bag(job(spark, source, output)) == by_sql(odd_tables, name) != halfway
+    assert bag(job(spark, source, output)) == by_sql(odd_tables, name) != second != first
+
+
+def test_growing_table_of_workbooks_is_followed_across_restarts(spark, tmp_path):
+    source = {"po_workbooks": tmp_path / "po_workbooks.parquet"}
+    for count in range(1, 5):
+        row = delivered(f"PO{count}.xlsx", po_workbook(po_line()))
+        write_table(source["po_workbooks"] / f"{count}.parquet", "po_workbooks", [row])
+        assert billwright.stream_po_workbooks(spark, source, str(tmp_path / "out")).count() == count
+
+
+def test_replayed_file_that_has_changed_is_refused(spark, tmp_path):
+    source, output = {"invoices": tmp_path / "invoices.parquet"}, str(tmp_path / "out")
+    write_table(source["invoices"], "invoices", [invoice(1)])
+    billwright.stream_trailing_billing(spark, source, output)
+    write_table(source["invoices"], "invoices", [invoice(1), invoice(2)])
+    with pytest.raises(InputError, match="invoices changed"):
+        billwright.stream_trailing_billing(spark, source, output)
+
+
+def test_batch_on_one_purchase_order_touches_only_its_bucket(spark, tmp_path, monkeypatch):
+    orders = [f"PO{number}" for number in range(12)]
+    lines = [po_line(available="150", po_number=order) for order in orders]
+    tables = write_tables(tmp_path / "in", site_master=[{"site": "ABC1"}], po_lines=lines)
+    source, output = locations_in(tables) | {"invoices": tmp_path / "landing"}, tmp_path / "out"
+    invoices = [invoice(number, po_number=order) for number, order in enumerate(orders)]
+    write_table(tmp_path / "landing/0.parquet", "invoices", invoices)
+    billwright.stream_funds_status(spark, source, str(output))
+
+    read, opened = BucketedTable.read, []
+    monkeypatch.setattr(BucketedTable, "read", lambda *args: opened.append(read(*args)) or opened[-1])
+    write_table(tmp_path / "landing/1.parquet", "invoices", [invoice(99, po_number="PO7")])
+    status = billwright.stream_funds_status(spark, source, str(output), buckets=5)
+
+    assert bag(status.select("po_number", "within_budget")) == bag((o, o != "PO7") for o in orders)
+    (rewritten,) = output.glob("status/v000002/rows/bucket=*")
+    in_batch = [Path(file).parent.name for rows in opened[:-1] for file in rows.inputFiles()]
+    assert in_batch == [rewritten.name] * 2
 
 
 def test_table_is_streamed_in_several_batches_with_a_quarantine(spark, odd_tables, tmp_path):
@@ -70,30 +112,52 @@ def test_streams_give_the_same_rows_when_no_lookup_can_be_broadcast(spark, odd_t
         assert bag(receipts) == by_sql(odd_tables, "stream_portal_receipts")
 
 
-def test_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path):
-    landing, output = tmp_path / "landing", tmp_path / "out"
-    landing.mkdir()
+@contextmanager
+def running(spark, job, source, output):
+    """Keep a job running. Gives its future, and a way to wait for a file in its output."""
+
+    def wait_for(path):
+        deadline = time.monotonic() + 120
+        while not (output / path).exists():
+            assert time.monotonic() < deadline
+            assert not future.done(), future.exception()
+            time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(
-            billwright.stream_dedup_invoices, spark, {"invoices": landing}, str(output), "1 second"
-        )
+        future = pool.submit(job, spark, source, str(output), every="1 second")
         try:
-            for batch, ids in enumerate([(1, 2), (2, 3)]):
-                write_table(tmp_path / "next", "invoices", [invoice(number) for number in ids])
-                (tmp_path / "next").rename(landing / f"{batch}.parquet")
-                deadline = time.monotonic() + 120
-                while not (output / f"checkpoints/versions/commits/{batch}").exists():
-                    assert time.monotonic() < deadline
-                    assert not job.done()
-                    time.sleep(0.1)
+            yield future, wait_for
         finally:
-            while not job.done():
+            while not future.done():
                 for query in spark.streams.active:
                     query.stop()
                 time.sleep(0.1)
 
-    assert sorted(row.internal_id for row in job.result().collect()) == [1, 2, 3]
+
+def test_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path):
+    landing, job = tmp_path / "landing", billwright.stream_dedup_invoices
+    landing.mkdir()
+
+    with running(spark, job, {"invoices": landing}, tmp_path / "out") as (future, wait_for):
+        for batch, ids in enumerate([(1, 2), (2, 3)]):
+            write_table(tmp_path / "next", "invoices", [invoice(number) for number in ids])
+            (tmp_path / "next").rename(landing / f"{batch}.parquet")
+            wait_for(f"checkpoints/versions/commits/{batch}")
+
+    assert sorted(row.internal_id for row in future.result().collect()) == [1, 2, 3]
+
+
+def test_running_stream_notices_a_workbook_that_spark_hides(spark, tmp_path):
+    landing, job = tmp_path / "landing", billwright.stream_po_workbooks
+    landing.mkdir()
+
+    with running(spark, job, {"po_workbooks": landing}, tmp_path / "out") as (_, wait_for):
+        wait_for("checkpoints/ticks/commits/0")
+        (tmp_path / "next").write_bytes(po_workbook(po_line()))
+        (tmp_path / "next").rename(landing / "_PO1.xlsx")
+        wait_for("manifest/v000001/_published.json")
+
+    assert spark.read.parquet(f"{tmp_path}/out/balances/v000001/rows").first().po_number == "_PO1"
 
 
 def test_workbooks_are_loaded_once_as_they_land(spark, tmp_path):
@@ -112,11 +176,15 @@ def test_workbooks_are_loaded_once_as_they_land(spark, tmp_path):
     assert land({"PO1.xlsx": po_workbook(*lines), "PO2.xlsx": b"PK"}) == bag([first])
     forget_last_commit(output)
     later = dict.fromkeys(["PO3.xlsx", "PO4.xlsx.tmp", "archive/PO5.xlsx"], po_workbook(po_line()))
-    assert land(later) == bag([first, ("PO3", "ABC1", 1, 0, 1000, 1)])
+    later |= {"_PO6.xlsx": po_workbook(po_line()), "PO7.xlsx": b""}
+    loaded = bag([first, ("PO3", "ABC1", 1, 0, 1000, 1), ("_PO6", "ABC1", 1, 0, 1000, 1)])
+    assert land(later) == loaded
+    written = files_under(f"{output}/balances")
+    assert land({}) == loaded and files_under(f"{output}/balances") == written
 
     manifest = KeyedTable(spark, f"{output}/manifest", schemas.LOAD_MANIFEST, ["file_path"]).read()
     assert bag(manifest.select("po_number", "loaded")) == bag(
-        [("PO1", True), ("PO2", False), ("PO3", True)]
+        [("PO1", True), ("PO2", False), ("PO3", True), ("_PO6", True), ("PO7", False)]
     )
 
 
