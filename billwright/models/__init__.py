@@ -1,5 +1,5 @@
 """Models learned from the billing history.
 
-Each job publishes its model to ``output`` with its score on held-out data in the version's
-record, and each model class has a ``load`` for scoring later data.
+Each job publishes its rows and its model to ``output``, with the score on held-out data in the
+version's record, and each model class has a ``load`` for scoring later data.
 """

@@ -3,82 +3,97 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwright.errors import InputError
 from billwright.functions.quoting import literal
 from billwright.functions.text import word_stems
-from billwright.operators.aggregates import count_rows
+from billwright.operators.aggregates import aggregate, count_rows, first_per_key
 from billwright.operators.joins import lookup_join
 from billwright.plans.month import BillingMonth
 from billwright.plans.preparation import first_listing
-from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Source
-from billwright.storage.scratch import checkpoint
+from billwright.storage.scratch import checkpoint, scratch_table
 from billwright.storage.versions import latest, publishing
 
 log = logging.getLogger(__name__)
 
-# The model holds one weight per group and hashed term, which these two bounds keep near 130 MB.
-_HASHED_TERMS = 1 << 13
-MAX_GROUPS = 2000
+_SMOOTHING = 0.01
+
+_WORDS = word_stems("coalesce(description, '')")
+_TERMS = f"array_append({_WORDS}, concat_ws('=', 'type:', site_type)) AS terms"
+_CASE = "unhex(sha2(to_json(array(description, site_type)), 256)) AS _case"
 
 
 @dataclass(frozen=True)
 class BillingGroupModel:
-    """A naive Bayes classifier. ``groups`` lists its labels, the most frequent first."""
+    """A naive Bayes classifier kept as a table, so that it takes any number of groups and words.
+
+    ``weights`` has a row for each ``term`` and ``billing_group`` that were seen together, with
+    three logarithms: the group's ``prior``, its chance of an ``unseen`` term, and this term's
+    ``gain`` over that. They are whole millionths, so their sums do not depend on the order of rows.
+    """
 
-    classifier: NaiveBayesModel
-    groups: list[str]
+    weights: DataFrame
+    most_frequent: str
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> BillingGroupModel:
-        """Learn from rows of ``description``, ``site_type`` and ``billing_group``.
-
-        The model is made of counts alone, so it does not depend on how rows are partitioned.
-        """
-        examples = count_rows(labelled, ["description", "site_type", "billing_group"], "weight")
-        sizes = count_rows(labelled, ["billing_group"])
-        by_size = sizes.orderBy(sizes.row_count.desc(), "billing_group").take(MAX_GROUPS + 1)
-        if not 0 < len(by_size) <= MAX_GROUPS:
-            raise InputError(
-                f"Learning takes labelled invoices of 1 to {MAX_GROUPS} billing groups"
-            )
-        groups = [row.billing_group for row in by_size]
-        label = f"array_position({_array_of(groups)}, billing_group) - 1 AS label"
-        learner = NaiveBayes(
-            smoothing=0.01, weightCol="weight", probabilityCol="", rawPredictionCol=""
+        """Learn from rows of ``description``, ``site_type`` and ``billing_group``."""
+        cases = count_rows(labelled, ["description", "site_type", "billing_group"], "times")
+        examples = checkpoint(cases.selectExpr("billing_group", "times", _TERMS))
+        groups = aggregate(
+            examples, ["billing_group"], invoices="sum(times)", words="sum(times * size(terms))"
+        )
+        largest = groups.orderBy(F.desc("invoices"), "billing_group").first()
+        if largest is None:
+            raise InputError("Learning takes at least one invoice with a billing group")
+        uses = examples.selectExpr("*", "explode(terms) AS term")
+        counts = checkpoint(aggregate(uses, ["term", "billing_group"], times="sum(times)"))
+        spread = _SMOOTHING * counts.select("term").distinct().count()
+        chances = {
+            "prior": "invoices",
+            "unseen": f"{_SMOOTHING}D / (words + {spread!r}D)",
+            "gain": f"1 + times / {_SMOOTHING}D",
+        }
+        weights = lookup_join(counts, groups, ["billing_group"], hot_keys_in=counts).selectExpr(
+            "term",
+            "billing_group",
+            *(f"bigint(1e6 * ln({chance})) AS {name}" for name, chance in chances.items()),
         )
-        return cls(learner.fit(_with_features(examples.selectExpr("*", label))), groups)
+        return cls(weights, largest.billing_group)
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> BillingGroupModel:
         """The model that :func:`predict_billing_group` last published."""
         version = latest(spark, output)
-        return cls(NaiveBayesModel.load(f"{version.path}/classifier"), version.record["groups"])
+        weights = spark.read.parquet(f"{version.path}/weights.parquet")
+        return cls(weights, version.record["most_frequent"])
 
     def score(self, invoices: DataFrame) -> DataFrame:
-        """Add ``predicted_group`` to rows with a ``description`` and a ``site_type``."""
-        return self.classifier.transform(_with_features(invoices)).selectExpr(
-            "* EXCEPT (terms, features, prediction)",
-            f"{_array_of(self.groups)}[int(prediction)] AS predicted_group",
-        )
-
-
-def _array_of(groups: list[str]) -> str:
-    return f"array({', '.join(map(literal, groups))})"
-
+        """Add ``predicted_group`` to a stored table with a ``description`` and a ``site_type``.
 
-def _with_features(invoices: DataFrame) -> DataFrame:
-    words = word_stems("coalesce(description, '')")
-    terms = f"array_append({words}, concat_ws('=', 'type:', site_type)) AS terms"
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features")
-    return hashing.transform(invoices.selectExpr("*", terms))
+        Equal inputs are scored once, against the groups that know one of their terms. With no
+        such group the most frequent one is predicted.
+        """
+        keyed = invoices.selectExpr("*", _CASE)
+        cases = invoices.select("description", "site_type").distinct().selectExpr(_CASE, _TERMS)
+        terms = scratch_table(cases).selectExpr("_case", "size(terms) AS n", "explode(terms) AS term")
+        scores = aggregate(
+            lookup_join(terms, self.weights, ["term"], "inner", hot_keys_in=terms),
+            ["_case", "billing_group"],
+            doubt="-sum(gain) - max(prior + n * unseen)",
+        )
+        best = first_per_key(scores, ["_case"], ["doubt", "billing_group"])
+        predicted = best.selectExpr("_case", "billing_group AS _best")
+        return lookup_join(keyed, predicted, ["_case"], hot_keys_in=keyed).selectExpr(
+            "* EXCEPT (_case, _best)",
+            f"coalesce(_best, {literal(self.most_frequent)}) AS predicted_group",
+        )
 
 
 def predict_billing_group(
@@ -103,13 +118,14 @@ def predict_billing_group(
         )
     )
     model = BillingGroupModel.fit(invoices.filter("role = 'train'"))
-    with publishing(spark, output, groups=model.groups) as version, background(spark) as submit:
-        submit(model.classifier.save, f"{version.path}/classifier")
-        scored = checkpoint(model.score(invoices).drop("description"))
+    with publishing(spark, output, most_frequent=model.most_frequent) as version:
+        model = replace(model, weights=version.save("weights", model.weights))
+        scored = model.score(invoices).drop("description")
+        scored = version.save("predict_billing_group", scored)
         guesses = {
             "model": "predicted_group",
             "site_type": "site_type",
-            "most_frequent": literal(model.groups[0]),
+            "most_frequent": literal(model.most_frequent),
         }
         hits = (f"avg(int(billing_group <=> {guess})) AS {name}" for name, guess in guesses.items())
         held_out = scored.filter("role = 'test'")

@@ -21,10 +21,7 @@ from billwright.storage.versions import latest, publishing
 
 log = logging.getLogger(__name__)
 
-# A forecast looks back over this many billed months of its pair.
-HISTORY_MONTHS = 6
-
-# What a forecast blends: the last total, and the median and lower median of the recent months'
+# What a forecast blends: the last total, and the median and lower median of all months'
 # charges. The medians shrug off a slipped digit, and leave out credits, which do not recur.
 SIGNALS = ("last_total", "median_charges", "low_median_charges")
 
@@ -85,16 +82,16 @@ def monthly_signals(typed: DataFrame) -> DataFrame:
     )
     # These windows hold one row per month of a pair, however many invoices the pair has.
     in_order = "PARTITION BY site, po_number ORDER BY contract_month"
-    recent = f"collect_list(charges) OVER ({in_order} ROWS {HISTORY_MONTHS - 1} PRECEDING)"
+    so_far = f"collect_list(charges) OVER ({in_order})"
     continues = f"lead(contract_month) OVER ({in_order}) = add_months(contract_month, 1)"
-    low, high = "recent[(size(recent) - 1) DIV 2]", "recent[size(recent) DIV 2]"
+    low, high = "past[(size(past) - 1) DIV 2]", "past[size(past) DIV 2]"
     return months.selectExpr(
         "*",
-        f"sort_array({recent}) AS recent",
+        f"sort_array({so_far}) AS past",
         f"CAST(if({continues}, lead(last_total) OVER ({in_order}), 0) AS {TOTAL}) AS next_total",
     ).selectExpr(
-        "* EXCEPT (charges, recent)",
-        "size(recent) AS history",
+        "* EXCEPT (charges, past)",
+        "size(past) AS history",
         f"CAST(({low} + {high}) / 2 AS {TOTAL}) AS median_charges",
         f"{low} AS low_median_charges",
     )
@@ -114,10 +111,12 @@ def forecast_group_billing(
     forecasts = model.score(signals.filter(f"contract_month = {month_before}")).selectExpr(
         *GROUP, "last_total", "next_total AS actual_total", "forecast_total"
     )
-    error = forecasts.selectExpr(
-        "sum(abs(forecast_total - actual_total)) AS model",
-        "double(sum(abs(last_total - actual_total))) AS repeat_last_month",
-    ).first()
-    with publishing(spark, output, weights=model.weights, absolute_error=error.asDict()):
-        log.info("Absolute error on the held-out month: %s", error.asDict())
+    with publishing(spark, output, weights=model.weights) as version:
+        forecasts = version.save("forecast_group_billing", forecasts)
+        error = forecasts.selectExpr(
+            "sum(abs(forecast_total - actual_total)) AS model",
+            "double(sum(abs(last_total - actual_total))) AS repeat_last_month",
+        )
+        version.record["absolute_error"] = error.first().asDict()
+    log.info("Absolute error on the held-out month: %s", version.record["absolute_error"])
     return forecasts

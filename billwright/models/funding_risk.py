@@ -37,7 +37,7 @@ def _log_amount(amount: str) -> str:
 # What is known about a site and purchase order without its workbook.
 FEATURES = {
     "months_billed": "coalesce(months_billed, 0)",
-    "months_open": "least(coalesce(months_open, 0), 24)",
+    "months_open": "log1p(coalesce(months_open, 0))",
     "is_new": "int(months_billed IS NULL)",
     "size": _log_amount("site_total"),
     "growth": f"tanh({_log_amount('site_total')} - {_log_amount(_USUAL_TOTAL)})",
@@ -129,6 +129,6 @@ def predict_funding_risk(
     model = FundingRiskModel.fit(examples.filter("role = 'train'"))
     scored = model.score(examples)
     test_area = area_under_roc(scored.filter("role = 'test'"))
-    with publishing(spark, output, model=asdict(model), area_under_roc=test_area):
-        log.info("Area under the ROC curve of held-out pairs: %s", test_area)
-    return scored.selectExpr(*GROUP, "short", "role", "risk")
+    log.info("Area under the ROC curve of held-out pairs: %s", test_area)
+    with publishing(spark, output, model=asdict(model), area_under_roc=test_area) as version:
+        return version.save("predict_funding_risk", scored.select(*GROUP, "short", "role", "risk"))

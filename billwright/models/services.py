@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from billwright.functions.text import is_present, mentions, word_stems
 from billwright.operators.aggregates import aggregate, count_rows, first_per_key
-from billwright.operators.joins import lookup_join, without_keys_in
-from billwright.operators.ordering import top_rows
+from billwright.operators.graph import connected_components
+from billwright.operators.joins import lookup_join
+from billwright.operators.ordering import number_rows
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.inputs import Inputs, Source
-from billwright.storage.scratch import checkpoint
+from billwright.storage.scratch import checkpoint, scratch_table
 
-# Cosine similarities: from which two frequent wordings are one kind, and from which any wording
-# may join a kind.
+# Cosine similarities: from which a wording follows a more frequent one, and from which it does so
+# if it merely adds words to that.
 SAME_KIND = 0.6
-NEAR = 0.4
+WITH_DETAILS = 0.4
 
 
 def cluster_service_descriptions(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, seeds: int = 500
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group the descriptions into kinds of service, to find wording that the review phrases miss.
 
-    Of the ``seeds`` most frequent wordings, each that resembles no more frequent one leads a
-    kind. Every wording joins the leader nearest to it, or is a kind of its own if none is near.
+    Every wording, however rare, follows the most similar of the more frequent wordings that it is
+    compared with. One that resembles none of them leads a kind.
 
     The result has one row per distinct description, with its ``service``, named by the leader's
     usual spelling, and its ``similarity`` to that. ``needs_review`` tells whether it holds a
@@ -49,15 +50,15 @@ def cluster_service_descriptions(
         reviewed="sum(if(needs_review, invoice_count, 0))",
         spelling="min_by(description, struct(-invoice_count, description))",
     )
-    assigned = checkpoint(_assign_services(checkpoint(wordings), seeds))
+    assigned = checkpoint(_assign_services(wordings))
     kinds = aggregate(
         assigned,
         ["service"],
         service_invoice_count="sum(uses)",
         mostly_reviewed="2 * sum(reviewed) > sum(uses)",
     )
-    with_kind = lookup_join(assigned, kinds, ["service"])
-    return lookup_join(descriptions, with_kind, ["wording"]).selectExpr(
+    with_kind = lookup_join(assigned, kinds, ["service"], hot_keys_in=assigned)
+    return lookup_join(descriptions, with_kind, ["wording"], hot_keys_in=descriptions).selectExpr(
         "description",
         "invoice_count",
         "service",
@@ -68,38 +69,51 @@ def cluster_service_descriptions(
     )
 
 
-def _assign_services(wordings: DataFrame, seeds: int) -> DataFrame:
-    frequent = checkpoint(top_rows(wordings, [F.desc("uses"), "spelling"], seeds))
-    alike = _similarities(frequent, "position", frequent, SAME_KIND)
-    leaders = without_keys_in(frequent, alike.filter("leader < position"), ["position"])
-    near = _similarities(wordings, "wording", leaders, NEAR)
-    nearest = first_per_key(near, ["wording"], ["-similarity", "leader"])
-    names = frequent.selectExpr("position AS leader", "spelling AS name")
-    return lookup_join(wordings, lookup_join(nearest, names, ["leader"]), ["wording"]).selectExpr(
-        "wording",
-        "uses",
-        "reviewed",
-        "coalesce(name, spelling) AS service",
-        "coalesce(similarity, 1D) AS similarity",
+def _assign_services(wordings: DataFrame) -> DataFrame:
+    ranked = number_rows(wordings, [F.desc("uses"), "spelling"])
+    ranked = scratch_table(ranked.selectExpr("*", f"{word_stems('spelling')} AS terms"))
+    compared = _compared(ranked.join(scratch_table(_rivals(ranked)), "position"), ranked)
+    needed = f"if(size(array_except(other_terms, terms)) = 0, {WITH_DETAILS}, {SAME_KIND})"
+    alike = compared.filter(f"similarity >= {needed}").select("position", "other", "similarity")
+    followed = first_per_key(alike, ["position"], ["-similarity", "other"])
+    # Each wording follows one of lower position, so the lowest in a component is its leader.
+    kinds = connected_components(followed.select("position", "other")).toDF("position", "leader")
+    led = ranked.join(kinds, "position", "left").selectExpr("*", "nvl(leader, position) AS other")
+    return _compared(led, ranked).selectExpr(
+        "wording", "uses", "reviewed", "other_spelling AS service", "similarity"
     )
 
 
-def _similarities(wordings: DataFrame, key: str, leaders: DataFrame, at_least: float) -> DataFrame:
-    """The cosine similarity of each wording to those of the few leaders that are near it."""
-    leader_terms = _weighted_terms(leaders, "position").toDF("leader", "term", "leader_weight")
-    return aggregate(
-        _weighted_terms(wordings, key).join(leader_terms, "term"),
-        [key, "leader"],
-        similarity="round(sum(weight * leader_weight), 6)",
-    ).filter(f"similarity >= {at_least:f}")
-
-
-def _weighted_terms(wordings: DataFrame, key: str) -> DataFrame:
-    """Each wording as a unit vector. Early words name the work and so weigh more than details."""
-    mass = "aggregate(transform(terms, (term, place) -> 1 / (place + 1)), 0D, (a, b) -> a + b)"
-    return (
-        wordings.selectExpr(key, f"{word_stems('spelling')} AS terms")
-        .selectExpr("*", f"{mass} AS mass")
-        .selectExpr(key, "mass", "posexplode(terms) AS (place, term)")
-        .selectExpr(key, "term", "sqrt(1 / (place + 1) / mass) AS weight")
+def _rivals(ranked: DataFrame) -> DataFrame:
+    """For each wording the ``other`` ones to compare it with: at most three for each of its words.
+
+    They are the most frequent wording that holds the word, that starts with it, and that holds it
+    with the same word after it. A common word thus never pairs its wordings with each other.
+    """
+    pairs = "transform(terms, (term, place) -> concat_ws(' ', term, get(terms, place + 1), ''))"
+    blocks = f"explode(concat(terms, {pairs}, transform({{}}, term -> '^' || term))) AS block".format
+    offered = ranked.selectExpr("position", blocks("slice(terms, 1, 1)"))
+    asked = ranked.selectExpr("position", blocks("terms"))
+    champions = aggregate(offered, ["block"], other="min(position)")
+    met = lookup_join(asked, champions, ["block"], "inner", hot_keys_in=asked)
+    return met.filter("other < position").select("position", "other").distinct()
+
+
+def _compared(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add the cosine ``similarity`` of each wording to its ``other``.
+
+    Early words name the work and so weigh more than details: the n-th by 1 / sqrt(n).
+    """
+
+    def product(one: str, other: str) -> str:
+        weight = f"nvl(try_divide(1, sqrt((place + 1) * array_position({other}, term))), 0)"
+        return f"aggregate(transform({one}, (term, place) -> {weight}), 0D, (a, b) -> a + b)"
+
+    lengths = f"sqrt({product('terms', 'terms')} * {product('other_terms', 'other_terms')})"
+    cosine = f"round(try_divide({product('terms', 'other_terms')}, {lengths}), 6)"
+    others = ranked.selectExpr(
+        "position AS other", "terms AS other_terms", "spelling AS other_spelling"
+    )
+    return lookup_join(pairs, others, ["other"], "inner", hot_keys_in=pairs).selectExpr(
+        "*", f"if(other = position, 1D, {cosine}) AS similarity"
     )

@@ -77,12 +77,11 @@ def approx_portal_screen(
     """
     invoices, portal_echo = Inputs(spark, source).open("invoices", "portal_echo")
     holdings = BloomFilter.of(portal_echo, "invoice_number")
-    with publishing(spark, output, block_count=holdings.block_count) as version:
-        blocks = version.save("portal_summary", holdings.blocks)
     numbers = invoices.filter(is_present("document_number")).select("document_number").distinct()
-    return BloomFilter(blocks, holdings.block_count).screen(
-        numbers, "document_number", "maybe_held"
-    )
+    with publishing(spark, output, block_count=holdings.block_count) as version:
+        stored = BloomFilter(version.save("portal_summary", holdings.blocks), holdings.block_count)
+        screened = stored.screen(numbers, "document_number", "maybe_held")
+        return version.save("approx_portal_screen", screened)
 
 
 def load_portal_summary(spark: SparkSession, output: str) -> BloomFilter:

@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy, no leak of held-out data, and reuse after saving."""
 
 from collections import Counter
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,44 @@ def test_descriptions_fall_into_their_kinds_of_service(spark, tmp_path):
     ]
     assert bag([row[:3] for row in rows]) == bag(expected)
     assert [row.description for row in rows if row.missed_by_review] == ["Parking-lot cleaning"]
+
+
+def coined_words(count):
+    """Distinct words that share no stem."""
+    return ["".join(letters) + "o" for letters in islice(product("bcfhklmnprtvz", repeat=3), count)]
+
+
+def test_rare_kind_behind_many_common_wordings_is_one_cluster(spark, tmp_path):
+    rare = [f"Asphalt resealing{detail}" for detail in ("", " north", ", south gate", " of dock")]
+    texts = [*coined_words(700) * 3, *["Line painting on new asphalt"] * 5, *rare]
+    tables = write_tables(tmp_path, invoices=[invoice(1, description=text) for text in texts])
+
+    rows = billwright.cluster_service_descriptions(spark, tables).collect()
+
+    assert {row.service for row in rows if row.description in rare} == {"Asphalt resealing"}
+    assert len({row.service for row in rows}) == 702
+
+
+def test_any_number_of_billing_groups_is_learned(spark, tmp_path):
+    words = coined_words(2001)
+    invoices = [
+        invoice(internal_id, description=word, billing_group=word.upper())
+        for word, internal_id in product(words, [1, 5])
+    ]
+    tables = write_tables(tmp_path / "in", invoices=invoices)
+
+    billwright.predict_billing_group(spark, tables, str(tmp_path / "out"))
+
+    saved = f"{latest(spark, str(tmp_path / 'out')).path}/predict_billing_group.parquet"
+    assert spark.read.parquet(saved).filter("predicted_group = billing_group").count() == 4002
+
+
+def test_every_month_of_history_counts_in_a_forecast(spark, tmp_path):
+    totals = [1, 1, 1, 1, 9, 9, 9]
+    invoices = [
+        invoice(month, f"${total}", contract_start=f"{month}/1/2023")
+        for month, total in enumerate(totals, 1)
+    ]
+    signals = monthly_signals(BillingMonth(spark, write_tables(tmp_path, invoices=invoices)).typed)
+    july = signals.filter("contract_month = '2023-07-01'").first()
+    assert (july.history, july.median_charges) == (7, 1)
