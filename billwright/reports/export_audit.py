@@ -124,9 +124,9 @@ def stranded_invoices(
 ) -> DataFrame:
     """List the invoices in scope that no monthly run takes, and that must be billed by hand.
 
-    The ``reason`` is a service period that is not a whole month, an invoice date outside the
-    window of the one run that could take it, or an export after that run's day. An id is
-    stranded only if all its versions are, and shows its latest one.
+    The ``reason`` is a service period that is not a whole month, or an invoice date outside the
+    window of the one run that could take it. These are the tests of stage 1, so nothing listed
+    here is ever uploaded. An id is stranded only if all its versions are, and shows its latest.
     """
     month = BillingMonth(spark, source, settings, ["invoices", "site_master"])
     shown = ["internal_id", "document_number", *GROUP, "total", "run_date"]
@@ -135,7 +135,6 @@ def stranded_invoices(
         {
             "not_a_whole_month": tests["contract_month"],
             "dated_outside_window": tests["date_window"],
-            "exported_after_run": f"{day_of('exported_at')} <= run_date",
         }
     )
     versions = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.functions.money import sum_or_null
@@ -68,15 +70,13 @@ def consolidated_number_audit(
     """
     month = BillingMonth(spark, source, settings, TO_UPLOAD)
     groups = checkpoint(month.groups.select("group_key", "consolidated_number", "member_count"))
-    problem = """CASE
-        WHEN consolidated_number IS NULL AND member_count > 1 THEN 'no_number'
-        WHEN groups_with_number > 1 THEN 'shared_number'
-    END"""
-    checked = with_group_size(groups, ["consolidated_number"], "groups_with_number").selectExpr(
-        f"{problem} AS problem", *groups.columns
-    )
+    numbered, unnumbered = split(groups, "consolidated_number IS NOT NULL")
+    sized = with_group_size(numbered, ["consolidated_number"], "sharing")
     billed_keys = month.balances.selectExpr(f"{composite_key(*GROUP)} AS group_key")
-    stale = without_keys_in(month.issued_numbers, billed_keys, ["group_key"])
-    return checked.filter("problem IS NOT NULL").unionByName(
-        stale.selectExpr("'stale_key' AS problem", "*"), allowMissingColumns=True
-    )
+    problems = {
+        "no_number": unnumbered.filter("member_count > 1"),
+        "shared_number": sized.filter("sharing > 1").drop("sharing"),
+        "stale_key": without_keys_in(month.issued_numbers, billed_keys, ["group_key"]),
+    }
+    named = (rows.selectExpr(f"'{name}' AS problem", "*") for name, rows in problems.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

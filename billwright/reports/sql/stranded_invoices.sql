@@ -8,7 +8,6 @@ WITH versions AS (
                 IS NOT TRUE THEN 'not_a_whole_month'
             WHEN (invoice_date BETWEEN run_date - INTERVAL 28 DAY AND run_date::TIMESTAMP)
                 IS NOT TRUE THEN 'dated_outside_window'
-            WHEN exported_at::DATE > run_date THEN 'exported_after_run'
         END AS reason
     FROM normalize_invoices
     WHERE regexp_matches(parent_account, 'P100|P200') AND site IN (SELECT site FROM site_master)
