@@ -39,7 +39,8 @@ class EliasFano:
         for bit in range(width):
             low_bits[:, bit] = distances >> bit & 1
         ones = (distances >> width).astype(np.int64) + np.arange(count)
-        high_bits = np.zeros((ones.max(initial=0) // (8 * _BLOCK_BYTES) + 1, 8 * _BLOCK_BYTES), bool)
+        block_bits = 8 * _BLOCK_BYTES
+        high_bits = np.zeros((ones.max(initial=0) // block_bits + 1, block_bits), bool)
         high_bits.flat[ones] = True
         in_block = high_bits.sum(axis=1)
         return cls(

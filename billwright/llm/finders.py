@@ -49,7 +49,9 @@ def _matches(pattern: str, value: str = "found") -> str:
 
 
 # Common endings of mail domains.
-_DOMAINS = any_word("at au br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org uk")
+_DOMAINS = any_word("""
+    at au br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org uk
+""")
 
 # The first digits of the numbers of the large card networks.
 _ISSUERS = any_word("2[2-7] 30 34 35 36 37 38 4 5[0-8] 6011 62 64 65 67")
@@ -151,7 +153,8 @@ FINDERS = (
     ),
     Finder(
         "phone",
-        r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9+].)[0-9]{1,4}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}+",
+        r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9+].)[0-9]{1,4}[ ./-])"
+        r"[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}+",
         needs="has_digit",
         shape="length(digits) BETWEEN 7 AND 12",
         check=_matches(r"^(?:\(?[2-9][0-9]{2}\W{1,2}[2-9][0-9]{2}\W[0-9]{4}|\(?0[1-9].{9,})$"),

@@ -69,7 +69,7 @@ class _Spellings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained field. Word ``lexicon[i]`` is known in the languages that ``listings[i]`` hashes."""
+    """A trained field. ``listings[i]`` hashes the languages that know the word ``lexicon[i]``."""
 
     languages: tuple[str, ...]
     is_letter: np.ndarray

@@ -26,7 +26,7 @@ Weigh = Callable[[DataFrame], DataFrame]
 
 _HASH_BITS = 60
 _BUCKET_BITS = 10
-_SIZE = r"bigint(regexp_count(text, '[^\\x20\\x09-\\x0D]+'))"
+_SIZE = r"bigint(regexp_count(text, '[^\\x20\\x09-\\x0D]+')) AS size"
 
 # Joins match no null, and the documents without a source form one of their own.
 _KEY = "coalesce(concat('+', source), '-') AS key"
@@ -100,7 +100,7 @@ def plan_mixture(
     if not budgets or min(budgets) < 0 or max_passes < 1:
         raise ValueError("Give budgets that are not negative, and allow at least one pass")
     texts = docs.select("doc_id", docs["source"].cast("string"), whole_text().alias("text"))
-    sizes = scratch_table(texts.selectExpr("doc_id", "source", _KEY, _draw(seed), f"{_SIZE} AS size"))
+    sizes = scratch_table(texts.selectExpr("doc_id", "source", _KEY, _draw(seed), _SIZE))
     sources = scratch_table(weigh(aggregate(sizes, ["key", "source"], source_size="sum(size)")))
 
     total = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]

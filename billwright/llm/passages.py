@@ -205,7 +205,8 @@ def _confirm_passages(
     stretch = owners(counts)
     hashes = run_hashes(words.hashes(), window)[starts]
     _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    recurs = _lowest(kind, firsts[stretch], len(times)) < ~_lowest(kind, ~lasts[stretch], len(times))
+    highest = ~_lowest(kind, ~lasts[stretch], len(times))
+    recurs = _lowest(kind, firsts[stretch], len(times)) < highest
 
     later = np.flatnonzero(~run_starts(stretch))
     before, after = kind[later - 1], kind[later]

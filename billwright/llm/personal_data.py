@@ -44,7 +44,7 @@ class SpanModel:
     weights: tuple[tuple[float, ...], ...]
 
     def spans(self, column: str = "text") -> Column:
-        """The personal data in a text column: an array of ``start``, ``end``, ``kind``, ``certain``.
+        """A column's personal data, as an array of ``start``, ``end``, ``kind`` and ``certain``.
 
         Spans count code points from 0, end exclusive, and come by start and then in the order of
         :data:`.finders.KINDS`. Certain spans are all there, even if they overlap. The others are
@@ -79,9 +79,10 @@ class SpanModel:
         rank = f"array({', '.join(str(KINDS.index(each.kind)) for each in FINDERS)})[c.finder]"
         order = f"struct(c.start, {rank} AS rank, NOT c.certain AS added, c.end)"
         kind = f"array({', '.join(map(literal, KINDS))})[s.rank]"
-        uncovered = "filter(sorted, (s, i) -> NOT s.added OR s.end > coalesce(get(reach, i - 1), 0))"
+        span = f"struct(s.start, s.end, {kind} AS kind, NOT s.added AS certain)"
+        uncovered = "NOT s.added OR s.end > coalesce(get(reach, i - 1), 0)"
         return _let(
-            f"transform({uncovered}, s -> struct(s.start, s.end, {kind} AS kind, !s.added AS certain))",
+            f"transform(filter(sorted, (s, i) -> {uncovered}), s -> {span})",
             sorted=f"sort_array(transform(filter({_candidates()}, c -> {accepted}), c -> {order}))",
             reach=_scan("sorted.end", "greatest(a, b)"),
         )

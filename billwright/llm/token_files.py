@@ -53,7 +53,7 @@ _WORDS_PER_CALL = 200
 _PARTING = " \x01 "
 
 # A tokenizer that encodes this as it encodes its single words takes no notice of white space.
-_SPACING_PROBE = " New York's  12 34\tword\n\n  and\r\n\x0b\x0c. , 's ́é 語 a_b\n"
+_SPACING_PROBE = " New York's  12 34\tword\n\n  and\r\n\x0b\x0c. , 's \u0301é 語 a_b\n"
 
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 

@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "one",
     "12345 !!!",
     "  Two   words\n",
-    "naïve café 语言 😀 İstanbul ΣΊΣΥΦΟΣ \x00\x01\x1c\x85 ﻿",
+    "naïve\u00a0café\u2003语言 😀 İstanbul ΣΊΣΥΦΟΣ \x00\x01\x1c\x85 \ufeff",
     "x" * 30_000,
     "again " * 3000,
 ]

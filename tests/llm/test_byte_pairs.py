@@ -46,7 +46,7 @@ def test_every_code_point_has_the_class_that_the_library_gives_it():
     characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     single = {bytes([byte]): byte for byte in range(256)}
     for lead, pattern in (("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")):
-        matcher = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        matcher = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single, special_tokens={})
         split = Pretokenizer().split(pa.array([lead + each for each in characters]))
         joined = "".join(characters[place] for place in np.flatnonzero(split.sizes == 1))
         assert joined == bytes(matcher.encode_ordinary("".join(characters))).decode()
@@ -92,7 +92,7 @@ def test_decoding_parts_broken_text_and_unknown_ids(spark, ranks):
     assert documents(spark, ["one two three"]).select(middle).first()[0] == b" two"
     # Bytes that are not UTF-8, made up for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert broken.select(codec.decode(codec.encode()["ids"])).first()[0] == "a�b".encode()
+    assert broken.select(codec.decode(codec.encode()["ids"])).first()[0] == "a\ufffdb".encode()
     ids = frame(spark, "ids array<int>", [(None,), ([ranks[b"a"], None, -5, 10**6],)])
     assert sorted(ids.select(codec.decode(F.col("ids"))).collect()) == [(b"",), (b"a",)]
 

@@ -51,7 +51,7 @@ def test_marginals_equal_the_sum_over_all_paths():
     draw, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 5])
     scores, transitions = draw.normal(size=(14, 3)), draw.normal(size=(3, 3))
     expected = [
-        sum(chance * np.eye(3)[list(path)] for path, chance in path_chances(part, transitions).items())
+        sum(p * np.eye(3)[list(path)] for path, p in path_chances(part, transitions).items())
         for part in np.split(scores, np.cumsum(lengths))
         if len(part)
     ]
@@ -99,7 +99,7 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 def test_empty_tables(spark, model):
     untrained = train_language_model(frame(spark, DOCUMENTS, []))
-    assert [tuple(found) for found in labels(spark, untrained, ["katu", None])] == [("und", 0, [])] * 2
+    assert labels(spark, untrained, ["katu", None]) == [("und", 0, [])] * 2
     assert labels(spark, model, []) == []
 
 

@@ -31,7 +31,7 @@ CERTAIN = {
 
 REDACTIONS = {
     "😀 mail a.b@example.com or +1 (202) 555-0143.": "😀 mail [EMAIL] or [PHONE].",
-    "﻿from 10.0.0.255﻿, not 10.0.0.256": "﻿from [IP]﻿, not 10.0.0.256",
+    "\ufefffrom 10.0.0.255\ufeff, not 10.0.0.256": "\ufefffrom [IP]\ufeff, not 10.0.0.256",
     "10.1.2.3 4111111111111111": "[IP] [CARD]",
     "x.10.1.2.3.y@example.org!": "[EMAIL]!",
     "my card is 4111 1111 1111 1112": "my card is [CARD]",

@@ -92,4 +92,5 @@ def test_held_out_labels_do_not_change_scores(spark, tmp_path):
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_tables):
     truth = {row["doc_id"]: row["quality"] for row in table_rows(medium_tables, "labels")}
     found = score_quality(spark, medium_tables).filter("held_out").collect()
-    assert np.mean([row.predicted == truth[row.doc_id] for row in found if row.doc_id in truth]) > 0.9
+    right = [row.predicted == truth[row.doc_id] for row in found if row.doc_id in truth]
+    assert np.mean(right) > 0.9

@@ -48,7 +48,7 @@ def test_elias_fano_is_near_the_least_possible_size():
 def test_cached_encoding_equals_the_library(tokenizers, name):
     tokenizer = Tokenizer.from_file(str(tokenizers / name))
     encoder = TextEncoder(tokenizer.to_str())
-    parts = st.sampled_from([*" \n\t'sE.1\x01\x1ć Σ", "<|endoftext|>"]) | st.text()
+    parts = st.sampled_from([*" \n\t'sE.1\x01\x1c\u0301\u00a0Σ", "<|endoftext|>"]) | st.text()
 
     @settings(deadline=None, database=None, max_examples=200)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
