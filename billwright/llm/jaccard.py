@@ -1,14 +1,15 @@
 """The exact join of documents by the Jaccard similarity of their word shingles.
 
-Two similar sets share a token among their rarest few, their prefixes. The join
+Two similar sets share several tokens among their rarest, their prefixes. The join
 
 1. keeps one document of each identical set;
-2. lists the documents by prefix token, and drops the lists of one;
+2. lists the documents by prefix token, and drops those that share too few;
 3. settles each document in a group named after its longest list, so that a mass of near copies
    becomes a few groups instead of many pairs;
 4. reduces each list to a block per group, and lets a document visit the other groups whose blocks
-   pass the tests of size and position;
-5. compares residents and visitors in bounded tiles, by :mod:`.skip_index`.
+   pass the tests of size, position and count;
+5. finds the core of each large group: the sets so near its consensus that all of them must link;
+6. compares all else in bounded tiles, by :mod:`.skip_index`.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from billwright.functions.quoting import quote
 from billwright.llm.arrays import SLICE_SIZE, owners, ranges, run_starts, sliced
 from billwright.llm.corpus import identified_texts, one_per_id, with_notes
 from billwright.llm.links import (
+    CORE,
+    RESIDENT,
     TALLY,
+    VISITOR,
     copy_classes,
+    core_tallies,
     in_tiles,
     link_classes,
     tally,
@@ -38,6 +43,7 @@ from billwright.llm.skip_index import SkipIndex, similar_sets
 from billwright.llm.words import Words, run_hashes, sequence_hashes
 from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.joins import lookup_join
+from billwright.operators.ordering import top_rows
 from billwright.storage.scratch import scratch_table
 
 # Shingles are ordered by a sketch of their frequency with this many bits of slots, one byte each.
@@ -48,12 +54,19 @@ _LEVEL_BITS = 5
 # The text over which a task counts repeated shingles before anything is shuffled.
 _COUNTED_TOGETHER = 8 * SLICE_SIZE
 
-# What a document weighs in a tile beyond its shingles, which bounds a tile's rows as well.
-_ROW_LOAD = 100
+# Prefixes are longer than needed by one token in this many. Similar sets then share that many more
+# of them, which documents that have just a passage in common do not.
+_EXTENSION = 16
+
+# What a document weighs in a tile. The constant bounds a tile's rows as well as its shingles.
+_LOAD = "size + 100"
+
+# A large group's consensus is what most of this many members hold. Any set would be a valid centre.
+_CONSENSUS_VOTERS = 15
 
 
 def jaccard_classes(
-    docs: DataFrame, threshold: float = 0.75, words: int = 5, tile_shingles: int = 400_000
+    docs: DataFrame, threshold: float = 0.75, words: int = 5, tile_shingles: int = 200_000
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -73,13 +86,18 @@ def jaccard_classes(
     members = copy_classes(scratch_table(_fingerprints(texts, words)), ["digest"])
     repeats = members.filter("id != original").selectExpr("id AS doc_id")
     postings = _shared_postings(with_notes(texts, repeats, "left_anti"), texts, words, exact)
-
-    places = with_tiles(_places(postings), f"size + {_ROW_LOAD}", tile_shingles, True)
-    wanted = aggregate(places, ["id"], tiles="flatten(collect_list(tiles))")
-    wanted = wanted.join(members.select("id", "copies"), "id").withColumnRenamed("id", "doc_id")
-    sent = with_notes(texts, scratch_table(wanted), "inner").withColumnRenamed("doc_id", "id")
-    tallies = in_tiles(sent, lambda tile: tally(tile, _links(tile, words, exact)), TALLY)
-    return link_classes(members, tallies).selectExpr(
+    places = scratch_table(_places(postings, exact).join(members.select("id", "copies"), "id"))
+    places = _with_cores(places, texts, words, exact, tile_shingles)
+
+    tiles = with_tiles(places, _LOAD, tile_shingles).withColumnRenamed("id", "doc_id")
+    wanted = aggregate(tiles, ["doc_id", "copies"], tiles="flatten(collect_list(tiles))")
+    sent = with_notes(texts, scratch_table(wanted.filter("size(tiles) > 0")), "inner")
+    tallies = in_tiles(
+        sent.withColumnRenamed("doc_id", "id"),
+        lambda tile: tally(tile, _links(tile, words, exact)),
+        TALLY,
+    )
+    return link_classes(members, tallies.union(core_tallies(places))).selectExpr(
         "id AS doc_id", "n_shingles", "component_id", "n_links"
     )
 
@@ -153,7 +171,7 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
 def _shared_postings(
     originals: DataFrame, texts: DataFrame, words: int, threshold: Fraction
 ) -> DataFrame:
-    """The prefix ``token``s that several documents hold, with each one's ``id`` and ``size``.
+    """The prefix ``token``s that documents of like ``size`` share, with each one's ``id``.
 
     ``reach`` is the size of the largest set that could still link if this token were the first
     that the two share.
@@ -164,7 +182,7 @@ def _shared_postings(
     def prefix(shingles: np.ndarray) -> np.ndarray:
         level = levels[shingles >> (64 - _SKETCH_BITS)].astype(np.uint64)
         tokens = np.sort(level << (64 - _LEVEL_BITS) | shingles >> _LEVEL_BITS)
-        return tokens[: len(tokens) * (whole - part) // whole + 1]
+        return tokens[: len(tokens) * (whole - part) // whole + 1 + len(tokens) // _EXTENSION]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _COUNTED_TOGETHER):
@@ -182,7 +200,7 @@ def _shared_postings(
                 "salt": pa.array(ids.astype(np.int32), mask=counts[which] == 1),
                 "id": ids,
                 "size": size.astype(np.int32),
-                "reach": reach.clip(max=np.iinfo(np.int32).max).astype(np.int32),
+                "reach": reach.clip(0, np.iinfo(np.int32).max).astype(np.int32),
             }
             yield (posted := pa.record_batch(rows))
             repeated = distinct[counts > 1]
@@ -190,34 +208,90 @@ def _shared_postings(
             yield pa.record_batch([pa.array(repeated), *blanks], posted.schema)
 
     postings = originals.mapInArrow(post, "token bigint, salt int, id bigint, size int, reach int")
-    counted = postings.selectExpr("*", "count(*) OVER (PARTITION BY token, salt) AS holders")
-    shared = counted.filter("id IS NOT NULL AND (holders > 1 OR salt IS NOT NULL)")
-    return scratch_table(shared.drop("salt", "holders"))
+    in_list = "OVER (PARTITION BY token, salt ORDER BY size)"
+    partnered = (
+        f"salt IS NOT NULL OR first(size) {in_list} IS NULL"
+        f" OR {_covers(f'lag(size) {in_list}', 'size', threshold)}"
+        f" OR {_covers('size', f'lead(size) {in_list}', threshold)}"
+    )
+    shared = postings.selectExpr("*", f"{partnered} AS shared").filter("shared AND id IS NOT NULL")
+    return scratch_table(shared.drop("salt", "shared"))
+
 
+def _covers(size: str, other: str, threshold: Fraction) -> str:
+    """SQL for whether a set is large enough to link with one of the other size."""
+    return f"{size} * {threshold.denominator}L >= {other} * {threshold.numerator}L"
 
-def _places(postings: DataFrame) -> DataFrame:
-    """Each listed document as a ``resident`` of one ``group`` and a visitor of later ones."""
+
+def _places(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each document that may link, as a resident of one ``group`` and a visitor of later ones."""
+    needed = f"1 + size * {threshold.numerator}L DIV {threshold.denominator * _EXTENSION}"
     listed = lookup_join(
         postings, count_rows(postings, ["token"]), ["token"], "inner", hot_keys_in=postings
     )
-    homes = scratch_table(
-        aggregate(
-            listed.repartition("id"),
-            ["id", "size"],
-            home="max(struct(row_count, ~token AS token))",
-            prefix="collect_list(struct(token, reach))",
-        )
+    homes = aggregate(
+        listed.repartition("id"),
+        ["id", "size"],
+        home="max(struct(row_count, ~token AS token))",
+        prefix="collect_list(struct(token, reach))",
     )
+    homes = scratch_table(homes.filter(f"size(prefix) >= {needed}"))
     probes = homes.selectExpr("id", "size", "home", "inline(prefix)")
-    blocks = aggregate(probes, ["token", "home"], smallest="min(size)", furthest="max(reach)")
-    blocks = blocks.withColumnRenamed("home", "host")
-    visits = (
-        lookup_join(probes, blocks, ["token"], "inner", hot_keys_in=postings)
-        .filter("host > home AND smallest <= reach AND size <= furthest")
-        .selectExpr("host.token AS group", "id", "size", "false AS resident")
+    blocks = aggregate(
+        probes.withColumnRenamed("home", "host"),
+        ["token", "host"],
+        smallest="min(size)",
+        largest="max(size)",
+        furthest="max(reach)",
+    )
+    fitting = [_covers("size", "smallest", threshold), _covers("largest", "size", threshold)]
+    met = lookup_join(probes, blocks, ["token"], "inner", hot_keys_in=postings)
+    visits = aggregate(
+        met.filter(" AND ".join(["host > home", *fitting])),
+        ["host", "id", "size"],
+        shared="count(*)",
+        early="bool_or(smallest <= reach AND size <= furthest)",
+    ).filter(f"early AND shared >= {needed}")
+    return homes.selectExpr("home.token AS group", "id", "size", f"{RESIDENT} AS role").union(
+        visits.selectExpr("host.token", "id", "size", f"{VISITOR}")
     )
-    residents = homes.selectExpr("home.token AS group", "id", "size", "true AS resident")
-    return scratch_table(residents.unionByName(visits.distinct()))
+
+
+def _with_cores(
+    places: DataFrame, texts: DataFrame, words: int, threshold: Fraction, capacity: int
+) -> DataFrame:
+    """Mark the residents of each large group within half the link distance of its consensus."""
+    residents = places.filter(f"role = {RESIDENT}").withColumnRenamed("id", "doc_id")
+    loads = aggregate(residents, ["group"], load=f"sum({_LOAD})", rows="count(*)")
+    large = scratch_table(loads.filter(f"load > {capacity:d} AND rows > {_CONSENSUS_VOTERS}"))
+    if large.isEmpty():
+        return places
+
+    def consensus(voters: pa.Table) -> pa.Table:
+        sets = shingle_sets(voters["text"].combine_chunks(), words)
+        shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+        centre = shingles[2 * votes > len(sets)].tobytes()
+        return pa.table({"group": voters["group"][:1], "centre": [centre]})
+
+    def is_near(shingles: np.ndarray, centre: pa.Scalar) -> bool:
+        others = np.frombuffer(centre.as_py(), np.uint64)
+        shared = len(np.intersect1d(shingles, others, assume_unique=True))
+        return 2 * shared >= (1 + threshold) * (len(shingles) + len(others) - shared)
+
+    def keep_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            near = list(map(is_near, shingle_sets(batch["text"], words), batch["centre"]))
+            yield batch.select(["group", "doc_id"]).filter(near)
+
+    crowded = lookup_join(residents, large, ["group"], "left_semi", hot_keys_in=residents)
+    held = scratch_table(with_notes(texts, scratch_table(crowded["group", "doc_id"]), "inner"))
+    voters = top_rows(held, ["doc_id"], _CONSENSUS_VOTERS, per=["group"])
+    centres = voters.groupBy("group").applyInArrow(consensus, "group bigint, centre binary")
+    measured = lookup_join(held, scratch_table(centres), ["group"], hot_keys_in=held)
+    cores = measured.mapInArrow(keep_near, "group bigint, doc_id bigint")
+    marks = cores.selectExpr("group", "doc_id AS id", f"{CORE} AS core")
+    marked = places.join(marks, ["group", "id"], "left")
+    return scratch_table(marked.selectExpr("* EXCEPT (role, core)", "coalesce(core, role) AS role"))
 
 
 def _links(tile: pa.Table, words: int, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:

@@ -19,6 +19,10 @@ from billwright.storage.scratch import scratch_table
 
 TALLY = "id bigint, links bigint, root bigint"
 
+# The roles of a group's rows. Rows of different roles are compared, and so are two residents. The
+# rows of a core need not be: they lie so near to one centre that all of them link.
+RESIDENT, CORE, VISITOR = range(3)
+
 
 def copy_classes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """Add to a stored table the lowest ``id`` with each row's content, as its ``original``.
@@ -36,34 +40,37 @@ def copy_classes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     )
 
 
-def with_tiles(rows: DataFrame, load: str, capacity: int, among_residents: bool) -> DataFrame:
-    """Add the ``tiles`` in which each row must meet others, to a stored table.
+def with_tiles(rows: DataFrame, load: str, capacity: int) -> DataFrame:
+    """Give the rows of a stored table that must meet others the ``tiles`` in which they do.
 
-    A row has an ``id``, a ``group`` and is a ``resident`` of it or else a visitor. Visitors meet
-    all residents, and with ``among_residents`` these also meet each other. Both kinds are dealt
-    by id into slices whose ``load`` adds up to about ``capacity``. A tile is a slice of residents,
-    which is ``indexed``, and a slice that is ``probing``; each pair lies in exactly one tile.
+    A row has an ``id``, a ``group`` and a ``role`` there. A group whose ``load`` adds up to
+    ``capacity`` at most is one tile. In a larger one each role is dealt by id into slices of about
+    that load, and a tile is a slice that is ``indexed`` and one that is ``probing``. Either way,
+    each pair that is to be compared lies in exactly one tile.
     """
     share = f"least(double({load}) / {capacity:d}, 0.25D)"
-    counts = aggregate(
-        rows,
-        ["group"],
-        own=f"int(ceil(sum(if(resident, {share}, 0))))",
-        guests=f"int(ceil(sum(if(resident, 0, {share}))))",
-    ).filter("own > 0" if among_residents else "own > 0 AND guests > 0")
-    first = "0" if among_residents else "own"
-    others = f"if(resident, sequence({first}, own + guests - 1), sequence(0, own - 1))"
-    tile = (
-        "struct(group, least(slice, other) AS low, greatest(slice, other) AS high, "
-        "slice <= other AS indexed, slice >= other AS probing)"
+    slices = (f"int(ceil(sum(if(role = {role}, {share}, 0))))" for role in range(3))
+    counts = f"array({', '.join(slices)})"
+    groups = aggregate(rows, ["group"], rows="count(*)", whole=f"sum({share}) <= 1", n=counts)
+    borders = groups.filter("rows > 1").selectExpr(
+        "group", "whole", "array(0, n[0], n[0] + n[1], n[0] + n[1] + n[2]) AS borders"
     )
-    place = "if(resident, pmod(hash(id), own), own + pmod(hash(id), guests)) AS slice"
+
+    def between(start: str, end: str) -> str:
+        return f"if({start} < {end}, sequence({start}, {end} - 1), array())"
+
+    later = f"if(role = {RESIDENT}, 0, borders[role + 1])"
+    others = f"{between('0', 'borders[role]')} || {between(later, 'borders[3]')}"
+    tile = "struct(group, {} AS low, {} AS high, {} AS indexed, {} AS probing)".format
+    single = tile(0, 0, f"role != {VISITOR}", f"role != {CORE}")
+    paired = tile("least(own, other)", "greatest(own, other)", "own <= other", "own >= other")
+    place = "borders[role] + pmod(hash(id), borders[role + 1] - borders[role]) AS own"
     return (
-        lookup_join(rows, scratch_table(counts), ["group"], "inner", hot_keys_in=rows)
+        lookup_join(rows, scratch_table(borders), ["group"], "inner", hot_keys_in=rows)
         .selectExpr("*", place)
         .selectExpr(
-            "* EXCEPT (group, resident, own, guests, slice)",
-            f"transform({others}, other -> {tile}) AS tiles",
+            "* EXCEPT (group, role, whole, borders, own)",
+            f"if(whole, array({single}), transform({others}, other -> {paired})) AS tiles",
         )
     )
 
@@ -88,13 +95,13 @@ def tally(tile: pa.Table, answers: Iterable[tuple[int, np.ndarray]]) -> pa.Table
 
     A link to a row counts once for each of that row's ``copies``.
     """
-    ids, copies, indexed = (tile[name].to_numpy() for name in ("id", "copies", "indexed"))
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    both_ways = tile["indexed"].to_numpy() & tile["probing"].to_numpy()
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for row, partners in answers:
         partners = partners[partners != row]
         links[row] += copies[partners].sum()
-        if not indexed[row]:
-            links[partners] += copies[row]
+        links[partners[~(both_ways[partners] & both_ways[row])]] += copies[row]
         met = roots[partners]
         if (met != roots[row]).any():
             merged = np.zeros(len(ids), bool)
@@ -104,6 +111,14 @@ def tally(tile: pa.Table, answers: Iterable[tuple[int, np.ndarray]]) -> pa.Table
     return pa.table({"id": ids[linked], "links": links[linked], "root": ids[roots[linked]]})
 
 
+def core_tallies(rows: DataFrame) -> DataFrame:
+    """The links within the cores of a stored table, as :data:`TALLY`, by counting alone."""
+    cores = rows.filter(f"role = {CORE}")
+    sizes = aggregate(cores, ["group"], total="sum(copies)", root="min(id)")
+    counted = lookup_join(cores, sizes, ["group"], hot_keys_in=cores)
+    return counted.selectExpr("id", "total - copies AS links", "root")
+
+
 def link_classes(members: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to :func:`copy_classes`, from its originals' tallies."""
     tallies = scratch_table(tallies)

@@ -2,8 +2,9 @@
 
 The top of each label's tree is spread over the cluster: a node that is too large for one task
 gets a net of centres, and each vector moves to its nearest. It also visits the later siblings
-whose cell lies within the link distance. The nodes that remain are compared in bounded tiles by
-the dual traversal of :mod:`.cover_tree`.
+whose cell lies within the link distance. A mass of near copies becomes a node whose radius is half
+that distance, so that all its vectors link without being compared. The nodes that remain are
+compared in bounded tiles by the dual traversal of :mod:`.cover_tree`.
 
 The bounds prune as far as the vectors have structure. Directions that are spread evenly over many
 dimensions give them little to work with, and the cost then nears that of all pairs.
@@ -20,8 +21,12 @@ from pyspark.sql import DataFrame
 from billwright.llm.corpus import hash_share, one_per_id
 from billwright.llm.cover_tree import SLACK, CoverTree, chord, close_pairs, cosines, rescaled
 from billwright.llm.links import (
+    CORE,
+    RESIDENT,
     TALLY,
+    VISITOR,
     copy_classes,
+    core_tallies,
     in_tiles,
     link_classes,
     tally,
@@ -41,6 +46,9 @@ _MOST_CHILDREN = 64
 # Whatever is still too large below this many levels is cut into tiles by id.
 _SPREAD_LEVELS = 8
 
+# Rows of a node, the child that each goes to, and its role there.
+_Moves = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def vector_classes(
     vectors: DataFrame, threshold: float = 0.98, tile_vectors: int = 2048
@@ -65,13 +73,13 @@ def vector_classes(
     )
     points = scratch_table(
         originals.selectExpr(
-            "concat(':', label) AS group", "true AS resident", "id", "copies", "embedding"
+            "concat(':', label) AS group", f"{RESIDENT} AS role", "id", "copies", "embedding"
         )
     )
     leaves = _spread(points, float(chord(threshold)) + SLACK, tile_vectors)
-    tiles = with_tiles(leaves, "1", tile_vectors, among_residents=True)
+    tiles = with_tiles(leaves, "1", tile_vectors)
     tallies = in_tiles(tiles, lambda tile: tally(tile, _links(tile, threshold)), TALLY)
-    return link_classes(members, tallies).selectExpr(
+    return link_classes(members, tallies.union(core_tallies(leaves))).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
@@ -83,28 +91,28 @@ def _spread(points: DataFrame, reach: float, capacity: int) -> DataFrame:
     def choose(sample: pa.Table) -> pa.Table:
         vectors = rescaled(matrix(sample.sort_by("id")["embedding"], width))
         wanted = min(2 * sample["row_count"][0].as_py() // capacity + 1, _MOST_CHILDREN)
-        centres = _far_apart(vectors, wanted, reach)
+        centres = _centres(vectors, wanted, reach)
         net = pa.table({"group": sample["group"][:1], "centres": [centres.ravel()]})
-        return net if len(centres) > 1 else net[:0]
+        return net if len(centres) else net[:0]
 
     def descend(part: pa.Table, net: pa.Table) -> pa.Table:
         part = part.select(columns)
         if not len(part):
             return part
         centres = matrix(net["centres"]).reshape(-1, width)
-        rows, children, nearest = _cells(rescaled(matrix(part["embedding"], width)), centres, reach)
-        resident = part["resident"].to_numpy()[rows]
-        # Of two residents only the one in the earlier cell goes visiting, so they meet once.
-        going = ~resident | (children >= nearest)
-        names = pa.array([f"{child}.{net['group'][0]}" for child in range(len(centres))])
-        moved = part.take(rows[going]).set_column(0, "group", names.take(children[going]))
-        return moved.set_column(1, "resident", [(resident & (children == nearest))[going]])
+        vectors, roles = rescaled(matrix(part["embedding"], width)), part["role"].to_numpy()
+        divide = _cells if len(centres) > 1 else _core_and_rest
+        rows, children, roles = divide(vectors, roles, centres, reach)
+        names = pa.array([f"{child}.{net['group'][0]}" for child in range(_MOST_CHILDREN)])
+        moved = part.take(rows).set_column(0, "group", names.take(children))
+        return moved.set_column(1, "role", [roles.astype(np.int32)])
 
     columns = points.columns
     for level in range(_SPREAD_LEVELS):
-        large = count_rows(points.filter("resident"), ["group"]).filter(f"row_count > {capacity}")
-        drawn = lookup_join(points, large, ["group"], "inner", hot_keys_in=points).filter(
-            f"resident AND {hash_share('id', level)} * row_count < {_NET_SAMPLE}"
+        residents = points.filter(f"role = {RESIDENT}")
+        large = count_rows(residents, ["group"]).filter(f"row_count > {capacity}")
+        drawn = lookup_join(residents, large, ["group"], "inner", hot_keys_in=residents).filter(
+            f"{hash_share('id', level)} * row_count < {_NET_SAMPLE}"
         )
         nets = scratch_table(
             drawn.groupBy("group").applyInArrow(choose, "group string, centres array<double>")
@@ -124,33 +132,54 @@ def _spread(points: DataFrame, reach: float, capacity: int) -> DataFrame:
     return scratch_table(settled.unionByName(points))
 
 
-def _far_apart(points: np.ndarray, count: int, reach: float) -> np.ndarray:
-    """Up to ``count`` centres, each the point furthest from those before it.
+def _centres(points: np.ndarray, count: int, reach: float) -> np.ndarray:
+    """One centre if a quarter of the points form a core, else up to ``count`` that lie far apart.
 
-    Points that mostly lie within reach of each other get one centre, as no cells could part them.
+    Points that mostly lie within reach of each other, yet form no core, get none: no cells could
+    part them.
     """
     distances = chord(cosines(points, points))
-    centres = [int(distances.sum(axis=1).argmin())]
+    centres = [int((distances <= reach).sum(axis=1).argmax())]
     nearest = distances[centres[0]]
-    if np.median(nearest) > reach:
-        while len(centres) < count and nearest.max() > reach:
-            centres.append(int(nearest.argmax()))
-            nearest = np.minimum(nearest, distances[centres[-1]])
+    crowd = points[nearest <= reach]
+    middle = (crowd / np.linalg.norm(crowd, axis=1, keepdims=True)).sum(axis=0, keepdims=True)
+    if middle.any() and _in_core(chord(cosines(points, middle)), reach).mean() >= 0.25:
+        return middle
+    if np.median(nearest) <= reach:
+        return points[:0]
+    while len(centres) < count and nearest.max() > reach:
+        centres.append(int(nearest.argmax()))
+        nearest = np.minimum(nearest, distances[centres[-1]])
     return points[centres]
 
 
-def _cells(
-    points: np.ndarray, centres: np.ndarray, reach: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a point and a cell within its reach, each with the point's own cell.
+def _in_core(distances: np.ndarray, reach: float) -> np.ndarray:
+    return distances <= reach / 2 - SLACK
+
+
+def _core_and_rest(
+    points: np.ndarray, roles: np.ndarray, centre: np.ndarray, reach: float
+) -> _Moves:
+    """Residents near the centre become child 0. All others stay together, and visit it if near."""
+    distances = chord(cosines(points, centre)[:, 0])
+    core = (roles == RESIDENT) & _in_core(distances, reach)
+    rows, children = np.nonzero(np.column_stack([distances <= 1.5 * reach, ~core]))
+    return rows, children, np.select([children == 1, core[rows]], [roles[rows], CORE], VISITOR)
+
+
+def _cells(points: np.ndarray, roles: np.ndarray, centres: np.ndarray, reach: float) -> _Moves:
+    """Each point goes to the cells within its reach, and a resident stays one in its own.
 
-    A point is at least as far from a cell as from the plane halfway between the two centres.
+    A point is at least as far from a cell as from the plane halfway between the two centres. Of
+    two residents only the one in the earlier cell goes visiting, so they meet once.
     """
     cosine = cosines(points, centres)
-    nearest = cosine.argmax(axis=1)
-    apart = chord(cosines(centres, centres))[nearest]
-    rows, cells = np.nonzero(cosine.max(axis=1, keepdims=True) - cosine <= reach * apart)
-    return rows, cells, nearest[rows]
+    own = cosine.argmax(axis=1)
+    apart = chord(cosines(centres, centres))[own]
+    near = cosine.max(axis=1, keepdims=True) - cosine <= reach * apart
+    first = np.where(roles == RESIDENT, own, 0)
+    rows, children = np.nonzero(near & (np.arange(len(centres)) >= first[:, None]))
+    return rows, children, np.where(children == own[rows], roles[rows], VISITOR)
 
 
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
@@ -161,9 +190,8 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]
     hosts = CoverTree(vectors[indexed])
     guests = hosts if np.array_equal(indexed, probing) else CoverTree(vectors[probing])
     linked = close_pairs(guests, hosts, threshold)
-    if guests is hosts:
-        # Rounding may decide a pair differently in its two directions.
-        linked = np.triu(linked, 1)
-        linked |= linked.T
+    # Rounding may decide a pair differently in its two directions.
+    mutual = np.ix_(np.isin(probing, indexed), np.isin(indexed, probing))
+    linked[mutual] &= linked[mutual].T
     for row in np.flatnonzero(linked.any(axis=1)):
         yield probing[row], indexed[linked[row]]

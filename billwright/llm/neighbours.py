@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from billwright.llm.arrays import in_slices, lists, offsets_of, owners, ranges, sliced
 from billwright.llm.centroids import CentroidGraph, balanced_centroids, nearest
 from billwright.llm.corpus import hash_share, one_per_id
-from billwright.llm.links import in_tiles, tile_sides, with_tiles
+from billwright.llm.links import CORE, VISITOR, in_tiles, tile_sides, with_tiles
 from billwright.llm.vectors import USABLE, matrix, squared_distances
 from billwright.operators.aggregates import aggregate
 from billwright.operators.ordering import top_rows
@@ -64,10 +64,10 @@ class PostingIndex:
             return lists(np.concatenate(chosen).astype("i4"), offsets_of(list(map(len, chosen))))
 
         chosen = in_slices(choose_lists, F.col("embedding"), "array<int>", size=1 << 16)
-        visits = _usable(queries).withColumns({"lists": chosen, "resident": F.lit(False)})
-        both = scratch_table(visits).unionByName(self.postings.withColumn("resident", F.lit(True)))
-        listed = both.selectExpr("explode(lists) AS group", "resident", "id", "embedding")
-        tiles = with_tiles(listed, "1", tile_vectors, among_residents=False)
+        visits = _usable(queries).withColumns({"lists": chosen, "role": F.lit(VISITOR)})
+        both = scratch_table(visits).unionByName(self.postings.withColumn("role", F.lit(CORE)))
+        listed = both.selectExpr("explode(lists) AS group", "role", "id", "embedding")
+        tiles = with_tiles(listed, "1", tile_vectors)
         found = in_tiles(tiles, lambda tile: _scan(tile, count), _FOUND)
         # A vector near a border may have been found in several lists.
         return _ranked(aggregate(found, ["query_id", "vec_id"], score="min(score)"), count)

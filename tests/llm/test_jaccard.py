@@ -1,4 +1,5 @@
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from billwright.llm.jaccard import drop_near_duplicates, jaccard_classes
 from billwright.llm.jobs import join_by_jaccard
+from billwright.llm.links import in_tiles
 from billwright.llm.skip_index import SkipIndex, similar_sets
 from tests.llm.support import (
     ODD_TEXTS,
@@ -100,3 +102,17 @@ def test_no_documents_and_bad_parameters(spark):
 def test_sample_corpus(spark, medium_tables):
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
     assert by_id(join_by_jaccard(spark, medium_tables)) == brute_force(texts)
+
+
+def test_mass_of_near_copies_links_without_being_compared(spark, as_at_scale, monkeypatch):
+    tiled = Mock(wraps=in_tiles)
+    monkeypatch.setattr("billwright.llm.jaccard.in_tiles", tiled)
+    base = prose("base", 200)
+    texts = {n: " ".join([*base, f"page{n}"]) for n in range(600)}
+    texts |= {600 + n: " ".join(edited(base, n, 5)) for n in range(4)}
+
+    found = jaccard_classes(documents(spark, texts.items()), tile_shingles=3000)
+
+    assert by_id(found) == brute_force(texts)
+    # Comparing all of them would send each to sixty tiles.
+    assert tiled.call_args.args[0].selectExpr("sum(size(tiles))").first()[0] < 3 * len(texts)

@@ -1,9 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from billwright.llm import cover_tree
 from billwright.llm.cover_tree import CoverTree, close_pairs
 from billwright.llm.jobs import group_near_vectors
+from billwright.llm.links import in_tiles
 from billwright.llm.near_vectors import vector_classes
 from tests.llm.support import (
     ODD_VECTORS,
@@ -72,6 +75,18 @@ def test_hot_labels_and_copies_in_small_tiles(spark, as_at_scale, width):
     assert by_id(vector_classes(rows, tile_vectors=90)) == brute_force(points, labels)
 
 
+def test_mass_of_near_copies_links_without_being_compared(spark, as_at_scale, monkeypatch):
+    tiled = Mock(wraps=in_tiles)
+    monkeypatch.setattr("billwright.llm.near_vectors.in_tiles", tiled)
+    noise = np.repeat([0.01, 0.2, 3], [1000, 15, 15])[:, None]
+    points = 1 + np.random.default_rng(0).normal(size=(1030, 16)) * noise
+    rows = frame(spark, VECTORS, [(n, point, 0) for n, point in enumerate(points.tolist())])
+
+    assert by_id(vector_classes(rows, tile_vectors=40)) == brute_force(points, [0] * len(points))
+    # Comparing all of them would send each to twenty-six tiles.
+    assert tiled.call_args.args[0].selectExpr("sum(size(tiles))").first()[0] < 2 * len(points)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300, 1e299], 0), (3, [1e-300], 0)]
     alone = [(4, [1.0, 0.0], 1), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, -0.21], 0)]
