@@ -71,6 +71,8 @@ def _options(given: dict[str, Any], takes: Collection[str]) -> dict[str, Any]:
         for name, value in given.items()
         if name in _SETTING_NAMES
     }
+    if "headers" in settings:
+        settings["headers"] = dict(settings["headers"])
     unfit = [*(options.keys() - takes), *(() if "settings" in takes else settings)]
     if unfit:
         raise ValueError(f"{given['job']} does not take --{min(unfit).replace('_', '-')}")
@@ -88,11 +90,11 @@ def _source(given: dict[str, Any]) -> Source:
     return locations | dict(given.get("input", []))
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not path:
-        raise argparse.ArgumentTypeError("expected NAME=PATH")
-    return name, path
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected a name, = and a value")
+    return name, value
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -109,7 +111,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add = parser.add_argument
     add("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     add("--source", metavar="FOLDER", help="a folder that holds <input>.parquet for each input")
-    add("--input", type=_named_path, action="append", metavar="NAME=PATH", help="one input's path")
+    add("--input", type=_assignment, action="append", metavar="NAME=PATH", help="one input's path")
     add("--output", metavar="FOLDER", help="where to publish the outputs")
     add("--master", help="the Spark master, unless spark-submit sets it")
     add("--stages", type=int, nargs="+", help="run only these stages of the monthly run")
@@ -126,7 +128,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("--payee-entity", metavar="NAME", help="the biller's name in the portal")
     add("--site-header-row", type=int, metavar="N", help="the header's row in site reports")
     add("--rows-per-workbook", type=int, metavar="N", help="where to start a further workbook")
-    add("--strict", action="store_true", help="fail on a malformed date or amount")
+    add("--headers", type=_assignment, nargs="+", metavar="TABLE.COLUMN=TEXT", help="other headers")
+    add("--carry-extras", action="store_true", help="keep further columns in the review files")
+    add("--split-csv", action="store_true", help="split CSV files, as no cell holds a line break")
+    add("--strict", action="store_true", help="fail on a malformed record, date or amount")
     add("--hold-flagged", action="store_true", help="do not upload work that needs review")
     add("--collapse-equal", action="store_true", help="roll equal amounts up to one of them")
     return parser

@@ -14,7 +14,7 @@ class InputError(BillingError):
 
 
 class MalformedInvoiceError(BillingError):
-    """A strict run met a date or amount that it cannot read."""
+    """A strict run met a record, date or amount that it cannot read."""
 
 
 class UnbalancedTotalsError(BillingError):

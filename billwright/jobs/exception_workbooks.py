@@ -26,13 +26,17 @@ def export_exception_workbooks(
 
     The returned manifest is measured by reading the workbooks back.
     """
-    refused = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).refused
+    refused = BillingMonth(spark, source, settings, TO_CHECK_FUNDS).stored("refused")
     with publishing(spark, output) as version:
         workbooks = f"{version.path}/workbooks"
         write_grouped_workbooks(
             refused, workbooks, schemas.PREPARED, "billing_group", settings.rows_per_workbook
         )
-    written = scan_workbooks(read_folder(spark, workbooks, "*.xlsx"), SheetSpec(_MEASURED)).rows
+        return version.save("manifest", _measure(read_folder(spark, workbooks)))
+
+
+def _measure(workbooks: DataFrame) -> DataFrame:
+    written = scan_workbooks(workbooks, SheetSpec(_MEASURED)).rows
     # A sheet shows an empty group name and a null one alike; the file's name tells them apart.
     group = f"if(startswith(src_file, '{NULL_GROUP_STEM}'), NULL, coalesce(billing_group, ''))"
     return aggregate(

@@ -1,56 +1,82 @@
-"""Checking the files of a monthly run before they are handed on."""
+"""Checking the files of a month, and handing them to the systems that import them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.functions.quoting import quote
-from billwright.jobs.monthly_run import STAGES, MonthlyRun
-from billwright.jobs.outputs import Output
+from billwright.errors import InputError
+from billwright.functions.quoting import literal, quote, quote_all
+from billwright.jobs import outputs
+from billwright.jobs.monthly_run import MonthlyRun
+from billwright.jobs.outputs import Output, write_outputs
+from billwright.operators.aggregates import aggregate
 from billwright.operators.sets import compare_rows
+from billwright.plans.month import TO_RECONCILE, BillingMonth
 from billwright.settings import DEFAULTS, Settings
-from billwright.sources.csv import read_csv
+from billwright.sinks.text import write_csv
 from billwright.sources.folders import read_folder
 from billwright.sources.inputs import Source
-from billwright.sources.workbooks import SheetSpec, scan_workbooks
+from billwright.sources.workbooks import scan_cells
+from billwright.storage.files import is_overlooked, list_files
+from billwright.storage.placing import place_files
+from billwright.storage.scratch import checkpoint, output_folder
+from billwright.storage.versions import VersionedFolder
 
 # Spreadsheet programs show no more than this many characters of a cell.
 CELL_LIMIT = 32_767
 
+# The names under which outside systems pick the files up.
+WORKBOOK_STEMS = {
+    "po_requests": outputs.PO_REQUESTS,
+    "po_lines": outputs.COMBINED_PO_LINES,
+    "upload": outputs.UPLOAD,
+}
+TRACKING_FILE = "tracking.csv"
+VERDICT_FILE = "invoices_match.txt"
+
+# The example month, with the two headers in which its outside systems differ from the defaults.
+EXAMPLE_HANDOVER = replace(
+    DEFAULTS,
+    headers={
+        "requests.current_quarter_po": "Master.Current Quarter PO.2",
+        "tracking.source_number": "Ledger Invoice Number",
+    },
+)
+
 
 def verify_run_files(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read back every CSV file and workbook of a monthly run and compare it with its table.
 
-    The run in ``output`` is brought up to date first. A sound export has no ``missing_rows`` and
-    no ``extra_rows``. ``long_rows`` counts workbook rows with a cell that is written whole but is
+    A run in ``output`` is only read, whatever the settings; its finished stages are checked. If
+    there is none, the month is run first. A sound export has no ``missing_rows`` and no
+    ``extra_rows``. ``long_rows`` counts workbook rows with a cell that is written whole but is
     too long for spreadsheet programs, such as the description of a very large group.
     """
     run = MonthlyRun(spark, source, output, settings)
-    run.start()
+    if not run.was_started():
+        run.start()
     month = run.written_month()
     checks = (
-        _compare(getattr(month, export.table), export, run.published(stage.number).path)
-        for stage in STAGES
+        _compare(getattr(month, export.table), run.read_back(export), export)
+        for stage in run.finished_stages()
         for export in stage.outputs
         if export.format in ("csv", "xlsx")
     )
     return reduce(DataFrame.unionByName, checks)
 
 
-def _compare(table: DataFrame, export: Output, folder: str) -> DataFrame:
-    spark, layout, path = table.sparkSession, export.exported_layout, export.path(folder)
-    expected, is_long = layout.select(table), "false"
-    if export.format == "csv":
-        found = read_csv(spark, path, layout)
-    else:
-        found = layout.select(scan_workbooks(read_folder(spark, path), SheetSpec(layout)).rows)
+def _compare(table: DataFrame, found: DataFrame, export: Output) -> DataFrame:
+    expected, is_long = table.select(found.columns), "false"
+    if export.format == "xlsx":
         # A sheet cannot tell empty text from no text.
         expected = expected.replace("", None)
-        texts = (quote(field.name) for field in layout if field.type == "string")
+        texts = (quote(name) for name, kind in found.dtypes if kind == "string")
         is_long = " OR ".join(f"length({text}) > {CELL_LIMIT}" for text in texts)
     return compare_rows(expected, found, long_rows=is_long).selectExpr(
         f"'{export.name}' AS output_name",
@@ -60,3 +86,90 @@ def _compare(table: DataFrame, export: Output, folder: str) -> DataFrame:
         "right_only AS extra_rows",
         "long_rows",
     )
+
+
+def publish_handover_files(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = EXAMPLE_HANDOVER,
+) -> DataFrame:
+    """Publish the request list, PO lines, upload, tracking file and verdict at fixed paths.
+
+    Each is one file directly in ``output``; rows beyond a sheet continue in ``upload-2.xlsx`` and
+    so on. A later publication replaces these files, and leaves just the header in a workbook that
+    it no longer needs. Every publication also stays under ``output/publications``, and a file that
+    none of them put there is never replaced. Returns what each published column holds.
+    """
+    month = BillingMonth(spark, source, settings, TO_RECONCILE)
+    folder = output_folder(spark, output)
+    publications = VersionedFolder(spark, f"{folder}/publications")
+    earlier = current.record["files"] if (current := publications.current()) else []
+    with publications.publish() as version:
+        files = _write_parts(month, version.path, earlier)
+        present = {entry.base_name for entry in list_files(spark, folder)}
+        if foreign := sorted(present & files.keys() - set(earlier)):
+            raise InputError(f"{folder}/{foreign[0]} was not published here, so it is not replaced")
+        version.record["files"] = sorted(files)
+    place_files(spark, folder, files)
+
+    cells = {TRACKING_FILE: _csv_cells(spark, f"{folder}/{TRACKING_FILE}", settings)}
+    workbooks = read_folder(spark, folder)
+    for stem in WORKBOOK_STEMS:
+        own = workbooks["file_path"].isin([name for name in files if name.startswith(stem)])
+        cells[f"{stem}.xlsx"] = scan_cells(workbooks.filter(own))
+    return checkpoint(reduce(DataFrame.unionByName, map(_measure_columns, cells, cells.values())))
+
+
+def _write_parts(month: BillingMonth, folder: str, earlier: list[str]) -> dict[str, list[str]]:
+    """Write the tables side by side, and tell which parts make up each file."""
+    spark, settings = month.spark, month.settings
+
+    def parts(path: str) -> list[str]:
+        return [entry.path for entry in list_files(spark, path) if not is_overlooked(entry)]
+
+    def header_only(output: Output) -> list[str]:
+        layout = output.exported_layout(settings.headers)
+        if not parts(output.path(f"{folder}/headers")):
+            output.export(output.layout.empty(spark), layout, f"{folder}/headers", settings)
+        return parts(output.path(f"{folder}/headers"))
+
+    month.stored("prepared")
+    wanted = [outputs.GROUPS, *WORKBOOK_STEMS.values(), outputs.MEMBERS, outputs.VERDICT]
+    write_outputs(month, wanted, folder)
+    records = outputs.TRACKING.path(folder)
+    write_csv(month.tracking, records, outputs.TRACKING.layout, header=False)
+
+    files = {TRACKING_FILE: header_only(outputs.TRACKING) + parts(records)}
+    for stem, output in WORKBOOK_STEMS.items():
+        workbooks = parts(output.path(folder))
+        for place in count():
+            name = f"{stem}-{place + 1}.xlsx" if place else f"{stem}.xlsx"
+            if place >= len(workbooks) and name not in earlier:
+                break
+            files[name] = workbooks[place : place + 1] or header_only(output)
+    return files | {VERDICT_FILE: parts(outputs.VERDICT.path(folder))}
+
+
+def _csv_cells(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
+    """The cells of a CSV file as :func:`scan_cells` gives them, but with all records on row 2."""
+    records = spark.read.csv(path, header=True, escape='"', multiLine=not settings.split_csv)
+    headers = ", ".join(map(literal, records.columns))
+    head = spark.range(1).selectExpr("1 AS row", f"posexplode(array({headers}))")
+    body = records.selectExpr("2 AS row", f"posexplode(array({quote_all(records.columns)}))")
+    return head.union(body).selectExpr("row", "pos + 1 AS position", "col AS text")
+
+
+def _measure_columns(file_name: str, cells: DataFrame) -> DataFrame:
+    filled = "if(row > 1 AND text != '', text, NULL)"
+    columns = aggregate(
+        cells,
+        ["position"],
+        header="max(if(row = 1, text, NULL))",
+        row_count="count_if(row > 1)",
+        filled_count=f"count({filled})",
+        distinct_count=f"count(DISTINCT {filled})",
+    )
+    return columns.selectExpr(
+        f"{literal(file_name)} AS file_name", "int(position)", "* EXCEPT (position)"
+    )

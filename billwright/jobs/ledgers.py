@@ -16,6 +16,7 @@ from billwright.layout import Layout
 from billwright.operators.aggregates import first_per_key, last_per_key
 from billwright.operators.columns import fill_template
 from billwright.operators.joins import lookup_join, with_keys_in, without_keys_in
+from billwright.operators.ordering import number_rows
 from billwright.plans import deliveries, purchase_orders
 from billwright.plans.month import TO_UPLOAD, BillingMonth
 from billwright.plans.preparation import first_listing
@@ -57,8 +58,24 @@ def merge_invoices(ledger: KeyedTable, typed: DataFrame) -> None:
     if ledger.exists():
         versions = checkpoint(versions)
         versions = versions.unionByName(with_keys_in(ledger.read(), versions, ledger.keys))
-    tie_breakers = schemas.TYPED_INVOICES.without(*ledger.keys, *_VERSION_ORDER).names
-    ledger.upsert(last_per_key(versions, ledger.keys, [*_VERSION_ORDER, *tie_breakers]))
+    ledger.upsert(latest_versions(versions))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of each invoice among typed rows."""
+    others = [name for name in versions.columns if name not in ("internal_id", *_VERSION_ORDER)]
+    return last_per_key(versions, ["internal_id"], [*_VERSION_ORDER, *others])
+
+
+def all_versions(month: BillingMonth) -> DataFrame:
+    """The typed rows of the export and of the files that were delivered after it."""
+    return schemas.TYPED_INVOICES.select(month.typed).union(_delivered(month))
+
+
+def _delivered(month: BillingMonth) -> DataFrame:
+    exports = scan_csv_files(month.inputs["invoice_files"], schemas.INVOICE)
+    delivered = deliveries.delivered_invoices(deliveries.screen_records(exports))
+    return schemas.TYPED_INVOICES.select(delivered)
 
 
 def upsert_invoice_ledger(
@@ -68,8 +85,7 @@ def upsert_invoice_ledger(
     month = BillingMonth(spark, source, settings, ["invoices", "invoice_files"])
     ledger = invoice_ledger(spark, output_folder(spark, output))
     merge_invoices(ledger, month.typed)
-    exports = scan_csv_files(month.inputs["invoice_files"], schemas.INVOICE)
-    merge_invoices(ledger, deliveries.delivered_invoices(deliveries.screen_records(exports)))
+    merge_invoices(ledger, _delivered(month))
     return ledger.read().select(
         "internal_id", "exported_at", "document_number", "site", "po_number", "total"
     )
@@ -97,13 +113,17 @@ def refresh_po_lines(
 
 def merge_site_reports(sites: KeyedTable, reported: DataFrame) -> None:
     """Apply the latest report of each site. A cell that it leaves empty keeps the stored value."""
+    sites.upsert(site_updates(sites.read(), reported))
+
+
+def site_updates(sites: DataFrame, reported: DataFrame) -> DataFrame:
+    """Each reported site as its latest report leaves it."""
     newest = last_per_key(reported, ["site"], ["modified_at", "src_file", "-src_row"])
-    merged = lookup_join(newest, _as_earlier(sites.read()), ["site"]).selectExpr(
+    return lookup_join(newest, _as_earlier(sites), ["site"]).selectExpr(
         "site",
         "coalesce(site_type, earlier.site_type) AS site_type",
         "coalesce(district, earlier.district) AS district",
     )
-    sites.upsert(merged)
 
 
 def upsert_site_master(
@@ -144,14 +164,25 @@ def add_documents(ledger: KeyedTable, typed: DataFrame) -> None:
 
 
 def mark_sent(ledger: KeyedTable, records: DataFrame, sent_date: date) -> DataFrame:
-    """Mark the unsent documents that tracking records name; return the records that name none."""
+    """Mark the unsent documents that tracking records name; return the numbers that name none.
+
+    A document takes the lowest of its portal numbers. Those can be long and are shared by many
+    documents, so they go through the shuffles as their rank and get their text back last.
+    """
+    digest = "unhex(sha2(portal_invoice_number, 256)) AS digest"
+    numbers = records.select("portal_invoice_number").distinct().selectExpr("*", digest)
+    ranked = number_rows(numbers, ["portal_invoice_number"])
+    named = checkpoint(
+        records.selectExpr("source_number AS document_number", "invoice_sent", digest)
+    )
+
     documents = ledger.read()
-    named = records.withColumnRenamed("source_number", "document_number")
-    chosen = first_per_key(named, ledger.keys, ["portal_invoice_number"])
-    unsent = documents.filter("sent_date IS NULL").select("document_number")
-    newly_sent = lookup_join(unsent, chosen, ledger.keys, "inner")
+    unsent = with_keys_in(named, documents.filter("sent_date IS NULL"), ledger.keys)
+    placed = lookup_join(unsent, ranked.select("digest", "position"), ["digest"], hot_keys_in=named)
+    chosen = first_per_key(placed, ledger.keys, ["position"]).drop("position")
+    newly_sent = lookup_join(chosen, ranked, ["digest"], hot_keys_in=named)
     ledger.upsert(newly_sent.selectExpr("*", f"{literal(sent_date)} AS sent_date"))
-    return without_keys_in(named, documents, ledger.keys)
+    return without_keys_in(named.drop("digest"), documents, ledger.keys)
 
 
 def merge_tracking_ledger(
@@ -162,12 +193,12 @@ def merge_tracking_ledger(
     The records are merged as of the run date and once more as of the day after, as they are when
     the tracking file is delivered again. Records that match no document are reported.
     """
-    month = BillingMonth(spark, source, settings, TO_UPLOAD)
+    month = BillingMonth(spark, source, settings, TO_UPLOAD).narrowed_to_numbers()
     folder = output_folder(spark, output)
     ledger = tracking_ledger(spark, folder)
     with background(spark) as submit:
         submit(add_documents, ledger, month.typed)
-        records = month.stored("tracking")
+        records = month.tracking
     with background(spark) as submit:
         submit(
             _report, mark_sent(ledger, records, settings.run_date), f"{folder}/unmatched_records"

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -45,7 +46,15 @@ STAGES = (
         "prepare",
         outputs.OF_PREPARATION,
         inputs=TO_PREPARE,
-        settings=("run_date", "window_days", "parent_codes", "site_header_row", "strict"),
+        settings=(
+            "run_date",
+            "window_days",
+            "parent_codes",
+            "site_header_row",
+            "strict",
+            "carry_extras",
+            "split_csv",
+        ),
     ),
     Stage(
         2,
@@ -77,11 +86,11 @@ STAGES = (
         5,
         "build-upload",
         (
-            outputs.MEMBERS,
             outputs.GROUPS,
             row_report("upload_report"),
             outputs.UPLOAD,
             outputs.EXCEPTIONS,
+            outputs.MEMBERS,
         ),
         inputs=("consolidation_map",),
         settings=(
@@ -139,11 +148,16 @@ class MonthlyRun:
         self._spark = spark
         self._source = source
         self._settings = settings
+        self._starts = VersionedFolder(spark, f"{self.folder}/starts")
         self._stage_folders = {
             stage.number: VersionedFolder(spark, f"{self.folder}/{stage.number}-{stage.name}")
             for stage in STAGES
         }
 
+    def was_started(self) -> bool:
+        """Whether the folder holds a run, finished or not."""
+        return self._starts.current() is not None
+
     def start(
         self,
         stages: Collection[int] | None = None,
@@ -162,7 +176,7 @@ class MonthlyRun:
             raise StageOrderError(f"The stages are numbered from 1 to {len(STAGES)}")
         needs = [name for stage in STAGES if stage.number in chosen for name in stage.inputs]
         month = BillingMonth(self._spark, self._source, self._settings, needs)
-        with VersionedFolder(self._spark, f"{self.folder}/starts").publish() as attempt:
+        with self._starts.publish() as attempt:
             attempt.record["stages"] = sorted(chosen)
 
         for stage in _with_prerequisites(chosen):
@@ -187,9 +201,12 @@ class MonthlyRun:
         return version
 
     def written_month(self) -> BillingMonth:
-        """The month, with the tables of the finished stages read from where they were written."""
-        month = BillingMonth(self._spark, self._source, self._settings)
-        for stage in self._finished_stages():
+        """The month as of its own run date, with the tables that its finished stages wrote."""
+        stages = self.finished_stages()
+        day = self.published(stages[0].number).record["settings"].get("run_date")
+        settings = replace(self._settings, run_date=date.fromisoformat(day)) if day else DEFAULTS
+        month = BillingMonth(self._spark, self._source, settings)
+        for stage in stages:
             self._adopt(stage, month, check=False)
         return month
 
@@ -197,22 +214,26 @@ class MonthlyRun:
         """For each main output of the finished stages, its rows and amount as written."""
         month = self.written_month()
         lines = []
-        for stage in self._finished_stages():
+        for stage in self.finished_stages():
             attempt = self.published(stage.number).record["attempt"]
-            lines += (
-                _measure(getattr(month, output.table), output, stage, attempt)
-                for output in stage.outputs
-                if output in SUMMARY_AMOUNTS
-            )
+            for output in filter(SUMMARY_AMOUNTS.__contains__, stage.outputs):
+                rows = getattr(month, output.table) if output.stored else self.read_back(output)
+                lines.append(_measure(rows, output, stage, attempt))
         return reduce(DataFrame.unionByName, lines)
 
+    def read_back(self, output: Output) -> DataFrame:
+        """What the CSV files or workbooks of an output hold, under the headers they were given."""
+        (version,) = (self.published(each.number) for each in STAGES if output in each.outputs)
+        layout = output.exported_layout(version.record.get("headers", {}))
+        return output.read_back(self._spark, layout, version.path)
+
     def row_report(self) -> DataFrame:
         """The rows that each step of the finished stages kept and dropped."""
         reports = (
             self._spark.read.schema(schemas.ROW_REPORT.ddl)
             .parquet(f"{self.published(stage.number).path}/row_report.parquet")
             .selectExpr(f"{stage.number} AS stage", "*")
-            for stage in self._finished_stages()
+            for stage in self.finished_stages()
         )
         return reduce(DataFrame.unionByName, reports)
 
@@ -224,7 +245,7 @@ class MonthlyRun:
                 return None
         return version
 
-    def _finished_stages(self) -> list[Stage]:
+    def finished_stages(self) -> list[Stage]:
         finished = [stage for stage in STAGES if self._standing(stage.number)]
         if not finished:
             raise StageOrderError(f"No stage has finished in {self.folder}")
@@ -233,7 +254,10 @@ class MonthlyRun:
     def _basis(self, stage: Stage) -> dict[str, Any]:
         writes_workbooks = any(output.format == "xlsx" for output in stage.outputs)
         used = [*stage.settings, "rows_per_workbook"] if writes_workbooks else stage.settings
+        tables = {*stage.inputs, *(output.table for output in stage.outputs)}
+        headers = self._settings.headers.items()
         return {
+            "headers": {name: text for name, text in headers if name.partition(".")[0] in tables},
             "settings": {name: str(getattr(self._settings, name)) for name in used},
             "after": {str(number): self.published(number).number for number in stage.after},
         }
@@ -264,7 +288,7 @@ class MonthlyRun:
         with self._stage_folders[stage.number].publish(**record) as version:
 
             def store(output: Output) -> None:
-                rows = output.layout.select(getattr(month, output.table))
+                rows = output.stored_layout(self._settings).select(getattr(month, output.table))
                 month.adopt(output.table, write_parquet(rows, _table_path(version, output)))
                 on_stored(output)
 
@@ -275,9 +299,10 @@ class MonthlyRun:
         version = self.published(stage.number)
         for output in stage.outputs:
             if output.stored:
-                reader = self._spark.read if check else self._spark.read.schema(output.layout.ddl)
+                layout = output.stored_layout(self._settings) if check else output.layout
+                reader = self._spark.read if check else self._spark.read.schema(layout.ddl)
                 rows = reader.parquet(_table_path(version, output))
-                month.adopt(output.table, output.layout.conform(rows))
+                month.adopt(output.table, layout.conform(rows))
 
 
 def _with_prerequisites(numbers: set[int]) -> list[Stage]:
@@ -289,7 +314,7 @@ def _with_prerequisites(numbers: set[int]) -> list[Stage]:
 
 
 def _rests_on(published: Version | None, basis: dict[str, Any]) -> bool:
-    return published is not None and all(published.record[key] == basis[key] for key in basis)
+    return published is not None and all(published.record.get(key) == basis[key] for key in basis)
 
 
 def _table_path(version: Version, output: Output) -> str:
@@ -336,10 +361,10 @@ def resume_billing_run(
     settings: Settings = DEFAULTS,
     stop_after: str = outputs.PLAN.name,
 ) -> DataFrame:
-    """Rehearse a restart: stop a run in the middle of a stage, then start it again to finish.
+    """Finish a stopped run, leaving its finished stages untouched.
 
-    Use it to prove that recovery works on a new storage system. The summary tells which
-    ``attempt`` wrote each output.
+    The summary tells which ``attempt`` wrote each output. If ``output`` holds no run, one is first
+    started and stopped after the output ``stop_after``, to rehearse recovery on that storage.
     """
 
     def interrupt(stored: Output) -> None:
@@ -347,8 +372,9 @@ def resume_billing_run(
             raise _Interrupted
 
     run = MonthlyRun(spark, source, output, settings)
-    with suppress(_Interrupted):
-        run.start(fresh=True, on_stored=interrupt)
+    if not run.was_started():
+        with suppress(_Interrupted):
+            run.start(on_stored=interrupt)
     restarted = MonthlyRun(spark, source, run.folder, settings)
     restarted.start()
     return restarted.summary()

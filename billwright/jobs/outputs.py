@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright import schemas
@@ -16,6 +16,9 @@ from billwright.session import background
 from billwright.settings import Settings
 from billwright.sinks.text import write_csv, write_verdict
 from billwright.sinks.workbooks import write_workbooks
+from billwright.sources.csv import read_csv
+from billwright.sources.folders import read_folder
+from billwright.sources.workbooks import SheetSpec, scan_workbooks
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class Output:
         order: The columns by which workbooks are sorted; a leading minus means descending.
         stored: Whether the table is stored first, for its export and later tables to read.
         internal: Stored columns that the export leaves out.
+        shows_extras: Whether it holds the invoices' extras, if the settings carry those.
     """
 
     name: str
@@ -39,29 +43,41 @@ class Output:
     order: tuple[str, ...] = ()
     stored: bool = True
     internal: tuple[str, ...] = ()
+    shows_extras: bool = False
 
-    @property
-    def exported_layout(self) -> Layout:
-        """The columns of the export."""
-        return self.layout.without(*self.internal)
+    def stored_layout(self, settings: Settings) -> Layout:
+        """The columns of the stored table."""
+        if self.shows_extras and settings.carry_extras:
+            return Layout(self.layout.name, [*self.layout, schemas.EXTRAS])
+        return self.layout
+
+    def exported_layout(self, headers: Mapping[str, str]) -> Layout:
+        """The declared columns of the export, under the headers of some settings."""
+        return self.layout.without(*self.internal).headed(headers, self.table)
 
     def path(self, folder: str) -> str:
         """Where the export lies among the outputs in ``folder``."""
         return f"{folder}/{self.name}.{self.format}"
 
-    def export(self, rows: DataFrame, folder: str, settings: Settings) -> None:
-        """Write the rows in the format of this output."""
-        path, layout = self.path(folder), self.exported_layout
+    def export(self, rows: DataFrame, layout: Layout, folder: str, settings: Settings) -> None:
+        """Write the layout's columns in the format of this output."""
         match self.format:
             case "parquet":
-                layout.select(rows).write.parquet(path)
+                layout.select(rows).write.parquet(self.path(folder))
             case "csv":
-                write_csv(rows, path, layout)
+                write_csv(rows, self.path(folder), layout)
             case "xlsx":
                 order = [_sort_column(name) for name in self.order]
-                write_workbooks(rows, path, layout, order, settings.rows_per_workbook)
+                write_workbooks(rows, self.path(folder), layout, order, settings.rows_per_workbook)
             case "txt":
-                write_verdict(rows, path, flag=layout.names[-1])
+                write_verdict(rows, self.path(folder), flag=layout.names[-1])
+
+    def read_back(self, spark: SparkSession, layout: Layout, folder: str) -> DataFrame:
+        """The layout's columns as the exported CSV files or workbooks hold them."""
+        if self.format == "csv":
+            return read_csv(spark, self.path(folder), layout)
+        scan = scan_workbooks(read_folder(spark, self.path(folder)), SheetSpec(layout))
+        return layout.select(scan.rows)
 
 
 def _sort_column(name: str) -> Column:
@@ -70,20 +86,36 @@ def _sort_column(name: str) -> Column:
 
 _BY_PO = ("po_number", "site", "internal_id")
 
-PREPARED = Output("prepare_invoices", "prepared", schemas.PREPARED, "csv")
+PREPARED = Output("prepare_invoices", "prepared", schemas.PREPARED, "csv", shows_extras=True)
 QUARANTINE = Output("quarantine", "quarantine", schemas.QUARANTINE, "parquet", stored=False)
 POOLED_TOTALS = Output(
     "pooled_site_totals", "pooled", schemas.POOLED_TOTALS, "csv", internal=("invoice_count",)
 )
 PO_REQUESTS = Output("po_request_list", "requests", schemas.PO_REQUESTS, "xlsx", ("po_number",))
 PO_LINES = Output("parse_po_lines", "lines", schemas.PO_LINES)
+COMBINED_PO_LINES = Output(
+    "combined_po_lines",
+    "combined_lines",
+    Layout("combined PO lines", [*schemas.COMBINED_PO_LINES, schemas.SRC_FILE, schemas.SRC_ROW]),
+    "xlsx",
+    ("src_file", "src_row"),
+    internal=("src_file", "src_row"),
+)
 LOAD_MANIFEST = Output(
     "po_load_manifest", "load_manifest", schemas.LOAD_MANIFEST, "parquet", stored=False
 )
 BALANCES = Output("po_balances", "balances", schemas.BALANCES, "csv", internal=("invoice_count",))
-CHECKED = Output("check_funds", "checked", schemas.CHECKED)
-ACCEPTED = Output("accepted", "accepted", schemas.CHECKED, "csv", stored=False)
-REFUSED = Output("funding_exceptions", "refused", schemas.REFUSED, "xlsx", _BY_PO, stored=False)
+CHECKED = Output("check_funds", "checked", schemas.CHECKED, shows_extras=True)
+ACCEPTED = Output("accepted", "accepted", schemas.CHECKED, "csv", stored=False, shows_extras=True)
+REFUSED = Output(
+    "funding_exceptions",
+    "refused",
+    schemas.REFUSED,
+    "xlsx",
+    _BY_PO,
+    stored=False,
+    shows_extras=True,
+)
 PLAN = Output("plan_consolidation", "plan", schemas.CONSOLIDATION_PLAN, "xlsx", _BY_PO)
 PLAN_TOTALS = Output(
     "consolidation_totals",
@@ -92,8 +124,8 @@ PLAN_TOTALS = Output(
     "xlsx",
     ("site", "po_number"),
 )
-MEMBERS = Output("members", "members", schemas.PREPARED)
-GROUPS = Output("roll_up_invoices", "groups", schemas.STORED_GROUPS)
+MEMBERS = Output("upload_members", "members", schemas.UPLOAD_MEMBERS, "parquet")
+GROUPS = Output("groups", "groups", schemas.STORED_GROUPS)
 EXCEPTIONS = Output(
     "exception_report", "exceptions", schemas.EXCEPTIONS, "xlsx", ("reason", *_BY_PO)
 )
@@ -105,7 +137,7 @@ UPLOAD = Output(
     ("invoice_number", "-po_number", "site"),
     internal=("site",),
 )
-TRACKING = Output("tracking_records", "tracking", schemas.TRACKING, "csv")
+TRACKING = Output("tracking_records", "tracking", schemas.TRACKING, "csv", stored=False)
 VERDICT = Output("reconcile_upload", "reconciliation", schemas.RECONCILIATION, "txt")
 
 
@@ -114,8 +146,9 @@ def row_report(table: str) -> Output:
     return Output("row_report", table, schemas.ROW_REPORT, "parquet", stored=False)
 
 
+# The quarantine comes first, as the pass that finds it also tells which sites are hot.
 OF_PREPARATION = (
-    PREPARED, QUARANTINE, row_report("preparation_report"), PO_REQUESTS, POOLED_TOTALS
+    QUARANTINE, row_report("preparation_report"), PREPARED, PO_REQUESTS, POOLED_TOTALS
 )
 
 
@@ -127,13 +160,18 @@ def write_outputs(
 ) -> None:
     """Build the outputs in order, exporting each while the next is computed.
 
-    ``store`` writes an output's table and has the month adopt it. Without it tables are
-    checkpointed.
+    ``store`` writes an output's table as Parquet and has the month adopt it. Without it tables
+    are checkpointed.
     """
     with background(month.spark) as submit:
         for output in outputs:
             if output.stored and store:
                 store(output)
             rows = month.stored(output.table) if output.stored else getattr(month, output.table)
-            if output.format:
-                submit(output.export, rows, folder, month.settings)
+            if not output.format or (output.format == "parquet" and output.stored and store):
+                continue
+            layout = output.exported_layout(month.settings.headers)
+            if output.shows_extras and month.settings.carry_extras:
+                extras = month.extra_columns
+                rows, layout = extras.spread(rows), extras.added_to(layout)
+            submit(output.export, rows, layout, folder, month.settings)

@@ -158,18 +158,22 @@ def build_upload(
 ) -> DataFrame:
     """Stage 5: fill in the portal's upload form, one numbered line per funded site and PO.
 
-    Also writes the exception report.
+    Also writes the exception report, and the upload's members for tracking.
     """
     month = BillingMonth(spark, source, settings, TO_UPLOAD)
-    _publish(month, output, outputs.GROUPS, outputs.EXCEPTIONS, outputs.UPLOAD)
+    _publish(month, output, outputs.GROUPS, outputs.UPLOAD, outputs.EXCEPTIONS, outputs.MEMBERS)
     return schemas.UPLOAD.select(month.upload)
 
 
 def tracking_records(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stage 6: map each uploaded invoice back to its source invoices, to mark those as sent."""
-    month = BillingMonth(spark, source, settings, TO_UPLOAD)
+    """Stage 6: map each uploaded invoice back to its source invoices, to mark those as sent.
+
+    Give the ``upload`` that was sent and the ``members`` written with it; no other input is then
+    read. A row of the upload that has no member is an error.
+    """
+    month = BillingMonth(spark, source, settings, TO_UPLOAD).narrowed_to_numbers()
     _publish(month, output, outputs.TRACKING)
     return month.tracking
 
@@ -181,7 +185,7 @@ def reconcile_upload(
 
     A mismatch is a result, written as the verdict ``False``, and not a failure.
     """
-    month = BillingMonth(spark, source, settings, TO_RECONCILE)
+    month = BillingMonth(spark, source, settings, TO_RECONCILE).narrowed_to_numbers()
     _publish(month, output, outputs.VERDICT)
     return month.reconciliation
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,11 @@ class Layout:
         """This layout less some columns."""
         return Layout(self.name, (field for field in self if field.name not in names))
 
+    def headed(self, headers: Mapping[str, str], table: str) -> Layout:
+        """This layout under those ``headers`` that are given for ``<table>.<column>``."""
+        titles = (headers.get(f"{table}.{field.name}", field.header) for field in self)
+        return Layout(self.name, (field._replace(header=t) for field, t in zip(self, titles)))
+
     def as_text(self) -> Layout:
         """This layout with every column left as text."""
         return Layout(self.name, (field._replace(type="string") for field in self))

@@ -8,9 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.money import common_or_sum, sum_or_null
 from billwright.functions.quoting import quote, quote_all
-from billwright.functions.text import joined_values
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -59,26 +57,3 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
         yield from groups.aggregate([]).to_batches()
-
-
-def combine_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    amounts: Sequence[str],
-    texts: Sequence[str],
-    collapse_equal: bool = False,
-    **measures: str,
-) -> DataFrame:
-    """Merge each group into one row: amounts are summed and distinct texts are listed.
-
-    With ``collapse_equal``, amounts that are all equal give their common value instead of the
-    sum. ``measures`` are further aggregates, which come first in the result.
-    """
-    merge_amounts = common_or_sum if collapse_equal else sum_or_null
-    return aggregate(
-        rows,
-        keys,
-        **measures,
-        **{name: merge_amounts(quote(name)) for name in amounts},
-        **{name: joined_values(quote(name)) for name in texts},
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ _HOT_KEY_SAMPLE = 0.02
 # A hot key is cut into this many pieces for each shuffle partition that it would fill.
 _PIECES_PER_PARTITION = 4
 
+# A table that shows which keys are hot may say in this column how many rows each stands for.
+STANDS_FOR = "stands_for"
+
 
 def lookup_join(
     rows: DataFrame,
@@ -51,8 +55,15 @@ def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size is within the session's broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = rows.sparkSession
+    limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    return _as_bytes(plan.partition("Statistics(sizeInBytes=")[2]) <= limit
+
+
+def _as_bytes(size: str) -> float:
+    number, unit = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.upper()).groups()
+    return float(number) * 1024 ** " KMGTPE".index(unit or " ")
 
 
 def _hot_routes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -60,16 +71,33 @@ def _hot_routes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
     None if there are none, or if a side is too small for them to matter.
     """
-    if _fits_broadcast(lookup) or _fits_broadcast(rows.selectExpr(*map(quote, keys))):
+    if _fits_broadcast(lookup):
         return None
+    if STANDS_FOR in rows.columns:
+        counts = aggregate(_routed(rows, keys), ["_route"], row_count=f"sum({STANDS_FOR})")
+    elif _fits_broadcast(rows.selectExpr(*map(quote, keys))):
+        return None
+    else:
+        counts = count_rows(_routed(rows.sample(_HOT_KEY_SAMPLE, seed=0), keys), ["_route"])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = count_rows(_routed(rows.sample(_HOT_KEY_SAMPLE, seed=0), keys), ["_route"])
     filled = F.col("row_count") * partitions / counts.selectExpr("sum(row_count)").scalar()
     pieces = F.ceil(filled * _PIECES_PER_PARTITION).alias("_pieces")
     hot = checkpoint(counts.filter(filled > 0.5).select("_route", pieces))
     return None if hot.isEmpty() else hot
 
 
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_keys_in: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys, if any. See :func:`lookup_join`."""
+    hot = _hot_routes(hot_keys_in, hot_keys_in, keys)
+    if hot is None:
+        return rows, None
+    routed, routes = _routed(rows, keys), F.broadcast(hot)
+    ordinary, heavy = (routed.join(routes, "_route", how) for how in ("left_anti", "left_semi"))
+    return ordinary.drop("_route"), heavy.drop("_route")
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Send each hot key's rows along several routes, and its lookup row along all of them.
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from billwright import schemas
 from billwright.functions.dates import shared_day
 from billwright.functions.money import TOTAL, sum_or_zero
-from billwright.functions.text import composite_key, joined_values, labels_that_apply, mentions
-from billwright.operators.aggregates import aggregate, combine_groups, first_per_key
-from billwright.operators.joins import distinct_without_keys_in, lookup_join
+from billwright.functions.text import composite_key, labels_that_apply, mentions
+from billwright.operators.aggregates import aggregate, first_per_key
+from billwright.operators.combining import combine_groups
+from billwright.operators.joins import distinct_without_keys_in, lookup_join, with_keys_in
 from billwright.plans.preparation import GROUP
 from billwright.settings import Settings
 
 NEEDS_CONSOLIDATION = "invoice_count > 1"
 PLANNED_COLUMNS = ("internal_id", "document_number", "subtotal")
+NUMBERING_COLUMNS = (
+    "internal_id", "document_number", "invoice_date", "contract_start", "contract_end"
+)
 DAYS_AGREE = "(invoice_day IS NOT NULL AND start_day IS NOT NULL AND end_day IS NOT NULL)"
 
 
@@ -47,29 +53,40 @@ def with_consolidated_number(
 
 def billable_invoices(prepared: DataFrame, refused: DataFrame) -> DataFrame:
     """Each prepared invoice once, unless it or another version of its id was refused."""
-    return distinct_without_keys_in(prepared, refused, ["internal_id"])
+    return distinct_without_keys_in(prepared.drop("extras"), refused, ["internal_id"])
 
 
-def roll_up(members: DataFrame, issued: DataFrame, settings: Settings) -> DataFrame:
+def roll_up(
+    billable: DataFrame,
+    issued: DataFrame,
+    settings: Settings,
+    prepared: DataFrame,
+    texts: Sequence[str] = ("description",),
+) -> DataFrame:
     """One row per site and purchase order, with the ``invoice_number`` it is uploaded under.
 
-    A day is null unless all members agree on it. The invoice number lists the members' numbers
-    only where none was issued, so that plans which need no other text gather nothing for a large
-    consolidated group.
+    A day is null unless all members agree on it. Lists grow with their group, so only the given
+    ``texts`` are listed, and the members' numbers only where none was issued. Columns that the
+    invoices were narrowed away from are left out. ``prepared`` shows which groups are hot.
     """
-    own_numbers = joined_values("if(consolidated_number IS NULL, document_number, NULL)")
+    typical, present = prepared.select(*GROUP), billable.columns
+    numbered = with_consolidated_number(billable, issued, typical).selectExpr(
+        "*", "if(consolidated_number IS NULL, document_number, NULL) AS own_numbers"
+    )
     return combine_groups(
-        with_consolidated_number(members, issued),
+        numbered,
         [*GROUP, "group_key", "billing_site", "consolidated_number"],
-        amounts=["subtotal", "tax_amount", "total"],
-        texts=["document_number", "description", "billing_group"],
+        amounts=[name for name in ("subtotal", "tax_amount", "total") if name in present],
+        texts=[*(name for name in texts if name in present), "own_numbers"],
         collapse_equal=settings.collapse_equal,
+        hot_keys_in=typical,
         member_count="count(*)",
         invoice_day=shared_day("invoice_date"),
         start_day=shared_day("contract_start"),
         end_day=shared_day("contract_end"),
-        has_number="consolidated_number IS NOT NULL OR count(document_number) > 0",
-        invoice_number=f"coalesce(consolidated_number, {own_numbers})",
+        has_number="count(coalesce(consolidated_number, document_number)) > 0",
+    ).selectExpr(
+        "* EXCEPT (own_numbers)", "coalesce(consolidated_number, own_numbers) AS invoice_number"
     )
 
 
@@ -78,8 +95,17 @@ def phrase_tests(settings: Settings) -> dict[str, str]:
     return {phrase.lower(): mentions("description", phrase) for phrase in settings.review_phrases}
 
 
-def gather_exceptions(refused: DataFrame, groups: DataFrame, settings: Settings) -> DataFrame:
-    """The refused invoices, and each group once for unusable dates and once per review phrase."""
+def gather_exceptions(
+    refused: DataFrame,
+    groups: DataFrame,
+    billable: DataFrame,
+    settings: Settings,
+    prepared: DataFrame,
+) -> DataFrame:
+    """The refused invoices, and each group once for unusable dates and once per review phrase.
+
+    Document numbers are listed for these groups alone. ``prepared`` shows which groups are hot.
+    """
     shared = [*GROUP, "document_number", "description"]
     reasons = {"dates": f"NOT {DAYS_AGREE}", **phrase_tests(settings)}
     unfunded = refused.selectExpr(
@@ -89,10 +115,13 @@ def gather_exceptions(refused: DataFrame, groups: DataFrame, settings: Settings)
         *shared,
         f"CAST(total AS {TOTAL}) AS total",
     )
-    flagged = groups.selectExpr(
+    flagged = groups.filter(" OR ".join(reasons.values()))
+    documents = with_keys_in(billable.select(*GROUP, "document_number"), flagged, GROUP, prepared)
+    numbers = combine_groups(documents, GROUP, [], ["document_number"], hot_keys_in=prepared)
+    by_reason = flagged.join(numbers, GROUP).selectExpr(
         "'group' AS grain",
         f"explode({labels_that_apply(reasons)}) AS reason",
         *shared,
         "total",
     )
-    return unfunded.unionByName(flagged, allowMissingColumns=True)
+    return unfunded.unionByName(by_reason, allowMissingColumns=True)

@@ -24,6 +24,7 @@ def screen_records(exports: CsvScan) -> DataFrame:
         "src_row",
         *schemas.INVOICE.names,
         "modified_at AS exported_at",
+        *(name for name in exports.records.columns if name == schemas.EXTRAS.name),
         f"{reason} AS reason",
         "if(fits_header AND well_formed, NULL, record) AS record",
     )

@@ -12,7 +12,7 @@ from billwright.functions.money import AMOUNT, parse_money
 from billwright.functions.quoting import quote, quote_all
 from billwright.functions.text import is_present, labels_that_apply, missing_to_null, parse_id
 from billwright.operators.columns import evaluate_once
-from billwright.schemas import INVOICE
+from billwright.schemas import BROKEN_RECORD, INVOICE
 
 _PARSERS: dict[str, Callable[[str], str]] = {
     "bigint": parse_id,
@@ -25,7 +25,8 @@ class ParsedInvoices:
     """Raw invoice rows after one attempt to read each date and amount, and each id given as text.
 
     A missing date or amount is valid and becomes null. One that is present but unreadable is
-    malformed, and so is its row. Columns that are not the invoice's own pass through.
+    malformed, and so is its row, as is a row with a ``broken_record``. Other columns that are not
+    the invoice's own pass through.
 
     Attributes:
         screened: All rows, typed, with whether each is ``well_formed``. One that is not also has
@@ -34,15 +35,20 @@ class ParsedInvoices:
 
     def __init__(self, raw: DataFrame):
         raw_types = dict(raw.dtypes)
+        broken = BROKEN_RECORD.name if raw_types.pop(BROKEN_RECORD.name, None) else "string(NULL)"
         parsers = {name: _PARSERS[kind] for name, kind, _ in INVOICE if raw_types[name] != kind}
         typed = {name: missing_to_null(name) for name, kind, _ in INVOICE if kind == "string"}
         typed |= {name: f"_{name}" for name in parsers}
-        faults = {name: _is_malformed(name) for name in parsers}
+        faults = {name: f"({broken} IS NULL AND {_is_malformed(name)})" for name in parsers}
+        faults[BROKEN_RECORD.name] = f"{broken} IS NOT NULL"
         any_fault = " OR ".join(faults.values())
-        as_it_came = f"{quote_all(raw_types)}, {labels_that_apply(faults)} AS malformed_columns"
+        as_it_came = (
+            f"{quote_all(raw_types)}, {broken} AS {BROKEN_RECORD.name},"
+            f" {labels_that_apply(faults)} AS malformed_columns"
+        )
 
         parsed = evaluate_once(raw, {typed[name]: parse(name) for name, parse in parsers.items()})
-        self._parsed_columns = list(parsers)
+        self._parsed_columns = list(faults)
         self.screened = parsed.selectExpr(
             *(f"{typed.get(name, quote(name))} AS {quote(name)}" for name in raw_types),
             f"NOT ({any_fault}) AS well_formed",
@@ -74,6 +80,8 @@ class ParsedInvoices:
     def require_well_formed(self) -> None:
         """Raise :class:`MalformedInvoiceError` if any cell is malformed."""
         cell = self.malformed_cells.first()
+        if cell and cell.column_name == BROKEN_RECORD.name:
+            raise MalformedInvoiceError(f"A record does not fit its header: {cell.raw_value!r}")
         if cell:
             raise MalformedInvoiceError(
                 f"Invoice {cell.internal_id} has a malformed {cell.column_name} {cell.raw_value!r}"

@@ -8,12 +8,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright import schemas
+from billwright.extras import ExtraColumns
 from billwright.operators.filters import funnel, passing_all, split
-from billwright.operators.joins import with_keys_in
+from billwright.operators.joins import STANDS_FOR
 from billwright.plans import consolidation, funding, preparation, purchase_orders
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.preparation import GROUP
-from billwright.plans.upload import reconcile, track_members, upload_rows, upload_tests
+from billwright.plans.upload import (
+    reconcile,
+    track_members,
+    upload_members,
+    upload_rows,
+    upload_tests,
+)
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.folders import spread
 from billwright.sources.inputs import EARLIER_OUTPUTS, Inputs, Source
@@ -46,7 +53,7 @@ class BillingMonth:
         self.settings = settings
         self.inputs = Inputs(spark, source, settings)
         self._stored: set[str] = set()
-        self._prepared_columns = schemas.PREPARED.names
+        self._prepared_columns = ["*"]
         handed_in = [name for name in EARLIER_OUTPUTS if name in self.inputs]
         # Earlier outputs may stand in for raw inputs that are left out.
         needed = [n for n in map(self.input_for, needs) if n in self.inputs or not handed_in]
@@ -78,6 +85,11 @@ class BillingMonth:
         self._prepared_columns = [*GROUP, "billing_site", "total", *columns]
         return self
 
+    def narrowed_to_numbers(self) -> BillingMonth:
+        """Keep what tells which invoices are uploaded under which number, but not the amounts."""
+        reviewed = ["description"] if self.settings.hold_flagged else []
+        return self.narrowed_to(*consolidation.NUMBERING_COLUMNS, *reviewed)
+
     # Stage 1: prepare.
 
     @cached_property
@@ -116,10 +128,21 @@ class BillingMonth:
     @cached_property
     def prepared(self) -> DataFrame:
         """The eligible invoices at listed sites."""
-        candidates = preparation.month_candidates(self.invoices, self.settings)
+        if "screening" in self._stored:
+            counted = self.screening.filter("failed IS NULL")
+            candidates = counted.selectExpr("site", f"row_count AS {STANDS_FOR}")
+        elif "eligible" in self._stored:
+            candidates = self.eligible
+        else:
+            candidates = preparation.month_candidates(self.invoices, self.settings)
         prepared = preparation.attach_sites(self.eligible, self.sites, candidates)
         return prepared.selectExpr(*self._prepared_columns)
 
+    @cached_property
+    def extra_columns(self) -> ExtraColumns:
+        """The columns that the extras of the prepared invoices take in files."""
+        return ExtraColumns.of(self.stored("prepared"))
+
     @cached_property
     def totals(self) -> DataFrame:
         """The prepared billing by site and purchase order."""
@@ -159,10 +182,15 @@ class BillingMonth:
         """What became of each PO workbook."""
         return purchase_orders.load_manifest(self.download)
 
+    @cached_property
+    def combined_lines(self) -> DataFrame:
+        """The PO lines with all cells of their sheet rows."""
+        return purchase_orders.parse_lines(self.sheet_rows, self.settings)
+
     @cached_property
     def lines(self) -> DataFrame:
         """The PO lines."""
-        return schemas.PO_LINES.select(purchase_orders.parse_lines(self.sheet_rows, self.settings))
+        return schemas.PO_LINES.select(self.combined_lines)
 
     @cached_property
     def line_summary(self) -> DataFrame:
@@ -228,7 +256,7 @@ class BillingMonth:
     # Stage 5: build the upload.
 
     @cached_property
-    def members(self) -> DataFrame:
+    def billable(self) -> DataFrame:
         """The invoices that go into the roll-up."""
         return consolidation.billable_invoices(self.stored("prepared"), self.refused)
 
@@ -239,13 +267,20 @@ class BillingMonth:
 
     @cached_property
     def groups(self) -> DataFrame:
-        """The members rolled up by site and purchase order."""
-        return consolidation.roll_up(self.members, self.issued_numbers, self.settings)
+        """The billable invoices rolled up by site and purchase order."""
+        return self.rolled_up("description")
+
+    def rolled_up(self, *texts: str) -> DataFrame:
+        """The groups with a list of the distinct values of each of these text columns."""
+        billable, issued = self.billable, self.issued_numbers
+        return consolidation.roll_up(billable, issued, self.settings, self.prepared, texts)
 
     @cached_property
     def exceptions(self) -> DataFrame:
         """The funding, date and keyword exceptions."""
-        return consolidation.gather_exceptions(self.refused, self.groups, self.settings)
+        return consolidation.gather_exceptions(
+            self.refused, self.stored("groups"), self.billable, self.settings, self.prepared
+        )
 
     @cached_property
     def submitted(self) -> DataFrame:
@@ -257,6 +292,12 @@ class BillingMonth:
         """The submitted groups on the portal's form."""
         return upload_rows(self.submitted, self.line_summary, self.settings)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """The invoices that the upload is made of."""
+        self.stored("groups")
+        return upload_members(self.billable, self.submitted, self.prepared)
+
     @cached_property
     def upload_report(self) -> DataFrame:
         """The invoices that stage 5 keeps and drops."""
@@ -267,17 +308,19 @@ class BillingMonth:
     @cached_property
     def tracking(self) -> DataFrame:
         """The source invoices to mark as sent."""
-        members, uploaded = self.stored("members"), self.submitted
-        if "upload" in self._stored:
-            uploaded = with_keys_in(uploaded, self.upload, ["invoice_number", "po_number"])
-        return track_members(members, uploaded, self.settings)
+        return track_members(self.stored("members"), self.uploaded_numbers, self.settings)
 
     @cached_property
     def reconciliation(self) -> DataFrame:
         """The uploaded invoice numbers compared with those that the portal holds."""
+        return reconcile(self.uploaded_numbers, self.inputs["portal_echo"])
+
+    @property
+    def uploaded_numbers(self) -> DataFrame:
+        """The PO and the invoice number of each line of the upload."""
         # Short of a written upload, the groups give the same numbers without filling in the form.
         uploaded = self.upload if "upload" in self._stored else self.submitted
-        return reconcile(uploaded, self.inputs["portal_echo"])
+        return uploaded.select("po_number", "invoice_number")
 
     @cached_property
     def portal_report(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billwright import schemas
+from billwright.extras import extras_of
 from billwright.functions.dates import day_of, in_trailing_days, may_spell_day, spans_prior_month
 from billwright.functions.money import TOTAL, sum_or_zero
 from billwright.functions.quoting import literal
@@ -65,6 +66,7 @@ def site_directory(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame
     listings = site_master.withColumnRenamed("row_id", "master_row").unionByName(
         site_aliases.withColumnRenamed("row_id", "alias_row"), allowMissingColumns=True
     )
+    carried = {"site_extras": "min_by(extras, master_row)"} if "extras" in listings.columns else {}
     sites = aggregate(
         listings.filter("site IS NOT NULL"),
         ["site"],
@@ -72,6 +74,7 @@ def site_directory(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame
         site_type="min_by(site_type, master_row)",
         district="min_by(district, master_row)",
         billing_site="coalesce(min_by(partner_site, alias_row), site)",
+        **carried,
     )
     return sites.filter("listed").drop("listed")
 
@@ -79,14 +82,16 @@ def site_directory(site_master: DataFrame, site_aliases: DataFrame) -> DataFrame
 def attach_sites(eligible: DataFrame, sites: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """The invoices at listed sites, where the site type stands in for a missing billing group.
 
-    Hot sites are looked for in ``raw``, the rows before parsing, if those are given.
+    Hot sites are looked for in ``raw``, which stands for the rows before parsing, if it is given.
+    Extras of either side are carried along.
     """
-    return lookup_join(eligible, sites, ["site"], "inner", hot_keys_in=raw).selectExpr(
-        *(
-            f"coalesce({name}, site_type) AS {name}" if name == "billing_group" else name
-            for name in schemas.PREPARED.names
-        )
-    )
+    columns = [
+        f"coalesce({name}, site_type) AS {name}" if name == "billing_group" else name
+        for name in schemas.PREPARED.names
+    ]
+    if "site_extras" in sites.columns:
+        columns.append(f"concat({extras_of(eligible)}, site_extras) AS extras")
+    return lookup_join(eligible, sites, ["site"], "inner", hot_keys_in=raw).selectExpr(*columns)
 
 
 def screen_export(raw: DataFrame, settings: Settings) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billwright import schemas
+from billwright.errors import InputError
 from billwright.functions.dates import format_day, format_period
 from billwright.functions.money import tax_flag, tax_percentage
 from billwright.functions.quoting import literal
 from billwright.functions.text import composite_key, mentions
 from billwright.operators.columns import blank_zeros, fill_template
-from billwright.operators.joins import lookup_join
+from billwright.operators.joins import lookup_join, with_keys_in, without_keys_in
 from billwright.operators.ordering import sequence_changes
 from billwright.operators.sets import compare_sets
 from billwright.plans.consolidation import DAYS_AGREE
@@ -34,6 +35,8 @@ UPLOAD_CONSTANTS = {
 # The status that marks an invoice as sent in the accounting system.
 SENT_STATUS = "Portal Auto Invoice"
 
+_DIGEST = "sha2(invoice_number, 256) AS number_digest"
+
 
 def upload_tests(settings: Settings) -> dict[str, str]:
     """What a rolled-up group must pass to be uploaded, each named for the way it can fail."""
@@ -84,16 +87,35 @@ def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Setting
     return blank_zeros(fill_template(numbered, schemas.STORED_UPLOAD, values))
 
 
+def upload_members(billable: DataFrame, submitted: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The invoices rolled into the upload, each with a digest of the number it is sent under."""
+    numbers = submitted.selectExpr(*GROUP, _DIGEST)
+    members = lookup_join(billable, numbers, GROUP, "inner", hot_keys_in=prepared)
+    return schemas.UPLOAD_MEMBERS.select(members)
+
+
 def track_members(members: DataFrame, upload: DataFrame, settings: Settings) -> DataFrame:
-    """Each source invoice of the upload, with the number under which it reached the portal."""
-    documents = members.selectExpr(*GROUP, "document_number")
-    numbers = upload.selectExpr(*GROUP, "invoice_number")
-    sent = lookup_join(documents, numbers, GROUP, "inner", hot_keys_in=members)
-    pairs = sent.selectExpr(
-        "coalesce(document_number, invoice_number) AS source_number", "invoice_number"
-    )
-    return pairs.distinct().selectExpr(
-        "source_number",
+    """Each source invoice of the upload, with the number under which it reached the portal.
+
+    Members whose row was taken out of the upload are not marked. A number can be as long as its
+    group is large, so pairs are made distinct by its digest and get its text last.
+
+    Raises:
+        InputError: If a row of the upload has no member, whose invoices would stay unmarked.
+    """
+    row_key = ["po_number", "number_digest"]
+    numbers = upload.selectExpr("po_number", "invoice_number", _DIGEST)
+    if stray := without_keys_in(numbers, members, row_key).first():
+        raise InputError(
+            f"No member was uploaded as {stray.invoice_number!r} on PO {stray.po_number}"
+        )
+    # Null stands for the uploaded number itself.
+    own = "if(sha2(document_number, 256) = number_digest, NULL, document_number) AS own_number"
+    sent = with_keys_in(members, numbers, row_key, hot_keys_in=members)
+    pairs = sent.selectExpr(own, "number_digest").distinct()
+    texts = numbers.drop("po_number").distinct()
+    return lookup_join(pairs, texts, ["number_digest"], "inner", hot_keys_in=members).selectExpr(
+        "coalesce(own_number, invoice_number) AS source_number",
         f"{literal(SENT_STATUS)} AS invoice_sent",
         f"{format_day(literal(settings.run_date))} AS invoice_sent_date",
         "invoice_number AS portal_invoice_number",

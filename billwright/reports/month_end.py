@@ -70,7 +70,8 @@ def roll_up_invoices(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll the funded invoices up to one per site and PO, with its consolidated number."""
-    return schemas.GROUPS.select(BillingMonth(spark, source, settings, TO_UPLOAD).groups)
+    month = BillingMonth(spark, source, settings, TO_UPLOAD)
+    return schemas.GROUPS.select(month.rolled_up("document_number", "description", "billing_group"))
 
 
 def invoice_disposition(
@@ -128,13 +129,13 @@ def control_totals(spark: SparkSession, source: Source, settings: Settings = DEF
         "total * (copies - 1) AS repeated_total",
         "if(refusals > 0, total, NULL) AS refused_total",
     )
-    uploaded = f"{first_failed(upload_tests(settings))} IS NULL"
-    by_group = month.groups.selectExpr(
-        "po_number",
-        f"if({uploaded}, NULL, total) AS withheld_total",
-        f"if({uploaded}, total, NULL) AS uploaded_total",
-    )
-    amounts = by_invoice.unionByName(by_group, allowMissingColumns=True)
+    withheld = month.stored("groups").filter(f"{first_failed(upload_tests(settings))} IS NOT NULL")
+    amounts = by_invoice
+    for more in (
+        withheld.selectExpr("po_number", "total AS withheld_total"),
+        month.upload.selectExpr("po_number", "invoice_amount AS uploaded_total"),
+    ):
+        amounts = amounts.unionByName(more, allowMissingColumns=True)
     sums = {name: sum_or_zero(name) for name in amounts.columns[1:]}
     totals = checkpoint(aggregate(amounts, ["po_number"], **sums))
     unbalanced = totals.filter(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from billwright.functions.dates import months_apart
 from billwright.functions.money import TOTAL, ratio, sum_or_null, sum_or_zero
 from billwright.functions.quoting import literal
-from billwright.operators.aggregates import aggregate, combine_groups
+from billwright.operators.aggregates import aggregate
+from billwright.operators.combining import combine_groups
 from billwright.operators.ordering import top_rows
 from billwright.plans.invoices import by_contract_month
 from billwright.plans.month import BillingMonth
@@ -25,12 +26,14 @@ def combine_rows(spark: SparkSession, source: Source) -> DataFrame:
     keys = [*GROUP, "contract_month"]
     amounts = ["subtotal", "tax_amount", "total"]
     texts = ["description", "billing_group", "parent_account"]
+    month = BillingMonth(spark, source)
     combined = combine_groups(
-        by_contract_month(BillingMonth(spark, source).typed, *GROUP),
+        by_contract_month(month.typed, *GROUP),
         keys,
         amounts,
         texts,
         collapse_equal=True,
+        hot_keys_in=month.invoices,
         row_count="count(*)",
         full_total=sum_or_null("total"),
     )

@@ -36,6 +36,12 @@ ROW_ID = Field("row_id", "bigint", "Row")
 SRC_FILE = Field("src_file", "string", "Source File")
 SRC_ROW = Field("src_row", "bigint", "Source Row")
 
+# The whole text of a CSV record that has more or fewer fields than its header.
+BROKEN_RECORD = Field("broken_record", "string", "Broken Record")
+
+# The cells of a record beyond its declared columns, each with the input that it came from.
+EXTRAS = Field("extras", "array<struct<origin:string,header:string,value:string>>", "Extras")
+
 # An invoice as the accounting export describes it, once typed.
 INVOICE = Layout(
     "invoices",
@@ -103,7 +109,8 @@ SITE_WORKBOOKS = Layout("site_workbooks", PO_WORKBOOKS)
 
 TYPED_INVOICES = Layout("typed invoices", [*INVOICE, EXPORTED_AT])
 QUARANTINE = Layout(
-    "quarantine", [*RAW_INVOICES, ("malformed_columns", "array<string>", "Malformed Columns")]
+    "quarantine",
+    [*RAW_INVOICES, BROKEN_RECORD, ("malformed_columns", "array<string>", "Malformed Columns")],
 )
 PREPARED = Layout("prepared invoices", [*INVOICE, SITE_TYPE, BILLING_SITE])
 POOLED_TOTALS = Layout(
@@ -122,6 +129,7 @@ POOLED_TOTALS = Layout(
 PO_LINES = Layout(
     "PO lines", [SRC_FILE, SRC_ROW, PO_NUMBER, PO_LINE, SITE_NAME, SITE_KEY, AVAILABLE]
 )
+COMBINED_PO_LINES = Layout("combined PO lines", [*PO_SHEET, PO_NUMBER, AVAILABLE, SITE_NAME])
 LOAD_MANIFEST = Layout(
     "PO load manifest",
     [
@@ -189,7 +197,24 @@ GROUPS = Layout(
     ],
 )
 STORED_GROUPS = Layout(
-    GROUPS.name, [*GROUPS, ("has_number", "boolean", "Has Number"), INVOICE_NUMBER]
+    "groups",
+    [
+        *GROUPS.without("document_number", "billing_group"),
+        ("has_number", "boolean", "Has Number"),
+        INVOICE_NUMBER,
+    ],
+)
+# An uploaded number may list all of its members' numbers, so each member holds only its digest.
+UPLOAD_MEMBERS = Layout(
+    "upload members",
+    [
+        INTERNAL_ID,
+        DOCUMENT_NUMBER,
+        SITE,
+        PO_NUMBER,
+        INVOICE_TOTAL,
+        ("number_digest", "string", "Invoice Number SHA-256"),
+    ],
 )
 EXCEPTIONS = Layout(
     "exception report",
@@ -293,3 +318,24 @@ UPLOAD = Layout(
 
 # The stored upload also names each row's site, which settles ties in the order of its rows.
 STORED_UPLOAD = Layout("upload", [*UPLOAD, SITE])
+
+# The tables that are read from or written to files with headers, by the name that settings use.
+HEADED_TABLES = {
+    "invoices": RAW_INVOICES,
+    "site_master": SITE_MASTER,
+    "site_aliases": SITE_ALIASES,
+    "consolidation_map": CONSOLIDATION_MAP,
+    "portal_echo": PORTAL_ECHO,
+    "prepared": PREPARED,
+    "pooled": POOLED_TOTALS,
+    "requests": PO_REQUESTS,
+    "combined_lines": COMBINED_PO_LINES,
+    "balances": BALANCES,
+    "accepted": CHECKED,
+    "refused": REFUSED,
+    "plan": CONSOLIDATION_PLAN,
+    "plan_totals": CONSOLIDATION_TOTALS,
+    "exceptions": EXCEPTIONS,
+    "upload": UPLOAD,
+    "tracking": TRACKING,
+}

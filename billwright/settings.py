@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from billwright.schemas import HEADED_TABLES
+
+# A sheet has 1,048,576 rows, of which the header takes one.
+ROWS_PER_SHEET = 1_048_575
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -19,10 +25,15 @@ class Settings:
         bill_to_entity: The customer's name as the portal knows it.
         payee_entity: The biller's name as the portal knows it.
         site_header_row: The sheet row on which site reports have their header.
-        rows_per_workbook: After how many rows an output continues in a further workbook. One
-            task writes each workbook. A sheet cannot hold more than 1,048,575.
-        strict: Fail on a malformed date or amount instead of quarantining its row. Streams do
-            not, as they could never get past the row.
+        rows_per_workbook: After how many rows an output continues in a further workbook. By
+            default only when the sheet is full.
+        headers: Other headers for the files that are read and written, by ``table.column``, as in
+            ``{"tracking.source_number": "Ledger Number"}``. See ``schemas.HEADED_TABLES``.
+        carry_extras: Carry further columns of the export and the site list into the files of
+            prepared, accepted and refused invoices.
+        split_csv: Let several tasks read one CSV file. Set it only if no cell holds a line break.
+        strict: Fail on a malformed record, date or amount instead of quarantining its row. Streams
+            do not, as they could never get past the row.
         hold_flagged: Keep groups that match a review phrase out of the upload.
         collapse_equal: Roll equal amounts up to their common value instead of their sum. This
             understates a group of equal invoices; use it only to reproduce older uploads.
@@ -36,7 +47,10 @@ class Settings:
     bill_to_entity: str = "Example Customer"
     payee_entity: str = "Example Services"
     site_header_row: int = 7
-    rows_per_workbook: int = 100_000
+    rows_per_workbook: int = ROWS_PER_SHEET
+    headers: Mapping[str, str] = field(default_factory=dict, hash=False)
+    carry_extras: bool = False
+    split_csv: bool = False
     strict: bool = False
     hold_flagged: bool = False
     collapse_equal: bool = False
@@ -53,6 +67,14 @@ class Settings:
         for name in ("site_key_length", "site_header_row", "rows_per_workbook"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        tables = HEADED_TABLES.items()
+        columns = {f"{name}.{column}" for name, layout in tables for column in layout.names}
+        if unknown := sorted(self.headers.keys() - columns):
+            raise ValueError(f"There is no column {unknown[0]} to give a header")
+        for name, layout in tables:
+            titles = [title.lower() for title in layout.headed(self.headers, name).headers]
+            if not all(titles) or len(set(titles)) < len(titles):
+                raise ValueError(f"The headers of {name} must differ and must not be empty")
 
     @property
     def month_end(self) -> date:

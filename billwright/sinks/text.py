@@ -8,10 +8,10 @@ from billwright.functions.quoting import quote
 from billwright.layout import Layout
 
 
-def write_csv(rows: DataFrame, folder: str, layout: Layout) -> None:
+def write_csv(rows: DataFrame, folder: str, layout: Layout, header: bool = True) -> None:
     """Write CSV files under the layout's headers, such that ``read_csv`` gives the rows back."""
     layout.with_headers(rows).write.options(
-        header=True,
+        header=header,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

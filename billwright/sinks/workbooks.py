@@ -10,8 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain, count, groupby
-from math import ceil
+from itertools import chain, groupby
 from typing import Any, NamedTuple
 from xml.sax.saxutils import escape
 
@@ -22,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 
 from billwright.functions.quoting import quote
 from billwright.layout import Field, Layout
+from billwright.operators.aggregates import aggregate
+from billwright.operators.joins import lookup_join
+from billwright.operators.ordering import number_rows
+from billwright.settings import ROWS_PER_SHEET
 from billwright.sinks.xlsx import DATE_STYLE, ROW_NUMBER, TIMESTAMP_STYLE, write_workbook
 from billwright.storage.files import list_folder, locate
 
-# A sheet has 1,048,576 rows, of which the header takes one.
-ROWS_PER_SHEET = 1_048_575
-
 # Long rows fill a sheet sooner: it has to stay below the 2 GiB of a plain ZIP entry.
 _BYTES_PER_SHEET = 1_500_000_000
 
@@ -54,14 +54,15 @@ def write_workbooks(
 ) -> list[Workbook]:
     """Write the rows in the given order, continuing in further workbooks when a sheet is full.
 
-    The file names sort in the order of their rows. ``rows`` is read more than once, so pass a
-    stored table. A table without rows gives one workbook with just the header.
+    Every workbook but the last is full, and the file names sort in the order of their rows.
+    ``rows`` is read more than once, so pass a stored table. A table without rows gives one
+    workbook with just the header.
     """
-    sheets = max(1, ceil(rows.count() / rows_per_sheet))
-    # The place in the scan tells tied rows apart, so that many of them can span tasks.
-    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
-    ordered = placed.repartitionByRange(sheets, *order, "_place").sortWithinPartitions(*order)
     writer = _Writer.into(rows, folder, layout, rows_per_sheet)
+    if rows.count() <= rows_per_sheet:
+        ordered = rows.repartition(1).sortWithinPartitions(*order).selectExpr("*", "0L AS _sheet")
+    else:
+        ordered = _by_sheet(_numbered(rows, order), [], "_position - 1", rows_per_sheet)
     return writer.write(ordered, stem="'part'", group="NULL") or [writer.write_header_only()]
 
 
@@ -70,14 +71,31 @@ def write_grouped_workbooks(
 ) -> list[Workbook]:
     """Write workbooks that each hold one value of the text column ``by``, null included.
 
-    Rows are not shuffled, so a large group is written by many tasks. File names start with a
-    plain form of the value and a digest that keeps similar values apart.
+    A group takes as few workbooks as its rows need, and those of a large group are written side
+    by side. File names start with a plain form of the value and a digest that keeps similar
+    values apart.
     """
+    writer = _Writer.into(rows, folder, layout, rows_per_sheet)
     plain = f"left(regexp_replace({quote(by)}, '[^A-Za-z0-9]+', '-'), 40)"
     digest = f"left(sha2({quote(by)}, 256), 16)"
     stem = f"coalesce('group-' || {plain} || '-' || {digest}, '{NULL_GROUP_STEM}')"
-    writer = _Writer.into(rows, folder, layout, rows_per_sheet)
-    return writer.write(rows.sortWithinPartitions(quote(by)), stem, quote(by))
+    numbered = _numbered(layout.select(rows).selectExpr("*", f"{stem} AS _stem"), ["_stem"])
+    firsts = aggregate(numbered, ["_stem"], _first="min(_position)")
+    placed = lookup_join(numbered, firsts, ["_stem"], hot_keys_in=numbered)
+    ordered = _by_sheet(placed, ["_stem"], "_position - _first", rows_per_sheet)
+    return writer.write(ordered, "_stem", quote(by))
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # The place in the scan tells tied rows apart, so that many of them can span tasks.
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+    return number_rows(placed, [*order, "_place"], "_position")
+
+
+def _by_sheet(numbered: DataFrame, keys: Sequence[str], before: str, size: int) -> DataFrame:
+    """Bring each sheet's rows together in order, given how many rows come ``before`` each."""
+    sheets = numbered.selectExpr("*", f"({before}) DIV {size:d} AS _sheet")
+    return sheets.repartition(*keys, "_sheet").sortWithinPartitions("_position")
 
 
 @dataclass(frozen=True)
@@ -100,11 +118,12 @@ class _Writer:
         return cls(system, inner, f"{inner}/_staging-{uuid.uuid4().hex}", layout, rows_per_sheet)
 
     def write(self, rows: DataFrame, stem: str, group: str) -> list[Workbook]:
-        """Write rows sorted by the ``group`` expression; only a receipt per file comes back."""
+        """Write rows that come ``_sheet`` by ``_sheet``; only a receipt per file comes back."""
         cells = ", ".join(_render_cell(index, field) for index, field in enumerate(self.layout))
         rendered = rows.selectExpr(
             f"{stem} AS stem",
             f"CAST({group} AS STRING) AS group",
+            "_sheet",
             f"concat_ws('', {cells}) AS cells",
         )
         receipts = "staged string, file_name string, group string, row_count bigint"
@@ -127,11 +146,10 @@ class _Writer:
     def _write_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        numbers = count()
-        for (stem, group), members in groupby(records, key=lambda record: record[:2]):
-            remaining = (cells for _, _, cells in members)
-            for first in remaining:
-                name = _file_name(stem, task.partitionId(), next(numbers))
+        for (stem, group, sheet), members in groupby(records, key=lambda record: record[:3]):
+            remaining = (record[3] for record in members)
+            for overflow, first in enumerate(remaining):
+                name = _file_name(stem, sheet, overflow)
                 staged = f"{self.staging}/{task.taskAttemptId()}-{name}"
                 row_count = self._write_file(staged, self._one_sheet(chain([first], remaining)))
                 yield _receipt(staged=staged, file_name=name, group=group, row_count=row_count)
@@ -158,8 +176,8 @@ def _receipt(**values: Any) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values], pa.schema(types))
 
 
-def _file_name(stem: str, partition: int, number: int) -> str:
-    return f"{stem}-{partition:06d}-{number:04d}.xlsx"
+def _file_name(stem: str, sheet: int, overflow: int) -> str:
+    return f"{stem}-{sheet:06d}-{overflow:04d}.xlsx"
 
 
 def _cell_start(index: int) -> str:

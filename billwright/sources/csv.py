@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwright.extras import as_extras, columns_as_extras
 from billwright.functions.quoting import literal, quote
 from billwright.layout import Layout
 from billwright.operators.columns import fill_template
+from billwright.schemas import BROKEN_RECORD, EXTRAS
 from billwright.sources.folders import spread
 
 # A text that no cell holds. Naming it as the null value keeps "" apart from a cell left out.
 _NO_CELL = "\ufffe"
+_BROKEN = "_broken_record"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = literal(rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++')
@@ -26,18 +29,36 @@ def read_csv(
     layout: Layout,
     multiline: bool = True,
     optional: Collection[str] = (),
+    extras_from: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, finding the layout's columns by their headers.
 
     Pass ``multiline=False`` when no cell holds a line break: Spark can then split large files.
-    The files may lack the ``optional`` headers, whose columns are then null.
+    The files may lack the ``optional`` headers, whose columns are then null. With ``extras_from``
+    those and all undeclared columns are added as extras of that origin.
+
+    A record with more or fewer fields than the header cannot be trusted in any cell. If the layout
+    has the column ``broken_record``, that holds its text and all others are null. Otherwise such
+    a record fails the read.
     """
-    cells = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=multiline, nullValue=_NO_CELL
+    reader = spark.read.options(
+        header=True, enforceSchema=False, escape='"', multiLine=multiline, nullValue=_NO_CELL
     )
-    layout.require(layout.headers, [*cells.columns, *optional])
-    found = {name: quote(header) for name, _, header in layout if header in cells.columns}
-    return fill_template(cells, layout, found)
+    in_file = reader.csv(path).schema
+    headers = list(in_file.names)
+    layout.require(layout.without(BROKEN_RECORD.name).headers, [*headers, *optional])
+    found = {name: quote(header) for name, _, header in layout if header in headers}
+    # Only a parser that is asked for all columns counts the fields.
+    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_BROKEN, mode="FAILFAST")
+    if BROKEN_RECORD.name in layout.names:
+        reader, in_file = reader.option("mode", "PERMISSIVE"), in_file.add(_BROKEN, "string")
+        found = {name: f"if({_BROKEN} IS NULL, {cell}, NULL)" for name, cell in found.items()}
+        found[BROKEN_RECORD.name] = rf"trim(BOTH '\r\n' FROM {_BROKEN})"
+    if extras_from:
+        others = (each for each in headers if each in optional or each not in layout.headers)
+        found[EXTRAS.name] = columns_as_extras(extras_from, others)
+        layout = Layout(layout.name, [*layout, EXTRAS])
+    return fill_template(reader.schema(in_file).csv(path), layout, found)
 
 
 @dataclass(frozen=True)
@@ -54,11 +75,12 @@ class CsvScan:
     records: DataFrame
 
 
-def scan_csv_files(files: DataFrame, layout: Layout) -> CsvScan:
+def scan_csv_files(files: DataFrame, layout: Layout, extras_from: str | None = None) -> CsvScan:
     """Read files given as rows of ``file_path``, ``modified_at`` and ``file_text``.
 
     Spark's reader takes one header for all files. Here each file's own header says where its
-    columns are, and a file that lacks one of them is refused.
+    columns are, and a file that lacks one of them is refused. With ``extras_from`` a record's
+    other cells are added as extras of that origin.
     """
     wanted = f"array({', '.join(map(literal, layout.headers))})"
     raw_header = _raw_fields(f"regexp_extract(text, {_RECORD}, 0)")
@@ -82,6 +104,7 @@ def scan_csv_files(files: DataFrame, layout: Layout) -> CsvScan:
         "size(absent) = 0 AS loaded",
         "if(size(absent) = 0, NULL, 'The header lacks ' || array_join(absent, ', ')) AS error",
     )
+    others = f"transform(header, name -> if(array_contains({wanted}, name), NULL, name))"
     # Rebalancing here keeps the work on the records of one large file from staying in one task.
     records = (
         headed.filter("size(absent) = 0")
@@ -90,14 +113,18 @@ def scan_csv_files(files: DataFrame, layout: Layout) -> CsvScan:
             "modified_at",
             "places",
             "width",
+            f"{others if extras_from else 'NULL'} AS others",
             f"posexplode(regexp_extract_all(text, {_RECORD}, 0)) AS (src_row, record)",
         )
         .filter("src_row > 0")
         .hint("rebalance", "src_file", "src_row")
     )
     picked = f"transform(places, place -> {_unquoted('get(fields, place)')})"
+    values = f"transform(fields, field -> {_unquoted('field')})"
+    extras = [f"{as_extras(extras_from, 'others', values)} AS extras"] if extras_from else []
     split = records.selectExpr("*", f"{_raw_fields('record')} AS fields").selectExpr(
-        "* EXCEPT (places, width, fields)",
+        "* EXCEPT (places, width, others, fields)",
+        *extras,
         "size(fields) = width AS fits_header",
         f"{picked} AS cells",
     )

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.errors import InputError, SchemaError
+from billwright.extras import columns_as_extras
 from billwright.layout import Layout
 from billwright.operators.columns import fill_template
 from billwright.operators.ordering import number_rows
@@ -43,6 +45,7 @@ EARLIER_OUTPUTS = {
     "accepted": schemas.CHECKED,
     "refused": schemas.REFUSED,
     "upload": schemas.UPLOAD,
+    "members": schemas.UPLOAD_MEMBERS,
 }
 _ALL_LAYOUTS = LAYOUTS | EARLIER_OUTPUTS
 
@@ -56,7 +59,10 @@ _IMPLIED_BY_FILE = {
     "received_at": "modified_at",
 }
 
-# Only reports use this column, so a file may lack it.
+# The inputs whose further columns can be carried along, and the origin that those then show.
+_EXTRAS_ORIGINS = {"invoices": "export", "site_master": "site"}
+
+# Only reports use this column, so a file may lack it, and to the run it is an extra.
 _OPTIONAL_HEADERS = {schemas.DISTRICT.header}
 
 
@@ -115,43 +121,52 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         layout, location = _ALL_LAYOUTS[name], self.location(name)
+        origin = _EXTRAS_ORIGINS.get(name) if self._settings.carry_extras else None
         if isinstance(location, DataFrame):
-            return layout.conform(location)
+            return _conform(location, layout, origin)
         if self.is_folder_of_files(name):
             files = read_folder(self.spark, location, FILE_PATTERNS[name])
             return layout.select(files.selectExpr("*", "CAST(file_bytes AS STRING) AS file_text"))
         if location.endswith((".csv", ".xlsx")):
-            return self._read_by_headers(location, layout)
-        return layout.conform(self.spark.read.parquet(location))
+            return self._read_by_headers(location, name, origin)
+        return _conform(self.spark.read.parquet(location), layout, origin)
 
-    def _read_by_headers(self, path: str, layout: Layout) -> DataFrame:
+    def _read_by_headers(self, path: str, name: str, origin: str | None) -> DataFrame:
+        layout, is_csv = _ALL_LAYOUTS[name], path.endswith(".csv")
         if "src_row" in layout.names:
             raise InputError(f"{path} must be Parquet; give workbooks as po_workbooks instead")
         if layout is schemas.RAW_INVOICES:
-            # The id stays text, so that a bad one is quarantined like a bad date or amount.
-            layout = Layout(layout.name, [*schemas.INVOICE.as_text(), schemas.EXPORTED_AT])
-        spelled_out = layout.without(*_IMPLIED_BY_FILE)
-        read = self._read_csv if path.endswith(".csv") else self._read_workbook
-        rows = read(path, spelled_out)
+            # A bad id and a broken record are quarantined like a bad date or amount.
+            as_text = [*schemas.INVOICE.as_text(), schemas.EXPORTED_AT]
+            layout = Layout(layout.name, [*as_text, schemas.BROKEN_RECORD] if is_csv else as_text)
+        spelled_out = layout.without(*_IMPLIED_BY_FILE).headed(self._settings.headers, name)
+        rows = (self._read_csv if is_csv else self._read_workbook)(path, spelled_out, origin)
         if "row_id" in layout.names:
             rows = number_rows(rows, ["src_file", "src_row"])
+        if origin:
+            layout = Layout(layout.name, [*layout, schemas.EXTRAS])
         values = {name: _IMPLIED_BY_FILE.get(name, name) for name in layout.names}
         return fill_template(rows, layout, values)
 
-    def _read_csv(self, path: str, layout: Layout) -> DataFrame:
-        rows = read_csv(self.spark, path, layout, optional=_OPTIONAL_HEADERS).selectExpr(
+    def _read_csv(self, path: str, layout: Layout, origin: str | None) -> DataFrame:
+        multiline = not self._settings.split_csv
+        rows = read_csv(self.spark, path, layout, multiline, _OPTIONAL_HEADERS, origin).selectExpr(
             "*",
             "_metadata.file_path AS src_file",
             "_metadata.file_modification_time AS modified_at",
-            "monotonically_increasing_id() AS src_row",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS src_row",
         )
         return spread(rows)
 
-    def _read_workbook(self, path: str, layout: Layout) -> DataFrame:
+    def _read_workbook(self, path: str, layout: Layout, origin: str | None) -> DataFrame:
         is_site_report = layout.name == schemas.SITE_MASTER.name
-        header_row = self._settings.site_header_row if is_site_report else 1
-        required = [header for header in layout.headers if header not in _OPTIONAL_HEADERS]
-        spec = SheetSpec(layout, header_row, required=required, numbers_in_text=True)
+        spec = SheetSpec(
+            layout,
+            header_row=self._settings.site_header_row if is_site_report else 1,
+            required=[header for header in layout.headers if header not in _OPTIONAL_HEADERS],
+            numbers_in_text=True,
+            extras_from=origin,
+        )
         scan = scan_workbooks(read_folder(self.spark, path), spec).stored()
         refused = scan.files.filter("NOT loaded").first()
         if refused:
@@ -159,3 +174,13 @@ class Inputs:
                 f"Cannot read {layout.name} from {refused.file_path}: {refused.error}"
             )
         return scan.rows
+
+
+def _conform(rows: DataFrame, layout: Layout, origin: str | None) -> DataFrame:
+    """The layout's columns and, if an origin is given, all others as extras."""
+    if not origin:
+        return layout.conform(rows)
+    used = {name for name, _, header in layout if header not in _OPTIONAL_HEADERS}
+    extras = columns_as_extras(origin, (name for name in rows.columns if name not in used))
+    carrying = rows.withColumn(schemas.EXTRAS.name, F.expr(extras))
+    return Layout(layout.name, [*layout, schemas.EXTRAS]).conform(carrying)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from billwright.extras import as_extras
 from billwright.functions.quoting import quote
 from billwright.functions.text import parse_whole_number
 from billwright.layout import Field, Layout
@@ -24,7 +26,7 @@ _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 _ROWS_PER_BATCH = 10_000
 _SCAN_DDL = (
     "file_path string, modified_at timestamp_ntz, error string, row_count bigint,"
-    " src_row bigint, texts array<string>, is_number array<boolean>"
+    " src_row bigint, texts array<string>, is_number array<boolean>, others map<string, string>"
 )
 _SCAN_SCHEMA = pa.schema(
     {
@@ -35,6 +37,7 @@ _SCAN_SCHEMA = pa.schema(
         "src_row": pa.int64(),
         "texts": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
+        "others": pa.map_(pa.string(), pa.string()),
     }
 )
 
@@ -49,6 +52,8 @@ class SheetSpec:
         skip_rows: How many sheet rows directly below the header are not data.
         required: Headers without which a file is refused.
         numbers_in_text: Whether a text cell may fill a number column.
+        extras_from: If given, the cells under all but the required headers are added as extras
+            of this origin.
     """
 
     layout: Layout
@@ -56,6 +61,7 @@ class SheetSpec:
     skip_rows: int = 0
     required: Sequence[str] = ()
     numbers_in_text: bool = False
+    extras_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,9 @@ class WorkbookScan:
     @property
     def rows(self) -> DataFrame:
         """The data rows, with ``src_file``, ``modified_at`` and ``src_row`` below the header."""
-        cells = (self._typed_cell(index, field) for index, field in enumerate(self.spec.layout))
+        cells = [self._typed_cell(index, field) for index, field in enumerate(self.spec.layout)]
+        if origin := self.spec.extras_from:
+            cells.append(f"{as_extras(origin, 'map_keys(others)', 'map_values(others)')} AS extras")
         return self.decoded.filter("src_row IS NOT NULL").selectExpr(
             "file_path AS src_file", "src_row", "modified_at", *cells
         )
@@ -111,6 +119,22 @@ def scan_workbooks(files: DataFrame, spec: SheetSpec) -> WorkbookScan:
     return WorkbookScan(contents.mapInArrow(partial(_decode_batches, spec), _SCAN_DDL), spec)
 
 
+def scan_cells(files: DataFrame) -> DataFrame:
+    """Sound workbooks cell by cell: ``row``, ``position`` and ``text`` under each header."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content.as_py() for batch in batches for content in batch["file_bytes"]):
+            rows, places = first_sheet_rows(content), None
+            while some := dict(islice(rows, _ROWS_PER_BATCH)):
+                places = places or range(1, max(some[1]) + 1)
+                texts = [[cell and cell.text for cell in map(r.get, places)] for r in some.values()]
+                yield pa.record_batch({"row": list(some), "texts": texts})
+
+    rows = files.select("file_bytes").mapInArrow(decode, "row bigint, texts array<string>")
+    cells = rows.selectExpr("row", "posexplode(texts)")
+    return cells.selectExpr("row", "pos + 1 AS position", "col AS text")
+
+
 def _decode_batches(spec: SheetSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[dict[str, Any]] = []
     for batch in batches:
@@ -150,6 +174,12 @@ def _data_rows(spec: SheetSpec, content: bytes) -> list[dict[str, Any]]:
                     "is_number": [cell and cell.is_number for cell in picked],
                 }
             )
+            if spec.extras_from:
+                rows[-1]["others"] = [
+                    (header, cells[column].text)
+                    for header, column in column_of.items()
+                    if column in cells and header not in spec.required
+                ]
     absent = [header for header in spec.required if header not in column_of]
     if absent:
         raise LookupError(f"row {spec.header_row} lacks {', '.join(map(repr, absent))}")

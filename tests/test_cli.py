@@ -20,12 +20,13 @@ def test_job_takes_inputs_and_settings(spark, tmp_path, capsys):
     status = cli.main(
         ["pooled_site_totals", "--source", tables, "--input", f"invoices={export}"]
         + ["--output", str(tmp_path / "out"), "--run-date", "2024-05-10", "--parent-codes", "Q7"]
+        + ["--headers", "pooled.pooled_total=Sum = all", "--split-csv"]
     )
 
     assert status == 0
     assert "42.00" in capsys.readouterr().out
     written = f"{latest(spark, str(tmp_path / 'out')).path}/pooled_site_totals.csv"
-    assert spark.read.csv(written, header=True).first()["Pooled Total"] == "42.00"
+    assert spark.read.csv(written, header=True).first()["Sum = all"] == "42.00"
 
 
 def test_report_is_published_when_an_output_is_given(spark, tmp_path):

@@ -136,7 +136,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
         "plain.csv": invoice_csv(
             [invoice(1, description=awkward), invoice("x"), invoice(9, "abc")]
         ),
-        "_marked.csv": "\N{BYTE ORDER MARK}\r\n" + invoice_csv([invoice(2, description="")], "\r\n"),
+        "_bom.csv": "\N{BYTE ORDER MARK}\r\n" + invoice_csv([invoice(2, description="")], "\r\n"),
         "reordered.csv": csv_text(
             [["Memo", *headers[::-1]], ["", *cells[::-1]], [], cells, ["", *cells[::-1], ""]]
         ).rstrip("\n"),
@@ -151,7 +151,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     assert bag(typed.select("src_file", "internal_id", "total", "description")) == bag(
         [
             ("plain.csv", 1, 100, awkward),
-            ("_marked.csv", 2, 100, None),
+            ("_bom.csv", 2, 100, None),
             ("reordered.csv", 3, 100, "Cleaning"),
         ]
     )
@@ -173,7 +173,7 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     assert bag(billwright.invoice_file_manifest(spark, source).drop("error")) == bag(
         [
             ("plain.csv", True, 1, 2),
-            ("_marked.csv", True, 1, 0),
+            ("_bom.csv", True, 1, 0),
             ("reordered.csv", True, 1, 2),
             ("narrow.csv", False, 0, 0),
             ("header.csv", True, 0, 0),

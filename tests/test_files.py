@@ -12,11 +12,12 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from billwright import schemas
+from billwright import Settings, schemas
 from billwright.errors import SchemaError
 from billwright.layout import Layout
 from billwright.sinks.text import write_csv, write_verdict
 from billwright.sinks.workbooks import write_grouped_workbooks, write_workbooks
+from billwright.sinks.xlsx import write_workbook
 from billwright.sources.csv import read_csv
 from billwright.sources.folders import read_folder
 from billwright.sources.workbooks import SheetSpec, scan_workbooks
@@ -113,7 +114,7 @@ def test_rows_continue_in_order_in_further_workbooks(spark, tmp_path):
 
     files = write_workbooks(rows, str(tmp_path), wide, [F.desc("c0")], rows_per_sheet=10)
 
-    assert max(file.row_count for file in files) <= 10
+    assert [file.row_count for file in files] == [10] * 9 + [5]
     in_files = read_back(spark, tmp_path, wide).orderBy("src_file", "src_row")
     assert [row.c29 for row in in_files.collect()] == list(range(94 + 29, 28, -1))
 
@@ -138,6 +139,19 @@ def test_groups_get_safe_and_distinct_files(spark, tmp_path):
     assert bag([(group_of[row.src_file], row.n) for row in in_files]) == bag(rows)
 
 
+def test_number_of_workbooks_follows_the_rows_and_not_the_partitions(spark, tmp_path):
+    layout = Layout("groups", [("g", "string", "Group")])
+    rows = spark.range(0, 2000, 1, 40).selectExpr("if(id % 2 = 0, 'hot', string(id % 10)) AS g")
+    files = write_grouped_workbooks(rows, str(tmp_path), layout, "g", rows_per_sheet=400)
+    assert [file.row_count for file in files] == [200] * 5 + [400, 400, 200]
+
+
+def test_table_that_fits_a_sheet_is_one_workbook_by_default(spark, tmp_path):
+    layout, size = Layout("ids", [("id", "bigint", "N")]), Settings().rows_per_workbook
+    files = write_workbooks(spark.range(300_000), str(tmp_path), layout, ["id"], size)
+    assert [file.row_count for file in files] == [300_000]
+
+
 def test_failed_export_leaves_no_file(spark, tmp_path):
     layout = Layout("groups", [("g", "string", "Group")])
     rows = spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('lost'), string(id)) AS g")
@@ -146,15 +160,19 @@ def test_failed_export_leaves_no_file(spark, tmp_path):
     assert list(tmp_path.glob("*.xlsx")) == []
 
 
-def test_retried_tasks_leave_no_partial_or_second_file(spark, tmp_path):
-    def lose_first_attempt(batches):
-        for number, batch in enumerate(batches):
-            if number == 3 and TaskContext.get().attemptNumber() == 0:
+def test_retried_tasks_leave_no_partial_or_second_file(spark, tmp_path, monkeypatch):
+    def lose_first_attempt(rendered_rows):
+        for number, cells in enumerate(rendered_rows):
+            if number == 1000 and TaskContext.get().attemptNumber() == 0:
                 raise OSError("executor lost for the test")
-            yield batch
+            yield cells
 
+    monkeypatch.setattr(
+        "billwright.sinks.workbooks.write_workbook",
+        lambda target, rendered_rows: write_workbook(target, lose_first_attempt(rendered_rows)),
+    )
     layout = Layout("groups", [("g", "string", "Group"), ("id", "bigint", "N")])
-    rows = spark.range(0, 100_000, 1, 2).mapInArrow(lose_first_attempt, "id bigint")
+    rows = spark.range(0, 100_000, 1, 2)
 
     files = write_grouped_workbooks(
         rows.selectExpr("*", "'a' AS g"), str(tmp_path), layout, "g", 7000

@@ -1,12 +1,20 @@
 """The monthly run: the files it hands on, and how it stops, restarts and notices changes."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from billwright import MonthlyRun, Settings, monthly_billing_run, schemas, verify_run_files
+from billwright import (
+    MonthlyRun,
+    Settings,
+    monthly_billing_run,
+    resume_billing_run,
+    schemas,
+    verify_run_files,
+)
 from billwright.errors import SchemaError, StageOrderError
 from billwright.jobs import outputs
 from billwright.sources.csv import read_csv
@@ -52,8 +60,8 @@ def test_csv_outputs_read_back_unchanged(spark, finished, odd_tables):
         (3, outputs.BALANCES),
         (6, outputs.TRACKING),
     ]:
-        path = output.path(finished.published(stage).path)
-        assert bag(read_csv(spark, path, output.exported_layout)) == by_sql(odd_tables, output.name)
+        path, layout = output.path(finished.published(stage).path), output.exported_layout({})
+        assert bag(read_csv(spark, path, layout)) == by_sql(odd_tables, output.name)
 
 
 def test_every_prepared_row_is_accepted_or_an_exception(spark, finished, odd_tables):
@@ -104,6 +112,33 @@ def test_verification_finds_the_one_export_that_was_tampered_with(spark, odd_tab
     assert faults == {"po_request_list": (by_sql(odd_tables, "po_request_list").total(), 1, 1)}
 
 
+def test_verifying_on_another_day_changes_no_file(spark, copy_of_run):
+    before = files_under(copy_of_run)
+    checks = verify_run_files(spark, {}, copy_of_run, Settings(run_date=date(2025, 1, 1))).collect()
+    assert len(checks) == 11 and not any(any(check[-3:]) for check in checks)
+    assert files_under(copy_of_run) == before
+
+
+def test_summary_counts_the_accepted_file_itself(spark, copy_of_run):
+    for part in Path(copy_of_run).glob("3-*/*/accepted.csv/*.csv"):
+        part.with_name(f".{part.name}.crc").unlink()
+        part.write_text(csv_text([schemas.CHECKED.headers]))
+    summary = MonthlyRun(spark, {}, copy_of_run).summary()
+    assert summary.filter("output_name = 'accepted'").first().row_count == 0
+
+
+def test_resuming_a_real_run_leaves_its_finished_stages_untouched(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", invoices=[invoice(1)], po_lines=[po_line()])
+    run = MonthlyRun(spark, tables, str(tmp_path / "run"))
+    run.start(stages=[1, 2])
+    before = files_under(run.folder)
+
+    summary = resume_billing_run(spark, tables, run.folder).collect()
+
+    assert {(row.stage > 2, row.attempt) for row in summary} == {(False, 1), (True, 2)}
+    assert before.items() <= files_under(run.folder).items()
+
+
 def test_second_start_touches_nothing(spark, odd_tables, copy_of_run):
     before = files_under(copy_of_run)
     summary = monthly_billing_run(spark, odd_tables, copy_of_run)

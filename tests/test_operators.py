@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from billwright.errors import SchemaError
 from billwright.layout import Layout
 from billwright.operators import columns, filters, joins, ordering
-from billwright.operators.aggregates import combine_groups, first_per_key, last_per_key
+from billwright.operators.aggregates import first_per_key, last_per_key
 from billwright.operators.bloom import BloomFilter
+from billwright.operators.combining import combine_groups
 from billwright.operators.fuzzy import nearest_codes
 from billwright.operators.graph import connected_components, follow_chains
 from billwright.operators.quantiles import lower_median

@@ -12,9 +12,11 @@ import billwright
 from billwright import BillingMonth
 from billwright.errors import BillingError
 from billwright.operators.aggregates import aggregate, count_rows
+from billwright.operators.combining import combine_groups
 from billwright.operators.joins import distinct_without_keys_in, lookup_join
 from billwright.operators.ordering import running_sum, sequence_changes
-from billwright.storage.scratch import shared_folder
+from billwright.storage.scratch import checkpoint, shared_folder
+from tests.builders import invoice, po_line, write_tables
 from tests.support import bag, configured
 
 ROWS = 90_000
@@ -119,6 +121,41 @@ def test_ordered_operators_spread_a_hot_key_over_tasks(one_hot_key):
         assert largest_task(result) < ROWS / 2
 
 
+@pytest.fixture
+def hot_month(spark, tmp_path, many_partitions):
+    """A month of which a third is one group without a consolidated number, and no broadcasts."""
+    sites = ["HOT1" if n % 3 == 0 else f"S{n % 300:03d}" for n in range(9000)]
+    invoices = [invoice(n, "$1", site, description=f"Job {n}") for n, site in enumerate(sites)]
+    lines = [po_line(site, "5,000") for site in set(sites)]
+    issued = [{"group_key": "S001 - PO1", "consolidated_number": "CON1"}]
+    tables = write_tables(tmp_path, invoices=invoices, po_lines=lines, consolidation_map=issued)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        month = BillingMonth(spark, tables)
+        month.adopt("prepared", checkpoint(month.prepared.repartition(16)))
+        yield month
+
+
+def test_hot_group_is_rolled_up_by_many_tasks_into_whole_cells(hot_month, monkeypatch):
+    numbered = Mock(wraps=combine_groups)
+    monkeypatch.setattr("billwright.plans.consolidation.combine_groups", numbered)
+
+    groups = {row.site: row for row in hot_month.groups.collect()}
+
+    assert largest_task(numbered.call_args.args[0]) < 9000 / 4
+    assert "rangepartitioning(_key" in plan_of(hot_month.groups, "simple")
+    assert (len(groups), groups["HOT1"].total, groups["S001"].invoice_number) == (201, 3000, "CON1")
+    assert groups["HOT1"].description == " + ".join(sorted(f"Job {n}" for n in range(0, 9000, 3)))
+    assert groups["HOT1"].invoice_number == groups["HOT1"].description.replace("Job ", "INV")
+
+
+def test_tracking_shuffles_a_long_number_once_and_not_for_each_member(hot_month):
+    plan = plan_of(hot_month.tracking)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)
+    by_member = [columns for columns in shuffled if re.search("own_number|document", columns)]
+    assert by_member and not any("invoice_number" in columns for columns in by_member)
+    assert hot_month.tracking.filter("length(portal_invoice_number) > 25000").count() == 3000
+
+
 def test_top_sites_are_cut_before_the_shuffle(spark, small_tables):
     plan = plan_of(billwright.top_sites(spark, small_tables), "simple")
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -6,11 +6,20 @@ import pytest
 
 import billwright
 from billwright import Settings, latest, schemas
-from billwright.errors import InputError, SchemaError
+from billwright.errors import InputError, MalformedInvoiceError, SchemaError
 from billwright.sources.csv import read_csv
-from billwright.sources.inputs import Inputs
-from tests.builders import csv_text, invoice, site_report, workbook, write_tables
-from tests.support import bag, by_sql, files_under, frame
+from billwright.sources.inputs import Inputs, locations_in
+from tests.builders import (
+    csv_text,
+    invoice,
+    invoice_csv,
+    po_line,
+    site_report,
+    workbook,
+    write_table,
+    write_tables,
+)
+from tests.support import bag, by_sql, configured, files_under, frame
 
 
 def test_stages_chain_through_their_csv_files_and_workbooks(spark, small_tables, tmp_path):
@@ -93,3 +102,58 @@ def test_mistyped_and_missing_input_names_are_refused(spark):
         billwright.group_counts(spark, {"invoice": "somewhere"})
     with pytest.raises(InputError, match="'invoices' was not given"):
         billwright.group_counts(spark, {})
+
+
+def test_tracking_follows_the_upload_that_was_sent(spark, tmp_path):
+    invoices = [invoice(1), invoice(2), invoice(3, site="ABC1X", document_number=None)]
+    invoices.append(invoice(4, site="ABC1X", document_number="INV3"))
+    tables = write_tables(tmp_path / "in", invoices=invoices, po_lines=[po_line()])
+    upload = billwright.build_upload(spark, tables, str(tmp_path / "out"))
+    folder = latest(spark, str(tmp_path / "out")).path
+    sent = {"upload": f"{folder}/build_upload.xlsx", "members": f"{folder}/upload_members.parquet"}
+    issued_later = {"group_key": "ABC1 - PO1", "consolidated_number": "CON1"}
+    write_table(f"{tables}/consolidation_map.parquet", "consolidation_map", [issued_later])
+
+    def pairs(source):
+        records = billwright.tracking_records(spark, source).collect()
+        return sorted((row.source_number, row.portal_invoice_number) for row in records)
+
+    expected = [("INV1", "INV1 + INV2"), ("INV2", "INV1 + INV2"), ("INV3", "INV3")]
+    assert pairs(sent) == pairs(locations_in(tables) | sent) == expected
+    assert pairs(sent | {"upload": upload.filter("sequence_number = 1")}) == expected[:2]
+    with pytest.raises(InputError, match="No member was uploaded as 'INV1 . INV2'"):
+        pairs(locations_in(tables) | {"upload": sent["upload"]})
+
+
+@pytest.mark.parametrize("split_csv", [False, True])
+def test_broken_records_are_quarantined_whole_or_fail_a_strict_run(spark, tmp_path, split_csv):
+    # Damaged on purpose: a comma that is not quoted, and a file cut off in its last PO.
+    text = invoice_csv([invoice(number, po_number="PO1234") for number in (1, 2, 3)])
+    header, good, long, cut = text.splitlines()
+    long, cut = long.replace("Depot", "Depot, East"), cut[: cut.index("34")]
+    (tmp_path / "export.csv").write_text("\n".join([header, good, long, cut]))
+    tables = write_tables(tmp_path / "in", site_master=[{"site": "ABC1"}])
+    source, output = locations_in(tables) | {"invoices": tmp_path / "export.csv"}, f"{tmp_path}/out"
+
+    prepared = billwright.prepare_invoices(spark, source, output, Settings(split_csv=split_csv))
+
+    assert [row.internal_id for row in prepared.collect()] == [1]
+    quarantine = spark.read.parquet(f"{latest(spark, output).path}/quarantine.parquet").collect()
+    assert sorted(row[-2:] for row in quarantine) == [(t, ["broken_record"]) for t in (long, cut)]
+    strict = Settings(split_csv=split_csv, strict=True)
+    with pytest.raises(MalformedInvoiceError, match="does not fit its header"):
+        billwright.prepare_invoices(spark, source, output, strict)
+
+
+def test_large_csv_is_split_in_order_and_a_broken_lookup_is_refused(spark, tmp_path):
+    path, rows = tmp_path / "aliases.csv", [[f"S{n}", "HUB"] for n in range(1, 3001)]
+    path.write_text(csv_text([["Site", "Colocated"], *rows]))
+    layout = schemas.SITE_ALIASES.without("row_id")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert read_csv(spark, str(path), layout, multiline=False).rdd.getNumPartitions() > 5
+        aliases = Inputs(spark, {"site_aliases": path}, Settings(split_csv=True))["site_aliases"]
+        assert aliases.filter("site = 'S' || row_id").count() == 3000
+
+    path.write_text("Site,Colocated\nA,B,C\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        Inputs(spark, {"site_aliases": path})["site_aliases"].collect()

@@ -86,7 +86,7 @@ def test_batch_on_one_purchase_order_touches_only_its_bucket(spark, tmp_path, mo
     billwright.stream_funds_status(spark, source, str(output))
 
     read, opened = BucketedTable.read, []
-    monkeypatch.setattr(BucketedTable, "read", lambda *args: opened.append(read(*args)) or opened[-1])
+    monkeypatch.setattr(BucketedTable, "read", lambda *of: opened.append(read(*of)) or opened[-1])
     write_table(tmp_path / "landing/1.parquet", "invoices", [invoice(99, po_number="PO7")])
     status = billwright.stream_funds_status(spark, source, str(output), buckets=5)
 
