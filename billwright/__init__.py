@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 
 from billwright.jobs.backfill import backfill_billing_months
 from billwright.jobs.exception_workbooks import export_exception_workbooks
-from billwright.jobs.handover import verify_run_files
+from billwright.jobs.follow_up import billing_adjustments, follow_up_billing_run
+from billwright.jobs.handover import publish_handover_files, verify_run_files
 from billwright.jobs.ingest import (
     ingest_invoice_files,
     ingest_po_workbooks,
@@ -24,6 +25,7 @@ from billwright.jobs.ledgers import (
     upsert_site_master,
 )
 from billwright.jobs.monthly_run import MonthlyRun, monthly_billing_run, resume_billing_run
+from billwright.jobs.review_files import carry_extra_columns
 from billwright.jobs.stages import (
     build_upload,
     check_funds,
@@ -119,10 +121,12 @@ __all__ = [
     "approx_portal_screen",
     "attach_site_columns",
     "backfill_billing_months",
+    "billing_adjustments",
     "billing_gaps",
     "billing_summary",
     "build_session",
     "build_upload",
+    "carry_extra_columns",
     "change_sequence",
     "check_funds",
     "cluster_funds_check",
@@ -137,6 +141,7 @@ __all__ = [
     "exception_aging",
     "exception_report",
     "export_exception_workbooks",
+    "follow_up_billing_run",
     "forecast_group_billing",
     "funding_shortfall",
     "group_counts",
@@ -169,6 +174,7 @@ __all__ = [
     "predict_funding_risk",
     "prepare_invoices",
     "preview_invoices",
+    "publish_handover_files",
     "recheck_funds",
     "reconcile_upload",
     "refresh_po_lines",
