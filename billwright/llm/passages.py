@@ -10,12 +10,14 @@ stretches of windows with one anchor, and a stretch can match only in its anchor
 2. the passages are compiled into an Aho-Corasick automaton;
 3. the stretches stream through it, which locates every occurrence and each passage's first.
 
-A stretch that many documents share is streamed once for all of them.
+A stretch that many documents share is streamed once for all of them. An anchor in a very common
+phrase has as many stretches as that phrase has surroundings, so there each window is its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from billwright.llm.arrays import (
+    SLICE_SIZE,
     binaries,
     lists,
     offsets_of,
@@ -36,11 +39,12 @@ from billwright.llm.arrays import (
 )
 from billwright.llm.corpus import identified_texts, with_notes
 from billwright.llm.words import Words, over_runs, run_hashes, sequence_hashes
-from billwright.operators.aggregates import aggregate, count_rows
+from billwright.operators.aggregates import aggregate
 from billwright.operators.joins import lookup_join
 from billwright.storage.scratch import scratch_table
 
 _STRETCH = ["anchor", "digest"]
+_PLACES = "anchor bigint, digest bigint, doc_id bigint, start int, words int"
 _SPANS = "array<struct<start: int, end: int>>"
 
 # The automaton searches a node's children one by one. Spelling a word as two characters, the
@@ -65,8 +69,9 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = identified_texts(docs)
-    places = _recurring_places(texts, window)
-    matches = _sharded_stretches(texts, places, window, shard_words).applyInArrow(
+    places = _recurring(texts.mapInArrow(partial(_cut_stretches, window), _PLACES))
+    places = _without_crowding(texts, places, window, shard_words // 2)
+    matches = _sharded_stretches(texts, places, shard_words).groupBy("shard").applyInArrow(
         lambda shard: _locate(shard, window),
         "anchor bigint, digest bigint, skip int, length int, first_doc bigint",
     )
@@ -84,83 +89,91 @@ def remove_repeated_passages(
     )
 
 
-def _recurring_places(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches whose anchor several documents hold: ``words`` words from ``start`` on."""
+def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of every stretch: ``words`` words of a document from ``start`` on."""
     core = max(window // 3, 1)
+    for batch in sliced(batches, "text"):
+        words = Words.of(batch["text"])
+        hashes = words.hashes()
+        windows, counts = words.runs(window)
+        anchors = over_runs(run_hashes(hashes, core), window - core + 1, np.minimum)[windows]
+        text_of = owners(counts)
+        firsts = np.flatnonzero(run_starts(anchors) | run_starts(text_of))
+        sizes = np.diff(firsts, append=len(windows))
+        yield _places(
+            anchors[firsts],
+            sequence_hashes(run_hashes(hashes, window)[windows], sizes),
+            batch["doc_id"].take(text_of[firsts]),
+            windows[firsts] - words.offsets[text_of[firsts]],
+            sizes + window - 1,
+        )
 
-    def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            words = Words.of(batch["text"])
-            hashes = words.hashes()
-            windows, counts = words.runs(window)
-            anchors = over_runs(run_hashes(hashes, core), window - core + 1, np.minimum)[windows]
-            text_of = owners(counts)
-            firsts = np.flatnonzero(run_starts(anchors) | run_starts(text_of))
-            sizes = np.diff(firsts, append=len(windows))
-            digests = sequence_hashes(run_hashes(hashes, window)[windows], sizes)
-            yield pa.record_batch(
-                {
-                    "anchor": anchors[firsts].view(np.int64),
-                    "digest": digests.view(np.int64),
-                    "doc_id": batch["doc_id"].take(text_of[firsts]),
-                    "start": (windows[firsts] - words.offsets[text_of[firsts]]).astype(np.int32),
-                    "words": (sizes + window - 1).astype(np.int32),
-                }
-            )
 
-    schema = "anchor bigint, digest bigint, doc_id bigint, start int, words int"
-    places = scratch_table(texts.mapInArrow(cut_stretches, schema))
+def _cut_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of the windows at some ``starts``, each with its own hash as its anchor."""
+    for batch in sliced(batches, "text"):
+        words, starts = Words.of(batch["text"]), np.asarray(batch["starts"].flatten())
+        text_of = owners(np.asarray(batch["starts"].value_lengths()))
+        own = run_hashes(words.hashes(), window)[words.offsets[text_of] + starts]
+        yield _places(own, own, batch["doc_id"].take(text_of), starts, np.full(len(own), window))
+
+
+def _places(
+    anchors: np.ndarray, digests: np.ndarray, ids: pa.Array, starts: np.ndarray, words: np.ndarray
+) -> pa.RecordBatch:
+    hashes = {"anchor": anchors.view(np.int64), "digest": digests.view(np.int64)}
+    extent = {"start": starts.astype(np.int32), "words": words.astype(np.int32)}
+    return pa.record_batch({**hashes, "doc_id": ids, **extent})
+
+
+def _recurring(places: DataFrame) -> DataFrame:
+    """The places whose anchor several documents hold."""
+    places = scratch_table(places)
     anchors = aggregate(places, ["anchor"], recurs="min(doc_id) < max(doc_id)").filter("recurs")
     return scratch_table(lookup_join(places, anchors, ["anchor"], "left_semi", hot_keys_in=places))
 
 
-def _sharded_stretches(texts: DataFrame, places: DataFrame, window: int, shard_words: int):
-    """The text of each distinct stretch, with its lowest and highest document, grouped by shard.
-
-    An anchor in a very common phrase has as many stretches as that phrase has surroundings. Such
-    stretches go window by window, each ``skip`` words in, to the shard of the window's own hash.
-    """
-    stretches = scratch_table(
-        aggregate(places, [*_STRETCH, "words"], at="min(struct(doc_id, start))", last="max(doc_id)")
-    )
-    crowded = count_rows(stretches, ["anchor"]).filter(f"row_count > {shard_words // window // 2}")
-    marked = lookup_join(stretches, crowded, ["anchor"], hot_keys_in=stretches).selectExpr(
-        "at.doc_id",
-        f"if(row_count IS NULL, words, bigint(words - {window - 1}) * {window}) AS load",
-        "struct(anchor, digest, at.start, words, last, row_count IS NOT NULL AS crowded) AS wish",
-    )
-    wanted = scratch_table(
-        aggregate(marked, ["doc_id"], load="sum(load)", wishes="collect_list(wish)")
-    )
+def _without_crowding(texts: DataFrame, places: DataFrame, window: int, most: int) -> DataFrame:
+    """Cut places into single windows where an anchor's distinct stretches exceed ``most`` words."""
+    loads = aggregate(places.select(*_STRETCH, "words").distinct(), ["anchor"], load="sum(words)")
+    crowded = scratch_table(loads.filter(f"load > {most:d}"))
+    if crowded.isEmpty():
+        return places
+    marked = lookup_join(places, crowded, ["anchor"], hot_keys_in=places)
+    starts = f"flatten(collect_list(sequence(start, start + words - {window:d})))"
+    wanted = scratch_table(aggregate(marked.filter("load IS NOT NULL"), ["doc_id"], starts=starts))
+    windows = with_notes(texts, wanted, "inner").mapInArrow(partial(_cut_windows, window), _PLACES)
+    return scratch_table(marked.filter("load IS NULL").drop("load").union(_recurring(windows)))
+
+
+def _sharded_stretches(texts: DataFrame, places: DataFrame, shard_words: int) -> DataFrame:
+    """The text of each distinct stretch, with its ``shard`` and its lowest and highest document."""
+    stretches = aggregate(
+        places, [*_STRETCH, "words"], at="min(struct(doc_id, start))", last="max(doc_id)"
+    ).select("*", "at.*")
+    wishes = "collect_list(struct(anchor, digest, start, words, last))"
+    wanted = scratch_table(aggregate(stretches, ["doc_id"], load="sum(words)", wishes=wishes))
     shards = (wanted.selectExpr("sum(load)").first()[0] or 0) // shard_words + 1
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 4 * shard_words // window + 1):
+        for batch in sliced(batches, "text", SLICE_SIZE // 4):
             data, starts, ends, offsets = _word_places(batch["text"])
             wishes = pa.RecordBatch.from_struct_array(batch["wishes"].flatten())
-            start, words, split = (np.asarray(wishes[n]) for n in ("start", "words", "crowded"))
-            counts = np.where(split, words - window + 1, 1)
-            wish, skip = owners(counts), ranges(0, counts)
-            text_of = owners(np.asarray(batch["wishes"].value_lengths()))[wish]
-            first = offsets[text_of] + start[wish] + skip
-            sizes = ends[first + np.where(split, window, words)[wish] - 1] - starts[first]
-            routes = np.asarray(wishes["anchor"]).view(np.uint64)[wish]
-            if split.any():
-                own = run_hashes(Words.of(batch["text"]).hashes(), window)[first]
-                routes = np.where(split[wish], own, routes)
+            text_of = owners(np.asarray(batch["wishes"].value_lengths()))
+            first = offsets[text_of] + np.asarray(wishes["start"])
+            sizes = ends[first + np.asarray(wishes["words"]) - 1] - starts[first]
             pieces = binaries(data[ranges(starts[first], sizes)], offsets_of(sizes))
             yield pa.record_batch(
                 {
-                    "shard": (routes % shards).view(np.int64),
-                    **{name: wishes[name].take(wish) for name in (*_STRETCH, "last")},
+                    "shard": np.asarray(wishes["anchor"]) % shards,
+                    **{name: wishes[name] for name in (*_STRETCH, "last")},
                     "first": batch["doc_id"].take(text_of),
-                    "skip": skip.astype(np.int32),
                     "text": pieces.view(pa.string()),
                 }
             )
 
-    schema = "shard long, anchor long, digest long, last long, first long, skip int, text string"
-    return with_notes(texts, wanted, "inner").mapInArrow(fetch, schema).groupBy("shard")
+    schema = "shard bigint, anchor bigint, digest bigint, last bigint, first bigint, text string"
+    return with_notes(texts, wanted, "inner").mapInArrow(fetch, schema)
 
 
 def _locate(shard: pa.Table, window: int) -> pa.Table:
@@ -186,7 +199,7 @@ def _locate(shard: pa.Table, window: int) -> pa.Table:
     first_doc = _lowest(passage, firsts[stretch], len(starts))[passage]
     matches = {
         **{name: shard[name].take(stretch) for name in _STRETCH},
-        "skip": (shard["skip"].to_numpy()[stretch] + skip).astype(np.int32),
+        "skip": skip.astype(np.int32),
         "length": lengths[passage].astype(np.int32),
         "first_doc": first_doc,
     }

@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 
+from billwright.llm import passages
 from billwright.llm.jobs import remove_passages
 from billwright.llm.passages import remove_repeated_passages
 from tests.llm.support import (
@@ -72,6 +75,19 @@ def test_copies_common_passages_and_odd_texts(spark, as_at_scale):
     assert_as_brute_force(spark, dict(enumerate(texts)), 50, shard_words=3000)
 
 
+def test_no_shard_gathers_a_passage_that_all_documents_hold(spark, as_at_scale, monkeypatch):
+    sharded, shard = [], passages._sharded_stretches
+    monkeypatch.setattr(
+        passages, "_sharded_stretches", lambda *of: sharded.append(shard(*of)) or sharded[0]
+    )
+    common = prose("common", 55) + ["again"] * 200
+    texts = {n: " ".join(prose(n, 40) + common + prose(f"{n}", 40)) for n in range(1500)}
+
+    assert_as_brute_force(spark, texts, 50, shard_words=2000)
+
+    assert max(Counter(row.shard for row in sharded[0].collect()).values()) < 100
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
