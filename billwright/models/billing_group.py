@@ -82,7 +82,9 @@ class BillingGroupModel:
         """
         keyed = invoices.selectExpr("*", _CASE)
         cases = invoices.select("description", "site_type").distinct().selectExpr(_CASE, _TERMS)
-        terms = scratch_table(cases).selectExpr("_case", "size(terms) AS n", "explode(terms) AS term")
+        terms = scratch_table(cases).selectExpr(
+            "_case", "size(terms) AS n", "explode(terms) AS term"
+        )
         scores = aggregate(
             lookup_join(terms, self.weights, ["term"], "inner", hot_keys_in=terms),
             ["_case", "billing_group"],

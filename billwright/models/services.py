@@ -91,7 +91,7 @@ def _rivals(ranked: DataFrame) -> DataFrame:
     with the same word after it. A common word thus never pairs its wordings with each other.
     """
     pairs = "transform(terms, (term, place) -> concat_ws(' ', term, get(terms, place + 1), ''))"
-    blocks = f"explode(concat(terms, {pairs}, transform({{}}, term -> '^' || term))) AS block".format
+    blocks = f"explode(terms || {pairs} || transform({{}}, term -> '^' || term)) AS block".format
     offered = ranked.selectExpr("position", blocks("slice(terms, 1, 1)"))
     asked = ranked.selectExpr("position", blocks("terms"))
     champions = aggregate(offered, ["block"], other="min(position)")

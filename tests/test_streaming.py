@@ -16,7 +16,7 @@ from billwright.sources.inputs import locations_in
 from billwright.storage.tables import BucketedTable, KeyedTable
 from tests.builders import delivered, invoice, po_line, po_workbook, write_table, write_tables
 from tests.odd_tables import odd_rows
-from tests.support import bag, by_sql, configured
+from tests.support import bag, by_sql, configured, files_under
 
 
 def forget_last_commit(output):
