@@ -141,7 +141,14 @@ FINDERS = (
         gazetteer=_matches(rf"(?i)\b{_DOMAINS}$"),
         cues=_MAIL_CUES,
     ),
-    # A card number that stands next to another number, which the certain pattern takes along.
+    # The next two find numbers that stand beside another, which the certain patterns take along.
+    Finder(
+        "phone",
+        r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+        needs="has_digit",
+        check="true",
+        cues=_PHONE_CUES,
+    ),
     Finder(
         "card",
         r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])",
@@ -154,7 +161,7 @@ FINDERS = (
     Finder(
         "phone",
         r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9+].)[0-9]{1,4}[ ./-])"
-        r"[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}+",
+        r"[0-9]{2,8}(?:[ .-][0-9]{2,4}(?![0-9])){0,3}+",
         needs="has_digit",
         shape="length(digits) BETWEEN 7 AND 12",
         check=_matches(r"^(?:\(?[2-9][0-9]{2}\W{1,2}[2-9][0-9]{2}\W[0-9]{4}|\(?0[1-9].{9,})$"),

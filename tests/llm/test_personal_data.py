@@ -33,6 +33,7 @@ REDACTIONS = {
     "😀 mail a.b@example.com or +1 (202) 555-0143.": "😀 mail [EMAIL] or [PHONE].",
     "\ufefffrom 10.0.0.255\ufeff, not 10.0.0.256": "\ufefffrom [IP]\ufeff, not 10.0.0.256",
     "10.1.2.3 4111111111111111": "[IP] [CARD]",
+    "+1 (202) 555-0143 4111111111111111 10.1.2.3": "[PHONE] [CARD] [IP]",
     "x.10.1.2.3.y@example.org!": "[EMAIL]!",
     "my card is 4111 1111 1111 1112": "my card is [CARD]",
     "write to pat [at] example [dot] com today": "write to [EMAIL] today",
