@@ -43,8 +43,8 @@ def lookup_join(
     of keys. Its hot keys are then salted, unless a side is small enough to broadcast.
     """
     left, right = _routed(rows, keys), _routed(lookup, keys)
-    hot = None if hot_keys_in is None else _hot_routes(hot_keys_in, lookup, keys)
-    if hot is not None:
+    shuffled = hot_keys_in is not None and not _fits_broadcast(lookup)
+    if shuffled and (hot := _hot_routes(hot_keys_in, keys)) is not None:
         left, right = _salted(left, right, hot)
     return left.join(right, ["_route", *keys], how).drop("_route")
 
@@ -57,7 +57,8 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size is within the session's broadcast limit."""
     spark = rows.sparkSession
     limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    # Spark uncaches the very frame that a statement was given, so it gets an equivalent one.
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.filter("true")).collect()[0][0]
     return _as_bytes(plan.partition("Statistics(sizeInBytes=")[2]) <= limit
 
 
@@ -66,19 +67,23 @@ def _as_bytes(size: str) -> float:
     return float(number) * 1024 ** " KMGTPE".index(unit or " ")
 
 
-def _hot_routes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A sample's count of each key, to give as ``hot_keys_in``; None if the rows are too few."""
+    just_keys = rows.selectExpr(*map(quote, keys))
+    if _fits_broadcast(just_keys):
+        return None
+    return count_rows(just_keys.sample(_HOT_KEY_SAMPLE, seed=0), keys, STANDS_FOR)
+
+
+def _hot_routes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The routes that would fill over half a shuffle partition, so at most two per partition.
 
-    None if there are none, or if a side is too small for them to matter.
+    None if there are none, or if the rows are too few for them to matter.
     """
-    if _fits_broadcast(lookup):
-        return None
-    if STANDS_FOR in rows.columns:
-        counts = aggregate(_routed(rows, keys), ["_route"], row_count=f"sum({STANDS_FOR})")
-    elif _fits_broadcast(rows.selectExpr(*map(quote, keys))):
+    counted = rows if STANDS_FOR in rows.columns else key_counts(rows, keys)
+    if counted is None:
         return None
-    else:
-        counts = count_rows(_routed(rows.sample(_HOT_KEY_SAMPLE, seed=0), keys), ["_route"])
+    counts = aggregate(_routed(counted, keys), ["_route"], row_count=f"sum({STANDS_FOR})")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filled = F.col("row_count") * partitions / counts.selectExpr("sum(row_count)").scalar()
     pieces = F.ceil(filled * _PIECES_PER_PARTITION).alias("_pieces")
@@ -90,7 +95,7 @@ def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], hot_keys_in: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys, if any. See :func:`lookup_join`."""
-    hot = _hot_routes(hot_keys_in, hot_keys_in, keys)
+    hot = _hot_routes(hot_keys_in, keys)
     if hot is None:
         return rows, None
     routed, routes = _routed(rows, keys), F.broadcast(hot)
@@ -132,7 +137,7 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 def distinct_without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of a stored table whose key does not occur in ``others``."""
     unwanted = others.selectExpr(*map(quote, keys)).distinct()
-    if _hot_routes(rows, unwanted, keys) is None:
+    if _hot_routes(rows, keys) is None:
         # Copies share their key, so one shuffle serves both the join and the distinct.
         return rows.join(unwanted, list(keys), "left_anti").distinct()
     return lookup_join(rows, unwanted, keys, "left_anti", hot_keys_in=rows).distinct()

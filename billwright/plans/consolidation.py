@@ -47,7 +47,7 @@ def with_consolidated_number(
 ) -> DataFrame:
     """Add each invoice's ``group_key`` and the ``consolidated_number`` issued for it, if any."""
     key = f"{composite_key(*GROUP)} AS group_key"
-    typical = None if hot_keys_in is None else hot_keys_in.selectExpr(key)
+    typical = None if hot_keys_in is None else hot_keys_in.selectExpr("*", key)
     return lookup_join(invoices.selectExpr("*", key), issued, ["group_key"], hot_keys_in=typical)
 
 
@@ -60,26 +60,25 @@ def roll_up(
     billable: DataFrame,
     issued: DataFrame,
     settings: Settings,
-    prepared: DataFrame,
+    group_sizes: DataFrame | None,
     texts: Sequence[str] = ("description",),
 ) -> DataFrame:
     """One row per site and purchase order, with the ``invoice_number`` it is uploaded under.
 
     A day is null unless all members agree on it. Lists grow with their group, so only the given
     ``texts`` are listed, and the members' numbers only where none was issued. Columns that the
-    invoices were narrowed away from are left out. ``prepared`` shows which groups are hot.
+    invoices were narrowed away from are left out. ``group_sizes`` shows the hot groups.
     """
-    typical, present = prepared.select(*GROUP), billable.columns
-    numbered = with_consolidated_number(billable, issued, typical).selectExpr(
+    numbered = with_consolidated_number(billable, issued, group_sizes).selectExpr(
         "*", "if(consolidated_number IS NULL, document_number, NULL) AS own_numbers"
     )
     return combine_groups(
         numbered,
         [*GROUP, "group_key", "billing_site", "consolidated_number"],
-        amounts=[name for name in ("subtotal", "tax_amount", "total") if name in present],
-        texts=[*(name for name in texts if name in present), "own_numbers"],
+        amounts=[name for name in ("subtotal", "tax_amount", "total") if name in billable.columns],
+        texts=[*(name for name in texts if name in billable.columns), "own_numbers"],
         collapse_equal=settings.collapse_equal,
-        hot_keys_in=typical,
+        hot_keys_in=group_sizes,
         member_count="count(*)",
         invoice_day=shared_day("invoice_date"),
         start_day=shared_day("contract_start"),
@@ -100,11 +99,11 @@ def gather_exceptions(
     groups: DataFrame,
     billable: DataFrame,
     settings: Settings,
-    prepared: DataFrame,
+    group_sizes: DataFrame | None,
 ) -> DataFrame:
     """The refused invoices, and each group once for unusable dates and once per review phrase.
 
-    Document numbers are listed for these groups alone. ``prepared`` shows which groups are hot.
+    Document numbers are listed for these groups alone. ``group_sizes`` shows the hot groups.
     """
     shared = [*GROUP, "document_number", "description"]
     reasons = {"dates": f"NOT {DAYS_AGREE}", **phrase_tests(settings)}
@@ -116,8 +115,8 @@ def gather_exceptions(
         f"CAST(total AS {TOTAL}) AS total",
     )
     flagged = groups.filter(" OR ".join(reasons.values()))
-    documents = with_keys_in(billable.select(*GROUP, "document_number"), flagged, GROUP, prepared)
-    numbers = combine_groups(documents, GROUP, [], ["document_number"], hot_keys_in=prepared)
+    documents = with_keys_in(billable, flagged, GROUP, group_sizes)
+    numbers = combine_groups(documents, GROUP, [], ["document_number"], hot_keys_in=group_sizes)
     by_reason = flagged.join(numbers, GROUP).selectExpr(
         "'group' AS grain",
         f"explode({labels_that_apply(reasons)}) AS reason",

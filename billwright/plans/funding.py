@@ -39,11 +39,13 @@ def group_verdicts(balances: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def check_invoices(prepared: DataFrame, verdicts: DataFrame) -> DataFrame:
+def check_invoices(
+    prepared: DataFrame, verdicts: DataFrame, group_sizes: DataFrame | None
+) -> DataFrame:
     """Give every prepared invoice its group's totals, balance and verdict. No PO means refused."""
     figures = ["invoice_count", "site_total", "pooled_total", "available"]
     of_group = verdicts.selectExpr(*GROUP, *figures, "accepted")
-    return lookup_join(prepared, of_group, GROUP, hot_keys_in=prepared).selectExpr(
+    return lookup_join(prepared, of_group, GROUP, hot_keys_in=group_sizes).selectExpr(
         *prepared.columns,
         *figures,
         "accepted IS TRUE AS accepted",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright import schemas
 from billwright.extras import ExtraColumns
 from billwright.operators.filters import funnel, passing_all, split
-from billwright.operators.joins import STANDS_FOR
+from billwright.operators.joins import STANDS_FOR, key_counts
 from billwright.plans import consolidation, funding, preparation, purchase_orders
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.preparation import GROUP
@@ -138,6 +138,12 @@ class BillingMonth:
         prepared = preparation.attach_sites(self.eligible, self.sites, candidates)
         return prepared.selectExpr(*self._prepared_columns)
 
+    @cached_property
+    def group_sizes(self) -> DataFrame | None:
+        """A sample's count of each site and PO, from which all later steps tell the hot ones."""
+        counts = key_counts(self.stored("prepared"), GROUP)
+        return None if counts is None else checkpoint(counts)
+
     @cached_property
     def extra_columns(self) -> ExtraColumns:
         """The columns that the extras of the prepared invoices take in files."""
@@ -218,7 +224,7 @@ class BillingMonth:
     @cached_property
     def checked(self) -> DataFrame:
         """The prepared invoices with their verdicts."""
-        return funding.check_invoices(self.stored("prepared"), self.verdicts)
+        return funding.check_invoices(self.stored("prepared"), self.verdicts, self.group_sizes)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -273,13 +279,14 @@ class BillingMonth:
     def rolled_up(self, *texts: str) -> DataFrame:
         """The groups with a list of the distinct values of each of these text columns."""
         billable, issued = self.billable, self.issued_numbers
-        return consolidation.roll_up(billable, issued, self.settings, self.prepared, texts)
+        return consolidation.roll_up(billable, issued, self.settings, self.group_sizes, texts)
 
     @cached_property
     def exceptions(self) -> DataFrame:
         """The funding, date and keyword exceptions."""
+        groups = self.stored("groups")
         return consolidation.gather_exceptions(
-            self.refused, self.stored("groups"), self.billable, self.settings, self.prepared
+            self.refused, groups, self.billable, self.settings, self.group_sizes
         )
 
     @cached_property
@@ -296,7 +303,7 @@ class BillingMonth:
     def members(self) -> DataFrame:
         """The invoices that the upload is made of."""
         self.stored("groups")
-        return upload_members(self.billable, self.submitted, self.prepared)
+        return upload_members(self.billable, self.submitted, self.group_sizes)
 
     @cached_property
     def upload_report(self) -> DataFrame:

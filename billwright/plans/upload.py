@@ -87,10 +87,12 @@ def upload_rows(submitted: DataFrame, line_summary: DataFrame, settings: Setting
     return blank_zeros(fill_template(numbered, schemas.STORED_UPLOAD, values))
 
 
-def upload_members(billable: DataFrame, submitted: DataFrame, prepared: DataFrame) -> DataFrame:
+def upload_members(
+    billable: DataFrame, submitted: DataFrame, group_sizes: DataFrame | None
+) -> DataFrame:
     """The invoices rolled into the upload, each with a digest of the number it is sent under."""
     numbers = submitted.selectExpr(*GROUP, _DIGEST)
-    members = lookup_join(billable, numbers, GROUP, "inner", hot_keys_in=prepared)
+    members = lookup_join(billable, numbers, GROUP, "inner", hot_keys_in=group_sizes)
     return schemas.UPLOAD_MEMBERS.select(members)
 
 

@@ -88,7 +88,7 @@ def tables(tmp_path_factory):
 def on_po(spark, tables):
     """Look up columns of one of the month's tables for one purchase order."""
     month = BillingMonth(spark, tables)
-    month.groups = month.rolled_up("description", "document_number")
+    month.adopt("listed", month.rolled_up("description", "document_number"))
 
     def look_up(table, po_number, *columns):
         rows = [row for row in month.stored(table).collect() if row.po_number == po_number]
@@ -129,7 +129,7 @@ def test_balances_and_verdicts(on_po, po_number, verdicts):
 
 
 def test_equal_invoices_add_up_but_a_copy_counts_once(on_po):
-    rolled = on_po("groups", "EQUAL", "total", "description", "document_number", "invoice_number")
+    rolled = on_po("listed", "EQUAL", "total", "description", "document_number", "invoice_number")
     assert rolled == [(200, "Cleaning", "INV24 + INV25", "CON2")]
 
 
