@@ -6,7 +6,7 @@ import base64
 import heapq
 import os
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ from billwright.llm.corpus import whole_text
 from billwright.llm.pieces import PieceCache
 from billwright.llm.pretokenizer import Pretokenizer
 
+_ENCODED = "ids array<int>, offsets array<int>"
 _NO_RANK = 1 << 62
 
 # Up to this many bytes, searching a piece for its best pair is faster than keeping a heap.
@@ -46,6 +47,34 @@ class BytePairCodec:
         There are no special tokens. Of equal pairs the leftmost merges first. Texts and pieces
         of any length are encoded whole, and a null or empty text has no tokens.
         """
+        return in_slices(self._encoder(), whole_text(text), _ENCODED)
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes of an array of ids. A null array, a null id and an unknown id give none."""
+        return in_slices(self._decoder(), ids.cast("array<int>"), "binary")
+
+    def encode_and_decode(self, text: Column | str = "text") -> Column:
+        """The struct of :meth:`encode`, and as ``decoded`` what :meth:`decode` makes of its ids.
+
+        Chaining the two would keep two Python workers busy for each task; this takes one.
+        """
+        encode, decode = self._encoder(), self._decoder()
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids, offsets = encode(texts).flatten()
+            return structs(ids=ids, offsets=offsets, decoded=decode(ids))
+
+        return in_slices(there_and_back, whole_text(text), f"{_ENCODED}, decoded binary")
+
+    def decode_between(self, encoded: Column, start: Column, end: Column) -> Column:
+        """The bytes of those tokens of :meth:`encode` that begin at ``start <= offset < end``."""
+        offsets = encoded["offsets"]
+        inside = F.zip_with(
+            encoded["ids"], offsets, lambda token, at: F.when((start <= at) & (at < end), token)
+        )
+        return self.decode(F.array_compact(inside))
+
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         ranks, pretokenizer = self._ranks, Pretokenizer()
         sizes = pc.binary_length(self._tokens()).to_numpy()
         cache = PieceCache(lambda pieces: [_packed(merge_pairs(each, ranks)) for each in pieces])
@@ -56,10 +85,9 @@ class BytePairCodec:
             within = starts[:-1] - np.repeat(starts[borders[:-1]], np.diff(borders))
             return structs(ids=lists(ids, borders), offsets=lists(within.astype("i4"), borders))
 
-        return in_slices(encode_texts, whole_text(text), "ids array<int>, offsets array<int>")
+        return encode_texts
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes of an array of ids. A null array, a null id and an unknown id give none."""
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         tokens = self._tokens()
 
         def decode_ids(rows: pa.Array) -> pa.Array:
@@ -68,15 +96,7 @@ class BytePairCodec:
             borders = offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
             return binaries(data, offsets[borders])
 
-        return in_slices(decode_ids, ids.cast("array<int>"), "binary")
-
-    def decode_between(self, encoded: Column, start: Column, end: Column) -> Column:
-        """The bytes of those tokens of :meth:`encode` that begin at ``start <= offset < end``."""
-        offsets = encoded["offsets"]
-        inside = F.zip_with(
-            encoded["ids"], offsets, lambda token, at: F.when((start <= at) & (at < end), token)
-        )
-        return self.decode(F.array_compact(inside))
+        return decode_ids
 
     def _tokens(self) -> pa.Array:
         """The bytes of each id, and an empty entry after the last."""

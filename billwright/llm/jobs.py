@@ -116,8 +116,8 @@ def encode_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None =
 def round_trip(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each row's token ``ids``, with their number, their digest and that of what they decode to."""
     codec = BytePairCodec.from_file(_tokenizer_file(tokenizers, _BYTE_RANKS))
-    encoded = docs.select("doc_id", codec.encode()["ids"].alias("ids"))
-    return encoded.withColumn("decoded", codec.decode(F.col("ids"))).selectExpr(
+    encoded = docs.select("doc_id", codec.encode_and_decode().alias("tokens"))
+    return encoded.select("doc_id", "tokens.ids", "tokens.decoded").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
