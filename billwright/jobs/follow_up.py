@@ -43,7 +43,8 @@ def follow_up_billing_run(
     latest version, against the updated site master and the newly downloaded balances alone.
 
     ``output/follow-up`` gets the second upload, its members, its tracking file and the invoices
-    that are still refused or withheld. Returns one row for each line of that upload.
+    that are still refused or withheld. Returns one row for each line of that upload. Run again,
+    it redoes the second upload; it does not add a third.
     """
     needs = [*TO_UPLOAD, "invoice_files", "site_workbooks", "po_workbooks"]
     first = BillingMonth(spark, source, settings, needs).narrowed_to_numbers()

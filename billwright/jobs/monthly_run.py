@@ -203,8 +203,9 @@ class MonthlyRun:
     def written_month(self) -> BillingMonth:
         """The month as of its own run date, with the tables that its finished stages wrote."""
         stages = self.finished_stages()
-        day = self.published(stages[0].number).record["settings"].get("run_date")
-        settings = replace(self._settings, run_date=date.fromisoformat(day)) if day else DEFAULTS
+        settings = self._settings
+        if day := self.published(stages[0].number).record["settings"].get("run_date"):
+            settings = replace(settings, run_date=date.fromisoformat(day))
         month = BillingMonth(self._spark, self._source, settings)
         for stage in stages:
             self._adopt(stage, month, check=False)

@@ -164,7 +164,7 @@ class _Writer:
 
     def _write_file(self, path: str, rendered_rows: Iterator[str]) -> int:
         header = "".join(
-            _cell_start(index) + escape(title).join(_TEXT_CELL)
+            _cell_start(index) + escape(title, {"\r": "&#13;"}).join(_TEXT_CELL)
             for index, title in enumerate(self.layout.headers)
         )
         with self.system.open_output_stream(path) as target:

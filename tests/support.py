@@ -1,14 +1,18 @@
 """Comparing results and looking at plans."""
 
+import csv
+import io
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from billwright import schemas
 from billwright.plain_sql import plain_sql
 from billwright.sources.inputs import LAYOUTS
 from billwright.sources.xlsx import first_sheet_rows
@@ -71,3 +75,20 @@ def sheet_texts(folder):
 def files_under(folder):
     """Every file below a folder with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def raw_rows_of_files(tables):
+    """The records of the delivered CSV files, as Python's own reader finds them."""
+    wanted = set(schemas.INVOICE.headers)
+    for file in pq.read_table(f"{tables}/invoice_files.parquet").to_pylist():
+        text = file["file_text"].removeprefix("\N{BYTE ORDER MARK}")
+        header, *records = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+        for record in records:
+            if len(record) == len(header) and wanted <= set(header):
+                row = {name: record[header.index(title)] for name, _, title in schemas.INVOICE}
+                if row["internal_id"].isascii() and row["internal_id"].isdigit():
+                    yield row | {
+                        "internal_id": int(row["internal_id"]),
+                        "exported_at": file["modified_at"],
+                        "others": [cell for cell in zip(header, record) if cell[0] not in wanted],
+                    }

@@ -1,6 +1,5 @@
 """Loading folders of later deliveries. The damaged files here are made up for the tests."""
 
-import csv
 import html
 import io
 import re
@@ -26,7 +25,7 @@ from tests.builders import (
     workbook,
     write_tables,
 )
-from tests.support import bag, by_sql, sheet_texts
+from tests.support import bag, by_sql, raw_rows_of_files, sheet_texts
 
 PO_FILES = {
     "PO1.5.xlsx": po_workbook(po_line(), {}, po_line(" DEF2X", "12", number=2.5)),
@@ -182,21 +181,6 @@ def test_invoice_files_are_read_by_their_own_headers(spark, source_of, tmp_path)
     )
 
 
-def raw_rows_of_files(tables):
-    """The records of the delivered CSV files, as Python's own reader finds them."""
-    for file in pq.read_table(f"{tables}/invoice_files.parquet").to_pylist():
-        text = file["file_text"].removeprefix("\N{BYTE ORDER MARK}")
-        header, *records = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
-        for record in records:
-            if len(record) == len(header) and set(schemas.INVOICE.headers) <= set(header):
-                row = {name: record[header.index(title)] for name, _, title in schemas.INVOICE}
-                if row["internal_id"].isascii() and row["internal_id"].isdigit():
-                    yield row | {
-                        "internal_id": int(row["internal_id"]),
-                        "exported_at": file["modified_at"],
-                    }
-
-
 def test_invoice_files_agree_with_pythons_csv_reader(spark, medium_tables, tmp_path):
     as_table = write_tables(tmp_path, invoices=list(raw_rows_of_files(medium_tables)))
     typed = billwright.ingest_invoice_files(spark, medium_tables).drop("src_file")

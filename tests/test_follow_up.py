@@ -1,13 +1,18 @@
-"""The second upload of a month, worked out by hand."""
+"""The second upload of a month, worked out by hand and held against plain SQL."""
 
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import billwright
 from billwright import MonthlyRun, latest, schemas
+from billwright.plain_sql import plain_sql
 from billwright.sources.csv import read_csv
 from tests.builders import write_table, write_tables
 from tests.small_month import TABLES
-from tests.support import bag, files_under, sheet_texts
+from tests.support import bag, by_sql, database, files_under, raw_rows_of_files, sheet_texts
 
 # Invoice 20 is new and takes the next number, 8 got its date corrected, and 9 its site listed.
 SECOND_UPLOAD = [
@@ -51,3 +56,64 @@ def test_first_run_is_the_evidence_and_stays_untouched(spark, tables, tmp_path):
 
     assert bag(billwright.follow_up_billing_run(spark, tables, run.folder)) == bag(SECOND_UPLOAD)
     assert before.items() <= files_under(run.folder).items()
+
+
+@pytest.fixture(scope="module")
+def sample(medium_tables, tmp_path_factory):
+    """Of the sample tables: the latest version of each invoice, and the ids that were sent."""
+    exported = pq.read_table(f"{medium_tables}/invoices.parquet").to_pylist()
+    both = write_tables(
+        tmp_path_factory.mktemp("versions"), invoices=[*exported, *raw_rows_of_files(medium_tables)]
+    )
+    order = ["exported_at", "total", "po_number", "site", *schemas.INVOICE.names]
+    winners = f"""SELECT * FROM ({plain_sql("normalize_invoices")}) QUALIFY row_number() OVER (
+        PARTITION BY internal_id ORDER BY {", ".join(f"{name} DESC" for name in order)}) = 1"""
+    outcomes = by_sql(medium_tables, "invoice_disposition")
+    sent = {row[0] for row in outcomes if row[2] == "uploaded"}
+    return pa.table(database(both).sql(winners).arrow()).to_pylist(), sent
+
+
+def test_sample_follow_up_equals_a_plain_run_on_the_later_inputs(
+    spark, medium_tables, sample, tmp_path
+):
+    def rows_of(job):
+        return [row.asDict() for row in job(spark, medium_tables).collect()]
+
+    winners, sent = sample
+    used = {row[1] for row in by_sql(medium_tables, "build_upload")}
+    numbers = pq.read_table(f"{medium_tables}/consolidation_map.parquet").to_pylist()
+    cells = schemas.INVOICE.names[1:]
+    later = write_tables(
+        tmp_path,
+        invoices=[
+            row | {name: str(row[name]) for name in cells if row[name] is not None}
+            for row in winners
+            if row["internal_id"] not in sent
+        ],
+        site_master=rows_of(billwright.upsert_site_master),
+        site_aliases=pq.read_table(f"{medium_tables}/site_aliases.parquet").to_pylist(),
+        po_lines=rows_of(billwright.ingest_po_workbooks),
+        consolidation_map=[row for row in numbers if row["consolidated_number"] not in used],
+    )
+    shown = ["invoice_number", "po_number", "invoice_date", "po_line_number", "invoice_amount"]
+    lines = database(later).sql(plain_sql("build_upload")).select(*shown).fetchall()
+    expected = [line for line in lines if line[0] not in used]
+
+    second = billwright.follow_up_billing_run(spark, medium_tables)
+
+    assert bag(second.select(*shown)) == bag(expected) != bag([])
+    in_order = sorted({line[0] for line in expected})
+    assert all(in_order[row.sequence_number - 1] == row.invoice_number for row in second.collect())
+
+
+def test_sample_adjustments_bring_the_upload_to_what_is_due(spark, medium_tables, sample):
+    winners, sent = sample
+    balance = Counter()
+    for row in winners:
+        balance[row["po_number"]] += (row["total"] or 0) * (row["internal_id"] in sent)
+    for po_number, *_, uploaded in by_sql(medium_tables, "control_totals"):
+        balance[po_number] -= uploaded
+    assert any(balance.values())
+    for row in billwright.billing_adjustments(spark, medium_tables).collect():
+        balance[row.po_number] -= row.adjustment
+    assert not any(balance.values())

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 import billwright
@@ -12,7 +13,7 @@ from billwright.sources.inputs import locations_in
 from billwright.sources.xlsx import first_sheet_rows
 from tests.builders import csv_text, delivered, invoice, site_report, write_tables
 from tests.small_month import TABLES
-from tests.support import bag, sheet_texts
+from tests.support import bag, by_sql, raw_rows_of_files, sheet_texts
 
 
 def sheet(path):
@@ -112,3 +113,37 @@ def test_a_run_carries_extras_only_if_told_to(spark, tmp_path):
         run.start(stages=[3])
         _, (refused,) = sheet_texts(f"{run.published(3).path}/funding_exceptions.xlsx")
         assert {header: cell for header, cell in refused.items() if ": " in header} == expected
+
+
+def test_sample_extras_equal_those_of_pythons_csv_reader(spark, medium_tables, tmp_path):
+    lookups = {
+        name: pq.read_table(f"{medium_tables}/{name}.parquet").to_pylist()
+        for name in ("site_master", "site_aliases", "po_lines")
+    }
+    records = list(raw_rows_of_files(medium_tables))
+    numbered = [row | {"internal_id": place} for place, row in enumerate(records)]
+    listings = sorted(lookups["site_master"], key=lambda row: -row["row_id"])
+    districts, expected = {row["site"]: row["district"] for row in listings}, []
+    checked = by_sql(write_tables(tmp_path, invoices=numbered, **lookups), "check_funds")
+    for place, _, site, po_number, _, total, *_, accepted, _ in checked:
+        cells = [("export", *cell) for cell in records[place]["others"]]
+        extras = [cell for cell in (*cells, ("site", "district", districts[site])) if cell[2]]
+        shown = (records[place]["internal_id"], site, po_number, total, accepted)
+        expected += [(*shown, *cell) for cell in extras or [(None, None, None)]]
+
+    carried = billwright.carry_extra_columns(spark, medium_tables)
+
+    assert bag(carried.drop("src_file")) == bag(expected)
+
+
+def test_published_odd_month_holds_what_plain_sql_gives(spark, odd_tables):
+    report = billwright.publish_handover_files(spark, odd_tables).collect()
+    for file_name, name in [
+        ("po_requests.xlsx", "po_request_list"),
+        ("upload.xlsx", "build_upload"),
+        ("tracking.csv", "tracking_records"),
+    ]:
+        rows = list(by_sql(odd_tables, name).elements())
+        filled = ([cell for cell in cells if cell not in (None, "")] for cells in zip(*rows))
+        expected = [(len(rows), len(cells), len(set(cells))) for cells in filled]
+        assert [row[3:] for row in sorted(report) if row.file_name == file_name] == expected
