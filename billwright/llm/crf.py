@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from billwright.llm.arrays import offsets_of, owners, ranges
@@ -19,22 +21,22 @@ def forward_backward(
     order = np.argsort(-lengths, kind="stable")
     alive = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
     packed = offsets_of(lengths)[order][ranges(0, alive)] + owners(alive)
-    steps = [
-        (slice(earlier, earlier + count), slice(start, start + count))
-        for earlier, start, count in zip(
-            offsets_of(alive).tolist(), offsets_of(alive)[1:].tolist(), alive[1:].tolist()
-        )
-    ]
+    starts = offsets_of(alive)
+
+    def steps(direction: int) -> Iterator[tuple[slice, slice]]:
+        columns = (starts[:-2], starts[:-2] + alive[1:], starts[1:-1], starts[2:])
+        for earlier, earlier_end, start, end in zip(*(each[::direction] for each in columns)):
+            yield slice(earlier, earlier_end), slice(start, end)
 
     move = np.exp(transitions - transitions.max()).astype(scores.dtype)
     # Multiplying by this sums each row, far faster than numpy reduces short rows.
     total = np.ones_like(move)
     emit = np.exp(scores - scores.max(axis=1, keepdims=True)).take(packed, axis=0)
     forward, backward = emit / (emit @ total), np.ones_like(emit)
-    for earlier, now in steps:
+    for earlier, now in steps(1):
         reached = emit[now] * (forward[earlier] @ move)
         forward[now] = reached / (reached @ total)
-    for earlier, now in reversed(steps):
+    for earlier, now in steps(-1):
         ahead = (emit[now] * backward[now]) @ move.T
         backward[earlier] = ahead / (ahead @ total)
 
