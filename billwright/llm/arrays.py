@@ -90,9 +90,10 @@ def _cuts_of(values: pa.Array, size: int) -> Iterator[slice]:
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the bytes or list items in one column, as Spark cuts them only by rows."""
+    """Cut batches by the bytes or list items in one column, however large Spark made them."""
     for batch in batches:
         yield from (batch[rows] for rows in _cuts_of(batch[column], size))
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(
@@ -103,6 +104,7 @@ def in_slices(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (function(batch[rows]) for rows in _cuts_of(batch, size))
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__.lstrip("_")
     return F.arrow_udf(apply, returns)(values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.quoting import quote
@@ -11,6 +11,17 @@ from billwright.operators.aggregates import aggregate, count_rows, last_per_key
 # The rows of the id filter in `with_notes`. It holds 64 bits in each, however many ids there are.
 _FILTER_WORDS = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python four megabytes at a time, unless the session sets a size itself.
+
+    Spark's own batches are sixteen times as large, and both the JVM and Python hold one per task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text column as the operators read it: null is empty, and broken UTF-8 is U+FFFD."""

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from billwright.functions.quoting import quote
-from billwright.llm.arrays import SLICE_SIZE, owners, ranges, run_starts, sliced
+from billwright.llm.arrays import owners, ranges, run_starts, sliced
 from billwright.llm.corpus import identified_texts, one_per_id, with_notes
 from billwright.llm.links import (
     CORE,
@@ -51,15 +51,16 @@ from billwright.storage.scratch import scratch_table
 _SKETCH_BITS = 22
 _LEVEL_BITS = 5
 
-# The text over which a task counts repeated shingles before anything is shuffled.
-_COUNTED_TOGETHER = 8 * SLICE_SIZE
+# The shingles among which a task counts repeats before anything is shuffled.
+_COUNTED_TOGETHER = 1 << 20
 
 # Prefixes are longer than needed by one token in this many. Similar sets then share that many more
 # of them, which documents that have just a passage in common do not.
 _EXTENSION = 16
 
-# What a document weighs in a tile. The constant bounds a tile's rows as well as its shingles.
-_LOAD = "size + 100"
+# What a document weighs in memory beyond its shingles, so that short ones are bounded too.
+_ROW_LOAD = 100
+_LOAD = f"size + {_ROW_LOAD}"
 
 # A large group's consensus is what most of this many members hold. Any set would be a valid centre.
 _CONSENSUS_VOTERS = 15
@@ -127,8 +128,21 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _sets_of(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
-    return [each for part in sliced([batch], "text") for each in shingle_sets(part["text"], words)]
+def _gathered_sets(
+    batches: Iterator[pa.RecordBatch], words: int, shingles: int
+) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The ids and sets of documents, in lots of about this many shingles."""
+    ids, sets, held = [], [], 0
+    for batch in sliced(batches, "text"):
+        more = shingle_sets(batch["text"], words)
+        ids += batch["doc_id"].to_pylist()
+        sets += more
+        held += sum(len(each) + _ROW_LOAD for each in more)
+        if held >= shingles:
+            yield ids, sets
+            ids, sets, held = [], [], 0
+    if ids:
+        yield ids, sets
 
 
 def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
@@ -150,14 +164,14 @@ def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     """For each slot of the sketch, the logarithm of the count of its most repeated shingle."""
 
     def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 3 * _COUNTED_TOGETHER):
-            shingles = np.concatenate(_sets_of(batch, words))
+        for _, sets in _gathered_sets(batches, words, 3 * _COUNTED_TOGETHER):
+            shingles = np.concatenate(sets)
             shingles.sort()
             repeated, counts = np.unique(shingles[~run_starts(shingles)], return_counts=True)
             often = counts > 1
             yield pa.record_batch({"shingle": repeated[often].view("i8"), "times": counts[often]})
 
-    repeats = texts.select("text").mapInArrow(count_repeats, "shingle bigint, times bigint")
+    repeats = texts.mapInArrow(count_repeats, "shingle bigint, times bigint")
     slots = aggregate(repeats, ["shingle"], times="sum(times)").selectExpr(
         f"int(shiftrightunsigned(shingle, {64 - _SKETCH_BITS})) AS slot", "times"
     )
@@ -185,12 +199,11 @@ def _shared_postings(
         return tokens[: len(tokens) * (whole - part) // whole + 1 + len(tokens) // _EXTENSION]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _COUNTED_TOGETHER):
-            sets = _sets_of(batch, words)
+        for doc_ids, sets in _gathered_sets(batches, words, _COUNTED_TOGETHER):
             prefixes = [prefix(each) for each in sets]
             lengths, sizes = (np.array([len(each) for each in rows]) for rows in (prefixes, sets))
             tokens, holders = np.concatenate(prefixes).view(np.int64), owners(lengths)
-            ids, size = batch["doc_id"].to_numpy()[holders], sizes[holders]
+            ids, size = np.array(doc_ids)[holders], sizes[holders]
             reach = (size - ranges(0, lengths)) * (whole + part) // part - size
             distinct, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
             # Tokens that repeat here are known to be shared. They are salted, so that a common

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.llm.byte_pairs import BytePairCodec
+from billwright.llm.corpus import use_small_batches
 from billwright.llm.jaccard import jaccard_classes
 from billwright.llm.language import train_language_model
 from billwright.llm.mixing import Mixture, cycling_weights, plan_mixture
@@ -34,7 +35,8 @@ _QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.arrays import (
+    SLICE_SIZE,
     in_slices,
     lists,
     offsets_of,
@@ -86,7 +87,7 @@ class LanguageModel:
         Texts of any length are read whole. One that is null or has no letter gets ``und``, 0 and
         no span, as do all texts if the model saw no labelled word.
         """
-        return in_slices(self._label_texts, whole_text(text), _LABELS, size=3 << 20)
+        return in_slices(self._label_texts, whole_text(text), _LABELS, size=5 * SLICE_SIZE)
 
     def _label_texts(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
