@@ -54,6 +54,7 @@ def follow_up_billing_run(
     second = BillingMonth(spark, _later_lookups(first, sent_numbers), settings)
     unsent = without_keys_in(latest_versions(all_versions(first)), sent_ids, ["internal_id"])
     second.adopt("eligible", scratch_table(passing_all(unsent, eligibility_tests(settings))))
+    second.stored("billable")
     used = sent_numbers.distinct().selectExpr("*", "true AS used")
     tests = {**upload_tests(settings), "number_already_sent": "used IS NULL"}
     groups = scratch_table(lookup_join(second.stored("groups"), used, ["invoice_number"]))
@@ -117,7 +118,7 @@ def _later_lookups(first: BillingMonth, sent_numbers: DataFrame) -> dict[str, Da
 
 def _still_unsent(second: BillingMonth, groups: DataFrame, reason: str) -> DataFrame:
     reasons = groups.selectExpr(*GROUP, f"{reason} AS reason").filter("reason IS NOT NULL")
-    withheld = lookup_join(second.billable, reasons, GROUP, "inner", hot_keys_in=second.prepared)
+    withheld = lookup_join(second.billable, reasons, GROUP, "inner", second.group_sizes)
     refused = second.refused.selectExpr("*", "'funding' AS reason")
     return checkpoint(DataFrame.union(*map(STILL_UNSENT.layout.select, (refused, withheld))))
 

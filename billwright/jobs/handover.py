@@ -134,8 +134,7 @@ def _write_parts(month: BillingMonth, folder: str, earlier: list[str]) -> dict[s
             output.export(output.layout.empty(spark), layout, f"{folder}/headers", settings)
         return parts(output.path(f"{folder}/headers"))
 
-    month.stored("prepared")
-    wanted = [outputs.GROUPS, *WORKBOOK_STEMS.values(), outputs.MEMBERS, outputs.VERDICT]
+    wanted = [*outputs.OF_ROLL_UP, *WORKBOOK_STEMS.values(), outputs.MEMBERS, outputs.VERDICT]
     write_outputs(month, wanted, folder)
     records = outputs.TRACKING.path(folder)
     write_csv(month.tracking, records, outputs.TRACKING.layout, header=False)

@@ -86,7 +86,7 @@ STAGES = (
         5,
         "build-upload",
         (
-            outputs.GROUPS,
+            *outputs.OF_ROLL_UP,
             row_report("upload_report"),
             outputs.UPLOAD,
             outputs.EXCEPTIONS,

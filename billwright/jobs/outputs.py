@@ -125,6 +125,7 @@ PLAN_TOTALS = Output(
     ("site", "po_number"),
 )
 MEMBERS = Output("upload_members", "members", schemas.UPLOAD_MEMBERS, "parquet")
+BILLABLE = Output("billable_invoices", "billable", schemas.PREPARED)
 GROUPS = Output("groups", "groups", schemas.STORED_GROUPS)
 EXCEPTIONS = Output(
     "exception_report", "exceptions", schemas.EXCEPTIONS, "xlsx", ("reason", *_BY_PO)
@@ -150,6 +151,7 @@ def row_report(table: str) -> Output:
 OF_PREPARATION = (
     QUARANTINE, row_report("preparation_report"), PREPARED, PO_REQUESTS, POOLED_TOTALS
 )
+OF_ROLL_UP = (BILLABLE, GROUPS)
 
 
 def write_outputs(

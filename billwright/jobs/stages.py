@@ -161,7 +161,8 @@ def build_upload(
     Also writes the exception report, and the upload's members for tracking.
     """
     month = BillingMonth(spark, source, settings, TO_UPLOAD)
-    _publish(month, output, outputs.GROUPS, outputs.UPLOAD, outputs.EXCEPTIONS, outputs.MEMBERS)
+    wanted = [*outputs.OF_ROLL_UP, outputs.UPLOAD, outputs.EXCEPTIONS, outputs.MEMBERS]
+    _publish(month, output, *wanted)
     return schemas.UPLOAD.select(month.upload)
 
 

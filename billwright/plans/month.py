@@ -15,6 +15,7 @@ from billwright.plans import consolidation, funding, preparation, purchase_order
 from billwright.plans.invoices import ParsedInvoices
 from billwright.plans.preparation import GROUP
 from billwright.plans.upload import (
+    members_sent,
     reconcile,
     track_members,
     upload_members,
@@ -284,9 +285,9 @@ class BillingMonth:
     @cached_property
     def exceptions(self) -> DataFrame:
         """The funding, date and keyword exceptions."""
-        groups = self.stored("groups")
+        billable, groups = self.stored("billable"), self.stored("groups")
         return consolidation.gather_exceptions(
-            self.refused, groups, self.billable, self.settings, self.group_sizes
+            self.refused, groups, billable, self.settings, self.group_sizes
         )
 
     @cached_property
@@ -302,8 +303,9 @@ class BillingMonth:
     @cached_property
     def members(self) -> DataFrame:
         """The invoices that the upload is made of."""
+        billable = self.stored("billable")
         self.stored("groups")
-        return upload_members(self.billable, self.submitted, self.group_sizes)
+        return upload_members(billable, self.submitted, self.group_sizes)
 
     @cached_property
     def upload_report(self) -> DataFrame:
@@ -315,7 +317,10 @@ class BillingMonth:
     @cached_property
     def tracking(self) -> DataFrame:
         """The source invoices to mark as sent."""
-        return track_members(self.stored("members"), self.uploaded_numbers, self.settings)
+        members = self.stored("members")
+        if "upload" in self.inputs or "members" in self.inputs:
+            members = checkpoint(members_sent(members, self.uploaded_numbers))
+        return track_members(members, self.uploaded_numbers, self.settings)
 
     @cached_property
     def reconciliation(self) -> DataFrame:

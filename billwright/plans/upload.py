@@ -96,11 +96,8 @@ def upload_members(
     return schemas.UPLOAD_MEMBERS.select(members)
 
 
-def track_members(members: DataFrame, upload: DataFrame, settings: Settings) -> DataFrame:
-    """Each source invoice of the upload, with the number under which it reached the portal.
-
-    Members whose row was taken out of the upload are not marked. A number can be as long as its
-    group is large, so pairs are made distinct by its digest and get its text last.
+def members_sent(members: DataFrame, upload: DataFrame) -> DataFrame:
+    """The members of an upload as it was sent, from which rows may have been taken out.
 
     Raises:
         InputError: If a row of the upload has no member, whose invoices would stay unmarked.
@@ -111,11 +108,19 @@ def track_members(members: DataFrame, upload: DataFrame, settings: Settings) ->
         raise InputError(
             f"No member was uploaded as {stray.invoice_number!r} on PO {stray.po_number}"
         )
+    return with_keys_in(members, numbers, row_key, hot_keys_in=members)
+
+
+def track_members(members: DataFrame, upload: DataFrame, settings: Settings) -> DataFrame:
+    """Each source invoice of the upload, with the number under which it reached the portal.
+
+    A number can be as long as its group is large, so pairs are made distinct by its digest and
+    get its text last.
+    """
     # Null stands for the uploaded number itself.
     own = "if(sha2(document_number, 256) = number_digest, NULL, document_number) AS own_number"
-    sent = with_keys_in(members, numbers, row_key, hot_keys_in=members)
-    pairs = sent.selectExpr(own, "number_digest").distinct()
-    texts = numbers.drop("po_number").distinct()
+    pairs = members.selectExpr(own, "number_digest").distinct()
+    texts = upload.selectExpr("invoice_number", _DIGEST).distinct()
     return lookup_join(pairs, texts, ["number_digest"], "inner", hot_keys_in=members).selectExpr(
         "coalesce(own_number, invoice_number) AS source_number",
         f"{literal(SENT_STATUS)} AS invoice_sent",
