@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,16 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
-def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+def one_per_id(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """One row for each id. Of rows that share an id, the one with the greatest values counts.
 
     Rows without an id are left out, as nothing could refer to them. Only the ids are shuffled
-    unless some id repeats.
+    unless some id repeats. ``order`` may give other expressions to compare than the columns.
     """
     named = rows.filter(f"{quote(key)} IS NOT NULL")
     if not count_rows(named, [key]).filter("row_count > 1").count():
         return named
-    return last_per_key(named, [key], [name for name in rows.columns if name != key])
+    return last_per_key(named, [key], order or [name for name in rows.columns if name != key])
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from billwright.functions.quoting import quote
+from billwright.functions.quoting import quote_all
 from billwright.llm.arrays import owners, ranges, run_starts, sliced
 from billwright.llm.corpus import identified_texts, one_per_id, with_notes
 from billwright.llm.links import (
@@ -107,10 +107,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int =
     """The document with the lowest id of each of :func:`jaccard_classes`, with all its columns."""
     classes = jaccard_classes(docs, threshold, words)
     dropped = scratch_table(classes.filter("doc_id != component_id").select("doc_id"))
-    columns = sorted(map(quote, docs.columns), key=lambda name: name != quote("text"))
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", f"struct({', '.join(columns)}) AS row")
-    kept = with_notes(one_per_id(rows, "doc_id"), dropped, "left_anti")
-    return kept.selectExpr(*(f"row.{quote(name)}" for name in docs.columns))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", f"struct({quote_all(docs.columns)}) AS row")
+    distinct = one_per_id(rows, "doc_id", order=["row.text", "string(row)"])
+    return with_notes(distinct, dropped, "left_anti").select("row.*")
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -237,21 +236,28 @@ def _covers(size: str, other: str, threshold: Fraction) -> str:
 
 
 def _places(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each document that may link, as a resident of one ``group`` and a visitor of later ones."""
+    """Each document that may link, as a resident of one ``group`` and a visitor of later ones.
+
+    A document that can reach no set as large as itself only visits. Short pages around one common
+    passage are mostly such, and so are never compared with each other.
+    """
     needed = f"1 + size * {threshold.numerator}L DIV {threshold.denominator * _EXTENSION}"
+    # The last of the needed tokens bounds the partner's size, with credit for those before it.
+    credit = f"ceil(({needed} - 1) * {float(1 + 1 / threshold)}D)"
+    furthest = f"get(sort_array(collect_list(reach), false), int({needed} - 1)) + {credit}"
     listed = lookup_join(
         postings, count_rows(postings, ["token"]), ["token"], "inner", hot_keys_in=postings
     )
     homes = aggregate(
         listed.repartition("id"),
         ["id", "size"],
-        home="max(struct(row_count, ~token AS token))",
+        home=f"if({furthest} >= size, max(struct(row_count, ~token AS token)), NULL)",
         prefix="collect_list(struct(token, reach))",
     )
     homes = scratch_table(homes.filter(f"size(prefix) >= {needed}"))
     probes = homes.selectExpr("id", "size", "home", "inline(prefix)")
     blocks = aggregate(
-        probes.withColumnRenamed("home", "host"),
+        probes.filter("home IS NOT NULL").withColumnRenamed("home", "host"),
         ["token", "host"],
         smallest="min(size)",
         largest="max(size)",
@@ -260,12 +266,13 @@ def _places(postings: DataFrame, threshold: Fraction) -> DataFrame:
     fitting = [_covers("size", "smallest", threshold), _covers("largest", "size", threshold)]
     met = lookup_join(probes, blocks, ["token"], "inner", hot_keys_in=postings)
     visits = aggregate(
-        met.filter(" AND ".join(["host > home", *fitting])),
+        met.filter(" AND ".join(["(home IS NULL OR host > home)", *fitting])),
         ["host", "id", "size"],
         shared="count(*)",
         early="bool_or(smallest <= reach AND size <= furthest)",
     ).filter(f"early AND shared >= {needed}")
-    return homes.selectExpr("home.token AS group", "id", "size", f"{RESIDENT} AS role").union(
+    settled = homes.filter("home IS NOT NULL")
+    return settled.selectExpr("home.token AS group", "id", "size", f"{RESIDENT} AS role").union(
         visits.selectExpr("host.token", "id", "size", f"{VISITOR}")
     )
 

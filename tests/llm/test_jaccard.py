@@ -89,8 +89,9 @@ def test_other_thresholds_on_texts_that_share_nearly_all_shingles(spark, as_at_s
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b"), (3, None), (4, None), (5, "z"), (2, "A  b"), (1, "a b"), (5, "a b")]
-    kept = drop_near_duplicates(documents(spark, [*rows, (None, "y")], clashing=True))
-    assert bag(kept) == bag(documents(spark, rows[:4], clashing=True))
+    docs = documents(spark, [*rows, (None, "y")], clashing=True)
+    kept = drop_near_duplicates(docs.selectExpr("*", "map('has', 'no order') AS tags"))
+    assert bag(kept.drop("tags")) == bag(documents(spark, rows[:4], clashing=True))
 
 
 def test_no_documents_and_bad_parameters(spark):
@@ -116,3 +117,15 @@ def test_mass_of_near_copies_links_without_being_compared(spark, as_at_scale, mo
     assert by_id(found) == brute_force(texts)
     # Comparing all of them would send each to sixty tiles.
     assert tiled.call_args.args[0].selectExpr("sum(size(tiles))").first()[0] < 3 * len(texts)
+
+
+def test_pages_around_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    tiled = Mock(wraps=in_tiles)
+    monkeypatch.setattr("billwright.llm.jaccard.in_tiles", tiled)
+    passage = prose("common", 84)
+    texts = {n: " ".join(passage + prose(n, 20 * bool(n))) for n in range(500)}
+
+    found = jaccard_classes(documents(spark, texts.items()), tile_shingles=3000)
+
+    assert by_id(found) == {n: (100, 0, 1) if n else (80, 0, 499) for n in texts}
+    assert tiled.call_args.args[0].selectExpr("sum(size(tiles))").first()[0] < 1.1 * len(texts)
