@@ -35,5 +35,10 @@ class PieceCache:
         encoded = self._encode(new)
         self._known.update(zip(new, encoded))
         found[missing] = np.fromiter(encoded, object, len(encoded))
-        data, offsets = raw_bytes(pa.array(found, pa.large_binary()).take(pieces.codes))
-        return data.view(ID_TYPE), offsets[pieces.offsets] // ID_TYPE.itemsize
+        return spelled_out(pa.array(found, pa.large_binary()), pieces)
+
+
+def spelled_out(distinct: pa.Array, pieces: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and text offsets of all pieces, from the ids of each distinct piece as bytes."""
+    data, offsets = raw_bytes(distinct.cast(pa.large_binary()).take(pieces.codes))
+    return data.view(ID_TYPE), offsets[pieces.offsets] // ID_TYPE.itemsize

@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 from billwright.llm.arrays import SLICE_SIZE, binaries, cuts, lists, offsets_of, sliced
 from billwright.llm.corpus import whole_text
 from billwright.llm.elias_fano import EliasFano
-from billwright.llm.pieces import ID_TYPE, PieceCache
+from billwright.llm.pieces import ID_TYPE, PieceCache, spelled_out
 from billwright.llm.words import Words
 from billwright.operators.ordering import running_sum
 from billwright.sinks.parquet import write_parquet
@@ -52,28 +53,48 @@ _DOCUMENTS_PER_READ = 1 << 14
 _WORDS_PER_CALL = 200
 _PARTING = " \x01 "
 
-# A tokenizer that encodes this as it encodes its single words takes no notice of white space.
-_SPACING_PROBE = " New York's  12 34\tword\n\n  and\r\n\x0b\x0c. , 's \u0301é 語 a_b\n"
+# A word of Latin letters alone, but for a final full stop or comma.
+_PLAIN_WORD = "^[A-Za-zß-öø-ÿ]+[.,]?$"
+
+# Shortcuts are taken only with a tokenizer for which they leave the ids of this text unchanged.
+_PROBE = " New York's  12 34\tWord, Café.\n\n  AND\r\n\x0b\x0c. , 's \u0301é 語 a_b\n"
 
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 class TextEncoder:
-    """Encodes texts by a tokenizer definition, word by word from a cache if that is the same."""
+    """Encodes texts by a tokenizer definition, from a cache of words where that is the same.
+
+    That is so if the tokenizer takes no notice of white space. If it also ignores case and parts
+    punctuation from words, ``Word,`` and ``word`` share an entry.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = PieceCache(self._encode_words, capacity=800_000)
-        whole, *single = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(single))
-        self._parting_ids = self._encode([_PARTING])[0]
+        expected, self._parting_ids = self._encode([_PROBE, _PARTING])
+        ways = (self._by_plain_words, self._by_words, self._by_texts)
+        self._way = next(way for way in ways if way(pa.array([_PROBE]))[0].tolist() == expected)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the texts' offsets among them."""
-        if self._by_word:
-            return self._cache.ids(Words.of(texts))
+        return self._way(texts)
+
+    def _by_plain_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        simplified = pc.ascii_lower(words.vocabulary)
+        for mark in ".,":
+            simplified = pc.replace_substring(simplified, mark, f" {mark}")
+        plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        distinct = binaries(*self._by_words(pc.if_else(plain, simplified, words.vocabulary)))
+        return spelled_out(distinct, words)
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._cache.ids(Words.of(texts))
+
+    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows = self._encode(texts.to_pylist())
         return np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(list(map(len, rows)))
 
@@ -150,7 +171,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         encoder = None
-        for batch in sliced(batches, "text", min(4 * SLICE_SIZE, shard_tokens)):
+        for batch in sliced(batches, "text", min(5 * SLICE_SIZE, shard_tokens)):
             encoder = encoder or TextEncoder(definition)
             ids, offsets = encoder.ids(batch["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)

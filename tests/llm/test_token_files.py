@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from billwright.llm import token_files
 from billwright.llm.elias_fano import EliasFano
 from billwright.llm.jobs import export_token_ids
 from billwright.llm.token_files import TextEncoder, TokenShard, read_token_files, write_token_files
@@ -48,7 +50,8 @@ def test_elias_fano_is_near_the_least_possible_size():
 def test_cached_encoding_equals_the_library(tokenizers, name):
     tokenizer = Tokenizer.from_file(str(tokenizers / name))
     encoder = TextEncoder(tokenizer.to_str())
-    parts = st.sampled_from([*" \n\t'sE.1\x01\x1c\u0301\u00a0Σ", "<|endoftext|>"]) | st.text()
+    special = ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = st.sampled_from([*" \n\t'sE.1\x01\x1c\u0301\u00a0Σ,J\u030cÉß", *special]) | st.text()
 
     @settings(deadline=None, database=None, max_examples=200)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
@@ -82,6 +85,25 @@ def test_odd_rows_come_back_in_order_from_many_shards(
         write_token_files(docs, str(tmp_path), vocabulary, 1)
 
 
+def test_attempt_lost_after_writing_a_shard_doubles_nothing(
+    spark, tmp_path, vocabulary, encode, monkeypatch
+):
+    write_shard = token_files._write_shard
+
+    def lose_first_attempt(*arguments):
+        counts = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost for the test")
+        return counts
+
+    monkeypatch.setattr(token_files, "_write_shard", lose_first_attempt)
+    manifest = write_token_files(documents(spark, ["a b", "c"]), str(tmp_path), vocabulary, 1)
+
+    assert len(list(tmp_path.glob("*.tokens"))) == 2 * manifest.count()
+    found = by_id(read_token_files(spark, str(tmp_path)))
+    assert found == {0: (0, 3, encode("a b")), 1: (3, 2, encode("c"))}
+
+
 def test_wide_ids_empty_tables_and_cut_files(spark, tmp_path, vocabulary):
     write_token_files(documents(spark, [""]), f"{tmp_path}/wide", vocabulary, 70_000)
     assert read_token_files(spark, f"{tmp_path}/wide").collect() == [(0, 0, 1, [70_000])]
