@@ -59,7 +59,8 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     # Spark uncaches the very frame that a statement was given, so it gets an equivalent one.
     plan = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.filter("true")).collect()[0][0]
-    return _as_bytes(plan.partition("Statistics(sizeInBytes=")[2]) <= limit
+    estimate = plan.partition("Statistics(sizeInBytes=")[2]
+    return estimate[:1].isdigit() and _as_bytes(estimate) <= limit
 
 
 def _as_bytes(size: str) -> float:
