@@ -187,7 +187,9 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Each task fills a cache of its own, so tasks stay as large as the splits of the input.
+    tasks = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     shards = scratch_table(
         ordered.mapInArrow(write_shards, "shard string, n_docs bigint, n_tokens bigint")
     )
