@@ -100,6 +100,11 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> np.ndarr
     while waiting:
         ours, theirs, undecided = waiting.pop()
         cosine = cosines(left.points[left.starts[ours]], right.points[right.starts[theirs]])
+        # Nodes out of reach for the whole block go before any bound is taken pair by pair.
+        leeway = reach + left.radii[ours].max() + right.radii[theirs] + SLACK
+        near = chord(cosine.max(axis=0)) <= leeway
+        theirs, cosine, undecided = theirs[near], cosine[:, near], undecided[:, near]
+
         gap, spread = chord(cosine), left.radii[ours, None] + right.radii[theirs] + SLACK
         single = left.sizes[ours] == 1
         points = single[:, None] & (right.sizes[theirs] == 1)
@@ -116,7 +121,8 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> np.ndarr
             below, down = left.children(ours[rows])
             across, right_counts = right.children(theirs[columns])
             opened = undecided[np.ix_(rows, columns)].repeat(down, 0).repeat(right_counts, 1)
+            by_radius = np.argsort(left.radii[below], kind="stable")
             for start in range(0, len(below), _ROWS_AT_ONCE):
-                block = slice(start, start + _ROWS_AT_ONCE)
+                block = by_radius[start : start + _ROWS_AT_ONCE]
                 waiting.append((below[block], across, opened[block]))
     return linked

@@ -4,7 +4,8 @@ The top of each label's tree is spread over the cluster: a node that is too larg
 gets a net of centres, and each vector moves to its nearest. It also visits the later siblings
 whose cell lies within the link distance. A mass of near copies becomes a node whose radius is half
 that distance, so that all its vectors link without being compared. The nodes that remain are
-compared in bounded tiles by the dual traversal of :mod:`.cover_tree`.
+compared in bounded tiles by the dual traversal of :mod:`.cover_tree`. The larger a tile, the fewer
+copies of a vector are shuffled, so each holds several trees and traverses them two at a time.
 
 The bounds prune as far as the vectors have structure. Directions that are spread evenly over many
 dimensions give them little to work with, and the cost then nears that of all pairs.
@@ -13,6 +14,8 @@ dimensions give them little to work with, and the cost then nears that of all pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from billwright.llm.links import (
     tile_sides,
     with_tiles,
 )
-from billwright.llm.vectors import USABLE, matrix, widest
+from billwright.llm.vectors import USABLE, matrix, tile_size, widest
 from billwright.operators.aggregates import count_rows
 from billwright.operators.joins import lookup_join
 from billwright.storage.scratch import scratch_table
@@ -46,12 +49,18 @@ _MOST_CHILDREN = 64
 # Whatever is still too large below this many levels is cut into tiles by id.
 _SPREAD_LEVELS = 8
 
+# Building a tree, and traversing two, takes memory that follows the square of this.
+_TREE_VECTORS = 2048
+
+# A vector may visit every child of its node, so only this share of a tile descends at once.
+_DESCENDING_SHARE = 1 / 16
+
 # Rows of a node, the child that each goes to, and its role there.
 _Moves = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def vector_classes(
-    vectors: DataFrame, threshold: float = 0.98, tile_vectors: int = 2048
+    vectors: DataFrame, threshold: float = 0.98, tile_vectors: int | None = None
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -61,7 +70,8 @@ def vector_classes(
     A vector links with nothing if its label is null, or it is null, zero or holds a null or
     non-finite component. Shorter vectors count as filled up with zeros. Ids are read as by
     :func:`.corpus.one_per_id`, other columns are ignored, and no rows give no rows.
-    ``tile_vectors`` bounds a task's memory and never changes results.
+    ``tile_vectors`` bounds a task's memory and never changes results; by default it follows from
+    the width of the vectors.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie between -1 and 1")
@@ -76,17 +86,20 @@ def vector_classes(
             "concat(':', label) AS group", f"{RESIDENT} AS role", "id", "copies", "embedding"
         )
     )
-    leaves = _spread(points, float(chord(threshold)) + SLACK, tile_vectors)
-    tiles = with_tiles(leaves, "1", tile_vectors)
+    width = widest(points)
+    capacity = tile_vectors or tile_size(width)
+    leaves = _spread(points, width, float(chord(threshold)) + SLACK, capacity)
+    tiles = with_tiles(leaves, "1", capacity)
     tallies = in_tiles(tiles, lambda tile: tally(tile, _links(tile, threshold)), TALLY)
     return link_classes(members, tallies.union(core_tallies(leaves))).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
 
-def _spread(points: DataFrame, reach: float, capacity: int) -> DataFrame:
+def _spread(points: DataFrame, width: int, reach: float, capacity: int) -> DataFrame:
     """Split the groups with too many residents, level by level."""
-    width, settled = widest(points), points.limit(0)
+    columns, settled = points.columns, []
+    at_once = max(int(capacity * _DESCENDING_SHARE), _MOST_CHILDREN)
 
     def choose(sample: pa.Table) -> pa.Table:
         vectors = rescaled(matrix(sample.sort_by("id")["embedding"], width))
@@ -107,7 +120,6 @@ def _spread(points: DataFrame, reach: float, capacity: int) -> DataFrame:
         moved = part.take(rows).set_column(0, "group", names.take(children))
         return moved.set_column(1, "role", [roles.astype(np.int32)])
 
-    columns = points.columns
     for level in range(_SPREAD_LEVELS):
         residents = points.filter(f"role = {RESIDENT}")
         large = count_rows(residents, ["group"]).filter(f"row_count > {capacity}")
@@ -120,16 +132,16 @@ def _spread(points: DataFrame, reach: float, capacity: int) -> DataFrame:
         if nets.isEmpty():
             break
         nets = nets.join(count_rows(points, ["group"]), "group").selectExpr(
-            "group", "centres", f"int(row_count DIV {capacity}) + 1 AS parts"
+            "group", "centres", f"int(row_count DIV {at_once}) + 1 AS parts"
         )
         parts = scratch_table(nets.drop("centres"))
         marked = lookup_join(points, parts, ["group"], hot_keys_in=points)
-        settled = settled.unionByName(marked.filter("parts IS NULL").drop("parts"))
+        settled.append(marked.filter("parts IS NULL").drop("parts"))
         moving = marked.filter("parts > 0").selectExpr("*", "pmod(hash(id), parts) AS part")
         guides = nets.selectExpr("group", "centres", "explode(sequence(0, parts - 1)) AS part")
         paired = moving.groupBy("group", "part").cogroup(guides.groupBy("group", "part"))
         points = scratch_table(paired.applyInArrow(descend, points.schema))
-    return scratch_table(settled.unionByName(points))
+    return scratch_table(reduce(DataFrame.unionByName, settled, points)) if settled else points
 
 
 def _centres(points: np.ndarray, count: int, reach: float) -> np.ndarray:
@@ -187,11 +199,37 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]
     if not len(indexed) or not len(probing):
         return
     vectors = rescaled(matrix(tile["embedding"]))
-    hosts = CoverTree(vectors[indexed])
-    guests = hosts if np.array_equal(indexed, probing) else CoverTree(vectors[probing])
-    linked = close_pairs(guests, hosts, threshold)
-    # Rounding may decide a pair differently in its two directions.
-    mutual = np.ix_(np.isin(probing, indexed), np.isin(indexed, probing))
-    linked[mutual] &= linked[mutual].T
+    both = np.intersect1d(indexed, probing)
+    mutual, hosts, guests = (
+        list(_trees(vectors, rows))
+        for rows in (both, np.setdiff1d(indexed, both), np.setdiff1d(probing, both))
+    )
+    # Rounding may decide a pair differently in its two directions, so one answer serves both.
+    for rows, tree in mutual:
+        linked = close_pairs(tree, tree, threshold)
+        yield from _partners(linked & linked.T, rows, rows)
+    for (rows, tree), (columns, other) in combinations(mutual, 2):
+        linked = close_pairs(tree, other, threshold)
+        yield from chain(_partners(linked, rows, columns), _partners(linked.T, columns, rows))
+    one_way = chain(product(mutual, hosts), product(guests, mutual + hosts))
+    for (rows, tree), (columns, other) in one_way:
+        yield from _partners(close_pairs(tree, other, threshold), rows, columns)
+
+
+def _trees(vectors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, CoverTree]]:
+    """Halve rows between two that lie far apart until they fit a tree, and give each its tree."""
+    points = vectors[rows]
+    if len(rows) > _TREE_VECTORS:
+        to_one = cosines(points, points[[cosines(points, points[:1]).argmin()]])
+        to_other = cosines(points, points[[to_one.argmin()]])
+        for half in np.array_split(rows[np.argsort((to_one - to_other)[:, 0])], 2):
+            yield from _trees(vectors, half)
+    elif len(rows):
+        yield rows, CoverTree(points)
+
+
+def _partners(
+    linked: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     for row in np.flatnonzero(linked.any(axis=1)):
-        yield probing[row], indexed[linked[row]]
+        yield rows[row], columns[linked[row]]

@@ -15,6 +15,15 @@ USABLE = (
     "AND exists(embedding, x -> x != 0), false)"
 )
 
+# The components on one side of a tile, and what even the shortest vector counts for.
+_TILE_COMPONENTS = 1 << 21
+_LEAST_WIDTH = 64
+
+
+def tile_size(width: int) -> int:
+    """How many vectors of this width fill one side of a tile, which is 16 MB in a task."""
+    return max(_TILE_COMPONENTS // max(width, _LEAST_WIDTH), 1)
+
 
 def widest(vectors: DataFrame) -> int:
     """The most components that any vector has."""

@@ -75,6 +75,22 @@ def test_hot_labels_and_copies_in_small_tiles(spark, as_at_scale, width):
     assert by_id(vector_classes(rows, tile_vectors=90)) == brute_force(points, labels)
 
 
+@pytest.mark.parametrize("tile_vectors", [None, 5000])
+def test_tiles_that_hold_several_trees(spark, tile_vectors):
+    noise = np.random.default_rng(0).normal(size=(8000, 8))
+    points = np.concatenate([clustered(2, 4000, 8, clusters=400), noise])
+    rows = frame(spark, VECTORS, [(n, point, 0) for n, point in enumerate(points.tolist())])
+
+    found = by_id(vector_classes(rows, tile_vectors=tile_vectors))
+
+    directions = unit(points)
+    partners = [np.flatnonzero(directions @ direction >= 0.98) for direction in directions]
+    lowest, before = np.arange(len(points)), None
+    while not np.array_equal(lowest, before):
+        lowest, before = np.array([lowest[each].min() for each in partners]), lowest
+    assert found == {n: (len(partners[n]) - 1, low, n == low) for n, low in enumerate(lowest)}
+
+
 def test_mass_of_near_copies_links_without_being_compared(spark, as_at_scale, monkeypatch):
     tiled = Mock(wraps=in_tiles)
     monkeypatch.setattr("billwright.llm.near_vectors.in_tiles", tiled)
