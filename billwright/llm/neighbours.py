@@ -5,6 +5,9 @@ several. A query finds nearby centroids through a graph in memory, and reads onl
 centroid is within some ratio of its nearest. See Chen et al., "SPANN: Highly-efficient
 Billion-scale Approximate Nearest Neighbor Search" (2021).
 
+Lists with neighbouring centroids form a shard. A query is sent to a shard once, however many of its
+lists it reads, and only its nearest vectors in the whole shard come back.
+
 The right ratio depends on the data, so it is measured: some vectors are searched by brute force
 against all rows, and the ratio is the least that finds the wanted share of their neighbours.
 """
@@ -19,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.llm.arrays import in_slices, lists, offsets_of, owners, ranges, sliced
+from billwright.llm.arrays import in_slices, lists, offsets_of, owners, ranges, run_starts, sliced
 from billwright.llm.centroids import CentroidGraph, balanced_centroids, nearest
 from billwright.llm.corpus import hash_share, one_per_id
 from billwright.llm.links import CORE, VISITOR, in_tiles, tile_sides, with_tiles
-from billwright.llm.vectors import USABLE, matrix, squared_distances
+from billwright.llm.vectors import USABLE, matrix, squared_distances, tile_size
 from billwright.operators.aggregates import aggregate
 from billwright.operators.ordering import top_rows
 from billwright.storage.scratch import scratch_table
@@ -33,43 +36,52 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 # A query reads this many lists whatever the ratio. It is also the width of the graph search.
 _BEAM = 8
 _QUERIES_AT_ONCE = 256
+_QUERIES_PER_MERGE = 4096
 _DIFFERENCES_AT_ONCE = 1 << 21
 
+# Queries, the vectors found for them, and the distances in between.
+_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_HITS = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
 
 @dataclass(frozen=True)
 class PostingIndex:
     """Stored ``postings`` of every usable vector, and the ``graph`` of their centroids.
 
-    ``recall`` is the share of true neighbours that ``ratio`` reached when it was measured.
+    ``recall`` is the share of true neighbours that ``ratio`` reached when it was measured, and
+    ``list_length`` is what the lists hold at most on average.
     """
 
     postings: DataFrame
     graph: CentroidGraph
     ratio: float
     recall: float
+    list_length: int
 
-    def search(self, queries: DataFrame, count: int = 10, tile_vectors: int = 4096) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int = 10, tile_vectors: int | None = None
+    ) -> DataFrame:
         """Each query's nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the exact Euclidean distance in double precision, and ties go to the lower
         id. A query never finds the vector with its own ``vec_id``. Queries are read like the
-        vectors of :func:`build_index`. Long lists and popular ones are cut into tiles of about
-        ``tile_vectors`` on each side, which never changes results.
+        vectors of :func:`build_index`. Large shards and popular ones are cut into tiles of about
+        ``tile_vectors`` on each side, which never changes results and by default follows from the
+        width of the vectors.
         """
-        graph, ratio = self.graph, self.ratio
+        graph, ratio, width = self.graph, self.ratio, self.graph.centroids.shape[1]
+        capacity = tile_vectors or tile_size(width)
 
         def choose_lists(embeddings: pa.Array) -> pa.Array:
-            width = graph.centroids.shape[1]
             chosen = [graph.search(row[:width], ratio, _BEAM) for row in matrix(embeddings, width)]
             return lists(np.concatenate(chosen).astype("i4"), offsets_of(list(map(len, chosen))))
 
         chosen = in_slices(choose_lists, F.col("embedding"), "array<int>", size=1 << 16)
         visits = _usable(queries).withColumns({"lists": chosen, "role": F.lit(VISITOR)})
         both = scratch_table(visits).unionByName(self.postings.withColumn("role", F.lit(CORE)))
-        listed = both.selectExpr("explode(lists) AS group", "role", "id", "embedding")
-        tiles = with_tiles(listed, "1", tile_vectors)
+        tiles = with_tiles(_by_shard(both, max(capacity // self.list_length, 1)), "1", capacity)
         found = in_tiles(tiles, lambda tile: _scan(tile, count), _FOUND)
-        # A vector near a border may have been found in several lists.
+        # A vector near a border may have been found in several shards.
         return _ranked(aggregate(found, ["query_id", "vec_id"], score="min(score)"), count)
 
 
@@ -102,7 +114,9 @@ def build_index(
     sample = drawn.limit(sample_rows).toArrow()
     points = matrix(sample["embedding"], width) if len(sample) else np.zeros((1, width))
     wanted = max(min(-(-total // list_size), len(points) // 8), 1)
-    centroids = np.unique(balanced_centroids(points, wanted, np.random.default_rng(seed)), axis=0)
+    centroids = balanced_centroids(points, wanted, np.random.default_rng(seed))
+    # They stay in the order of the halving, in which neighbours come together.
+    centroids = centroids[np.sort(np.unique(centroids, axis=0, return_index=True)[1])]
 
     def file_vectors(embeddings: pa.Array) -> pa.Array:
         places, distances = nearest(matrix(embeddings, width), centroids, replicas)
@@ -114,7 +128,8 @@ def build_index(
     needed = _needed_ratios(postings, sample[:probe_rows], centroids, count)
     ratio = float(np.quantile(needed, recall, method="higher"))
     reached = float((needed <= ratio).mean())
-    return PostingIndex(postings, CentroidGraph.of(centroids), ratio, reached)
+    list_length = total * replicas // len(centroids) + 1
+    return PostingIndex(postings, CentroidGraph.of(centroids), ratio, reached, list_length)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -153,21 +168,59 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return best.selectExpr("query_id", "position AS rank", "* EXCEPT (query_id, position)")
 
 
+def _by_shard(rows: DataFrame, lists_per_shard: int) -> DataFrame:
+    """Each row once for every shard that it belongs in, as ``group``, with its ``lists`` there."""
+    shard = f"get(lists, {{}}) DIV {lists_per_shard:d}".format
+    borders = f"filter(sequence(0, size(lists)), i -> NOT {shard('i')} <=> {shard('i - 1')})"
+    piece = "slice(lists, borders[i] + 1, next - borders[i])"
+    pieces = f"transform(slice(borders, 2, size(borders)), (next, i) -> {piece})"
+    return (
+        rows.withColumn("lists", F.sort_array("lists"))
+        .selectExpr("*", f"{borders} AS borders")
+        .selectExpr("role", "id", "embedding", f"explode({pieces}) AS lists")
+        .selectExpr("*", f"{shard(0)} AS group")
+    )
+
+
 def _scan(tile: pa.Table, count: int) -> pa.Table:
+    """Each query's nearest vectors in those of the tile's lists that it reads."""
     ids, vectors = tile["id"].to_numpy(), matrix(tile["embedding"])
     listed, asking = tile_sides(tile)
-    query, row, score = _closest(vectors[asking], ids[asking], vectors[listed], ids[listed], count)
-    return pa.table({"query_id": ids[asking][query], "vec_id": ids[listed][row], "score": score})
+    members, found = _rows_by_list(tile, listed), [_NO_HITS]
+    for block in np.array_split(asking, len(asking) // _QUERIES_PER_MERGE + 1):
+        hits = [_NO_HITS]
+        for number, readers in _rows_by_list(tile, block).items():
+            rows = members.get(number, listed[:0])
+            query_ids, row_ids = ids[readers], ids[rows]
+            query, row, score = _closest(vectors[readers], query_ids, vectors[rows], row_ids, count)
+            hits.append((query_ids[query], row_ids[row], score))
+        found.append(_merged(hits, count))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _rows_by_list(tile: pa.Table, rows: np.ndarray) -> dict[int, np.ndarray]:
+    named = tile["lists"].chunk(0).take(rows)
+    numbers, holders = np.asarray(named.flatten()), rows.repeat(np.asarray(named.value_lengths()))
+    return {number: holders[numbers == number] for number in np.unique(numbers).tolist()}
+
+
+def _merged(hits: list[_Hits], count: int) -> _Hits:
+    """The ``count`` nearest distinct vectors of each query."""
+    queries, ids, scores = map(np.concatenate, zip(*hits))
+    order = np.lexsort((ids, scores, queries))
+    order = order[run_starts(queries[order]) | run_starts(ids[order])]
+    best = order[ranges(0, np.unique(queries[order], return_counts=True)[1]) < count]
+    return queries[best], ids[best], scores[best]
 
 
 def _closest(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> _Hits:
     """The query, the vector and the exact distance of each query's ``count`` nearest vectors.
 
     A matrix product picks those that might be among them, allowing for its rounding.
     """
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    found = [_NO_HITS]
     for start in range(0, len(queries) if len(vectors) else 0, _QUERIES_AT_ONCE):
         block = queries[start : start + _QUERIES_AT_ONCE]
         squares = squared_distances(block, vectors)

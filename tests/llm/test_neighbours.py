@@ -1,8 +1,11 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from billwright.llm.centroids import CentroidGraph, balanced_centroids, nearest
 from billwright.llm.jobs import find_neighbours
+from billwright.llm.links import in_tiles
 from billwright.llm.neighbours import build_index
 from tests.llm.support import ODD_VECTORS, VECTORS, table_rows, with_clashing_columns
 from tests.support import frame
@@ -62,6 +65,21 @@ def test_recall_against_brute_force(spark, as_at_scale, width, share_read):
     assert np.mean(read) < share_read * len(index.graph.centroids)
 
 
+def test_shards_spare_copies_of_a_query_and_change_no_result(spark, monkeypatch):
+    tiled = Mock(wraps=in_tiles)
+    monkeypatch.setattr("billwright.llm.neighbours.in_tiles", tiled)
+    rows = vectors(spark, np.random.default_rng(0).normal(size=(5000, 16)).tolist())
+    index = build_index(rows, list_size=50)
+
+    by_list, by_shard, whole = (
+        sorted(index.search(rows, tile_vectors=size).collect()) for size in (300, 4000, None)
+    )
+
+    assert by_list == by_shard == whole
+    sent = [call.args[0].count() for call in tiled.call_args_list]
+    assert sent[0] > 3 * sent[1] and sent[2] == 2 * 5000
+
+
 def test_ties_among_many_copies_go_to_the_lowest_ids(spark, as_at_scale):
     points = np.random.default_rng(0).normal(size=(900, 4))
     points[::3] = points[0]
