@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.quoting import literal, quote_all
 from billwright.llm.corpus import whole_text
@@ -70,7 +71,8 @@ class Mixture:
 
     def apply(self, docs: DataFrame, budget: float | None = None) -> DataFrame:
         """The planned documents with all their columns, each as often as the mix takes it."""
-        rows = docs.selectExpr(_KEY, _draw(self.seed), f"struct({quote_all(docs.columns)}) AS row")
+        whole = F.expr(f"struct({quote_all(docs.columns)}) AS row")
+        rows = docs.select(F.expr(_KEY), _draw(self.seed), whole)
         repeats = "explode(array_repeat(0, int(copies)))"
         return self._with_copies(rows, budget).selectExpr("row", repeats).select("row.*")
 
@@ -94,13 +96,15 @@ def plan_mixture(
 
     Words are parted by ASCII white space, texts of any length count whole, and a null text has
     none. Null is a source like any other, and a source without words gives nothing. Every row
-    counts, and rows of a source that share a ``doc_id``, or lack one, are taken together. Other
-    columns are ignored, and no rows give an empty mix. The result depends only on data and seed.
+    counts. Rows of a source that share a ``doc_id`` are one document and are taken together, as are
+    those that lack one and share a text. Other columns are ignored, and no rows give an empty mix.
+    The result depends only on data and seed.
     """
     if not budgets or min(budgets) < 0 or max_passes < 1:
         raise ValueError("Give budgets that are not negative, and allow at least one pass")
     texts = docs.select("doc_id", docs["source"].cast("string"), whole_text().alias("text"))
-    sizes = scratch_table(texts.selectExpr("doc_id", "source", _KEY, _draw(seed), _SIZE))
+    drawn = texts.select("*", _draw(seed))
+    sizes = scratch_table(drawn.selectExpr("doc_id", "source", _KEY, "draw", _SIZE))
     sources = scratch_table(weigh(aggregate(sizes, ["key", "source"], source_size="sum(size)")))
 
     total = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
@@ -122,8 +126,9 @@ def plan_mixture(
     return Mixture(sizes, plans, tuple(budgets), seed)
 
 
-def _draw(seed: int) -> str:
-    return f"shiftrightunsigned(xxhash64(doc_id, {seed:d}), {64 - _HASH_BITS}) AS draw"
+def _draw(seed: int) -> Column:
+    hashed = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), whole_text()), F.lit(seed))
+    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).alias("draw")
 
 
 def _words_per_weight(sources: DataFrame, words: float, max_passes: int) -> float:

@@ -66,6 +66,13 @@ def test_odd_rows_keep_their_columns_and_reruns_agree(spark):
     assert bag(plan_mixture(docs.repartition(5), cycling_weights(1, 2, 3)).report()) == bag(report)
 
 
+def test_rows_without_ids_meet_their_target(spark):
+    docs = frame(spark, SOURCED, [(None, f"text {n}", "web") for n in range(500)])
+    mixture = plan_mixture(docs, cycling_weights(1), budgets=[0.4])
+    assert sum(row.taken for row in mixture.report().collect()) == 400
+    assert mixture.apply(docs).count() == 200
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = frame(spark, SOURCED, [])
     mixture = plan_mixture(docs, cycling_weights(1, 2, 3))
