@@ -15,6 +15,9 @@ SLACK = 1e-6
 # A node with at most this many points has them as its children, without further levels.
 _BUCKET = 12
 
+# A bound on fewer points than this costs more than comparing them, so they form no node.
+_LEAST_COVERED = 4
+
 # How many nodes of the first tree are held against the other tree at once.
 _ROWS_AT_ONCE = 256
 
@@ -40,7 +43,8 @@ class CoverTree:
 
     ``points`` are the given rows in the given ``order``, such that node ``n`` covers ``sizes[n]``
     of them from ``starts[n]`` on. The first is its centre, and none is further from it than
-    ``radii[n]``. Node 0 is the root, and a leaf is its own only child.
+    ``radii[n]``. Node 0 is the root, and a leaf is its own only child. ``directions`` are the
+    centres as unit vectors in single precision, which serve only to rule out far nodes.
     """
 
     def __init__(self, vectors: np.ndarray):
@@ -60,6 +64,8 @@ class CoverTree:
             nodes += zip((start + offsets_of(sizes)).tolist(), sizes.tolist())
         self.points, self.radii = vectors[self.order], np.array(radii)
         self.starts, self.sizes = np.array(nodes).T
+        centres = self.points[self.starts]
+        self.directions = (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype("f4")
         self._first_child, self._child_count = np.array(children).T
 
     def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +85,7 @@ def _net(points: np.ndarray) -> tuple[float, np.ndarray]:
     reach = 2 ** (np.ceil(np.log2(radius - SLACK / 2)) - 1)
     covers = cosines(points, points) >= 1 - reach**2 / 2
     centre_of = np.arange(len(points))
-    uncovered = covers.sum(axis=1) > 1
+    uncovered = covers.sum(axis=1) >= _LEAST_COVERED
     for centre in np.flatnonzero(uncovered):
         if uncovered[centre]:
             taken = covers[centre] & uncovered
@@ -96,15 +102,17 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> np.ndarr
     """
     linked = np.zeros((len(left.order), len(right.order)), bool)
     reach, root = chord(threshold), np.zeros(1, np.int64)
+    rounding = (left.points.shape[1] + 2) * float(np.finfo(np.float32).eps)
     waiting = [(root, root, np.ones((1, 1), bool))]
     while waiting:
         ours, theirs, undecided = waiting.pop()
-        cosine = cosines(left.points[left.starts[ours]], right.points[right.starts[theirs]])
         # Nodes out of reach for the whole block go before any bound is taken pair by pair.
         leeway = reach + left.radii[ours].max() + right.radii[theirs] + SLACK
-        near = chord(cosine.max(axis=0)) <= leeway
-        theirs, cosine, undecided = theirs[near], cosine[:, near], undecided[:, near]
+        highest = (left.directions[ours] @ right.directions[theirs].T).max(axis=0).astype(float)
+        near = chord(highest + rounding) <= leeway
+        theirs, undecided = theirs[near], undecided[:, near]
 
+        cosine = cosines(left.points[left.starts[ours]], right.points[right.starts[theirs]])
         gap, spread = chord(cosine), left.radii[ours, None] + right.radii[theirs] + SLACK
         single = left.sizes[ours] == 1
         points = single[:, None] & (right.sizes[theirs] == 1)

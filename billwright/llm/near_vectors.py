@@ -207,6 +207,7 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]
     # Rounding may decide a pair differently in its two directions, so one answer serves both.
     for rows, tree in mutual:
         linked = close_pairs(tree, tree, threshold)
+        np.fill_diagonal(linked, False)
         yield from _partners(linked & linked.T, rows, rows)
     for (rows, tree), (columns, other) in combinations(mutual, 2):
         linked = close_pairs(tree, other, threshold)

@@ -55,6 +55,16 @@ def test_dual_traversal_finds_exactly_the_close_pairs(width, threshold):
     assert (found == (unit(left) @ unit(right).T >= threshold)).all()
 
 
+@pytest.mark.parametrize("width", [2, 64, 1024])
+def test_pairs_closer_to_the_threshold_than_single_precision_can_tell(width):
+    draw = np.random.default_rng(width)
+    for cosine in 0.98 + np.tile([1e-11, -1e-11], 50):
+        one, across = np.linalg.qr(draw.normal(size=(width, 2)))[0].T
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        found = close_pairs(CoverTree(one[None]), CoverTree(other[None]), 0.98)
+        assert found.item() == (cosine > 0.98)
+
+
 def test_bounds_spare_most_pairs_of_structured_vectors(monkeypatch):
     tree, sizes, measure = CoverTree(clustered(0, 2000, 32, clusters=50)), [], cover_tree.cosines
     monkeypatch.setattr(
