@@ -12,6 +12,9 @@ from billwright.llm.vectors import squared_distances
 _DEGREE = 16
 _BISECTION_PASSES = 6
 
+# From few entries to many. At the last spacing every centroid is one, and the search is exact.
+SPACINGS = (_DEGREE, 8, 4, 2, 1)
+
 # Distances are computed for about this many pairs at once.
 _PAIRS_AT_ONCE = 1 << 21
 
@@ -46,21 +49,29 @@ def nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> tuple[np.nda
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids joined both ways to their nearest, and in a chain so that all can be reached."""
+    """Centroids joined both ways to their nearest, and in a chain so that all can be reached.
+
+    Hardly any edge leaves a large cluster, so a search starts from ``entries`` in all of them.
+    """
 
     centroids: np.ndarray
     neighbours: np.ndarray
     offsets: np.ndarray
+    entries: np.ndarray
 
     @classmethod
-    def of(cls, centroids: np.ndarray) -> CentroidGraph:
-        """Connect the centroids."""
+    def of(cls, centroids: np.ndarray, spacing: int = SPACINGS[0]) -> CentroidGraph:
+        """Connect the centroids. Each has an entry among its ``spacing`` nearest, or is one."""
         count = len(centroids)
         near = nearest(centroids, centroids, _DEGREE + 1)[0]
         ends = np.column_stack([near, np.roll(np.arange(count), 1)])
         starts = np.arange(count).repeat(ends.shape[1])
         edges = np.union1d(starts * count + ends.ravel(), ends.ravel() * count + starts)
-        return cls(centroids, edges % count, offsets_of(np.bincount(edges // count)))
+        is_entry = np.zeros(count, bool)
+        for centroid, others in enumerate(near[:, 1:spacing]):
+            is_entry[centroid] = not is_entry[others].any()
+        offsets = offsets_of(np.bincount(edges // count))
+        return cls(centroids, edges % count, offsets, np.flatnonzero(is_entry))
 
     def search(self, query: np.ndarray, ratio: float, beam: int) -> np.ndarray:
         """The ``beam`` nearest centroids, and all within ``ratio`` times the nearest's distance.
@@ -69,7 +80,7 @@ class CentroidGraph:
         """
         distances = np.full(len(self.centroids), np.inf)
         seen, expanded = np.zeros((2, len(distances)), bool)
-        found = np.arange(0, len(distances), max(len(distances) // beam, 1))
+        found = self.entries
         last = min(beam, len(distances)) - 1
         for reach in (1.0, ratio):
             while True:

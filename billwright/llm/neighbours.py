@@ -9,7 +9,8 @@ Lists with neighbouring centroids form a shard. A query is sent to a shard once,
 lists it reads, and only its nearest vectors in the whole shard come back.
 
 The right ratio depends on the data, so it is measured: some vectors are searched by brute force
-against all rows, and the ratio is the least that finds the wanted share of their neighbours.
+against all rows, and the ratio is the least that finds the wanted share of their neighbours. They
+are then searched through the graph, which gets more entries until it finds that share too.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.arrays import in_slices, lists, offsets_of, owners, ranges, run_starts, sliced
-from billwright.llm.centroids import CentroidGraph, balanced_centroids, nearest
+from billwright.llm.centroids import SPACINGS, CentroidGraph, balanced_centroids, nearest
 from billwright.llm.corpus import hash_share, one_per_id
 from billwright.llm.links import CORE, VISITOR, in_tiles, tile_sides, with_tiles
 from billwright.llm.vectors import USABLE, matrix, squared_distances, tile_size
@@ -48,8 +49,8 @@ _NO_HITS = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
 class PostingIndex:
     """Stored ``postings`` of every usable vector, and the ``graph`` of their centroids.
 
-    ``recall`` is the share of true neighbours that ``ratio`` reached when it was measured, and
-    ``list_length`` is what the lists hold at most on average.
+    ``recall`` is the share of the probes' true neighbours that a search of the graph reached at
+    ``ratio``, and ``list_length`` is what the lists hold at most on average.
     """
 
     postings: DataFrame
@@ -100,8 +101,8 @@ def build_index(
 
     Centroids are fitted on at most ``sample_rows`` vectors, one for each ``list_size`` vectors but
     at most one for eight of the sample. A vector is filed under up to ``replicas`` centroids that
-    are within ``border`` times the distance of its nearest. The ratio is measured on at most
-    ``probe_rows`` vectors.
+    are within ``border`` times the distance of its nearest. Ratio and recall are measured on at
+    most ``probe_rows`` vectors.
 
     Vectors that are null, zero or hold a null or non-finite component take no part, and shorter
     ones count as filled up with zeros. Ids are read as by :func:`.corpus.one_per_id` and other
@@ -125,22 +126,54 @@ def build_index(
 
     filed = in_slices(file_vectors, F.col("embedding"), "array<int>")
     postings = scratch_table(rows.withColumn("lists", filed))
-    needed = _needed_ratios(postings, sample[:probe_rows], centroids, count)
-    ratio = float(np.quantile(needed, recall, method="higher"))
-    reached = float((needed <= ratio).mean())
     list_length = total * replicas // len(centroids) + 1
-    return PostingIndex(postings, CentroidGraph.of(centroids), ratio, reached, list_length)
+    probes = _probe(postings, sample[:probe_rows], width, count)
+    if probes is None:
+        return PostingIndex(postings, CentroidGraph.of(centroids), 1.0, 1.0, list_length)
+    ratio = float(np.quantile(probes.needed_ratios(centroids), recall, method="higher"))
+    for spacing in SPACINGS:
+        graph = CentroidGraph.of(centroids, spacing)
+        if (reached := probes.recall(graph, ratio)) >= recall:
+            break
+    return PostingIndex(postings, graph, ratio, reached, list_length)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(vectors.selectExpr("bigint(vec_id) AS id", "embedding"), "id").filter(USABLE)
 
 
-def _needed_ratios(
-    postings: DataFrame, probes: pa.Table, centroids: np.ndarray, count: int
-) -> np.ndarray:
-    """For each true neighbour of the probes, the least ratio at which a search reads its list."""
-    ids, points = probes["id"].to_numpy(), matrix(probes["embedding"], centroids.shape[1])
+@dataclass(frozen=True)
+class _Probes:
+    """Vectors whose true neighbours are known.
+
+    ``filed`` pairs each probe with the lists of each of its neighbours, which begin at ``starts``.
+    """
+
+    points: np.ndarray
+    filed: tuple[np.ndarray, np.ndarray]
+    starts: np.ndarray
+
+    def needed_ratios(self, centroids: np.ndarray) -> np.ndarray:
+        """For each true neighbour, the least ratio at which an exact search reads its list."""
+        distances = np.array([np.linalg.norm(centroids - point, axis=1) for point in self.points])
+        ordered = np.sort(distances, axis=1)[:, :_BEAM]
+        ratios = distances / np.maximum(ordered[:, :1], np.finfo(np.float32).tiny)
+        # Rounded up, so that the list which sets the ratio lies within it.
+        ratios = np.nextafter(ratios, np.inf)
+        ratios[distances <= ordered[:, -1:]] = 1
+        return np.minimum.reduceat(ratios[self.filed], self.starts)
+
+    def recall(self, graph: CentroidGraph, ratio: float) -> float:
+        """The share of true neighbours in the lists that a search of the graph chooses."""
+        read = np.zeros((len(self.points), len(graph.centroids)), bool)
+        for probe, point in enumerate(self.points):
+            read[probe, graph.search(point, ratio, _BEAM)] = True
+        return float(np.logical_or.reduceat(read[self.filed], self.starts).mean())
+
+
+def _probe(postings: DataFrame, probes: pa.Table, width: int, count: int) -> _Probes | None:
+    """Find the true neighbours of the probes by brute force; None if they have none."""
+    ids, points = probes["id"].to_numpy(), matrix(probes["embedding"], width)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "embedding", 1 << 18):
@@ -152,15 +185,11 @@ def _needed_ratios(
     truth = _ranked(postings.mapInArrow(brute_force, f"{_FOUND}, lists array<int>"), count)
     truth = truth.toArrow().combine_chunks()
     if not len(truth):
-        return np.ones(1)
-    distances = np.sqrt(squared_distances(points, centroids))
-    ordered = np.sort(distances, axis=1)[:, :_BEAM]
-    ratios = distances / np.maximum(ordered[:, :1], np.finfo(np.float32).tiny)
-    ratios[distances <= ordered[:, -1:]] = 1
+        return None
     filed = truth["lists"].chunk(0)
     sizes = np.asarray(filed.value_lengths())
-    by_list = ratios[truth["query_id"].to_numpy()[owners(sizes)], np.asarray(filed.flatten())]
-    return np.minimum.reduceat(by_list, offsets_of(sizes)[:-1])
+    pairs = truth["query_id"].to_numpy()[owners(sizes)], np.asarray(filed.flatten())
+    return _Probes(points, pairs, offsets_of(sizes)[:-1])
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:

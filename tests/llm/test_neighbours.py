@@ -1,6 +1,9 @@
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from billwright.llm.centroids import CentroidGraph, balanced_centroids, nearest
@@ -65,6 +68,48 @@ def test_recall_against_brute_force(spark, as_at_scale, width, share_read):
     assert np.mean(read) < share_read * len(index.graph.centroids)
 
 
+@pytest.fixture
+def separated_clusters(spark, tmp_path):
+    """48 clusters that lie far apart, each of 40 lists if a list holds 16 vectors."""
+    draw = np.random.default_rng(0)
+    centres = draw.normal(0, 20, size=(48, 32)).repeat(640, axis=0)
+    points, path = centres + draw.normal(size=centres.shape), str(tmp_path / "vectors.parquet")
+    pq.write_table(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}), path)
+    return points, spark.read.parquet(path)
+
+
+def test_no_query_is_lost_between_large_separated_clusters(separated_clusters):
+    points, rows = separated_clusters
+    index = build_index(rows, list_size=16)
+
+    found = index.search(rows.filter("vec_id % 100 = 0")).collect()
+
+    recalls = [recall_of(found, points, [query]) for query in range(0, len(points), 100)]
+    assert min(recalls) > 0
+    assert index.recall >= 0.97
+    assert np.mean(recalls) == pytest.approx(index.recall, abs=0.02)
+
+
+def test_recall_is_measured_through_the_graph_whose_entries_grow(separated_clusters, monkeypatch):
+    points, rows = separated_clusters
+    connect = CentroidGraph.of
+
+    def index_with_one_entry_from(least_spacing):
+        def graph_of(centroids, spacing=16):
+            graph = connect(centroids, spacing)
+            return replace(graph, entries=graph.entries[:1]) if spacing >= least_spacing else graph
+
+        monkeypatch.setattr(CentroidGraph, "of", graph_of)
+        return build_index(rows, list_size=16)
+
+    poor, grown = index_with_one_entry_from(1), index_with_one_entry_from(2)
+
+    found = poor.search(rows.filter("vec_id % 100 = 0")).collect()
+    reached = recall_of(found, points, range(0, len(points), 100))
+    assert poor.recall < 0.9 and poor.recall == pytest.approx(reached, abs=0.1)
+    assert grown.recall >= 0.97 and len(grown.graph.entries) == len(grown.graph.centroids)
+
+
 def test_shards_spare_copies_of_a_query_and_change_no_result(spark, monkeypatch):
     tiled = Mock(wraps=in_tiles)
     monkeypatch.setattr("billwright.llm.neighbours.in_tiles", tiled)
