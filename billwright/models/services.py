@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,20 @@ from billwright.storage.scratch import checkpoint, scratch_table
 SAME_KIND = 0.6
 WITH_DETAILS = 0.4
 
+# Similarities are rounded to this many decimals.
+_DECIMALS = 6
+
+# One side of a tile holds about this many words. It has no bearing on results.
+_TILE_WORDS = 1 << 14
+
 
 def cluster_service_descriptions(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group the descriptions into kinds of service, to find wording that the review phrases miss.
 
-    Every wording, however rare, follows the most similar of the more frequent wordings that it is
-    compared with. One that resembles none of them leads a kind.
+    Every wording, however rare, follows the most similar of all more frequent wordings that it
+    resembles. One that resembles none of them leads a kind.
 
     The result has one row per distinct description, with its ``service``, named by the leader's
     usual spelling, and its ``similarity`` to that. ``needs_review`` tells whether it holds a
@@ -72,9 +80,10 @@ def cluster_service_descriptions(
 def _assign_services(wordings: DataFrame) -> DataFrame:
     ranked = number_rows(wordings, [F.desc("uses"), "spelling"])
     ranked = scratch_table(ranked.selectExpr("*", f"{word_stems('spelling')} AS terms"))
-    compared = _compared(ranked.join(scratch_table(_rivals(ranked)), "position"), ranked)
-    needed = f"if(size(array_except(other_terms, terms)) = 0, {WITH_DETAILS}, {SAME_KIND})"
-    alike = compared.filter(f"similarity >= {needed}").select("position", "other", "similarity")
+    tiles = _tiles(scratch_table(_blocks(scratch_table(_shared_words(ranked)))))
+    alike = tiles.groupBy("block", "asking", "offered").applyInArrow(
+        _most_similar, "position bigint, other bigint, similarity double"
+    )
     followed = first_per_key(alike, ["position"], ["-similarity", "other"])
     # Each wording follows one of lower position, so the lowest in a component is its leader.
     kinds = connected_components(followed.select("position", "other")).toDF("position", "leader")
@@ -84,19 +93,101 @@ def _assign_services(wordings: DataFrame) -> DataFrame:
     )
 
 
-def _rivals(ranked: DataFrame) -> DataFrame:
-    """For each wording the ``other`` ones to compare it with: at most three for each of its words.
+def _shared_words(ranked: DataFrame) -> DataFrame:
+    """Each wording's ``length``, and those ``words`` that others hold too, rarest first.
+
+    A word's ``share`` is the square of its weight in :func:`_compared`, of the wording's total.
+    """
+    total = "aggregate(transform(terms, (term, place) -> 1D / (place + 1)), 0D, (a, b) -> a + b)"
+    words = ranked.selectExpr("*", "size(terms) AS length", f"{total} AS total").selectExpr(
+        "position", "length", "total", "posexplode(terms) AS (place, term)"
+    )
+    common = count_rows(words, ["term"], "holders").filter("holders > 1")
+    word = "struct(holders, term, 1D / (place + 1) / total AS share)"
+    return aggregate(
+        lookup_join(words, common, ["term"], "inner", hot_keys_in=words),
+        ["position", "length"],
+        words=f"sort_array(collect_list({word}))",
+    )
+
+
+def _blocks(wordings: DataFrame) -> DataFrame:
+    """Each wording in every ``block`` in which it ``asks`` for one to follow, or is offered.
 
-    They are the most frequent wording that holds the word, that starts with it, and that holds it
-    with the same word after it. A common word thus never pairs its wordings with each other.
+    Two wordings that resemble each other meet under the rarest word that they share. Their cosine
+    is at most the norm of either from that word on, so common words that weigh too little together
+    need no block. A wording that another merely adds to shares its very rarest word.
     """
-    pairs = "transform(terms, (term, place) -> concat_ws(' ', term, get(terms, place + 1), ''))"
-    blocks = f"explode(terms || {pairs} || transform({{}}, term -> '^' || term)) AS block".format
-    offered = ranked.selectExpr("position", blocks("slice(terms, 1, 1)"))
-    asked = ranked.selectExpr("position", blocks("terms"))
-    champions = aggregate(offered, ["block"], other="min(position)")
-    met = lookup_join(asked, champions, ["block"], "inner", hot_keys_in=asked)
-    return met.filter("other < position").select("position", "other").distinct()
+
+    def needed(least: float) -> str:
+        rest = "seen.rest + word.share"
+        enough = f"sqrt({rest}) >= {least - 10**-_DECIMALS}D"
+        step = f"(seen, word) -> struct({rest} AS rest, seen.n + int({enough}) AS n)"
+        return f"aggregate(reverse(words), struct(0D AS rest, 0 AS n), {step}).n"
+
+    def in_blocks(rows: DataFrame, asks: bool, bare_terms: str) -> DataFrame:
+        blocks = f"slice(words.term, 1, rare) || transform({bare_terms}, term -> '^' || term)"
+        return rows.selectExpr("*", f"{needed(SAME_KIND)} AS rare").selectExpr(
+            "position", "length", "words", f"{asks} AS asks", f"explode({blocks}) AS block"
+        )
+
+    # Wordings that differ only in words of their own tie everywhere, and the first wins a tie.
+    firsts = aggregate(wordings, ["length", "words"], position="min(position)")
+    offered = in_blocks(firsts, False, "slice(words.term, 1, int(size(words) = length))")
+    further = f"slice(words.term, rare + 1, {needed(WITH_DETAILS)} - rare)"
+    return in_blocks(wordings, True, further).unionByName(offered)
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Cut both sides of each block into slices, and pair every ``asking`` and ``offered`` one."""
+    slices = f"int(ceil(sum(if({{}}, size(words), 0)) / {_TILE_WORDS:d}))".format
+    sizes = aggregate(
+        blocks,
+        ["block"],
+        asking_slices=slices("asks"),
+        offered_slices=slices("NOT asks"),
+        has_pairs="min(if(asks, NULL, position)) < max(if(asks, position, NULL))",
+    )
+    sized = lookup_join(blocks, sizes.filter("has_pairs"), ["block"], "inner", hot_keys_in=blocks)
+    return sized.selectExpr(
+        *blocks.columns,
+        "pmod(hash(position), if(asks, asking_slices, offered_slices)) AS own",
+        "explode(sequence(0, if(asks, offered_slices, asking_slices) - 1)) AS across",
+    ).selectExpr(
+        *blocks.columns, "if(asks, own, across) AS asking", "if(asks, across, own) AS offered"
+    )
+
+
+def _most_similar(tile: pa.Table) -> pa.Table:
+    """For each asking wording the earlier ``other`` on offer that it resembles most, if any."""
+    tile = tile.sort_by("position").combine_chunks()
+    positions, lengths, asks = (tile[name].to_numpy() for name in ("position", "length", "asks"))
+    words = tile["words"].chunk(0)
+    sizes = np.asarray(words.value_lengths())
+    terms = np.asarray(words.flatten().field("term").dictionary_encode().indices)
+    weights = np.sqrt(np.asarray(words.flatten().field("share")))
+
+    # The words on offer, sorted by term.
+    others, other_lengths = positions[~asks], lengths[~asks]
+    on_offer = np.repeat(~asks, sizes)
+    order = np.argsort(terms[on_offer], kind="stable")
+    holders = np.arange(len(others)).repeat(sizes[~asks])[order]
+    held_weights = weights[on_offer][order]
+    borders = np.searchsorted(terms[on_offer][order], np.arange(terms.max() + 2)).tolist()
+
+    best, similarity, ends = np.zeros(len(tile), np.int64), np.zeros(len(tile)), np.cumsum(sizes)
+    for row in np.flatnonzero(asks & (len(others) > 0)):
+        own = slice(ends[row] - sizes[row], ends[row])
+        spans = [slice(borders[term], borders[term + 1]) for term in terms[own].tolist()]
+        met = np.concatenate([holders[span] for span in spans])
+        products = [held_weights[span] * weight for span, weight in zip(spans, weights[own])]
+        cosines = np.bincount(met, np.concatenate(products), len(others)).round(_DECIMALS)
+        adds_words = np.bincount(met, minlength=len(others)) == other_lengths
+        needed = np.where(adds_words, WITH_DETAILS, SAME_KIND)
+        cosines[(cosines < needed) | (others >= positions[row])] = 0
+        best[row], similarity[row] = others[cosines.argmax()], cosines.max()
+    found = {"position": positions.astype(np.int64), "other": best, "similarity": similarity}
+    return pa.table(found).filter(similarity > 0)
 
 
 def _compared(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -110,7 +201,7 @@ def _compared(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
         return f"aggregate(transform({one}, (term, place) -> {weight}), 0D, (a, b) -> a + b)"
 
     lengths = f"sqrt({product('terms', 'terms')} * {product('other_terms', 'other_terms')})"
-    cosine = f"round(try_divide({product('terms', 'other_terms')}, {lengths}), 6)"
+    cosine = f"round(try_divide({product('terms', 'other_terms')}, {lengths}), {_DECIMALS})"
     others = ranked.selectExpr(
         "position AS other", "terms AS other_terms", "spelling AS other_spelling"
     )

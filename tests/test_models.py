@@ -1,5 +1,6 @@
 """The learned models: held-out accuracy, no leak of held-out data, and reuse after saving."""
 
+import random
 from collections import Counter
 from itertools import islice, product
 
@@ -166,6 +167,44 @@ def test_rare_kind_behind_many_common_wordings_is_one_cluster(spark, tmp_path):
     assert len({row.service for row in rows}) == 702
 
 
+def test_rare_kind_whose_words_occur_in_common_unlike_wordings_is_one_cluster(spark, tmp_path):
+    rare = [f"Asphalt resealing{detail}" for detail in ("", " north", ", south gate", " of dock")]
+    common = [
+        "Line painting and kerb repair after asphalt resealing",
+        "Asphalt patching at loading dock",
+    ]
+    texts = [*common * 5, *rare]
+    tables = write_tables(tmp_path, invoices=[invoice(1, description=text) for text in texts])
+
+    rows = billwright.cluster_service_descriptions(spark, tables).collect()
+
+    expected = dict.fromkeys(rare, rare[0]) | {text: text for text in common}
+    assert {row.description: row.service for row in rows} == expected
+
+
+def test_kinds_equal_those_from_comparing_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("billwright.models.services._TILE_WORDS", 100)
+    draw, words = random.Random(0), coined_words(600)
+    odds = [1 / rank for rank in range(1, len(words) + 1)]
+    drawn = (draw.choices(words, odds, k=draw.randint(1, 9)) for _ in range(700))
+    uses = Counter(" ".join(dict.fromkeys(terms)) for terms in drawn)
+    invoices = [invoice(1, description=text) for text in uses.elements()]
+
+    rows = billwright.cluster_service_descriptions(spark, write_tables(tmp_path, invoices=invoices))
+
+    expected, earlier = {}, {}
+    for text in sorted(uses, key=lambda text: (-uses[text], text)):
+        shares = {term: 1 / place for place, term in enumerate(text.split(), 1)}
+        own = {term: (share / sum(shares.values())) ** 0.5 for term, share in shares.items()}
+        best, expected[text] = 0, text
+        for other, weights in earlier.items():
+            cosine = round(sum(own.get(term, 0) * weight for term, weight in weights.items()), 6)
+            if cosine > best and cosine >= (0.4 if weights.keys() <= own.keys() else 0.6):
+                best, expected[text] = cosine, expected[other]
+        earlier[text] = own
+    assert {row.description: row.service for row in rows.collect()} == expected
+
+
 def test_any_number_of_billing_groups_is_learned(spark, tmp_path):
     words = coined_words(2001)
     invoices = [
