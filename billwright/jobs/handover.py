@@ -18,7 +18,7 @@ from billwright.operators.sets import compare_rows
 from billwright.plans.month import TO_RECONCILE, BillingMonth
 from billwright.settings import DEFAULTS, Settings
 from billwright.sinks.text import write_csv
-from billwright.sources.folders import read_folder
+from billwright.sources.folders import read_folder, spread
 from billwright.sources.inputs import Source
 from billwright.sources.workbooks import scan_cells
 from billwright.storage.files import is_overlooked, list_files
@@ -111,9 +111,10 @@ def publish_handover_files(
         if foreign := sorted(present & files.keys() - set(earlier)):
             raise InputError(f"{folder}/{foreign[0]} was not published here, so it is not replaced")
         version.record["files"] = sorted(files)
+        multiline = _tracking_breaks_lines(month)
     place_files(spark, folder, files)
 
-    cells = {TRACKING_FILE: _csv_cells(spark, f"{folder}/{TRACKING_FILE}", settings)}
+    cells = {TRACKING_FILE: _csv_cells(spark, f"{folder}/{TRACKING_FILE}", multiline)}
     workbooks = read_folder(spark, folder)
     for stem in WORKBOOK_STEMS:
         own = workbooks["file_path"].isin([name for name in files if name.startswith(stem)])
@@ -150,9 +151,23 @@ def _write_parts(month: BillingMonth, folder: str, earlier: list[str]) -> dict[s
     return files | {VERDICT_FILE: parts(outputs.VERDICT.path(folder))}
 
 
-def _csv_cells(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
-    """The cells of a CSV file as :func:`scan_cells` gives them, but with all records on row 2."""
-    records = spark.read.csv(path, header=True, escape='"', multiLine=not settings.split_csv)
+def _tracking_breaks_lines(month: BillingMonth) -> bool:
+    """Whether a header or a cell of the tracking file holds a line break."""
+    layout = outputs.TRACKING.exported_layout(month.settings.headers)
+    if any("\r" in header or "\n" in header for header in layout.headers):
+        return True
+    broken = rf"concat_ws('', {quote_all(layout.names)}) RLIKE r'[\r\n]'"
+    return not month.tracking.filter(broken).isEmpty()
+
+
+def _csv_cells(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """The cells of a CSV file as :func:`scan_cells` gives them, but with all records on row 2.
+
+    Spark cannot split a ``multiline`` file, so its records are dealt out once they are parsed.
+    """
+    records = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    if multiline:
+        records = spread(records)
     headers = ", ".join(map(literal, records.columns))
     head = spark.range(1).selectExpr("1 AS row", f"posexplode(array({headers}))")
     body = records.selectExpr("2 AS row", f"posexplode(array({quote_all(records.columns)}))")

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,12 @@ import pytest
 import billwright
 from billwright import Settings, latest, schemas
 from billwright.errors import InputError
+from billwright.jobs import handover
 from billwright.sources.inputs import locations_in
 from billwright.sources.xlsx import first_sheet_rows
 from tests.builders import csv_text, delivered, invoice, site_report, write_tables
 from tests.small_month import TABLES
-from tests.support import bag, by_sql, raw_rows_of_files, sheet_texts
+from tests.support import bag, by_sql, configured, raw_rows_of_files, sheet_texts
 
 
 def sheet(path):
@@ -56,6 +58,26 @@ def test_publications_replace_each_other_at_fixed_paths(spark, tmp_path):
     assert len(sheet_texts(output / "publications/v000001/build_upload.xlsx")[1]) == 2
 
 
+@pytest.mark.parametrize(
+    ("header", "prefix"), [("Number", 'A,"'), ("Number", "A\n"), ("Our\nnumber", "A")]
+)
+def test_several_tasks_measure_the_tracking_file(spark, tmp_path, monkeypatch, header, prefix):
+    measure = Mock(wraps=handover._measure_columns)
+    monkeypatch.setattr(handover, "_measure_columns", measure)
+    # The garbled invoice numbers are made up for the test.
+    invoices = [invoice(n, "$1", "AAA1", document_number=f"{prefix}{n:0400}") for n in range(200)]
+    tables = write_tables(tmp_path, **TABLES | {"invoices": invoices})
+    settings = Settings(headers={"tracking.source_number": header})
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        report = billwright.publish_handover_files(spark, tables, settings=settings).collect()
+        cells = dict(call.args for call in measure.call_args_list)["tracking.csv"]
+        tasks = cells.filter("row > 1").selectExpr("spark_partition_id()").distinct().count()
+
+    assert ("tracking.csv", 1, header, 200, 200, 200) in report
+    assert tasks == 3
+
+
 def test_a_file_that_someone_else_put_there_is_not_replaced(spark, tmp_path):
     (tmp_path / "upload.xlsx").write_text("mine")
     with pytest.raises(InputError, match="upload.xlsx was not published here"):
