@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
+from tempfile import SpooledTemporaryFile
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,11 @@ _DAY_ZERO = "DATE'1899-12-30'"
 _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 
 _ROWS_PER_BATCH = 10_000
+_CHARACTERS_PER_BATCH = 1 << 23
+
+# A file's rows wait until it has proved sound: this many bytes in memory, and more on local disk.
+_WAITING_BYTES = 1 << 23
+
 _SCAN_DDL = (
     "file_path string, modified_at timestamp_ntz, error string, row_count bigint,"
     " src_row bigint, texts array<string>, is_number array<boolean>, others map<string, string>"
@@ -136,51 +142,79 @@ def scan_cells(files: DataFrame) -> DataFrame:
 
 
 def _decode_batches(spec: SheetSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[dict[str, Any]] = []
-    for batch in batches:
-        for file in batch.to_pylist():
-            pending.extend(row | file for row in _decode_file(spec, file.pop("file_bytes")))
-            if len(pending) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending, _SCAN_SCHEMA)
-                pending = []
-    yield pa.RecordBatch.from_pylist(pending, _SCAN_SCHEMA)
-
-
-def _decode_file(spec: SheetSpec, content: bytes) -> list[dict[str, Any]]:
+    files = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+    pending, rows, size = [], 0, 0
+    for decoded in (batch for file in files for batch in _decode_file(spec, **file)):
+        pending.append(decoded)
+        rows, size = rows + len(decoded), size + decoded.get_total_buffer_size()
+        if rows >= _ROWS_PER_BATCH or size >= _CHARACTERS_PER_BATCH:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending, rows, size = [], 0, 0
+    yield from pa.Table.from_batches(pending, _SCAN_SCHEMA).combine_chunks().to_batches()
+
+
+def _decode_file(spec: SheetSpec, file_bytes: bytes, **file: Any) -> Iterator[pa.RecordBatch]:
     """One entry about the file, followed by one for each of its data rows."""
-    try:
-        rows = _data_rows(spec, content)
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damage surfaces as errors of the archive, the decompressor, the XML parser and more.
-        return [{"error": f"{type(error).__name__}: {error}"}]
-    return [{"row_count": len(rows)}, *rows]
-
 
-def _data_rows(spec: SheetSpec, content: bytes) -> list[dict[str, Any]]:
+    def as_batch(entries: list[dict[str, Any]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([entry | file for entry in entries], _SCAN_SCHEMA)
+
+    outcome: dict[str, Any] = {"row_count": 0}
+
+    def sound_rows() -> Iterator[dict[str, Any]]:
+        try:
+            for row in _data_rows(spec, file_bytes):
+                outcome["row_count"] += 1
+                yield row
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damage surfaces as errors of the archive, the decompressor, the XML parser and more.
+            outcome.update(row_count=None, error=f"{type(error).__name__}: {error}")
+
+    with SpooledTemporaryFile(_WAITING_BYTES) as waiting:
+        with pa.ipc.new_stream(pa.PythonFile(waiting, "w"), _SCAN_SCHEMA) as writer:
+            for rows in _in_batches(sound_rows()):
+                writer.write_batch(as_batch(rows))
+        yield as_batch([outcome])
+        if outcome["row_count"]:
+            waiting.seek(0)
+            yield from pa.ipc.open_stream(pa.PythonFile(waiting, "r"))
+
+
+def _in_batches(rows: Iterable[dict[str, Any]]) -> Iterator[list[dict[str, Any]]]:
+    batch, characters = [], 0
+    for row in rows:
+        batch.append(row)
+        characters += sum(map(len, filter(None, row["texts"])))
+        characters += sum(len(text) for _, text in row.get("others", ()))
+        if len(batch) >= _ROWS_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch
+
+
+def _data_rows(spec: SheetSpec, content: bytes) -> Iterator[dict[str, Any]]:
     headers = spec.layout.headers
     column_of: dict[str, int] = {}
-    rows = []
     for number, cells in first_sheet_rows(content):
         if number == spec.header_row:
             column_of = {cell.text: column for column, cell in reversed(cells.items())}
         elif number > spec.header_row + spec.skip_rows:
             picked = [cells.get(column_of.get(header)) for header in headers]
-            rows.append(
-                {
-                    "src_row": number - spec.header_row,
-                    "texts": [cell and cell.text for cell in picked],
-                    "is_number": [cell and cell.is_number for cell in picked],
-                }
-            )
+            row = {
+                "src_row": number - spec.header_row,
+                "texts": [cell and cell.text for cell in picked],
+                "is_number": [cell and cell.is_number for cell in picked],
+            }
             if spec.extras_from:
-                rows[-1]["others"] = [
+                row["others"] = [
                     (header, cells[column].text)
                     for header, column in column_of.items()
                     if column in cells and header not in spec.required
                 ]
+            yield row
     absent = [header for header in spec.required if header not in column_of]
     if absent:
         raise LookupError(f"row {spec.header_row} lacks {', '.join(map(repr, absent))}")
-    return rows

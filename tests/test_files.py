@@ -1,12 +1,14 @@
 """CSV files and workbooks: what is written reads back, and odd files are read rightly."""
 
 import csv
+import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -18,6 +20,7 @@ from billwright.layout import Layout
 from billwright.sinks.text import write_csv, write_verdict
 from billwright.sinks.workbooks import write_grouped_workbooks, write_workbooks
 from billwright.sinks.xlsx import write_workbook
+from billwright.sources import workbooks
 from billwright.sources.csv import read_csv
 from billwright.sources.folders import read_folder
 from billwright.sources.workbooks import SheetSpec, scan_workbooks
@@ -221,3 +224,33 @@ def test_folder_is_read_without_its_subfolders(spark, tmp_path):
     files = read_folder(spark, str(tmp_path), "*.xlsx")
 
     assert sorted(row.file_path for row in files.collect()) == ["a (1)%20.xlsx", "empty.xlsx"]
+
+
+def decoded_batches(sheet):
+    file = {"file_path": "a.xlsx", "modified_at": DELIVERED, "file_bytes": package(sheet)}
+    spec = SheetSpec(Layout("notes", [("note", "string", "Note")]))
+    return workbooks._decode_batches(spec, [pa.RecordBatch.from_pylist([file])])
+
+
+def text_rows(*texts):
+    return "".join(f'<row><c t="str"><v>{text}</v></c></row>' for text in texts)
+
+
+def test_large_workbook_is_never_held_whole():
+    batches = decoded_batches(text_rows("Note", *(f"{n:4000}" for n in range(25_000))))
+    tracemalloc.start()
+    try:
+        found = [int(row[0].as_py()) for batch in batches for row in batch["texts"].drop_null()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == list(range(25_000))
+    assert peak < 50_000_000
+
+
+def test_workbook_that_breaks_after_several_batches_gives_no_rows():
+    # Made up and damaged for the test: the last row refers to a string that does not exist.
+    sheet = text_rows("Note", *["x" * 500] * 25_000) + '<row><c t="s"><v>5</v></c></row>'
+    (entry,) = pa.Table.from_batches(decoded_batches(sheet)).to_pylist()
+    assert entry["error"].startswith("IndexError")
+    assert entry["row_count"] is None and entry["src_row"] is None
