@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,14 @@ WITH_DETAILS = 0.4
 _DECIMALS = 6
 
 # One side of a tile holds about this many words. It has no bearing on results.
-_TILE_WORDS = 1 << 14
+_TILE_WORDS = 1 << 19
+
+# Blocks that each hold this share of all words overlap so much that they are compared as one.
+_CROWDED_SHARE = 1 / 8
+
+# Within a tile, terms that this share of the wordings on offer hold are multiplied as a matrix.
+_DENSE_SHARE = 1 / 32
+_COSINES_AT_ONCE = 1 << 21
 
 
 def cluster_service_descriptions(
@@ -80,7 +89,8 @@ def cluster_service_descriptions(
 def _assign_services(wordings: DataFrame) -> DataFrame:
     ranked = number_rows(wordings, [F.desc("uses"), "spelling"])
     ranked = scratch_table(ranked.selectExpr("*", f"{word_stems('spelling')} AS terms"))
-    tiles = _tiles(scratch_table(_blocks(scratch_table(_shared_words(ranked)))))
+    shared = scratch_table(_shared_words(ranked))
+    tiles = _tiles(_merge_crowded(scratch_table(_blocks(shared)), shared))
     alike = tiles.groupBy("block", "asking", "offered").applyInArrow(
         _most_similar, "position bigint, other bigint, similarity double"
     )
@@ -112,7 +122,7 @@ def _shared_words(ranked: DataFrame) -> DataFrame:
 
 
 def _blocks(wordings: DataFrame) -> DataFrame:
-    """Each wording in every ``block`` in which it ``asks`` for one to follow, or is offered.
+    """Each wording with the ``blocks`` in which it ``asks`` for one to follow, or is offered.
 
     Two wordings that resemble each other meet under the rarest word that they share. Their cosine
     is at most the norm of either from that word on, so common words that weigh too little together
@@ -128,7 +138,13 @@ def _blocks(wordings: DataFrame) -> DataFrame:
     def in_blocks(rows: DataFrame, asks: bool, bare_terms: str) -> DataFrame:
         blocks = f"slice(words.term, 1, rare) || transform({bare_terms}, term -> '^' || term)"
         return rows.selectExpr("*", f"{needed(SAME_KIND)} AS rare").selectExpr(
-            "position", "length", "words", f"{asks} AS asks", f"explode({blocks}) AS block"
+            "position",
+            "length",
+            "words.term AS terms",
+            "words.share AS shares",
+            "size(words) AS word_count",
+            f"{asks} AS asks",
+            f"{blocks} AS blocks",
         )
 
     # Wordings that differ only in words of their own tie everywhere, and the first wins a tie.
@@ -138,9 +154,23 @@ def _blocks(wordings: DataFrame) -> DataFrame:
     return in_blocks(wordings, True, further).unionByName(offered)
 
 
+def _merge_crowded(wordings: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each wording once in every ``block`` of its own, where all crowded blocks count as one.
+
+    Long wordings over a small vocabulary would otherwise meet again under nearly every word.
+    """
+    (total,) = shared.selectExpr("nvl(sum(size(words)), 0)").first()
+    placed = wordings.selectExpr("word_count", "explode(blocks) AS block")
+    sizes = aggregate(placed, ["block"], words_a_side="sum(word_count) / 2")
+    crowded = sizes.filter(f"words_a_side >= {total * _CROWDED_SHARE}D")
+    names = [row.block for row in crowded.collect()]
+    merged = F.transform("blocks", lambda block: F.when(block.isin(names), "*").otherwise(block))
+    return wordings.withColumn("block", F.explode(F.array_distinct(merged))).drop("blocks")
+
+
 def _tiles(blocks: DataFrame) -> DataFrame:
     """Cut both sides of each block into slices, and pair every ``asking`` and ``offered`` one."""
-    slices = f"int(ceil(sum(if({{}}, size(words), 0)) / {_TILE_WORDS:d}))".format
+    slices = f"int(ceil(sum(if({{}}, word_count, 0)) / {_TILE_WORDS:d}))".format
     sizes = aggregate(
         blocks,
         ["block"],
@@ -162,34 +192,82 @@ def _most_similar(tile: pa.Table) -> pa.Table:
     """For each asking wording the earlier ``other`` on offer that it resembles most, if any."""
     tile = tile.sort_by("position").combine_chunks()
     positions, lengths, asks = (tile[name].to_numpy() for name in ("position", "length", "asks"))
-    words = tile["words"].chunk(0)
-    sizes = np.asarray(words.value_lengths())
-    terms = np.asarray(words.flatten().field("term").dictionary_encode().indices)
-    weights = np.sqrt(np.asarray(words.flatten().field("share")))
-
-    # The words on offer, sorted by term.
     others, other_lengths = positions[~asks], lengths[~asks]
-    on_offer = np.repeat(~asks, sizes)
-    order = np.argsort(terms[on_offer], kind="stable")
-    holders = np.arange(len(others)).repeat(sizes[~asks])[order]
-    held_weights = weights[on_offer][order]
-    borders = np.searchsorted(terms[on_offer][order], np.arange(terms.max() + 2)).tolist()
-
-    best, similarity, ends = np.zeros(len(tile), np.int64), np.zeros(len(tile)), np.cumsum(sizes)
-    for row in np.flatnonzero(asks & (len(others) > 0)):
-        own = slice(ends[row] - sizes[row], ends[row])
-        spans = [slice(borders[term], borders[term + 1]) for term in terms[own].tolist()]
-        met = np.concatenate([holders[span] for span in spans])
-        products = [held_weights[span] * weight for span, weight in zip(spans, weights[own])]
-        cosines = np.bincount(met, np.concatenate(products), len(others)).round(_DECIMALS)
-        adds_words = np.bincount(met, minlength=len(others)) == other_lengths
-        needed = np.where(adds_words, WITH_DETAILS, SAME_KIND)
-        cosines[(cosines < needed) | (others >= positions[row])] = 0
-        best[row], similarity[row] = others[cosines.argmax()], cosines.max()
+    words, margin = _TileWords(tile), 2 * 10**-_DECIMALS
+
+    best, similarity = np.zeros(len(tile), np.int64), np.zeros(len(tile))
+    for row, cosines in words.cosines(np.where(asks, np.searchsorted(others, positions), 0)):
+        highest = cosines.max()
+        least = highest if highest >= SAME_KIND else WITH_DETAILS
+        near = np.flatnonzero(cosines >= least - margin)
+        if not len(near):
+            continue
+        rounded = cosines[near].round(_DECIMALS)
+        if highest < SAME_KIND:
+            adds_words = words.shared_counts(row, near) == other_lengths[near]
+            rounded[rounded < np.where(adds_words, WITH_DETAILS, SAME_KIND)] = 0
+        best[row], similarity[row] = others[near[rounded.argmax()]], rounded.max()
     found = {"position": positions.astype(np.int64), "other": best, "similarity": similarity}
     return pa.table(found).filter(similarity > 0)
 
 
+class _TileWords:
+    """A tile's words. Those on offer are kept as a matrix if common, else as lists by term."""
+
+    def __init__(self, tile: pa.Table):
+        sizes, offered = tile["word_count"].to_numpy(), ~tile["asks"].to_numpy()
+        self._starts = [0, *np.cumsum(sizes).tolist()]
+        self._terms = np.asarray(tile["terms"].chunk(0).flatten().dictionary_encode().indices)
+        self._weights = np.sqrt(np.asarray(tile["shares"].chunk(0).flatten()))
+
+        on_offer = np.repeat(offered, sizes)
+        order = np.argsort(self._terms[on_offer], kind="stable")
+        terms = self._terms[on_offer][order]
+        self._holders = np.arange(offered.sum()).repeat(sizes[offered])[order]
+        self._held = self._weights[on_offer][order]
+        self._borders = np.searchsorted(terms, np.arange(self._terms.max() + 2)).tolist()
+
+        holder_counts = np.diff(self._borders)
+        self._common = holder_counts > _DENSE_SHARE * offered.sum()
+        self._listed = ~self._common & (holder_counts > 0)
+        self._line = np.cumsum(self._common) - 1
+        self._matrix = np.zeros((self._common.sum(), offered.sum()))
+        common = self._common[terms]
+        self._matrix[self._line[terms[common]], self._holders[common]] = self._held[common]
+
+    def cosines(self, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row's cosines to as many of the first wordings on offer as are ``wanted`` for it."""
+        asking = np.flatnonzero(wanted).tolist()
+        step = _COSINES_AT_ONCE // max(1, *self._matrix.shape) + 1
+        for rows in (asking[start : start + step] for start in range(0, len(asking), step)):
+            vectors = np.zeros((len(rows), len(self._matrix)))
+            for row, vector in zip(rows, vectors):
+                terms, weights = self._words_of(row, self._common)
+                vector[self._line[terms]] = weights
+            for row, cosines in zip(rows, vectors @ self._matrix[:, : wanted[rows].max()]):
+                for term, weight in zip(*self._words_of(row, self._listed)):
+                    span = self._span(term, wanted[row])
+                    cosines[self._holders[span]] += weight * self._held[span]
+                yield row, cosines[: wanted[row]]
+
+    def shared_counts(self, row: int, offered: np.ndarray) -> np.ndarray:
+        """How many words the row shares with each of some wordings on offer, given in order."""
+        counts = np.zeros(offered[-1] + 1, np.int64)
+        for term in self._words_of(row, self._listed)[0]:
+            counts[self._holders[self._span(term, len(counts))]] += 1
+        lines = self._line[self._words_of(row, self._common)[0]]
+        return counts[offered] + np.count_nonzero(self._matrix[np.ix_(lines, offered)], axis=0)
+
+    def _words_of(self, row: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self._starts[row], self._starts[row + 1])
+        chosen = among[self._terms[own]]
+        return self._terms[own][chosen], self._weights[own][chosen]
+
+    def _span(self, term: int, below: int) -> slice:
+        start, end = self._borders[term], self._borders[term + 1]
+        return slice(start, start + self._holders[start:end].searchsorted(below))
+
+
 def _compared(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
     """Add the cosine ``similarity`` of each wording to its ``other``.
 

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import islice, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 import billwright
 from billwright import BillingMonth, latest
+from billwright.models import services
 from billwright.models.billing_group import BillingGroupModel
 from billwright.models.forecast import ForecastModel, monthly_signals
 from billwright.models.funding_risk import FundingRiskModel, risk_features
@@ -205,6 +207,20 @@ def test_kinds_equal_those_from_comparing_all_pairs(spark, tmp_path, monkeypatch
     assert {row.description: row.service for row in rows.collect()} == expected
 
 
+def test_long_wordings_of_the_same_words_are_not_copied_for_each_word(spark, tmp_path, monkeypatch):
+    tiles = Mock(wraps=services._tiles)
+    monkeypatch.setattr(services, "_tiles", tiles)
+    # The shuffled words are made up for the test.
+    draw, (first, *words) = random.Random(0), coined_words(50)
+    texts = [" ".join([first, *draw.sample(words, len(words))]) for _ in range(400)]
+    tables = write_tables(tmp_path, invoices=[invoice(1, description=text) for text in texts])
+
+    rows = billwright.cluster_service_descriptions(spark, tables).collect()
+
+    assert {row.description: row.service for row in rows} == dict.fromkeys(texts, min(texts))
+    assert tiles(*tiles.call_args.args).count() <= 3 * len(texts)
+
+
 def test_any_number_of_billing_groups_is_learned(spark, tmp_path):
     words = coined_words(2001)
     invoices = [
