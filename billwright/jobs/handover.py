@@ -13,7 +13,7 @@ from billwright.functions.quoting import literal, quote, quote_all
 from billwright.jobs import outputs
 from billwright.jobs.monthly_run import MonthlyRun
 from billwright.jobs.outputs import Output, write_outputs
-from billwright.operators.aggregates import aggregate
+from billwright.operators.aggregates import aggregate, count_rows
 from billwright.operators.sets import compare_rows
 from billwright.plans.month import TO_RECONCILE, BillingMonth
 from billwright.settings import DEFAULTS, Settings
@@ -175,15 +175,19 @@ def _csv_cells(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
 
 
 def _measure_columns(file_name: str, cells: DataFrame) -> DataFrame:
-    filled = "if(row > 1 AND text != '', text, NULL)"
-    columns = aggregate(
-        cells,
-        ["position"],
-        header="max(if(row = 1, text, NULL))",
-        row_count="count_if(row > 1)",
-        filled_count=f"count({filled})",
-        distinct_count=f"count(DISTINCT {filled})",
+    # Values are counted first: Spark would sort every cell to take a text's maximum over them.
+    labelled = cells.selectExpr("position", "row > 1 AS is_data", "text")
+    values = count_rows(labelled, labelled.columns, "cells")
+    filled = "is_data AND text != ''"
+    parts = aggregate(
+        values.selectExpr("*", "if(is_data, NULL, text) AS header"),
+        ["position", "header"],
+        row_count="sum(if(is_data, cells, 0))",
+        filled_count=f"sum(if({filled}, cells, 0))",
+        distinct_count=f"count_if({filled})",
     )
+    counts = {name: f"coalesce(sum({name}), 0)" for name in parts.columns[2:]}
+    columns = aggregate(parts, ["position"], header="max(header)", **counts)
     return columns.selectExpr(
         f"{literal(file_name)} AS file_name", "int(position)", "* EXCEPT (position)"
     )

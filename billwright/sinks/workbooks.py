@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain, groupby
+from math import ceil
 from typing import Any, NamedTuple
 from xml.sax.saxutils import escape
 
@@ -59,10 +60,11 @@ def write_workbooks(
     workbook with just the header.
     """
     writer = _Writer.into(rows, folder, layout, rows_per_sheet)
-    if rows.count() <= rows_per_sheet:
+    row_count = rows.count()
+    if row_count <= rows_per_sheet:
         ordered = rows.repartition(1).sortWithinPartitions(*order).selectExpr("*", "0L AS _sheet")
     else:
-        ordered = _by_sheet(_numbered(rows, order), [], "_position - 1", rows_per_sheet)
+        ordered = _sheets_in_turn(_numbered(rows, order), row_count, rows_per_sheet)
     return writer.write(ordered, stem="'part'", group="NULL") or [writer.write_header_only()]
 
 
@@ -92,6 +94,15 @@ def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return number_rows(placed, [*order, "_place"], "_position")
 
 
+def _sheets_in_turn(numbered: DataFrame, row_count: int, size: int) -> DataFrame:
+    """Deal the sheets out to tasks in turn. By hash, one task could get several full ones."""
+    cores = numbered.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(ceil(row_count / size), cores), ceil(row_count / ROWS_PER_SHEET))
+    sheets = numbered.selectExpr("*", f"(_position - 1) DIV {size:d} AS _sheet")
+    task = (sheets["_sheet"] % tasks).cast("int")
+    return sheets.repartitionById(tasks, task).sortWithinPartitions("_position")
+
+
 def _by_sheet(numbered: DataFrame, keys: Sequence[str], before: str, size: int) -> DataFrame:
     """Bring each sheet's rows together in order, given how many rows come ``before`` each."""
     sheets = numbered.selectExpr("*", f"({before}) DIV {size:d} AS _sheet")

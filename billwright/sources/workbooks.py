@@ -137,7 +137,8 @@ def scan_cells(files: DataFrame) -> DataFrame:
                 yield pa.record_batch({"row": list(some), "texts": texts})
 
     rows = files.select("file_bytes").mapInArrow(decode, "row bigint, texts array<string>")
-    cells = rows.selectExpr("row", "posexplode(texts)")
+    # One task decodes a workbook. Its rows are dealt out by number, which needs no sort.
+    cells = rows.hint("rebalance", "row").selectExpr("row", "posexplode(texts)")
     return cells.selectExpr("row", "pos + 1 AS position", "col AS text")
 
 

@@ -5,6 +5,7 @@ import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -254,3 +255,14 @@ def test_workbook_that_breaks_after_several_batches_gives_no_rows():
     (entry,) = pa.Table.from_batches(decoded_batches(sheet)).to_pylist()
     assert entry["error"].startswith("IndexError")
     assert entry["row_count"] is None and entry["src_row"] is None
+
+
+def test_full_sheets_do_not_share_a_task(spark, tmp_path, monkeypatch):
+    write = Mock()
+    monkeypatch.setattr("billwright.sinks.workbooks._Writer.write", write)
+    layout = Layout("ids", [("id", "bigint", "Id")])
+
+    write_workbooks(spark.range(30), str(tmp_path), layout, ["id"], rows_per_sheet=10)
+
+    placed = write.call_args.args[0].selectExpr("id", "spark_partition_id()")
+    assert placed.collect() == [(n, n // 10) for n in range(30)]

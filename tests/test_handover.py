@@ -12,10 +12,11 @@ from billwright import Settings, latest, schemas
 from billwright.errors import InputError
 from billwright.jobs import handover
 from billwright.sources.inputs import locations_in
+from billwright.sources.workbooks import scan_cells
 from billwright.sources.xlsx import first_sheet_rows
-from tests.builders import csv_text, delivered, invoice, site_report, write_tables
+from tests.builders import csv_text, delivered, invoice, site_report, workbook, write_tables
 from tests.small_month import TABLES
-from tests.support import bag, by_sql, configured, raw_rows_of_files, sheet_texts
+from tests.support import bag, by_sql, configured, frame, raw_rows_of_files, sheet_texts
 
 
 def sheet(path):
@@ -78,6 +79,18 @@ def test_several_tasks_measure_the_tracking_file(spark, tmp_path, monkeypatch, h
     assert tasks == 3
 
 
+def test_cells_of_a_workbook_are_counted_unsorted_by_several_tasks(spark, many_partitions, capsys):
+    content = workbook([["A", "B"], *([f"v{n % 7}", "B" if n % 2 else None] for n in range(100))])
+    cells = scan_cells(frame(spark, "file_bytes binary", [(content,)]))
+
+    measured = handover._measure_columns("a.xlsx", cells)
+    measured.explain()
+
+    assert "SortAggregate" not in capsys.readouterr().out.partition("HashAggregate")[2]
+    assert cells.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert bag(measured) == bag([("a.xlsx", 1, "A", 100, 100, 7), ("a.xlsx", 2, "B", 100, 50, 1)])
+
+
 def test_a_file_that_someone_else_put_there_is_not_replaced(spark, tmp_path):
     (tmp_path / "upload.xlsx").write_text("mine")
     with pytest.raises(InputError, match="upload.xlsx was not published here"):
