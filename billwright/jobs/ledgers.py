@@ -15,7 +15,7 @@ from billwright.functions.quoting import literal
 from billwright.layout import Layout
 from billwright.operators.aggregates import first_per_key, last_per_key
 from billwright.operators.columns import fill_template
-from billwright.operators.joins import lookup_join, with_keys_in, without_keys_in
+from billwright.operators.joins import lookup_join, with_keys_in
 from billwright.operators.ordering import number_rows
 from billwright.plans import deliveries, purchase_orders
 from billwright.plans.month import TO_UPLOAD, BillingMonth
@@ -24,7 +24,7 @@ from billwright.session import background
 from billwright.settings import DEFAULTS, Settings
 from billwright.sources.csv import scan_csv_files
 from billwright.sources.inputs import Inputs, Source
-from billwright.storage.scratch import checkpoint, output_folder
+from billwright.storage.scratch import checkpoint, output_folder, scratch_table
 from billwright.storage.tables import KeyedTable
 from billwright.storage.versions import publishing
 
@@ -172,17 +172,15 @@ def mark_sent(ledger: KeyedTable, records: DataFrame, sent_date: date) -> DataFr
     digest = "unhex(sha2(portal_invoice_number, 256)) AS digest"
     numbers = records.select("portal_invoice_number").distinct().selectExpr("*", digest)
     ranked = number_rows(numbers, ["portal_invoice_number"])
-    named = checkpoint(
-        records.selectExpr("source_number AS document_number", "invoice_sent", digest)
-    )
+    asked = records.selectExpr("source_number AS document_number", "invoice_sent", digest)
+    named = checkpoint(ledger.look_up(asked, "sent_date IS NULL", "unsent"))
 
-    documents = ledger.read()
-    unsent = with_keys_in(named, documents.filter("sent_date IS NULL"), ledger.keys)
+    unsent = named.filter("unsent").drop("unsent")
     placed = lookup_join(unsent, ranked.select("digest", "position"), ["digest"], hot_keys_in=named)
     chosen = first_per_key(placed, ledger.keys, ["position"]).drop("position")
     newly_sent = lookup_join(chosen, ranked, ["digest"], hot_keys_in=named)
     ledger.upsert(newly_sent.selectExpr("*", f"{literal(sent_date)} AS sent_date"))
-    return without_keys_in(named.drop("digest"), documents, ledger.keys)
+    return named.filter("unsent IS NULL").drop("digest", "unsent")
 
 
 def merge_tracking_ledger(
@@ -198,7 +196,7 @@ def merge_tracking_ledger(
     ledger = tracking_ledger(spark, folder)
     with background(spark) as submit:
         submit(add_documents, ledger, month.typed)
-        records = month.tracking
+        records = scratch_table(month.tracking)
     with background(spark) as submit:
         submit(
             _report, mark_sent(ledger, records, settings.run_date), f"{folder}/unmatched_records"

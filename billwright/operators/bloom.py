@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billwright.functions.quoting import quote
 from billwright.operators.aggregates import aggregate
@@ -15,6 +16,9 @@ from billwright.operators.joins import lookup_join
 _WORDS = ("word_1", "word_2", "word_3", "word_4")
 _VALUES_PER_BLOCK = 12
 
+# A filter that is broadcast has at most this many blocks, which hold 16 MB of bits.
+_BROADCAST_BLOCKS = 1 << 19
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -24,10 +28,11 @@ class BloomFilter:
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> BloomFilter:
+    def of(cls, rows: DataFrame, column: str, max_blocks: int | None = None) -> BloomFilter:
         """Summarise the non-null values of a column."""
         values = rows.filter(f"{quote(column)} IS NOT NULL")
-        block_count = values.count() // _VALUES_PER_BLOCK + 1
+        needed = values.count() // _VALUES_PER_BLOCK + 1
+        block_count = min(needed, max_blocks or needed)
         words = {word: f"bit_or({_mask(column, word)})" for word in _WORDS}
         placed = values.selectExpr(quote(column), _block(column, block_count))
         return cls(aggregate(placed, ["block"], **words), block_count)
@@ -41,6 +46,16 @@ class BloomFilter:
         )
 
 
+def likely_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """All rows whose value occurs in the stored table ``others``, and a few more, unshuffled.
+
+    Beyond some six million values the filter fills up, and lets more of the other rows pass.
+    """
+    summary = BloomFilter.of(others, column, _BROADCAST_BLOCKS)
+    everywhere = replace(summary, blocks=F.broadcast(summary.blocks))
+    return everywhere.screen(rows, column, "_likely").filter("_likely").drop("_likely")
+
+
 def _block(column: str, block_count: int) -> str:
     return f"pmod(xxhash64({quote(column)}), {block_count:d}) AS block"
 

@@ -8,10 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.functions.quoting import quote
+from billwright.functions.quoting import quote, quote_all
 from billwright.layout import Layout
 from billwright.operators.aggregates import last_per_key
-from billwright.operators.joins import overlay
+from billwright.operators.bloom import likely_in
+from billwright.operators.joins import lookup_join, overlay
 from billwright.storage.files import list_folder, locate
 from billwright.storage.versions import VersionedFolder
 
@@ -49,13 +50,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned frame."""
-        numbers = self.record.get("made_of")
-        if not numbers:
-            return self._layout.empty(self._spark)
-        full_copy, *upserts = (self._read_version(number) for number in numbers)
-        if not upserts:
-            return full_copy
-        return overlay(full_copy, self._latest(upserts), self.keys)
+        full_copy, changes = self._layers()
+        return full_copy if changes is None else overlay(full_copy, changes, self.keys)
+
+    def look_up(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add to each row an expression over the table's row with its key; null if there is none.
+
+        Stored rows that nothing asks for are passed over at the scan. A null key matches nothing.
+        ``rows`` is read more than once, so pass a stored table.
+        """
+        full_copy, changes = self._layers()
+        hashed = f"xxhash64({quote_all(self.keys)}) AS _hash"
+        likely = likely_in(full_copy.selectExpr("*", hashed), rows.selectExpr(hashed), "_hash")
+        layers = {"_full": likely} if changes is None else {"_changed": changes, "_full": likely}
+        for label, layer in layers.items():
+            stored = layer.selectExpr(*map(quote, self.keys), f"struct({value} AS v) AS {label}")
+            rows = lookup_join(rows, stored, self.keys)
+        labels = ", ".join(layers)
+        return rows.selectExpr(f"* EXCEPT ({labels})", f"coalesce({labels}).v AS {quote(name)}")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -69,6 +81,14 @@ class KeyedTable:
         else:
             self._publish(rows, numbers, notes)
 
+    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last full copy, and the latest row of each key that was upserted since, if any."""
+        numbers = self.record.get("made_of")
+        if not numbers:
+            return self._layout.empty(self._spark), None
+        full_copy, *upserts = (self._read_version(number) for number in numbers)
+        return full_copy, self._latest(upserts) if upserts else None
+
     def _latest(self, upserts: list[DataFrame]) -> DataFrame:
         if len(upserts) == 1:
             return upserts[0]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from billwright import BillingMonth, Settings, latest, schemas
 from billwright.jobs import ledgers
 from billwright.jobs.backfill import MonthlyTotals
 from billwright.layout import Layout
+from billwright.operators import joins
 from billwright.sources.inputs import locations_in
 from billwright.storage.tables import KeyedTable
 from tests.builders import (
@@ -180,6 +182,23 @@ def test_documents_are_marked_sent_once_and_strangers_are_reported(spark, tmp_pa
     )
 
 
+def test_marking_sent_joins_only_the_documents_that_records_name(spark, tmp_path, monkeypatch):
+    ledger = ledgers.tracking_ledger(spark, str(tmp_path))
+    ledgers.add_documents(ledger, spark.range(5000).selectExpr("string(id) AS document_number"))
+    records = frame(spark, schemas.TRACKING.ddl, [(n, "Sent", "", "N1") for n in ("7", "X", None)])
+    joined = Mock(wraps=joins._routed)
+    monkeypatch.setattr(joins, "_routed", joined)
+
+    strangers = ledgers.mark_sent(ledger, records, date(2024, 3, 15))
+
+    # The filter's blocks are broadcast to the scan; every other join may shuffle its sides.
+    sides = [call.args[0] for call in joined.call_args_list if call.args[1] != ["block"]]
+    assert max(side.count() for side in sides) < 50
+    assert bag(strangers) == bag([("X", "Sent"), (None, "Sent")])
+    assert bag(ledger.read().dropna()) == bag([("7", "Sent", date(2024, 3, 15), "N1")])
+    assert ledger.read().count() == 5000
+
+
 def test_rebuilding_a_month_replaces_only_that_month(spark, small_tables, tmp_path):
     whole = billwright.backfill_billing_months(spark, small_tables, str(tmp_path)).collect()
     written = files_under(tmp_path)
