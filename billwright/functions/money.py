@@ -14,6 +14,9 @@ TOTAL = "decimal(28,2)"
 _PLAIN = r"^ *[$,]*+-?[$,]*+\d[\d$,]*+(?:\.[$,]*+\d[\d$,]*+)? *\z"
 _IN_PARENTHESES = r"^(?=[^(]*+\() *[$,()]*+\d[\d$,()]*+(?:\.[$,()]*+\d[\d$,()]*+)? *\z"
 
+# The usual spelling, in lengths that always fit an amount.
+_USUAL = r"^\$?\d[\d,]{0,14}+\.\d\d\z"
+
 
 def parse_money(text: str) -> str:
     """An amount such as ``$1,234.50``, ``-$5`` or ``($10)``; null if it is none or too large."""
@@ -24,6 +27,11 @@ def parse_money(text: str) -> str:
     return f"try_cast({number} AS {AMOUNT})"
 
 
+def is_money(text: str) -> str:
+    """Whether :func:`parse_money` gives an amount. Usual spellings need no conversion to tell."""
+    return f"if({text} RLIKE {literal(_USUAL)}, true, {parse_money(text)} IS NOT NULL)"
+
+
 def extract_amount(text: str, label: str) -> str:
     """The first unsigned number that directly follows ``label``; null if none or too large."""
     pattern = re.escape(label) + r"([0-9][0-9,]*(?:\.[0-9]+)?)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from billwright.errors import MalformedInvoiceError
 from billwright.functions.dates import month_of, parse_timestamp
-from billwright.functions.money import AMOUNT, parse_money
+from billwright.functions.money import AMOUNT, is_money, parse_money
 from billwright.functions.quoting import quote, quote_all
 from billwright.functions.text import is_present, labels_that_apply, missing_to_null, parse_id
 from billwright.operators.columns import evaluate_once
@@ -19,6 +19,7 @@ _PARSERS: dict[str, Callable[[str], str]] = {
     "timestamp_ntz": parse_timestamp,
     AMOUNT: parse_money,
 }
+_CHECKING_AMOUNTS = _PARSERS | {AMOUNT: lambda text: f"if({is_money(text)}, true, NULL)"}
 
 
 class ParsedInvoices:
@@ -26,17 +27,19 @@ class ParsedInvoices:
 
     A missing date or amount is valid and becomes null. One that is present but unreadable is
     malformed, and so is its row, as is a row with a ``broken_record``. Other columns that are not
-    the invoice's own pass through.
+    the invoice's own pass through. Without ``amounts`` these are checked all the same, which is
+    cheaper than reading them, and left out of the typed rows.
 
     Attributes:
         screened: All rows, typed, with whether each is ``well_formed``. One that is not also has
             its ``raw`` cells and the list of its ``malformed_columns`` in a struct.
     """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, amounts: bool = True):
         raw_types = dict(raw.dtypes)
         broken = BROKEN_RECORD.name if raw_types.pop(BROKEN_RECORD.name, None) else "string(NULL)"
-        parsers = {name: _PARSERS[kind] for name, kind, _ in INVOICE if raw_types[name] != kind}
+        by_kind = _PARSERS if amounts else _CHECKING_AMOUNTS
+        parsers = {name: by_kind[kind] for name, kind, _ in INVOICE if raw_types[name] != kind}
         typed = {name: missing_to_null(name) for name, kind, _ in INVOICE if kind == "string"}
         typed |= {name: f"_{name}" for name in parsers}
         faults = {name: f"({broken} IS NULL AND {_is_malformed(name)})" for name in parsers}
@@ -53,7 +56,7 @@ class ParsedInvoices:
             *(f"{typed.get(name, quote(name))} AS {quote(name)}" for name in raw_types),
             f"NOT ({any_fault}) AS well_formed",
             f"if({any_fault}, struct({as_it_came}), NULL) AS raw",
-        )
+        ).drop(*(name for name, kind, _ in INVOICE if kind == AMOUNT and not amounts))
 
     @property
     def typed(self) -> DataFrame:

@@ -101,7 +101,7 @@ def screen_export(raw: DataFrame, settings: Settings) -> DataFrame:
     stays a row of its own, with its ``raw`` cells.
     """
     failed = first_failed(_screening_tests(settings))
-    outcomes = ParsedInvoices(raw).screened.selectExpr(
+    outcomes = ParsedInvoices(raw, amounts=False).screened.selectExpr(
         f"{failed} AS failed",
         f"if({failed} IS NULL, site, NULL) AS site",
         "raw",
