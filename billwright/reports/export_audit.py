@@ -19,8 +19,9 @@ from billwright.functions.text import (
     missing_to_null,
 )
 from billwright.operators.aggregates import aggregate, count_rows, first_per_key, last_per_key
+from billwright.operators.bloom import likely_in
 from billwright.operators.filters import first_failed
-from billwright.operators.joins import as_of_join, lookup_join, with_keys_in
+from billwright.operators.joins import STANDS_FOR, as_of_join, lookup_join, with_keys_in
 from billwright.operators.ordering import number_rows, sequence_changes
 from billwright.operators.quantiles import lower_median
 from billwright.plans.consolidation import phrase_tests
@@ -114,9 +115,11 @@ def invoice_corrections(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_repeated_id(invoices: DataFrame) -> DataFrame:
-    # Ids are counted first, so that only the few repeated rows are compared cell by cell.
-    repeated = count_rows(invoices, ["internal_id"]).filter("row_count > 1")
-    return lookup_join(invoices, repeated, ["internal_id"], "inner", hot_keys_in=invoices)
+    # Ids are counted first, so that only the few repeated rows are shuffled with their cells.
+    repeated = checkpoint(count_rows(invoices, ["internal_id"]).filter("row_count > 1"))
+    likely = likely_in(invoices, repeated, "internal_id")
+    sizes = repeated.selectExpr("internal_id", f"row_count AS {STANDS_FOR}")
+    return lookup_join(likely, repeated, ["internal_id"], "inner", hot_keys_in=sizes)
 
 
 def stranded_invoices(
