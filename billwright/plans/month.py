@@ -55,6 +55,7 @@ class BillingMonth:
         self.inputs = Inputs(spark, source, settings)
         self._stored: set[str] = set()
         self._prepared_columns = ["*"]
+        self._unused_columns: list[str] = []
         handed_in = [name for name in EARLIER_OUTPUTS if name in self.inputs]
         # Earlier outputs may stand in for raw inputs that are left out.
         needed = [n for n in map(self.input_for, needs) if n in self.inputs or not handed_in]
@@ -79,11 +80,12 @@ class BillingMonth:
         self._stored.add(name)
 
     def narrowed_to(self, *columns: str) -> BillingMonth:
-        """Keep of the prepared invoices only what the funds check needs, and these columns.
+        """Keep of the month's invoices only what the funds check needs, and these columns.
 
         Spark prunes columns within a plan, but cannot know which ones a stored table will need.
         """
         self._prepared_columns = [*GROUP, "billing_site", "total", *columns]
+        self._unused_columns = schemas.INVOICE.without(*self._prepared_columns).names
         return self
 
     def narrowed_to_numbers(self) -> BillingMonth:
@@ -124,7 +126,8 @@ class BillingMonth:
     @cached_property
     def eligible(self) -> DataFrame:
         """The month's typed invoices for the parent accounts in scope, at any site."""
-        return preparation.eligible_invoices(spread(self.invoices), self.settings)
+        eligible = preparation.eligible_invoices(spread(self.invoices), self.settings)
+        return eligible.drop(*self._unused_columns)
 
     @cached_property
     def prepared(self) -> DataFrame:

@@ -83,11 +83,12 @@ def attach_sites(eligible: DataFrame, sites: DataFrame, raw: DataFrame | None =
     """The invoices at listed sites, where the site type stands in for a missing billing group.
 
     Hot sites are looked for in ``raw``, which stands for the rows before parsing, if it is given.
-    Extras of either side are carried along.
+    Extras of either side are carried along. Columns that the invoices lack are left out.
     """
     columns = [
         f"coalesce({name}, site_type) AS {name}" if name == "billing_group" else name
         for name in schemas.PREPARED.names
+        if name in eligible.columns or name in sites.columns
     ]
     if "site_extras" in sites.columns:
         columns.append(f"concat({extras_of(eligible)}, site_extras) AS extras")

@@ -78,18 +78,22 @@ def invoice_disposition(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell for every exported row whether it reached the upload and, if not, what stopped it."""
-    month = BillingMonth(spark, source, settings, TO_UPLOAD)
+    month = BillingMonth(spark, source, settings, TO_UPLOAD).narrowed_to_numbers()
     identity = ["internal_id", "exported_at"]
 
     # Most rows belong to other months. They are settled at the scan and never shuffled.
     early_tests = {"malformed": "well_formed", **eligibility_tests(settings)}
     dropped_early = (
-        ParsedInvoices(month.invoices)
+        ParsedInvoices(month.invoices, amounts=False)
         .screened.selectExpr(*identity, f"{first_failed(early_tests)} AS outcome")
         .filter("outcome IS NOT NULL")
     )
 
     eligible = month.stored("eligible").selectExpr(*identity, *GROUP)
+    # The roll-up and the outcomes both need the verdicts and the refused ids.
+    month.stored("prepared")
+    month.stored("verdicts")
+    month.adopt("refused", checkpoint(month.refused.select("internal_id")))
     groups = month.groups.selectExpr(
         *GROUP, "invoice_number", f"{first_failed(upload_tests(settings))} AS withheld"
     )

@@ -171,3 +171,17 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(BillingError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_disposition_stores_no_cells_that_no_outcome_depends_on(spark, tmp_path, monkeypatch):
+    stored = Mock(wraps=checkpoint)
+    monkeypatch.setattr("billwright.plans.month.checkpoint", stored)
+    invoices = [invoice(1), invoice(2), invoice(2, po_number="PO2")]
+    tables = write_tables(tmp_path, invoices=invoices, po_lines=[po_line()])
+
+    outcomes = billwright.invoice_disposition(spark, tables).drop("exported_at")
+
+    expected = [(1, "uploaded", "INV1"), (2, "id_refused", None), (2, "unfunded", None)]
+    assert bag(outcomes) == bag(expected)
+    columns = {name for call in stored.call_args_list for name in call.args[0].columns}
+    assert not columns & {"description", "parent_account", "billing_group", "subtotal"}
